@@ -1,0 +1,27 @@
+"""One content score per pair, from genre taste and tag similarity."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reelrank.operators.genres import GenreModel
+from reelrank.operators.pair_scoring import PairScorer, score_pairs
+from reelrank.operators.tags import TagModel
+
+
+def content_blend(tag_weight: float) -> str:
+    """SQL for the content score from its two parts."""
+    return f"(1 - {tag_weight}d) * content_genre_score + {tag_weight}d * content_tag_score"
+
+
+def with_content_scores(
+    pairs: DataFrame, genres: GenreModel, tags: TagModel | None, tag_weight: float, *others: PairScorer
+) -> DataFrame:
+    """Add the genre, tag and blended content scores and `matched_genres` to stored, distinct pairs.
+
+    Without `tags` the tag score is 0. The scorers in `others` ride on the same joins.
+    """
+    tagged = pairs.withColumn("content_tag_score", F.lit(0.0)) if tags is None else tags.with_scores(pairs)
+    scored = score_pairs(tagged, genres.scorer(), *others, skew_from=pairs)
+    return scored.withColumn("content_score", F.expr(content_blend(tag_weight)))

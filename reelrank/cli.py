@@ -30,6 +30,7 @@ from reelrank.plans import (
     training,
     updates,
 )
+from reelrank.plans.inputs import rated_pairs
 from reelrank.session import build_session
 from reelrank.settings import PRESETS, ActivityMinimums, Settings
 from reelrank.sources import csv_files, database, files
@@ -115,7 +116,7 @@ def _export(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _recommend(spark: SparkSession, options: argparse.Namespace) -> None:
-    recs, seen = read_table(spark, options.data, "published_recs"), serving.rated_pairs(spark, options.data)
+    recs, seen = read_table(spark, options.data, "published_recs"), rated_pairs(spark, options.data)
     rows = list_for_user(recs, seen, options.user_id, options.k).collect()
     if not rows:
         raise EmptyDataError(f"no recommendations for user {options.user_id}")

@@ -13,6 +13,10 @@ class LeakageError(ValueError):
     """A user's earlier split ends after a later one begins."""
 
 
+class ExportError(RuntimeError):
+    """A database table does not hold what was written to it."""
+
+
 class UnknownMetricError(LookupError):
     """The latest run recorded nothing under this name."""
 

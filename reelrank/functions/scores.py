@@ -27,6 +27,12 @@ def dot(left: str, right: str, usual_length: int) -> Column:
     return F.expr(f"if(size({left}) = {usual_length}, {written_out}, {loop})")
 
 
+def content_blend(tag_weight: float) -> Column:
+    """One content score from genre affinity and tag similarity. A missing part counts as 0."""
+    genre, tag = "coalesce(content_genre_score, 0d)", "coalesce(content_tag_score, 0d)"
+    return F.expr(f"(1 - {tag_weight}d) * {genre} + {tag_weight}d * {tag}")
+
+
 def min_max_scaled(value: str, lowest: str, highest: str) -> Column:
     """The value's place from 0 to 1 in its range; in a range of one value, 1 if that is positive."""
     return F.expr(

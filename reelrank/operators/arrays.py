@@ -5,9 +5,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 
-def matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A non-empty column of equally long lists as the rows of a matrix of doubles."""
-    return np.asarray(pc.list_flatten(vectors), dtype=np.float64).reshape(len(vectors), -1)
+def matrix(vectors: pa.Array | pa.ChunkedArray, dtype: type = np.float64) -> np.ndarray:
+    """A non-empty column of equally long lists as the rows of a matrix."""
+    return np.asarray(pc.list_flatten(vectors), dtype=dtype).reshape(len(vectors), -1)
 
 
 def spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -8,11 +8,10 @@ from itertools import product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.scores import comparable, discount, ideal_gain, min_max_scaled
+from reelrank.functions.scores import comparable, content_blend, discount, ideal_gain, min_max_scaled
 from reelrank.operators import PAIR
-from reelrank.operators.content import content_blend
-from reelrank.operators.skew import lookup_join, top_per_group
-from reelrank.sources.scratch import checkpoint, store
+from reelrank.operators.sizing import Sized, measure, sized
+from reelrank.operators.skew import lookup_join, top_per_group, with_group_totals
 from reelrank.sources.tables import small_table
 
 # The weights that a search tries unless it is given others.
@@ -20,13 +19,11 @@ ALS_WEIGHTS = (0.2, 0.35, 0.5, 0.65, 0.8, 0.9)
 TAG_WEIGHTS = (0.0, 0.1, 0.2, 0.3)
 
 
-def scaled_within_user(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def scaled_within_user(rows: DataFrame, columns: Sequence[str], skew_from: DataFrame | None = None) -> DataFrame:
     """Replace each of the non-null `columns` by its place from 0 to 1 among the user's values."""
-    ranges = rows.groupBy("user_id").agg(
-        *(F.expr(f"{end}({name}) AS {end}_{name}") for name in columns for end in ("min", "max"))
-    )
+    ranges = {f"{end}_{name}": f"{end}({name})" for name in columns for end in ("min", "max")}
     scaled = {name: min_max_scaled(name, f"min_{name}", f"max_{name}") for name in columns}
-    return lookup_join(rows, ranges, "user_id").withColumns(scaled).select(rows.columns)
+    return with_group_totals(rows, "user_id", skew_from, **ranges).withColumns(scaled).select(rows.columns)
 
 
 def hybrid_scores(scores: DataFrame, als_weight: float = 0.7, content_weight: float = 0.3) -> DataFrame:
@@ -50,21 +47,23 @@ def search_weights(
     All combinations are ranked in one pass, and only for users with a relevant candidate: the others score
     0 whatever the weights.
     """
-    parts = scores.select(*PAIR, "cf_score", "content_genre_score", "content_tag_score").fillna(0.0)
-    marked = store(parts.join(relevant.withColumn("hit", F.lit(True)), PAIR, "left"), "marked-scores")
-    users = checkpoint(
+    liked = sized(relevant)
+    parts = scores.selectExpr(*PAIR, "coalesce(cf_score, 0d) AS cf_score", "content_genre_score", "content_tag_score")
+    marked = parts.join(liked.for_join.withColumn("hit", F.lit(True)), PAIR, "left")
+    users = measure(
         marked.groupBy("user_id")
         .agg(F.count("hit").alias("hits"))
-        .join(relevant.groupBy("user_id").count(), "user_id")
+        .join(liked.frame.groupBy("user_id").count(), "user_id")
         .select("user_id", "hits", ideal_gain("count", k).alias("ideal"))
     )
-    contents = {f"content_{i}": F.expr(content_blend(weight)) for i, weight in enumerate(tag_weights)}
-    winnable = lookup_join(marked, users.where("hits > 0").drop("hits"), "user_id").withColumns(contents)
+    contents = {f"content_{i}": content_blend(weight) for i, weight in enumerate(tag_weights)}
+    can_score = Sized(users.frame.where("hits > 0").drop("hits"), users.size)
+    winnable = lookup_join(marked, can_score, "user_id", skew_from=scores).withColumns(contents)
     blends = ", ".join(
         f"named_struct('als_weight', {w}d, 'tag_weight', {t}d, 'blend', {w}d * cf_score + (1 - {w}d) * {content})"
         for w, (t, content) in product(als_weights, zip(tag_weights, contents))
     )
-    blended = scaled_within_user(winnable, ["cf_score", *contents]).selectExpr(
+    blended = scaled_within_user(winnable, ["cf_score", *contents], scores).selectExpr(
         *PAIR, "hit", "ideal", f"inline(array({blends}))"
     )
     weights = ["als_weight", "tag_weight"]
@@ -72,4 +71,4 @@ def search_weights(
     gains = listed.where("hit").select(*weights, (discount("place") / F.col("ideal")).alias("gain"))
     no_gains = [(float(w), float(t), 0.0) for w, t in product(als_weights, tag_weights)]
     every = gains.union(small_table(scores.sparkSession, no_gains, gains.schema))
-    return every.groupBy(*weights).agg((F.sum("gain") / max(users.count(), 1)).alias("ndcg"))
+    return every.groupBy(*weights).agg((F.sum("gain") / max(users.rows, 1)).alias("ndcg"))

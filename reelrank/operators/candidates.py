@@ -1,67 +1,71 @@
-"""Proposing movies from five sources, and merging the proposals into one pool.
+"""The five sources that propose movies, and the pool in which their proposals meet.
 
-Every source gives rows of `user_id`, `movie_id`, `source_name`, `score` and `source_rank`.
+A pool has one row per pair, with each source's score and rank (null if it did not propose the pair), a flag
+per source, and the number of sources.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.operators import PAIR
-from reelrank.operators.genres import GenreModel
-from reelrank.operators.retrieval import top_movies, top_movies_by_terms
-from reelrank.operators.tags import TagModel
-from reelrank.sources.tables import empty_table
-
-SOURCES = ("als", "content", "tag", "popular", "recent")
-SCORE_COLUMNS = [f"{source}_candidate_score" for source in SOURCES]
-RANK_COLUMNS = [f"{source}_candidate_rank" for source in SOURCES]
-FLAG_COLUMNS = [f"source_{source}_candidate" for source in SOURCES]
-
-# What a source multiplies a user's genre affinity by.
-_BOOSTS = {
-    "popular": "item_popularity_score",
-    "recent": "item_recent_score * (1 + item_popularity_log)",
-}
-
-
-def genre_lists(
-    genres: GenreModel,
-    seen: DataFrame,
-    k: int,
-    sources: Sequence[str] = ("content", "popular", "recent"),
-    movie_features: DataFrame | None = None,
-) -> DataFrame:
-    """The sources that start from genre affinity, from one pass over users and movies.
-
-    `content` is the affinity itself. `popular` and `recent` need `movie_features` and propose only
-    movies that have them.
-    """
-    boosts = [f"{_BOOSTS[source]} AS {source}" for source in sources if source != "content"]
-    movies = genres.movies
-    if boosts:
-        movies = movies.join(movie_features.selectExpr("movie_id", *boosts), "movie_id", "left")
-    columns = {source: None if source == "content" else source for source in sources}
-    return top_movies(genres.users, movies, k, columns, seen)
+from reelrank.operators.cell_ranking import Source
+
+# The names of the vector spaces that sources draw on.
+FACTORS = "cf_score"
+GENRES = "content_genre_score"
+TAGS = "shared_tags"
+
+COLLABORATIVE = Source("als", FACTORS)
+CONTENT = Source("content", GENRES)
+TAG = Source("tag", TAGS)
+POPULAR = Source("popular", GENRES, boost="item_popularity_score")
+RECENT = Source("recent", GENRES, boost="item_attention")
+SOURCES = (COLLABORATIVE, CONTENT, TAG, POPULAR, RECENT)
+
+SCORE_COLUMNS = [source.score for source in SOURCES]
+RANK_COLUMNS = [source.rank for source in SOURCES]
+FLAG_COLUMNS = [f"source_{source.name}_candidate" for source in SOURCES]
+
+_SOURCE_COUNT = f"{' + '.join(FLAG_COLUMNS)} AS candidate_source_count"
+
+
+def with_boosts(movie_features: DataFrame) -> DataFrame:
+    """Complete the movie facts by which the popular and recent sources multiply genre affinity."""
+    return movie_features.selectExpr("*", f"item_recent_score * (1 + item_popularity_log) AS {RECENT.boost}")
+
+
+def as_pool(proposals: DataFrame) -> DataFrame:
+    """The result of `top_movies` as a pool. Sources that were not asked get their columns too."""
+    present = proposals.columns
+    scores = [name if name in present else f"double(NULL) AS {name}" for name in SCORE_COLUMNS]
+    ranks = [name if name in present else f"int(NULL) AS {name}" for name in RANK_COLUMNS]
+    others = [name for name in present if name not in (*PAIR, *SCORE_COLUMNS, *RANK_COLUMNS)]
+    flags = [f"int({rank} IS NOT NULL) AS {flag}" for rank, flag in zip(RANK_COLUMNS, FLAG_COLUMNS)]
+    return proposals.selectExpr(*PAIR, *scores, *ranks, *others).selectExpr("*", *flags).selectExpr("*", _SOURCE_COUNT)
 
 
-def tag_lists(tags: TagModel | None, seen: DataFrame, k: int) -> DataFrame:
-    """The `tag` source. Without tags it has no rows, but the usual columns."""
-    if tags is None or tags.is_empty:
-        return empty_table(seen.sparkSession, "candidate_lists")
-    return top_movies_by_terms(tags.users.frame, tags.movies.frame, k, "tag", seen)
+def as_lists(pool: DataFrame) -> DataFrame:
+    """A pool as one row per proposal: the pair, `source_name`, `score` and `source_rank`."""
+    cells = ", ".join(f"'{source.name}', {source.score}, {source.rank}" for source in SOURCES)
+    proposals = pool.selectExpr(*PAIR, f"stack({len(SOURCES)}, {cells}) AS (source_name, score, source_rank)")
+    return proposals.where("source_rank IS NOT NULL")
 
 
 def merge_sources(lists: DataFrame) -> DataFrame:
-    """One row per pair, with each source's best score, best rank and a flag, and the number of sources."""
-    scores = [f"max(if(source_name = '{s}', score, NULL)) AS {name}" for s, name in zip(SOURCES, SCORE_COLUMNS)]
-    ranks = [f"min(if(source_name = '{s}', source_rank, NULL)) AS {name}" for s, name in zip(SOURCES, RANK_COLUMNS)]
-    flags = [f"max(if(source_name = '{s}', 1, 0)) AS {name}" for s, name in zip(SOURCES, FLAG_COLUMNS)]
-    pool = lists.groupBy(*PAIR).agg(*map(F.expr, scores + ranks + flags))
-    return pool.withColumn("candidate_source_count", F.expr(" + ".join(FLAG_COLUMNS)))
+    """Stored proposals as a pool. Of a source's repeated proposals, the best score and the best rank stay."""
+
+    def per_source(aggregate: str, value: str, otherwise: str, names: list[str]) -> list[str]:
+        return [
+            f"{aggregate}(if(source_name = '{source.name}', {value}, {otherwise})) AS {name}"
+            for source, name in zip(SOURCES, names)
+        ]
+
+    scores = per_source("max", "score", "NULL", SCORE_COLUMNS)
+    ranks = per_source("min", "source_rank", "NULL", RANK_COLUMNS)
+    flags = per_source("max", "1", "0", FLAG_COLUMNS)
+    return lists.groupBy(*PAIR).agg(*map(F.expr, scores + ranks + flags)).selectExpr("*", _SOURCE_COUNT)
 
 
 def without_seen(rows: DataFrame, seen: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -12,14 +13,18 @@ from reelrank.functions.ratings import is_valid_rating
 from reelrank.functions.text import genres_or_placeholder, normalized_tag
 from reelrank.operators import PAIR
 from reelrank.operators.quantiles import exact_quantiles
-from reelrank.operators.skew import lookup_join
+from reelrank.operators.sizing import Sized, measure, sized, spread
+from reelrank.operators.skew import HotKeys, lookup_join, with_hot_totals
 from reelrank.session import side_by_side
 from reelrank.settings import HIGHEST_RATING, LOWEST_RATING, ActivityMinimums
-from reelrank.sources.scratch import Measured, checkpoint, measure, store
+from reelrank.sources.scratch import checkpoint, store
 
 # Ratings further than this many interquartile ranges beyond a quartile are outliers.
 _FENCE = 1.5
 
+_EVENT = [*PAIR, "ts", "rating"]
+_PEELS_PER_CHECKPOINT = 4
+
 
 def clean_movies(movies: DataFrame) -> DataFrame:
     """One row per titled movie. Should an id's rows disagree, the first by title and genres is kept."""
@@ -35,11 +40,13 @@ def clean_tags(tags: DataFrame) -> DataFrame:
 
 
 def valid_ratings(ratings: DataFrame) -> DataFrame:
+    """The complete ratings that are on the star scale, repeats included. Works on streams too."""
     return ratings.where(is_valid_rating())
 
 
 class OutlierBounds(NamedTuple):
-    valid_rows: int
+    """The quartiles of the ratings, and the range that they allow."""
+
     q1: float
     q3: float
     lower_bound: float
@@ -50,63 +57,100 @@ class OutlierBounds(NamedTuple):
 
 
 def outlier_bounds(valid: DataFrame) -> OutlierBounds:
-    """The exact quartiles of valid ratings and the range they allow. Fails if there are no ratings."""
-    rows, quartiles = exact_quantiles(valid, "rating", [0.25, 0.75], LOWEST_RATING, HIGHEST_RATING)
-    if not rows:
+    """The exact bounds for valid ratings. Fails if there are none."""
+    quartiles = exact_quantiles(valid, "rating", [0.25, 0.75], LOWEST_RATING, HIGHEST_RATING)
+    if not quartiles:
         raise EmptyDataError("no rating is valid")
     q1, q3 = quartiles
     margin = _FENCE * (q3 - q1)
-    return OutlierBounds(rows, q1, q3, max(LOWEST_RATING, q1 - margin), min(HIGHEST_RATING, q3 + margin))
+    return OutlierBounds(q1, q3, max(LOWEST_RATING, q1 - margin), min(HIGHEST_RATING, q3 + margin))
 
 
-def clean_ratings(ratings: DataFrame, minimums: ActivityMinimums = ActivityMinimums()) -> DataFrame:
+class CleanedRatings(NamedTuple):
+    """Cleaned ratings in two parts, so that further work per user needs no further shuffle.
+
+    `ordinary` is not yet computed and is partitioned by user. `hot` reads a stored table of the few users,
+    such as a shared guest account, who are too heavy for one task; it is None if there are none.
+    """
+
+    ordinary: DataFrame
+    hot: DataFrame | None = None
+
+    @property
+    def rows(self) -> DataFrame:
+        return self.ordinary if self.hot is None else self.ordinary.unionByName(self.hot)
+
+
+def clean_by_user(ratings: DataFrame, minimums: ActivityMinimums = ActivityMinimums()) -> CleanedRatings:
     """Drop invalid ratings, outliers, and barely active users and movies, then merge repeated events.
 
     Activity is counted once, for both sides on the same rows. Of the ratings that share a user, movie
-    and second, the highest stays. The result is a stored table. Fails if no row is left.
+    and second, the highest stays. The ratings are shuffled once. Fails if none of them is valid.
     """
-    valid = valid_ratings(ratings)
-    kept = valid.where(outlier_bounds(valid).contains("rating"))
-    events = kept.groupBy(*PAIR, "ts").agg(F.max("rating").alias("rating"))
-    cleaned = store(_without(events, _inactive(kept, "count(1)", minimums), kept), "clean-ratings")
-    if cleaned.isEmpty():
-        raise EmptyDataError(f"no rating is left with {minimums}")
-    return cleaned
+    valid = valid_ratings(ratings).select(_EVENT)
+    bounds, hot_users = side_by_side(
+        ratings.sparkSession, lambda: outlier_bounds(valid), lambda: HotKeys.find(valid, "user_id")
+    )
+    inliers = valid.where(bounds.contains("rating"))
+    rare_movies = sized(inliers.groupBy("movie_id").count().where(f"count < {minimums.per_movie}").drop("count"))
 
+    def events(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*PAIR, "ts").agg(F.expr("max(rating) AS rating"), F.expr("count(1) AS copies"))
 
-def clean_ratings_or_empty(ratings: DataFrame, minimums: ActivityMinimums = ActivityMinimums()) -> DataFrame:
-    """`clean_ratings` for reports, to which no rows are an answer and not a failure."""
+    def active(counted: DataFrame) -> DataFrame:
+        of_active_users = counted.where(f"activity >= {minimums.per_user}")
+        return lookup_join(of_active_users, rare_movies, "movie_id", "left_anti", valid).select(_EVENT)
+
+    ordinary, hot = hot_users.split(inliers)
+    activity = "sum(copies) OVER (PARTITION BY user_id) AS activity"
+    return CleanedRatings(
+        active(events(spread(ordinary, "user_id")).selectExpr("*", activity)),
+        hot and active(with_hot_totals(store(events(hot), "hot-users"), "user_id", activity="sum(copies)")),
+    )
+
+
+def clean_by_user_or_empty(ratings: DataFrame, minimums: ActivityMinimums = ActivityMinimums()) -> CleanedRatings:
+    """`clean_by_user` for reports, to which no rows are an answer and not a failure."""
     try:
-        return clean_ratings(ratings, minimums)
+        return clean_by_user(ratings, minimums)
     except EmptyDataError:
-        return ratings.select(*PAIR, "ts", "rating").limit(0)
+        return CleanedRatings(ratings.select(_EVENT).limit(0))
 
 
-def stable_core(valid: DataFrame, minimums: ActivityMinimums = ActivityMinimums()) -> DataFrame:
-    """Pairs, with their `ratings`, of the largest set in which every user and movie meets its minimum."""
-    pairs = checkpoint(valid.groupBy(*PAIR).agg(F.expr("count(1) AS ratings")))
-    while inactive := _inactive(pairs, "sum(ratings)", minimums):
-        pairs = checkpoint(_without(pairs, inactive, pairs))
-    return pairs
-
+def clean_ratings(ratings: DataFrame, minimums: ActivityMinimums = ActivityMinimums()) -> DataFrame:
+    """The rows of `clean_by_user` as a stored table. Fails if no row is left."""
+    return require_ratings(store(clean_by_user(ratings, minimums).rows, "clean-ratings"), minimums)
 
-def _inactive(rows: DataFrame, activity: str, minimums: ActivityMinimums) -> dict[str, Measured]:
-    """The ids below their minimum, by id column. A side without any is left out."""
 
-    def below(key: str, minimum: int) -> Measured:
-        totals = rows.groupBy(key).agg(F.expr(f"{activity} AS activity"))
-        return measure(totals.where(f"activity < {minimum}").select(key))
+def require_ratings(cleaned: DataFrame, minimums: ActivityMinimums) -> DataFrame:
+    """Pass on a stored table of cleaned ratings, unless it is empty."""
+    if cleaned.isEmpty():
+        raise EmptyDataError(f"no rating is left with {minimums}")
+    return cleaned
 
-    movies, users = side_by_side(
-        rows.sparkSession,
-        lambda: below("movie_id", minimums.per_movie),
-        lambda: below("user_id", minimums.per_user),
-    )
-    return {key: ids for key, ids in (("movie_id", movies), ("user_id", users)) if ids.rows}
 
+def stable_core(valid: DataFrame, minimums: ActivityMinimums = ActivityMinimums()) -> DataFrame:
+    """The users and movies of the largest set of ratings in which all of them meet their minimum.
 
-def _without(rows: DataFrame, unwanted: dict[str, Measured], skew_from: DataFrame) -> DataFrame:
-    columns = rows.columns
-    for key, ids in unwanted.items():
-        rows = lookup_join(rows, ids, key, "left_anti", skew_from)
-    return rows.select(columns)
+    Gives `side`, `entity_id` and `rating_count`. Those below are peeled off until nothing changes.
+    """
+    below = {
+        "user_id": f"side = 'user' AND rating_count < {minimums.per_user}",
+        "movie_id": f"side = 'movie' AND rating_count < {minimums.per_movie}",
+    }
+    pairs = stored = checkpoint(valid.groupBy(*PAIR).count())
+    for peel in count(1):
+        sides = pairs.selectExpr("stack(2, 'user', user_id, 'movie', movie_id) AS (side, entity_id)", "count")
+        totals = sides.groupBy("side", "entity_id").agg(F.expr("sum(count) AS rating_count"))
+        activity = measure(totals, **{key: f"count_if({condition})" for key, condition in below.items()})
+        leaving = {
+            key: Sized.of_ids(activity.frame.where(below[key]).selectExpr(f"entity_id AS {key}"), ids)
+            for key, ids in activity.totals.items()
+            if ids
+        }
+        if not leaving:
+            return activity.frame
+        for key, ids in leaving.items():
+            pairs = lookup_join(pairs, ids, key, "left_anti", stored)
+        if peel % _PEELS_PER_CHECKPOINT == 0 or not all(ids.is_small for ids in leaving.values()):
+            pairs = stored = checkpoint(pairs)

@@ -4,17 +4,19 @@ from __future__ import annotations
 
 import json
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.functions.scores import SCORE_RESOLUTION, comparable, dot
 from reelrank.operators import PAIR
+from reelrank.operators.candidates import COLLABORATIVE
 from reelrank.operators.least_squares import rating_terms, solve_side
 from reelrank.operators.pair_scoring import PairScorer, score_pairs
-from reelrank.operators.retrieval import top_movies
+from reelrank.operators.retrieval import Space, top_movies
 from reelrank.sources import files
-from reelrank.sources.scratch import checkpoint, measure, store
+from reelrank.sources.scratch import checkpoint
 from reelrank.sources.tables import read_table, write_table
 
 _DESCRIPTION = "model.json"
@@ -28,14 +30,17 @@ class FactorModel:
 
     users: DataFrame
     movies: DataFrame
-    rank: int
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> FactorModel:
         """The model in a folder's tables `user_factors` and `movie_factors`."""
-        users, movies = read_table(spark, folder, "user_factors"), read_table(spark, folder, "movie_factors")
-        first = movies.select(F.size("features")).first()
-        return cls(users, movies, first[0] if first else 1)
+        return cls(read_table(spark, folder, "user_factors"), read_table(spark, folder, "movie_factors"))
+
+    @cached_property
+    def rank(self) -> int:
+        """The length of the vectors."""
+        first = self.movies.select(F.size("features")).first()
+        return first[0] if first else 1
 
     def save(self, folder: str, description: dict | None = None) -> None:
         """Replace the model in a folder. `description`, such as its settings, is kept beside it."""
@@ -44,9 +49,8 @@ class FactorModel:
         text = json.dumps({"rank": self.rank, **(description or {})})
         files.write_text(self.users.sparkSession, files.join(folder, _DESCRIPTION), text)
 
-    def for_users(self, rows: DataFrame) -> FactorModel:
-        """The model of just the users that occur in `rows`."""
-        return replace(self, users=self.users.join(rows.select("user_id").distinct(), "user_id", "left_semi"))
+    def space(self, name: str) -> Space:
+        return Space(name, self.users, self.movies)
 
     def scorer(self, name: str, unknown: float | None = 0.0) -> PairScorer:
         """The column `name`: the dot product, or `unknown` where the model lacks the user or the movie."""
@@ -65,13 +69,16 @@ class FactorModel:
         """Add `prediction`, and drop the rows of unknown users and movies."""
         return score_pairs(ratings, self.scorer("prediction"), how="inner")
 
-    def candidates(self, k: int, seen: DataFrame | None = None, overfetch: int | None = None) -> DataFrame:
-        """Each user's `k` best unseen movies; with `overfetch`, from that many times `k` best of all."""
-        return top_movies(self.users, self.movies, k, {"als": None}, seen, overfetch and overfetch * k)
+    def recommend(
+        self, k: int, seen: DataFrame | None = None, users: DataFrame | None = None, reach: int | None = None
+    ) -> DataFrame:
+        """The `k` best unseen movies of everybody, or of `users`, with `als_score` and `rec_rank`.
 
-    def recommend(self, k: int, seen: DataFrame | None = None) -> DataFrame:
-        """Each user's `k` best unseen movies with `als_score` and `rec_rank`."""
-        return self.candidates(k, seen).selectExpr(*PAIR, "score AS als_score", "source_rank AS rec_rank")
+        With `reach`, they are taken from only that many best movies, seen or not.
+        """
+        source = COLLABORATIVE._replace(reach=reach)
+        lists = top_movies([self.space(source.space)], [source], k, seen, only=users)
+        return lists.toDF(*PAIR, "als_score", "rec_rank")
 
     def shortlisted(self, k: int, miss_rate: float = 0.02) -> FactorModel:
         """The model without the movies that hardly ever reach a top `k`, which makes retrieval cheaper.
@@ -80,18 +87,19 @@ class FactorModel:
         one panelist keeps on the list estimate what other users lose. The panel grows until that share is
         within `miss_rate`; if it never is, nothing is removed.
         """
-        users, movies = self.users.count(), measure(self.movies)
+        users = self.users.count()
         size = min(_FIRST_PANEL, max(users // 2, _FIRST_PANEL // 4))
         while size < min(users, _LARGEST_PANEL):
             panel = self.users.orderBy(F.xxhash64("user_id", F.lit("panel"))).limit(size)
             votes = checkpoint(
-                top_movies(panel, movies, 2 * k, {"als": None})
+                replace(self, users=panel)
+                .recommend(2 * k)
                 .groupBy("movie_id")
-                .agg(F.expr("count(1) AS voters"), F.expr(f"count_if(source_rank <= {k}) AS wins"))
+                .agg(F.expr("count(1) AS voters"), F.expr(f"count_if(rec_rank <= {k}) AS wins"))
             )
             lost = votes.selectExpr("coalesce(sum(if(voters = 1, wins, 0)) / sum(wins), 0d)").first()[0]
             if lost <= miss_rate:
-                return replace(self, movies=movies.frame.join(votes, "movie_id", "left_semi"))
+                return replace(self, movies=self.movies.join(votes, "movie_id", "left_semi"))
             size *= 4
         return self
 
@@ -104,4 +112,4 @@ def with_rounded_scores(recommendations: DataFrame) -> DataFrame:
 
 def fold_in_users(ratings: DataFrame, movie_factors: DataFrame, reg_param: float) -> DataFrame:
     """Each user's best non-negative `features` for fixed movie factors, with `rating_count` and `loss`."""
-    return solve_side(store(rating_terms(ratings), "rating-terms"), "user_id", movie_factors, reg_param)
+    return solve_side(checkpoint(rating_terms(ratings)), "user_id", movie_factors, reg_param)

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.text import genre_pieces
 from reelrank.operators.pair_scoring import PairScorer
+from reelrank.operators.retrieval import Space
 from reelrank.operators.skew import lookup_join
 from reelrank.settings import NEUTRAL_RATING
-from reelrank.sources.scratch import Measured, measure
+from reelrank.sources.scratch import checkpoint
 
 
 def genre_listings(catalog: DataFrame) -> DataFrame:
@@ -28,49 +29,73 @@ def movie_genre_vectors(catalog: DataFrame) -> DataFrame:
 
 
 def movie_genre_weights(catalog: DataFrame) -> DataFrame:
-    vectors = movie_genre_vectors(catalog)
-    return vectors.selectExpr("movie_id", "explode(features) AS (genre, movie_genre_weight)")
+    """`movie_genre_vectors` as one row per movie and `genre`."""
+    return movie_genre_vectors(catalog).selectExpr("movie_id", "explode(features) AS (genre, movie_genre_weight)")
 
 
-def user_genre_profiles(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Each user's strength in a genre and its share of their total.
-
-    Only the part of a rating above the middle of the scale counts as liking.
-    """
+def _genre_strengths(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
+    """However many ratings a user has, this leaves one row per genre, which later steps may gather."""
     listed = catalog.select("movie_id", genre_pieces("genres").alias("listed"))
     events = lookup_join(ratings, listed, "movie_id").selectExpr(
         "user_id", "explode(listed) AS genre", f"greatest(rating - {NEUTRAL_RATING}d, 0d) AS signal"
     )
-    strengths = events.groupBy("user_id", "genre").agg(
-        F.expr("count(1) AS genre_events"),
-        F.expr("sum(signal) AS total_genre_signal"),
-        F.expr("sum(signal) / count(1) AS avg_genre_signal"),
-        F.expr("sum(signal) * log1p(count(1)) AS genre_strength"),
+    sums = F.expr("count(1) AS genre_events"), F.expr("sum(signal) AS total_genre_signal")
+    return (
+        events.groupBy("user_id", "genre")
+        .agg(*sums)
+        .selectExpr(
+            "*",
+            "total_genre_signal / genre_events AS avg_genre_signal",
+            "total_genre_signal * log1p(genre_events) AS genre_strength",
+        )
     )
-    # However many ratings a user has, this window holds one row per genre.
+
+
+def user_genre_profiles(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Each user's strength in a genre and its share of their total.
+
+    Only the part of a rating above the middle of the scale counts as liking.
+    """
     share = "try_divide(genre_strength, sum(genre_strength) OVER (PARTITION BY user_id))"
-    return strengths.withColumn("genre_weight", F.expr(f"coalesce({share}, 0d)"))
+    return _genre_strengths(ratings, catalog).selectExpr("*", f"coalesce({share}, 0d) AS genre_weight")
 
 
 @dataclass(frozen=True)
 class GenreModel:
     """Users and movies as maps from genre to weight. Their dot product is the user's affinity."""
 
-    users: Measured
+    users: DataFrame
     movies: DataFrame
 
     @classmethod
     def fit(cls, ratings: DataFrame, catalog: DataFrame) -> GenreModel:
-        liked = user_genre_profiles(ratings, catalog).where("genre_weight > 0")
-        taste = "map_from_entries(sort_array(collect_list(struct(genre, genre_weight)))) AS features"
-        return cls(measure(liked.groupBy("user_id").agg(F.expr(taste))), movie_genre_vectors(catalog))
+        """The model of valid ratings and a cleaned catalog. Use `stored` if it is needed more than once."""
+        liked = _genre_strengths(ratings, catalog).where("genre_strength > 0").groupBy("user_id")
+        users = liked.agg(
+            F.expr("map_from_entries(sort_array(collect_list(struct(genre, genre_strength)))) AS strengths"),
+            F.expr("sum(genre_strength) AS total"),
+        )
+        taste = "transform_values(strengths, (genre, strength) -> strength / total) AS features"
+        return cls(users.selectExpr("user_id", taste), movie_genre_vectors(catalog))
+
+    def stored(self) -> GenreModel:
+        return GenreModel(checkpoint(self.users), self.movies)
+
+    def space(self, name: str) -> Space:
+        """Vectors whose product is the affinity."""
+        return Space(name, self.users, self.movies)
+
+    def overlap_space(self, name: str) -> Space:
+        """Vectors whose product is the number of the movie's genres that the user likes."""
+        ones = F.expr("transform_values(features, (genre, weight) -> 1d)")
+        return Space(name, self.users.withColumn("features", ones), self.movies.withColumn("features", ones))
 
     def scorer(self) -> PairScorer:
         """`content_genre_score`, the affinity, and `matched_genres`, the movie's genres the user likes."""
         liking = "aggregate(listed, 0d, (total, genre) -> total + coalesce(taste[genre], 0d))"
         matched = "filter(listed, genre -> taste[genre] IS NOT NULL)"
         return PairScorer(
-            self.users.frame.withColumnRenamed("features", "taste"),
+            self.users.withColumnRenamed("features", "taste"),
             self.movies.selectExpr("movie_id", "map_keys(features) AS listed"),
             {
                 "content_genre_score": F.expr(f"coalesce({liking} / size(listed), 0d)"),

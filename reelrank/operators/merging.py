@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from reelrank.functions.ratings import popularity_score
 from reelrank.functions.text import genres_or_placeholder
 from reelrank.operators import PAIR
+from reelrank.operators.sizing import measure
 from reelrank.settings import LIKED_FROM
 from reelrank.sources.increments import IncrementalTable
-from reelrank.sources.scratch import checkpoint, measure, store
+from reelrank.sources.scratch import checkpoint, store
 
 SEEN_PAIRS = "user_id bigint, movie_id bigint, first_delivery_no int"
 MOVIE_TOTALS = "movie_id bigint, ratings bigint, stars double, likes bigint, last_ts bigint"
@@ -39,8 +40,7 @@ def merge_seen_pairs(table: IncrementalTable, deliveries: DataFrame) -> None:
     if offered.is_small:
         known = known.join(offered.for_join, PAIR, "left_semi")
     new = store(offered.frame.join(known, PAIR, "left_anti"), "new-pairs")
-    for number in pending:
-        table.append(_update_name(number), new.where(f"first_delivery_no = {number}"))
+    table.merge_all({_update_name(number): new.where(f"first_delivery_no = {number}") for number in pending})
 
 
 def movie_totals(ratings: DataFrame, *also_by: str, liked_from: float = LIKED_FROM) -> DataFrame:
@@ -54,12 +54,19 @@ def movie_totals(ratings: DataFrame, *also_by: str, liked_from: float = LIKED_FR
 
 
 def merge_movie_totals(table: IncrementalTable, deliveries: DataFrame) -> None:
-    """Add each pending delivery of valid ratings to the table's `movie_totals`."""
+    """Add each pending delivery of valid ratings to the table's `movie_totals`.
+
+    A delivery writes only the movies that it touches, and the table is scanned once for all of them.
+    """
     arrived = checkpoint(movie_totals(deliveries, "delivery_no"))
-    sums = [F.sum(name).alias(name) for name in ("ratings", "stars", "likes")] + [F.max("last_ts").alias("last_ts")]
-    for number in _pending(table, arrived):
-        both = table.read().unionByName(arrived.where(f"delivery_no = {number}").drop("delivery_no"))
-        table.replace(_update_name(number), both.groupBy("movie_id").agg(*sums))
+    pending = _pending(table, arrived)
+    if not pending:
+        return
+    steps = arrived.where(F.col("delivery_no").isin(pending)).unionByName(table.read(), allowMissingColumns=True)
+    so_far = "OVER (PARTITION BY movie_id ORDER BY delivery_no NULLS FIRST)"
+    sums = [f"sum({name}) {so_far} AS {name}" for name in ("ratings", "stars", "likes")]
+    totals = checkpoint(steps.selectExpr("movie_id", "delivery_no", *sums, f"max(last_ts) {so_far} AS last_ts"))
+    table.merge_all({_update_name(number): totals.where(f"delivery_no = {number}") for number in pending})
 
 
 def movie_statistics(totals: DataFrame) -> DataFrame:
@@ -77,14 +84,15 @@ def upsert_catalog(table: IncrementalTable, lines: DataFrame) -> None:
     """Apply parsed catalog lines. A movie's last usable line replaces both its title and its genres."""
     entry = F.struct("line_id", "title", genres_or_placeholder("genres").alias("genres"))
     usable = lines.where("movie_id IS NOT NULL AND title IS NOT NULL")
-    changes = checkpoint(usable.groupBy("movie_id").agg(F.max(entry).alias("last")).select("movie_id", "last.*"))
-    last_line = changes.agg(F.max("line_id")).first()[0]
-    if last_line is not None:
-        table.upsert(f"lines-to-{last_line}", changes)
+    last = usable.groupBy("movie_id").agg(F.max(entry).alias("last")).select("movie_id", "last.*")
+    # Line numbers may start again with each drop of files, so a drop is known by its content.
+    changes = measure(last, content="hex(bit_xor(xxhash64(movie_id, line_id, title, genres)))")
+    if changes.rows:
+        table.merge(f"files-{changes.totals['content']}", changes.frame)
 
 
 def with_change_type(catalog: DataFrame, before: DataFrame) -> DataFrame:
     """Add whether each movie was 'inserted', 'updated' or left 'unchanged' since `before`."""
     earlier = before.selectExpr("movie_id", "struct(title, genres) AS was")
-    change = "CASE WHEN was IS NULL THEN 'inserted' WHEN was = struct(title, genres) THEN 'unchanged' ELSE 'updated' END"
+    change = "if(was IS NULL, 'inserted', if(was = struct(title, genres), 'unchanged', 'updated'))"
     return catalog.join(earlier, "movie_id", "left").selectExpr(*catalog.columns, f"{change} AS change_type")

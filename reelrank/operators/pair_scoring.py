@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, field
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 
+from reelrank.operators.sizing import sized
 from reelrank.operators.skew import lookup_join
 from reelrank.session import side_by_side
-from reelrank.sources.scratch import Measured, measure
 
 
 @dataclass(frozen=True)
@@ -26,25 +25,13 @@ class PairScorer:
 
 
 def score_pairs(
-    pairs: DataFrame, *scorers: PairScorer, how: str = "left", skew_from: DataFrame | None = None
+    pairs: DataFrame, scorer: PairScorer, how: str = "left", skew_from: DataFrame | None = None
 ) -> DataFrame:
-    """Add the scorers' columns to every row of `pairs`, or with `how="inner"` to those with both sides.
+    """Add the scorer's columns to every row of `pairs`, or with `how="inner"` to those with both sides.
 
-    The scorers' tables are merged per side first, so the pairs go through two joins however many scorers
-    there are. The user side comes first: it is the one that may need a shuffle, and rows are narrow then.
+    The user side comes first: it is the one that may need a shuffle, and rows are narrow then.
     """
-
-    def merged(key: str, tables: list[DataFrame]) -> Measured:
-        return measure(reduce(lambda left, right: left.join(right, key, "full"), tables))
-
-    users, movies = side_by_side(
-        pairs.sparkSession,
-        lambda: merged("user_id", [scorer.users for scorer in scorers]),
-        lambda: merged("movie_id", [scorer.movies for scorer in scorers]),
-    )
-    skew_from = pairs if skew_from is None else skew_from
-    joined = lookup_join(pairs, users, "user_id", how, skew_from)
-    joined = lookup_join(joined, movies, "movie_id", how, skew_from)
-    computed = {name: column for scorer in scorers for name, column in scorer.columns.items()}
-    passed_on = [name for scorer in scorers for name in scorer.passed_on]
-    return joined.withColumns(computed).selectExpr(*pairs.columns, *passed_on, *computed)
+    users, movies = side_by_side(pairs.sparkSession, lambda: sized(scorer.users), lambda: sized(scorer.movies))
+    joined = lookup_join(pairs, users, "user_id", how, skew_from or pairs)
+    joined = lookup_join(joined, movies, "movie_id", how, skew_from or pairs)
+    return joined.withColumns(scorer.columns).selectExpr(*pairs.columns, *scorer.passed_on, *scorer.columns)

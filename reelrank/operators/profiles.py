@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from reelrank.functions.dates import SECONDS_PER_DAY, utc_date
 from reelrank.functions.ratings import grade, liked_share, popularity_score
 from reelrank.operators import PAIR
+from reelrank.operators.sizing import measure
 from reelrank.settings import LIKED_FROM
-from reelrank.sources.scratch import checkpoint
 
 
 def distinct_pairs(rows: DataFrame) -> DataFrame:
@@ -58,18 +58,16 @@ def movie_features(ratings: DataFrame, liked_from: float = LIKED_FROM) -> DataFr
 
     Recency is measured from the newest rating of all, so that the result does not depend on the clock.
     """
-    totals = checkpoint(
-        ratings.groupBy("movie_id").agg(
-            F.expr("count(1) AS item_interaction_count"),
-            F.expr("avg(rating) AS item_avg_rating"),
-            liked_share(liked_from).alias("item_positive_rate"),
-            F.expr("min(ts) AS item_first_interaction_ts"),
-            F.expr("max(ts) AS item_last_interaction_ts"),
-        )
+    sums = ratings.groupBy("movie_id").agg(
+        F.expr("count(1) AS item_interaction_count"),
+        F.expr("avg(rating) AS item_avg_rating"),
+        liked_share(liked_from).alias("item_positive_rate"),
+        F.expr("min(ts) AS item_first_interaction_ts"),
+        F.expr("max(ts) AS item_last_interaction_ts"),
     )
-    newest = totals.agg(F.max("item_last_interaction_ts")).first()[0] or 0
-    days = f"(double({newest}) - item_last_interaction_ts) / {SECONDS_PER_DAY}"
-    return totals.withColumns(
+    movies = measure(sums, newest="coalesce(max(item_last_interaction_ts), 0)")
+    days = f"(double({movies.totals['newest']}) - item_last_interaction_ts) / {SECONDS_PER_DAY}"
+    return movies.frame.withColumns(
         {
             "item_popularity_log": F.log1p("item_interaction_count"),
             "item_popularity_score": popularity_score("item_interaction_count", "item_positive_rate"),

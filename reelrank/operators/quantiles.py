@@ -12,10 +12,8 @@ from pyspark.sql import functions as F
 _BUCKETS = 1024
 
 
-def exact_quantiles(
-    rows: DataFrame, column: str, shares: Sequence[float], lowest: float, highest: float
-) -> tuple[int, list[float]]:
-    """The number of values, and for each share the smallest value with that share at or below it.
+def exact_quantiles(rows: DataFrame, column: str, shares: Sequence[float], lowest: float, highest: float) -> list:
+    """For each share, the smallest value with that share at or below it; nothing if there are no values.
 
     Values must lie from `lowest` to `highest`. Each pass counts them in a fixed number of buckets and
     narrows in on the bucket with the wanted position; a coarse scale such as stars needs one pass.
@@ -37,6 +35,4 @@ def exact_quantiles(
         return start
 
     total = sum(count for _, count, _, _ in histogram(lowest, highest))
-    if not total:
-        return 0, []
-    return total, [value_at(max(1, math.ceil(share * total)), lowest, highest) for share in shares]
+    return [value_at(max(1, math.ceil(share * total)), lowest, highest) for share in shares] if total else []

@@ -9,7 +9,7 @@ from reelrank.functions.text import genre_labels, genre_pieces, stripped
 from reelrank.operators import PAIR
 from reelrank.operators.genres import genre_listings
 from reelrank.operators.skew import top_rows
-from reelrank.settings import require_between
+from reelrank.settings import require_at_least, require_between
 from reelrank.sources.scratch import checkpoint
 from reelrank.sources.tables import small_table
 
@@ -79,9 +79,10 @@ def score_quantiles(recs: DataFrame) -> DataFrame:
 def approximate_reach(recs: DataFrame) -> DataFrame:
     """Rows, and estimated distinct users and movies, per genre and for the lists as a whole."""
     scopes = F.array_union(F.array(F.lit("")), F.coalesce(genre_labels("genres"), F.array()))
-    reach = recs.select(*PAIR, F.explode(scopes).alias("genre")).groupBy("genre")
+    even_if_empty = small_table(recs.sparkSession, [(None, None, "")], "user_id bigint, movie_id bigint, genre string")
+    reach = recs.select(*PAIR, F.explode(scopes).alias("genre")).union(even_if_empty).groupBy("genre")
     return reach.agg(
-        F.expr("count(1) AS recommendation_rows"),
+        F.expr("count(user_id) AS recommendation_rows"),
         F.expr(f"hll_sketch_estimate(hll_sketch_agg(user_id, {_SKETCH_BITS})) AS approx_users"),
         F.expr(f"hll_sketch_estimate(hll_sketch_agg(movie_id, {_SKETCH_BITS})) AS approx_movies"),
     ).selectExpr("if(genre = '', 'all', 'genre') AS scope", "*")
@@ -142,15 +143,17 @@ def score_histogram(recs: DataFrame, bins: int = 10) -> DataFrame:
     require_between("bins", bins, 3, 30)
     lowest, highest = recs.selectExpr("min(final_score)", "max(final_score)").first()
     edges = _edges(lowest, highest, 1 if lowest == highest else bins)
-    return _histogram(recs, "final_score", edges, ">", "score_count")
+    return _histogram(recs.selectExpr("final_score", "1L AS count"), "final_score", edges, ">", "score_count")
 
 
 def rating_histogram(ratings: DataFrame, bins: int = 10) -> DataFrame:
     """`rating` in equal bins that include their start. Equal ratings get half a star to either side."""
-    lowest, highest = ratings.selectExpr("min(rating)", "max(rating)").first()
+    require_at_least("bins", bins, 1)
+    tally = checkpoint(ratings.groupBy("rating").count())
+    lowest, highest = tally.selectExpr("min(rating)", "max(rating)").first()
     if lowest is not None and lowest == highest:
         lowest, highest = lowest - 0.5, highest + 0.5
-    return _histogram(ratings, "rating", _edges(lowest, highest, bins), ">=", "rating_count")
+    return _histogram(tally, "rating", _edges(lowest, highest, bins), ">=", "rating_count")
 
 
 def _edges(lowest: float | None, highest: float | None, bins: int) -> list[float]:
@@ -158,12 +161,12 @@ def _edges(lowest: float | None, highest: float | None, bins: int) -> list[float
 
 
 def _histogram(rows: DataFrame, column: str, edges: list[float], passes: str, count_name: str) -> DataFrame:
-    """Values are compared with the very edges that are reported, so rounding cannot misplace one."""
+    """Sum `count` by bin. Values are compared with the very edges that are reported, so none is misplaced."""
     bin_no = " + ".join(["1", *(f"int({column} {passes} {edge!r}d)" for edge in edges[1:-1])])
-    values = rows.where(f"{column} IS NOT NULL").selectExpr(f"{bin_no} AS bin_no", "1 AS present")
-    every_bin = small_table(rows.sparkSession, [(i, 0) for i in range(1, len(edges))], "bin_no int, present int")
+    values = rows.where(f"{column} IS NOT NULL").selectExpr(f"{bin_no} AS bin_no", "count")
+    every_bin = small_table(rows.sparkSession, [(i, 0) for i in range(1, len(edges))], "bin_no int, count bigint")
     listed = f"cast(array({', '.join(f'{edge!r}d' for edge in edges)}) AS array<double>)"
-    counts = values.union(every_bin).groupBy("bin_no").agg(F.sum("present").alias(count_name))
+    counts = values.union(every_bin).groupBy("bin_no").agg(F.sum("count").alias(count_name))
     return counts.selectExpr(
         "bin_no", f"{listed}[bin_no - 1] AS bin_start", f"{listed}[bin_no] AS bin_end", count_name
     )

@@ -1,245 +1,199 @@
 """Each user's best movies by dot product, without ever forming a table of all users times all movies.
 
-Users are hashed into blocks and movies into shards, both of bounded size. Spark brings each block together
-with each shard, a matrix product scores the cell, and only each user's best rows leave it. A catalog that
-fits one shard needs no further shuffle; otherwise the shards' winners are merged. Both ways are exact.
-
-A vector is the column `features`: an array for factors, or a map from term to positive weight for genres
-and tags. With maps, movies that share no term with the user are not proposed.
+Users are hashed into blocks and movies into shards, both of bounded size. Spark brings each block, with the
+pairs its users have seen, together with each shard. Matrix products score that cell, and only each user's
+best rows leave it. All sources share the cell, so their lists come out merged and with the scores that
+ranking needs: the pool, which is far larger than the vectors, is never shuffled or joined. Only a catalog
+of several shards needs one more step, which ranks the shards' winners. Both ways are exact.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
-from functools import partial
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import partial, reduce
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData, PandasCogroupedOps, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from reelrank.functions.scores import SCORE_RESOLUTION, comparable
+from reelrank.functions.scores import comparable
 from reelrank.operators import PAIR
-from reelrank.operators.arrays import matrix, spans
-from reelrank.operators.skew import lookup_join, top_per_group
+from reelrank.operators.cell_ranking import Request, Source, rank_cell
+from reelrank.operators.sizing import Measured, Sized, is_modest, measure, sized
+from reelrank.operators.skew import lookup_join
 from reelrank.session import limit, shuffle_width, side_by_side, task_count
 from reelrank.settings import require_at_least
-from reelrank.sources.scratch import Measured, measure
-from reelrank.sources.tables import empty_table
 
 _FEWEST_USERS_PER_BLOCK = 50
 _MOST_USERS_PER_BLOCK = 20_000
-_MOST_RESULTS_PER_CELL = 2_000_000
-_USER_BYTES_PER_BLOCK = 64 << 20
-_SCORES_AT_ONCE = 500_000
-_DENSE_TERMS = 64
-
-_CELL_RESULT = pa.schema(
-    {
-        "user_id": pa.int64(),
-        "movie_id": pa.int64(),
-        "source_no": pa.int32(),
-        "score": pa.float64(),
-        "source_rank": pa.int32(),
-    }
-)
+_MOST_RESULTS_PER_CELL = 1_000_000
+_BYTES_PER_TASK = 64 << 20
+
+
+@dataclass(frozen=True)
+class Space:
+    """Vectors whose dot product, known as `name`, scores a pair.
+
+    Both sides hold their id and `features`: an array for factors, or a map from term to positive weight for
+    genres and tags. With maps, a movie that shares nothing with the user is never proposed. `rest` holds
+    pairs with a `product` over any terms that were left out of the maps.
+    """
+
+    name: str
+    users: DataFrame
+    movies: DataFrame
+    rest: DataFrame | None = None
 
 
 def top_movies(
-    users: DataFrame | Measured,
-    movies: DataFrame | Measured,
+    spaces: Sequence[Space],
+    sources: Sequence[Source],
     k: int,
-    sources: dict[str, str | None],
     seen: DataFrame | None = None,
-    reach: int | None = None,
+    *,
+    only: DataFrame | None = None,
+    labelled: DataFrame | None = None,
+    user_facts: DataFrame | None = None,
+    movie_facts: DataFrame | None = None,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Candidate lists: `user_id`, `movie_id`, `source_name`, `score` and `source_rank` up to `k`.
+    """One row per pair that some source ranks within `k`, with each source's score and rank, or nulls.
 
-    Each entry of `sources` gives one list from the same products. Its value names a column of `movies` that
-    multiplies the score, null there ruling the movie out, or is None for the plain product. Ties go to the
-    lower `movie_id`. The distinct pairs in `seen` are left out; with `reach`, only a user's first `reach`
-    movies, seen or not, are considered at all.
+    Ties go to the lower `movie_id`, and pairs that occur in `seen` are never proposed. `only` narrows the
+    work to the users that occur in it. The distinct pairs in `labelled` are returned even if no source
+    proposes them, with their positive `label`; other rows then get the label 0. The facts are tables of
+    numbers, one row per id. `keep` names the spaces and facts to add to every row; they are null where a
+    side lacks them.
     """
     require_at_least("the list length", k, 1)
-    users, movies = measure(users), measure(movies)
-    spark = users.frame.sparkSession
-    if not users.rows or not movies.rows:
-        return empty_table(spark, "candidate_lists")
-    shards = math.ceil(movies.size / limit(spark, "catalogShardBytes"))
-    if shards == 1:
-        return _rank_cells(users, movies, 1, sources, k, seen, reach)
-    if reach is None or seen is None:
-        return best_of(_rank_cells(users, movies, shards, sources, k, seen), min(k, reach or k))
-    in_reach = best_of(_rank_cells(users, movies, shards, sources, reach), reach)
-    return best_of(in_reach.join(seen, PAIR, "left_anti"), k)
-
-
-def top_movies_by_terms(users: DataFrame, movies: DataFrame, k: int, source: str, seen: DataFrame) -> DataFrame:
-    """`top_movies` for vectors of any length, given as rows of id, `term` and `weight`.
-
-    The few vectors too long to travel as one row stay apart and are scored by a join on their terms.
+    spark, names = spaces[0].users.sparkSession, [space.name for space in spaces]
+    asked = only and sized(only.select("user_id").distinct())
+
+    def of_asked_users(tables: list[DataFrame | None], **totals: str) -> Measured:
+        rows = _stacked(tables)
+        return measure(rows.join(asked.for_join, "user_id", "left_semi") if asked else rows, **totals)
+
+    def user_side() -> Measured:
+        vectors = [space.users.selectExpr("user_id", f"features AS {space.name}") for space in spaces]
+        return of_asked_users([*vectors, user_facts], users=f"greatest(0, {', '.join(f'count({n})' for n in names)})")
+
+    def movie_side() -> tuple[Measured, Measured | None]:
+        vectors = [space.movies.selectExpr("movie_id", f"features AS {space.name}") for space in spaces]
+        movies = measure(_stacked([*vectors, movie_facts, labelled and labelled.select("movie_id").distinct()]))
+        pairs = _packed_pairs(movies, spaces, seen, labelled)
+        return movies, of_asked_users(pairs) if pairs else None
+
+    users, (movies, pairs) = side_by_side(spark, user_side, movie_side)
+    types = dict(users.frame.dtypes + movies.frame.dtypes) | dict.fromkeys(names, "double")
+    schema = _pool_schema(sources, {name: types[name] for name in keep} | ({"label": "int"} if labelled else {}))
+    request = Request(names, sources, k, to_arrow_schema(schema), is_whole_catalog=_shard_count(movies) == 1)
+
+    def rank(user_rows: pa.Table, movie_rows: pa.Table) -> pa.Table:
+        return rank_cell(user_rows, movie_rows, request)
+
+    pool = _cells(users, pairs, movies, k * len(sources)).applyInArrow(rank, schema)
+    return pool if request.is_whole_catalog else _across_shards(pool, sources, k)
+
+
+def _shard_count(movies: Measured) -> int:
+    return max(1, math.ceil(movies.size / limit(movies.frame.sparkSession, "catalogShardBytes")))
+
+
+def _shard(movies: Measured) -> str:
+    """SQL for the shard of a `movie_id`."""
+    return f"int(pmod(xxhash64(movie_id), {_shard_count(movies)}))"
+
+
+def _packed_pairs(
+    movies: Measured, spaces: Sequence[Space], seen: DataFrame | None, labelled: DataFrame | None
+) -> list[DataFrame]:
+    """What is known of single pairs, as one row per user and `shard`.
+
+    Seen movies that could not be proposed anyway stay out, so even a hot user's row is no longer than a shard.
     """
-    (short_users, long_users), (short_movies, long_movies) = side_by_side(
-        users.sparkSession, partial(_by_length, users, "user_id"), partial(_by_length, movies, "movie_id")
-    )
-    lists = top_movies(short_users, short_movies, k, {source: None}, seen)
-    meetings = []
-    if long_users is not None:
-        meetings.append((long_users, movies))
-    if long_movies is not None:
-        unpacked = short_users.frame.selectExpr("user_id", "explode(features) AS (term, weight)")
-        meetings.append((unpacked, long_movies))
-    for some_users, some_movies in meetings:
-        shared = lookup_join(some_users.withColumnRenamed("weight", "user_weight"), some_movies, "term")
-        scored = shared.groupBy(*PAIR).agg(F.expr("sum(user_weight * weight) AS score"))
-        unseen = scored.join(seen, PAIR, "left_anti").withColumn("source_name", F.lit(source))
-        lists = lists.unionByName(unseen, allowMissingColumns=True)
-    return best_of(lists, k) if meetings else lists
-
-
-def best_of(lists: DataFrame, k: int) -> DataFrame:
-    """Rank partial candidate lists anew and keep `k` per user and source."""
-    order = [comparable("score").desc(), "movie_id"]
-    return top_per_group(lists, ["user_id", "source_name"], order, k, "source_rank")
-
-
-def _by_length(entries: DataFrame, key: str) -> tuple[Measured, DataFrame | None]:
-    """Vectors of bounded length packed into maps, and the entries of the others if there are any."""
-    lengths = entries.groupBy(key).count()
-    long = measure(lengths.where(f"count > {limit(entries.sparkSession, 'vectorTerms')}").select(key))
-    short = lookup_join(entries, long, key, "left_anti") if long.rows else entries
-    packing = F.expr("map_from_entries(sort_array(collect_list(struct(term, weight)))) AS features")
-    packed = measure(short.groupBy(key).agg(packing))
-    return packed, lookup_join(entries, long, key, "left_semi") if long.rows else None
-
-
-def _rank_cells(
-    users: Measured,
-    movies: Measured,
-    shards: int,
-    sources: dict[str, str | None],
-    k: int,
-    seen: DataFrame | None = None,
-    reach: int | None = None,
-) -> DataFrame:
-    spark = users.frame.sparkSession
-    most_users = max(1, min(_MOST_USERS_PER_BLOCK, _MOST_RESULTS_PER_CELL // (k * len(sources))))
-    blocks = max(
-        task_count(spark, users.rows, _FEWEST_USERS_PER_BLOCK, most_users),
-        math.ceil(users.size / _USER_BYTES_PER_BLOCK),
-    )
-    width = shuffle_width(spark)
-    tasks = min(blocks * shards, 4 * width)
-    block_start = f"int(pmod(xxhash64(user_id), {blocks})) * {shards}"
-    shard = f"int(pmod(xxhash64(movie_id), {shards}))"
 
-    user_cells = f"explode(sequence({block_start}, {block_start} + {shards - 1})) AS cell"
-    left = users.frame.selectExpr("user_id", "features", "bigint(NULL) AS seen_id", user_cells)
-    if seen is not None:
-        seen_rows = seen.selectExpr("user_id", "movie_id AS seen_id", f"{block_start} + {shard} AS cell")
-        left = left.unionByName(seen_rows, allowMissingColumns=True)
+    def packed(pairs: DataFrame, packing: str) -> DataFrame:
+        return pairs.groupBy("user_id", F.expr(f"{_shard(movies)} AS shard")).agg(F.expr(packing))
 
-    right = movies.frame
-    if movies.size * blocks > _USER_BYTES_PER_BLOCK:
-        right = right.repartition(width, "movie_id")
-    right = right.withColumn("cell", F.expr(f"explode(sequence({shard}, {blocks * shards - 1}, {shards}))"))
+    def by_movie(value: str) -> str:
+        return f"map_from_entries(collect_list(struct(movie_id, {value})))"
 
-    def rank_cell(user_rows: pa.Table, movie_rows: pa.Table) -> pa.Table:
-        return _rank_cell(user_rows, movie_rows, list(sources.values()), k, reach)
+    tables = [packed(space.rest, f"{by_movie('product')} AS rest_{space.name}") for space in spaces if space.rest]
+    if labelled is not None:
+        tables.append(packed(labelled, f"{by_movie('label')} AS label"))
+    if seen is not None:
+        on_offer = Sized.of_ids(movies.frame.select("movie_id"), movies.rows)
+        offered = lookup_join(seen.select(PAIR).dropna(), on_offer, "movie_id", "left_semi")
+        # Each scan task would send a hot user's whole set. If there are many, copies are merged by pair first.
+        tables.append(packed(offered if is_modest(seen) else offered.distinct(), "collect_set(movie_id) AS seen"))
+    return tables
 
-    left, right = (side.repartitionById(tasks, F.col("cell")).groupBy("cell") for side in (left, right))
-    ranked = left.cogroup(right).applyInArrow(
-        rank_cell, "user_id bigint, movie_id bigint, source_no int, score double, source_rank int"
+
+def _cells(users: Measured, pairs: Measured | None, movies: Measured, results_per_user: int) -> PandasCogroupedOps:
+    """Every block of users and their pairs, grouped with every shard of movies."""
+    spark, shards = users.frame.sparkSession, _shard_count(movies)
+    most_users = max(1, min(_MOST_USERS_PER_BLOCK, _MOST_RESULTS_PER_CELL // results_per_user))
+    blocks = max(
+        task_count(spark, users.totals["users"], _FEWEST_USERS_PER_BLOCK, most_users),
+        math.ceil((users.size + (pairs.size if pairs else 0)) / _BYTES_PER_TASK),
     )
-    source_name = F.get(F.lit(list(sources)), "source_no").alias("source_name")
-    return ranked.select(*PAIR, source_name, "score", "source_rank")
-
-
-def _rank_cell(
-    user_rows: pa.Table, movies: pa.Table, boosts: list[str | None], k: int, reach: int | None
-) -> pa.Table:
-    is_seen = pc.is_valid(user_rows["seen_id"])
-    users = user_rows.filter(pc.invert(is_seen))
-    if not users.num_rows or not movies.num_rows:
-        return _CELL_RESULT.empty_table()
-    users, movies = users.sort_by("user_id"), movies.sort_by("movie_id")
-    user_ids, movie_ids = users["user_id"].to_numpy(), movies["movie_id"].to_numpy()
-    seen = user_rows.select(["user_id", "seen_id"]).filter(is_seen)
-    seen_row = _positions(seen["user_id"], users["user_id"])
-    seen_column = _positions(seen["seen_id"], movies["movie_id"])
-    seen_cells = np.sort((seen_row * len(movies) + seen_column)[(seen_row >= 0) & (seen_column >= 0)])
-    factors = [1.0 if boost is None else movies[boost].to_numpy() for boost in boosts]
-    products_of = _products(users["features"].combine_chunks(), movies["features"].combine_chunks())
-
-    results = []
-    step = max(1, _SCORES_AT_ONCE // len(movies))
-    for first in range(0, len(users), step):
-        products = products_of(first, min(first + step, len(users)))
-        offset = first * len(movies)
-        hidden = seen_cells[slice(*np.searchsorted(seen_cells, [offset, offset + products.size]))] - offset
-        for source_no, factor in enumerate(factors):
-            scores = products * factor
-            in_reach = _best_columns(scores, reach) if reach else None
-            scores.flat[hidden] = np.nan
-            columns = in_reach if reach else _best_columns(scores, k)
-            best = np.take_along_axis(scores, columns, axis=1)
-            ranks = np.cumsum(~np.isnan(best), axis=1, dtype=np.int32)
-            kept = ~np.isnan(best) & (ranks <= k)
-            owners = np.repeat(user_ids[first : first + step], kept.sum(axis=1))
-            numbers = np.full(len(owners), source_no, np.int32)
-            found = [owners, movie_ids[columns[kept]], numbers, best[kept], ranks[kept]]
-            results.append(pa.record_batch(found, schema=_CELL_RESULT))
-    return pa.Table.from_batches(results)
-
-
-def _positions(values: pa.Array | pa.ChunkedArray, among: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Where each value stands among distinct ones; -1 if nowhere."""
-    return np.asarray(pc.index_in(values, among).fill_null(-1), dtype=np.int64)
-
-
-def _best_columns(scores: np.ndarray, k: int) -> np.ndarray:
-    """Per row, the columns of the `k` highest scores, best first. Ties go left; NaN comes last."""
-    keys = np.fmax(np.rint(scores * SCORE_RESOLUTION), -np.inf)
-    k = min(k, keys.shape[1])
-    bar = np.partition(keys, -k, axis=1)[:, -k, None]
-    above, level = keys > bar, keys == bar
-    room = k - above.sum(axis=1, keepdims=True, dtype=np.int32)
-    chosen = np.nonzero(above | (level & (np.cumsum(level, axis=1, dtype=np.int32) <= room)))[1].reshape(-1, k)
-    order = np.argsort(-np.take_along_axis(keys, chosen, axis=1), axis=1, kind="stable")
-    return np.take_along_axis(chosen, order, axis=1)
-
-
-def _products(users: pa.Array, movies: pa.Array) -> Callable[[int, int], np.ndarray]:
-    """A function from a range of users to their dot products with all movies."""
-    if not pa.types.is_map(users.type):
-        user_matrix, movie_matrix = matrix(users), matrix(movies)
-        return lambda first, last: user_matrix[first:last] @ movie_matrix.T
-
-    # The commonest terms go through a matrix product, the rest through their short lists of movies.
-    counts = pc.value_counts(movies.keys)
-    terms = counts.field("values").take(np.argsort(-counts.field("counts").to_numpy(), kind="stable"))
-    movie_of = np.repeat(np.arange(len(movies)), np.diff(movies.offsets))
-    movie_term, movie_weight = _positions(movies.keys, terms), movies.items.to_numpy()
-    common = movie_term < _DENSE_TERMS
-    dense_movies = np.zeros((_DENSE_TERMS, len(movies)))
-    dense_movies[movie_term[common], movie_of[common]] = movie_weight[common]
-    by_term = np.argsort(movie_term, kind="stable")
-    term_starts = np.searchsorted(movie_term[by_term], np.arange(len(terms) + 1))
-    user_starts = users.offsets.to_numpy()
-    user_term, user_weight = _positions(users.keys, terms), users.items.to_numpy()
-
-    def products(first: int, last: int) -> np.ndarray:
-        row, entry = spans(user_starts[first:last], user_starts[first + 1 : last + 1])
-        term, weight = user_term[entry], user_weight[entry]
-        head, tail = (term >= 0) & (term < _DENSE_TERMS), term >= _DENSE_TERMS
-        dense_users = np.zeros((last - first, _DENSE_TERMS))
-        dense_users[row[head], term[head]] = weight[head]
-        scores = dense_users @ dense_movies
-        mine, place = spans(term_starts[term[tail]], term_starts[term[tail] + 1])
-        theirs = by_term[place]
-        np.add.at(scores, (row[tail][mine], movie_of[theirs]), weight[tail][mine] * movie_weight[theirs])
-        return np.where(scores > 0, scores, np.nan)
-
-    return products
+    first_cell = f"int(pmod(xxhash64(user_id), {blocks})) * {shards}"
+    left = [
+        users.frame.selectExpr("*", f"explode(sequence({first_cell}, {first_cell} + {shards - 1})) AS cell"),
+        pairs and pairs.frame.selectExpr("*", f"{first_cell} + shard AS cell").drop("shard"),
+    ]
+    right = movies.frame
+    if movies.size * blocks > _BYTES_PER_TASK:
+        right = right.repartition(shuffle_width(spark), "movie_id")
+    right = right.selectExpr("*", f"explode(sequence({_shard(movies)}, {blocks * shards - 1}, {shards})) AS cell")
+
+    def by_cell(rows: DataFrame) -> GroupedData:
+        # Dealing cells out in turn is more even than hashing them.
+        dealt = rows.repartitionById(min(blocks * shards, 4 * shuffle_width(spark)), F.col("cell"))
+        return _without_null_lists(dealt).groupBy("cell")
+
+    return by_cell(_stacked(left)).cogroup(by_cell(right))
+
+
+def _without_null_lists(rows: DataFrame) -> DataFrame:
+    """Converting a run of null lists to Arrow takes quadratic time, so missing ones travel as empty ones."""
+    columns = []
+    for name, kind in rows.dtypes:
+        container, nested, _ = kind.partition("<")
+        columns.append(f"coalesce({name}, {container}()) AS {name}" if nested else name)
+    return rows.selectExpr(*columns)
+
+
+def _across_shards(winners: DataFrame, sources: Sequence[Source], k: int) -> DataFrame:
+    """Rank the winners of all shards. A rank of 0 marks a seen movie, which only uses up a source's reach."""
+    is_proposed = F.coalesce(*(source.rank for source in sources)).isNotNull()
+    # Labelled pairs that no source proposed stay apart, so a user's window holds a bounded number of rows.
+    of_user = Window.partitionBy("user_id", "apart")
+    columns = {}
+    for source in sources:
+        so_far = of_user.orderBy(comparable(source.score).desc(), "movie_id").rowsBetween(Window.unboundedPreceding, 0)
+        is_unseen = F.col(source.rank) > 0
+        rank = F.count_if(is_unseen).over(so_far)
+        stays = is_unseen & (rank <= k)
+        if source.reach:
+            stays &= F.count(source.rank).over(so_far) <= source.reach
+        columns[source.rank] = F.when(stays, rank.cast("int"))
+    ranked = winners.withColumn("apart", F.when(~is_proposed, F.col("movie_id"))).withColumns(columns).drop("apart")
+    scores = {source.score: F.when(F.col(source.rank).isNotNull(), F.col(source.score)) for source in sources}
+    is_labelled = F.expr("label > 0" if "label" in winners.columns else "false")
+    return ranked.withColumns(scores).where(is_proposed | is_labelled)
+
+
+def _stacked(tables: Sequence[DataFrame | None]) -> DataFrame:
+    """The tables one below the other, with nulls in the columns they lack. Cells line them up by id."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), filter(None, tables))
+
+
+def _pool_schema(sources: Sequence[Source], others: dict[str, str]) -> StructType:
+    types = dict.fromkeys(PAIR, "bigint")
+    types |= {source.score: "double" for source in sources} | {source.rank: "int" for source in sources}
+    return StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in (types | others).items()))

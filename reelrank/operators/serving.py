@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from reelrank.operators.candidates import without_seen
 from reelrank.operators.profiles import distinct_pairs
+from reelrank.operators.sizing import Sized
 from reelrank.operators.skew import lookup_join, top_per_group
 from reelrank.settings import require_at_least, require_between
-from reelrank.sources.scratch import Measured, measure
 
 DEFAULT_LENGTH = 10
 LONGEST_LIST = 100
@@ -20,15 +20,15 @@ SHOWN = ("movie_id", "title", "genres", "rec_rank", "als_score", "content_score"
 _LIST_ORDER = ["rec_rank", "movie_id"]
 
 
-def servable_lists(recs: DataFrame, seen: DataFrame, columns: Sequence[str] = SHOWN) -> Measured:
+def servable_lists(recs: DataFrame, seen: DataFrame, columns: Sequence[str] = SHOWN) -> DataFrame:
     """Per user, `entries`: their unseen recommendations in order, as many as a request can ask for."""
     unseen = without_seen(recs, distinct_pairs(seen))
     first = top_per_group(unseen, ["user_id"], _LIST_ORDER, LONGEST_LIST, "list_position")
     entries = F.sort_array(F.collect_list(F.struct("list_position", *columns)))
-    return measure(first.groupBy("user_id").agg(entries.alias("entries")))
+    return first.groupBy("user_id").agg(entries.alias("entries"))
 
 
-def answers(requests: DataFrame, lists: Measured) -> DataFrame:
+def answers(requests: DataFrame, lists: DataFrame | Sized) -> DataFrame:
     """For each of the distinct requests, its `status` and the `entries` to show, null unless it is 'ok'."""
     length = f"coalesce(top_k, {DEFAULT_LENGTH})"
     valid = f"coalesce(user_id >= 1, false) AND {length} >= 1 AND {length} <= {LONGEST_LIST}"

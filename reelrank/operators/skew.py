@@ -1,42 +1,72 @@
-"""Joins and rankings that stay balanced when one key holds a large share of the rows."""
+"""Joins, windows and rankings that stay balanced when one key holds a large share of the rows."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from reelrank.operators.sizing import Measured, Sized, sized
 from reelrank.session import limit, shuffle_width
 from reelrank.settings import require_at_least
-from reelrank.sources.scratch import Measured, checkpoint, measure
+from reelrank.sources.scratch import checkpoint
 from reelrank.sources.tables import small_table
 
 
 def _most_slices(rows: DataFrame) -> int:
-    return 2 * shuffle_width(rows.sparkSession)
+    return 4 * shuffle_width(rows.sparkSession)
 
 
-def hot_keys(rows: DataFrame, key: str) -> DataFrame | None:
-    """The keys too heavy for one task, with the number of `slices` each needs; None if there are none.
+@dataclass(frozen=True)
+class HotKeys:
+    """The values of `key` that are too heavy for one task, each with the number of slices that it needs.
 
-    At most two keys per shuffle partition are returned, with at most four slices per partition among
-    them, however large the data. Any other key holds less than half of a fair partition.
+    However large the data, there are at most a few keys and slices per shuffle partition. That bound is
+    what allows anything with one row per hot key or slice to be broadcast.
     """
-    spark = rows.sparkSession
-    fewest_rows, most = limit(spark, "hotKeyRows"), _most_slices(rows)
-    counts = rows.groupBy(key).count().where(f"count > {fewest_rows}")
-    heaviest = counts.orderBy(F.desc("count"), key).limit(most).collect()
-    slice_rows = max(fewest_rows, sum(count for _, count in heaviest) / most)
-    hot = [(value, math.ceil(count / slice_rows)) for value, count in heaviest if count > slice_rows]
-    schema = f"{key} {rows.schema[key].dataType.simpleString()}, slices int"
-    return small_table(spark, hot, schema) if hot else None
+
+    key: str
+    slices: dict[Any, int]
+
+    @classmethod
+    def find(cls, rows: DataFrame | Measured, key: str) -> HotKeys:
+        """A key is hot if it has more rows than a fair shuffle partition."""
+        frame = rows.frame if isinstance(rows, Measured) else rows
+        spark, most = frame.sparkSession, _most_slices(frame)
+        always_above = limit(spark, "hotKeyMaxRows")
+        never_up_to = min(limit(spark, "hotKeyMinRows"), always_above)
+        if isinstance(rows, Measured) and rows.rows <= never_up_to:
+            return cls(key, {})
+        everything = Observation()
+        counts = frame.groupBy(key).count().observe(everything, F.expr("sum(count) AS rows"))
+        heaviest = counts.where(f"count > {never_up_to}").orderBy(F.desc("count"), key).limit(most).collect()
+        total = everything.get["rows"] if heaviest else 0
+        bar = min(total / shuffle_width(spark), always_above)
+        return cls(key, {value: max(2, math.ceil(most * count / total)) for value, count in heaviest if count > bar})
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """The rows of ordinary keys, and those of hot keys if there are any."""
+        if not self.slices:
+            return rows, None
+        key, present = F.col(self.key), [value for value in self.slices if value is not None]
+        is_hot = (key.isNotNull() & key.isin(present)) | (key.isNull() & F.lit(None in self.slices))
+        return rows.where(~is_hot), rows.where(is_hot)
+
+    def with_slices(self, rows: DataFrame) -> DataFrame:
+        """Add `slices`, which is 1 for an ordinary key."""
+        schema = f"hot_key {rows.schema[self.key].dataType.simpleString()}, slices int"
+        hot = F.broadcast(small_table(rows.sparkSession, self.slices.items(), schema))
+        marked = rows.join(hot, F.expr(f"{self.key} <=> hot_key"), "left")
+        return marked.selectExpr(*rows.columns, "coalesce(slices, 1) AS slices")
 
 
 def _scatter(rows: DataFrame) -> Column:
     """A number that spreads rows, even exact copies, and comes out the same when a task is run again."""
-    return F.xxhash64(F.spark_partition_id(), *(name for name, kind in rows.dtypes if kind == "bigint"))
+    return F.xxhash64(F.spark_partition_id(), *(name for name, kind in rows.dtypes if kind in ("bigint", "string")))
 
 
 def salted_join(
@@ -46,38 +76,50 @@ def salted_join(
 
     `skew_from` is a table with about the same keys that is cheaper to scan than `rows`.
     """
-    hot = hot_keys(rows if skew_from is None else skew_from, key)
-    if hot is None:
+    hot = HotKeys.find(skew_from or rows, key)
+    if not hot.slices:
         return rows.join(other, key, how)
-    hot = F.broadcast(hot.withColumnRenamed(key, "hot_key"))
-    slices = F.expr("coalesce(slices, 1)")
-
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.join(hot, F.expr(f"{key} <=> hot_key"), "left")
-        return marked.withColumn("salt", salt).drop("hot_key", "slices")
-
-    spread = salted(rows, F.pmod(_scatter(rows), slices).cast("int"))
-    repeated = salted(other, F.explode(F.sequence(F.lit(0), slices - 1)))
-    return spread.join(repeated, [key, "salt"], how).drop("salt")
+    spread = hot.with_slices(rows).withColumn("salt", F.pmod(_scatter(rows), "slices").cast("int"))
+    repeated = hot.with_slices(other).withColumn("salt", F.expr("explode(sequence(0, slices - 1))"))
+    return spread.drop("slices").join(repeated.drop("slices"), [key, "salt"], how).drop("salt")
 
 
 def lookup_join(
     rows: DataFrame,
-    lookup: DataFrame | Measured,
+    lookup: DataFrame | Sized,
     key: str,
     how: str = "inner",
     skew_from: DataFrame | None = None,
 ) -> DataFrame:
-    """Join a large table to a per-key one: by broadcast if that measures small, else as `salted_join`."""
-    lookup = measure(lookup)
+    """Join a large table to a per-key one: by broadcast if that is small, else as `salted_join`."""
+    lookup = sized(lookup)
     if lookup.is_small:
         return rows.join(F.broadcast(lookup.frame), key, how)
     return salted_join(rows, lookup.frame, key, how, skew_from)
 
 
-def top_per_group(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int, rank: str
+def with_group_totals(
+    rows: DataFrame | Measured, key: str, skew_from: DataFrame | Measured | None = None, **totals: str
 ) -> DataFrame:
+    """Add to each row the named aggregate functions of its group.
+
+    Ordinary groups go through a window. Hot ones are aggregated where they lie and are never shuffled.
+    `rows`, or else a table `skew_from` with about the same keys, should be cheap to scan again.
+    """
+    ordinary, hot = HotKeys.find(skew_from or rows, key).split(rows.frame if isinstance(rows, Measured) else rows)
+    windows = (f"{total} OVER (PARTITION BY {key}) AS {name}" for name, total in totals.items())
+    result = ordinary.selectExpr("*", *windows)
+    return result if hot is None else result.unionByName(with_hot_totals(hot, key, **totals))
+
+
+def with_hot_totals(hot: DataFrame, key: str, **totals: str) -> DataFrame:
+    """`with_group_totals` for the rows that `HotKeys.split` has set apart, whose keys are few."""
+    sums = (F.expr(f"{total} AS {name}") for name, total in totals.items())
+    groups = hot.groupBy(F.col(key).alias("hot_key")).agg(*sums)
+    return hot.join(F.broadcast(groups), F.expr(f"{key} <=> hot_key")).drop("hot_key")
+
+
+def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int, rank: str) -> DataFrame:
     """The first `k` rows of each group, numbered from 1 in the column `rank`.
 
     Spark cuts groups to `k` rows before the shuffle, but only up to a configured `k`. Beyond that,
@@ -108,12 +150,12 @@ def rank_in_group(rows: DataFrame, key: str, value: str, then: Sequence[str] = (
     A hot group is cut into ranges of `value` that are sorted apart, and the sizes of the earlier ranges
     are added, so the result is exact. `rows` is scanned several times and should be a stored table.
     """
-    hot = hot_keys(rows, key)
-    if hot is None:
-        group, earlier, total, sliced = key, "0L", "NULL", rows
-    else:
+    hot = HotKeys.find(rows, key)
+    if hot.slices:
         group, earlier, total = f"{key}, slice", "coalesce(earlier_rows, 0)", "hot_rows"
-        sliced = _cut_into_ranges(rows, hot, key, value)
+        sliced = _cut_into_ranges(rows, hot, value)
+    else:
+        group, earlier, total, sliced = key, "0L", "NULL", rows
     order = ", ".join([value, *then])
     return sliced.selectExpr(
         *rows.columns,
@@ -122,15 +164,15 @@ def rank_in_group(rows: DataFrame, key: str, value: str, then: Sequence[str] = (
     )
 
 
-def _cut_into_ranges(rows: DataFrame, hot: DataFrame, key: str, value: str) -> DataFrame:
+def _cut_into_ranges(rows: DataFrame, hot: HotKeys, value: str) -> DataFrame:
     """Add each row's `slice`, and for hot keys the rows in earlier slices and in all of them."""
-    most = _most_slices(rows)
+    key, most = hot.key, _most_slices(rows)
     shares = ", ".join(f"{i / most}d" for i in range(1, most))
     quantiles = f"percentile_approx({value}, array({shares}), {max(1000, 4 * most)})"
     evenly = f"transform(sequence(1, slices - 1), i -> quantiles[int(bigint(i) * {most} div slices) - 1])"
     # Sketches differ from run to run, so the bounds are fixed before anything depends on them.
     bounds = checkpoint(
-        rows.join(F.broadcast(hot), key)
+        hot.with_slices(hot.split(rows)[1])
         .groupBy(key, "slices")
         .agg(F.expr(f"{quantiles} AS quantiles"))
         .selectExpr(key, f"{evenly} AS bounds")

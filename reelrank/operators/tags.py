@@ -6,15 +6,17 @@ Tag vectors are kept as one row per id and `term`, because nothing bounds a busy
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.text import words
 from reelrank.operators import PAIR
-from reelrank.operators.skew import lookup_join, salted_join
-from reelrank.session import side_by_side
-from reelrank.sources.scratch import Measured, checkpoint, measure
+from reelrank.operators.retrieval import Space
+from reelrank.operators.sizing import Measured, measure, sized, spread
+from reelrank.operators.skew import lookup_join, salted_join, with_group_totals
+from reelrank.session import limit, side_by_side
 
 # How often a movie must get a tag, or a user give it, for the tag to describe them.
 MIN_MOVIE_TAG_COUNT = 5
@@ -31,59 +33,53 @@ def frequent_tags(tags: DataFrame, key: str, min_count: int) -> DataFrame:
 
 def damped_shares(counts: DataFrame, key: str, name: str) -> DataFrame:
     """Add `name`: the logarithm of `tag_count`, scaled to sum to 1 for each id."""
-    return _scaled(checkpoint(counts), key, name, "log1p(tag_count)", "sum(log1p(tag_count))")
+    summed = with_group_totals(measure(counts), key, total="sum(log1p(tag_count))")
+    return summed.selectExpr(*counts.columns, f"log1p(tag_count) / total AS {name}")
 
 
 def movie_tag_weights(tags: DataFrame, min_count: int = MIN_MOVIE_TAG_COUNT) -> DataFrame:
+    """Each movie's frequent tags with `tag_count` and `movie_tag_weight`."""
     return damped_shares(frequent_tags(tags, "movie_id", min_count), "movie_id", "movie_tag_weight")
 
 
 def user_tag_weights(tags: DataFrame, min_count: int = MIN_USER_TAG_COUNT) -> DataFrame:
+    """Each user's repeated tags with `tag_count` and `user_tag_weight`."""
     return damped_shares(frequent_tags(tags, "user_id", min_count), "user_id", "user_tag_weight")
 
 
-def _scaled(rows: DataFrame, key: str, name: str, value: str, divisor: str) -> DataFrame:
-    divisors = rows.groupBy(key).agg(F.expr(f"{divisor} AS divisor"))
-    return lookup_join(rows, divisors, key).withColumn(name, F.expr(f"{value} / divisor")).drop("divisor")
+def term_counts(tags: DataFrame, key: str, term: str = "word") -> Measured:
+    """`term_count` per id and `term`, which is SQL over a `word` of a tag.
 
-
-class TermWeights:
-    """TF-IDF of tag words. Rarity is learned from movies alone, so users and movies share one scale.
-
-    The results hold `term`, `term_count`, `idf` and `tfidf`. An id with a tag that has no words also
-    gets a row whose `term` is null.
+    An id with a tag that has no words also gets a row whose term is null, so that it still counts as tagged.
     """
+    occurrences = tags.select(key, F.explode_outer(words("tag")).alias("word"))
+    return measure(occurrences.groupBy(key, F.expr(f"{term} AS term")).agg(F.expr("count(word) AS term_count")))
 
-    def __init__(self, tags: DataFrame, term: Column | None = None) -> None:
-        occurrences = tags.select(*PAIR, F.explode_outer(words("tag")).alias("word"))
-        self._occurrences = occurrences.withColumn("term", F.col("word") if term is None else term)
-        self._movie_counts = checkpoint(self._counts("movie_id"))
-        movies = self._movie_counts.select("movie_id").distinct().count()
-        idf = f"if(count(1) >= {MIN_MOVIES_PER_WORD}, ln({movies + 1} / (count(1) + 1)), 0d) AS idf"
-        self._rarity = measure(self._movie_counts.groupBy("term").agg(F.expr(idf)))
-
-    def of_movies(self) -> DataFrame:
-        return self._weighted(self._movie_counts, "movie_id")
 
-    def of_users(self) -> DataFrame:
-        counts = self._counts("user_id")
-        return self._weighted(counts if self._rarity.is_small else checkpoint(counts), "user_id")
+def term_rarity(movie_counts: Measured) -> DataFrame:
+    """The `idf` of each term. It is learned from movies alone, so that users and movies share one scale."""
+    movies = movie_counts.frame.agg(F.count_distinct("movie_id")).scalar()
+    idf = f"if(count >= {MIN_MOVIES_PER_WORD}, ln((movies + 1) / (count + 1)), 0d) AS idf"
+    return movie_counts.frame.groupBy("term").count().withColumn("movies", movies).selectExpr("term", idf)
 
-    def _counts(self, key: str) -> DataFrame:
-        return self._occurrences.groupBy(key, "term").agg(F.expr("count(term) AS term_count"))
 
-    def _weighted(self, counts: DataFrame, key: str) -> DataFrame:
-        joined = lookup_join(counts, self._rarity, "term", "left")
-        return joined.selectExpr(key, "term", "term_count", "idf", "term_count * idf AS tfidf")
+def tfidf(tags: DataFrame, *keys: str, term: str = "word") -> list[DataFrame]:
+    """For each of the id columns `keys`, its `term_counts` with `idf` and `tfidf`."""
+    counted = sorted({"movie_id", *keys})
+    counting = (partial(term_counts, tags, key, term) for key in counted)
+    counts = dict(zip(counted, side_by_side(tags.sparkSession, *counting)))
+    rarity = sized(term_rarity(counts["movie_id"]))
+    weights = ["term", "term_count", "idf", "term_count * idf AS tfidf"]
+    return [lookup_join(counts[key].frame, rarity, "term", "left").selectExpr(key, *weights) for key in keys]
 
 
 def hashed_vectors(tags: DataFrame, buckets: int = HASH_BUCKETS) -> DataFrame:
     """One sparse TF-IDF vector of at most `buckets` entries per tagged movie and tagging user."""
-    weights = TermWeights(tags, F.expr(f"if(word IS NULL, NULL, int(pmod(xxhash64(word), {buckets})))"))
-    movies = weights.of_movies().withColumnRenamed("movie_id", "entity_id").withColumn("side", F.lit("movie"))
-    users = weights.of_users().withColumnRenamed("user_id", "entity_id").withColumn("side", F.lit("user"))
+    users, movies = tfidf(tags, *PAIR, term=f"if(word IS NULL, NULL, int(pmod(xxhash64(word), {buckets})))")
+    weights = ["term", "term_count", "tfidf"]
     return (
-        movies.unionByName(users)
+        movies.selectExpr("'movie' AS side", "movie_id AS entity_id", *weights)
+        .union(users.selectExpr("'user'", "user_id", *weights))
         .groupBy("side", "entity_id")
         .agg(
             F.expr("sum(term_count) AS token_count"),
@@ -108,47 +104,55 @@ class TagModel:
             shares = damped_shares(frequent_tags(tags, key, min_count), key, "weight")
             return measure(shares.selectExpr(key, "tag AS term", "weight"))
 
-        users, movies = side_by_side(
-            tags.sparkSession,
-            lambda: side("user_id", MIN_USER_TAG_COUNT),
-            lambda: side("movie_id", MIN_MOVIE_TAG_COUNT),
-        )
-        return cls(users, movies)
+        sides = partial(side, "user_id", MIN_USER_TAG_COUNT), partial(side, "movie_id", MIN_MOVIE_TAG_COUNT)
+        return cls(*side_by_side(tags.sparkSession, *sides))
 
     @classmethod
     def of_words(cls, tags: DataFrame) -> TagModel:
         """Terms are words, and vectors have length 1, so that a dot product is a cosine."""
-        weights = TermWeights(tags)
 
-        def side(key: str, rows: DataFrame) -> Measured:
-            entries = checkpoint(rows.where("tfidf > 0").select(key, "term", "tfidf"))
-            return measure(_scaled(entries, key, "weight", "tfidf", "sqrt(sum(tfidf * tfidf))").drop("tfidf"))
+        def side(key: str, weights: DataFrame) -> Measured:
+            entries = weights.where("tfidf > 0").select(key, "term", "tfidf")
+            summed = with_group_totals(entries, key, skew_from=weights, squares="sum(tfidf * tfidf)")
+            return measure(summed.selectExpr(key, "term", "tfidf / sqrt(squares) AS weight"))
 
-        users, movies = side_by_side(
-            tags.sparkSession,
-            lambda: side("user_id", weights.of_users()),
-            lambda: side("movie_id", weights.of_movies()),
-        )
-        return cls(users, movies)
+        sides = (partial(side, key, weights) for key, weights in zip(PAIR, tfidf(tags, *PAIR)))
+        return cls(*side_by_side(tags.sparkSession, *sides))
 
-    @property
-    def is_empty(self) -> bool:
-        return not (self.users.rows and self.movies.rows)
-
-    def with_scores(self, pairs: DataFrame) -> DataFrame:
-        """Add `content_tag_score`, the dot product, to a stored table of distinct pairs; 0 without overlap.
+    def scores(self, pairs: DataFrame) -> DataFrame:
+        """Each of the distinct pairs with `content_tag_score`, the dot product; 0 without overlap.
 
         Only the given pairs are expanded, by their user's terms. Users and movies never meet on a term
         alone, so a word that everybody uses costs no more than any other.
         """
-        if self.is_empty:
-            return pairs.withColumn("content_tag_score", F.lit(0.0))
-        users = self.users.for_join.withColumnRenamed("weight", "user_weight")
+        pairs, users = pairs.select(PAIR), self.users.for_join.withColumnRenamed("weight", "user_weight")
         if self.users.is_small:
-            wanted = pairs.select(PAIR).join(users, "user_id")
+            wanted = spread(pairs, *PAIR).join(users, "user_id")
         else:
-            wanted = salted_join(users, pairs.select(PAIR), "user_id")
+            wanted = salted_join(users, pairs, "user_id")
         shared = wanted.join(self.movies.for_join, ["movie_id", "term"])
-        overlap = shared.groupBy(*PAIR).agg(F.expr("least(sum(user_weight * weight), 1d) AS overlap"))
-        scored = pairs.join(overlap, PAIR, "left")
-        return scored.withColumn("content_tag_score", F.expr("coalesce(overlap, 0d)")).drop("overlap")
+        products = shared.selectExpr(*PAIR, "user_weight * weight AS product").union(pairs.selectExpr("*", "0d"))
+        return products.groupBy(*PAIR).agg(F.expr("least(sum(product), 1d) AS content_tag_score"))
+
+    def space(self, name: str) -> Space:
+        """The vectors for retrieval, as maps of bounded length.
+
+        The terms on most movies, which a join would multiply out of all proportion, go into the maps. Any
+        others link few pairs each and are joined. No term is lost, and no id makes a long row.
+        """
+        users, movies, rest = self.users.frame, self.movies.frame, None
+        most = limit(users.sparkSession, "vectorTerms")
+        packed = movies.select("term")
+        if self.movies.rows > most:
+            commonest = measure(movies.groupBy("term").count().orderBy(F.desc("count"), "term").limit(most))
+            packed = commonest.frame.select("term")
+            if commonest.rows == most:
+                rare_users, rare_movies = (side.join(F.broadcast(packed), "term", "anti") for side in (users, movies))
+                shared = lookup_join(rare_users.withColumnRenamed("weight", "user_weight"), rare_movies, "term")
+                rest = shared.groupBy(*PAIR).agg(F.expr("sum(user_weight * weight) AS product"))
+
+        def maps(entries: DataFrame, key: str) -> DataFrame:
+            features = F.expr("map_from_entries(sort_array(collect_list(struct(term, weight)))) AS features")
+            return entries.join(F.broadcast(packed), "term", "left_semi").groupBy(key).agg(features)
+
+        return Space(name, maps(users, "user_id"), maps(movies, "movie_id"), rest)

@@ -1,7 +1,18 @@
 """What the candidate jobs return, as DuckDB SQL that scores every possible pair."""
 
 from reelrank.plans.models_sql import best_by_brute_force
-from reelrank.plans.shared_sql import MOVIE_FEATURES, POOL, RELEVANT, TAG_WEIGHTS, TASTE, VALID, per_source
+from reelrank.plans.preparation_sql import TAGS_IN_TRAINING_WINDOW
+from reelrank.plans.shared_sql import (
+    MOVIE_FEATURES,
+    POOL,
+    RELEVANT,
+    SOURCES,
+    SPLIT,
+    TAG_WEIGHTS,
+    TASTE,
+    VALID,
+    per_source,
+)
 
 
 def _best_unseen(score: str, rank: str, k: int, *others: str) -> str:
@@ -42,7 +53,8 @@ scored AS (SELECT user_id, movie_id, affinity * {boost} AS score FROM affinities
 {_best_unseen(f"{source}_candidate_score", f"{source}_rank", k)}"""
 
 
-def _pooled(k: int) -> str:
+def _lists(k: int, *names: str) -> str:
+    """The proposals of the named sources, in the form of `candidate_lists`."""
     sources = {
         "als": _collaborative(k),
         "content": _by_genre(k),
@@ -51,8 +63,8 @@ def _pooled(k: int) -> str:
         "recent": _boosted("recent", k),
     }
     columns = "user_id, movie_id, score, source_rank"
-    lists = (f"SELECT {columns}, '{name}' AS source_name FROM ({sql}) AS t({columns})" for name, sql in sources.items())
-    return f"WITH candidate_lists AS ({' UNION ALL '.join(lists)}), {POOL} SELECT * FROM pool"
+    lists = (f"SELECT {columns}, '{name}' AS source_name FROM ({sources[name]}) AS t({columns})" for name in names)
+    return " UNION ALL ".join(lists)
 
 
 COLLABORATIVE_CANDIDATES = _collaborative(400)
@@ -65,7 +77,26 @@ POPULAR_CANDIDATES = _boosted("popular", 100)
 
 RECENT_CANDIDATES = _boosted("recent", 100)
 
-MULTI_SOURCE_CANDIDATES = _pooled(150)
+MULTI_SOURCE_CANDIDATES = f"WITH candidate_lists AS ({_lists(150, *SOURCES)}), {POOL} SELECT * FROM pool"
+
+BACKTEST_CANDIDATE_SOURCES = f"""WITH
+parts AS MATERIALIZED (WITH {SPLIT} FROM split),
+known_tags AS MATERIALIZED ({TAGS_IN_TRAINING_WINDOW}),
+later_ratings AS (FROM parts WHERE split = 'val'), {RELEVANT},
+proposed AS (
+    WITH ratings AS (FROM parts WHERE split = 'train'), movie_tags AS (FROM known_tags) {_lists(150, *SOURCES[1:])}),
+judged AS (
+    SELECT source_name, user_id, count(liked) AS found, count(liked) FILTER (source_rank <= 10) AS hits,
+           sum(liked / log2(source_rank + 1)) FILTER (source_rank <= 10) AS gain
+    FROM proposed SEMI JOIN later USING (user_id)
+    LEFT JOIN (SELECT *, 1 AS liked FROM relevant) USING (user_id, movie_id) GROUP BY ALL)
+SELECT source_name, count(user_id) AS listed_users, (SELECT count(*) FROM wanted) AS relevant_users,
+       coalesce(avg(hits / 10), 0) AS precision_at_10,
+       coalesce(sum(hits / relevant_count) / (SELECT count(*) FROM wanted), 0) AS recall_at_10,
+       coalesce(sum(gain / ideal) / (SELECT count(*) FROM wanted), 0) AS ndcg_at_10,
+       coalesce(sum(found / relevant_count) / (SELECT count(*) FROM wanted), 0) AS candidate_recall
+FROM unnest({list(SOURCES[1:])}) AS sources(source_name)
+LEFT JOIN judged USING (source_name) LEFT JOIN wanted USING (user_id) GROUP BY source_name"""
 
 MERGE_CANDIDATE_SOURCES = f"WITH {POOL} SELECT * FROM pool ANTI JOIN ratings USING (user_id, movie_id)"
 

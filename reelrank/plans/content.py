@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelrank.functions.scores import content_blend
 from reelrank.operators import PAIR
-from reelrank.operators.content import with_content_scores
-from reelrank.operators.genres import GenreModel
 from reelrank.operators.pair_scoring import score_pairs
 from reelrank.operators.profiles import distinct_pairs
 from reelrank.operators.tags import TagModel
-from reelrank.plans.preparation import clean_movies, clean_tags, valid_ratings
+from reelrank.plans.inputs import genre_model
+from reelrank.plans.preparation import clean_tags
 from reelrank.session import side_by_side
 from reelrank.sources.scratch import checkpoint
 from reelrank.sources.tables import read_table
@@ -20,14 +20,10 @@ def _candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return checkpoint(distinct_pairs(read_table(spark, data_dir, "candidate_lists")))
 
 
-def _genre_model(spark: SparkSession, data_dir: str) -> GenreModel:
-    return GenreModel.fit(valid_ratings(spark, data_dir), clean_movies(spark, data_dir))
-
-
 def genre_pair_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each candidate's genres fit the user's taste, and which of them the user likes."""
     lists = read_table(spark, data_dir, "candidate_lists")
-    return score_pairs(distinct_pairs(lists), _genre_model(spark, data_dir).scorer(), skew_from=lists)
+    return score_pairs(distinct_pairs(lists), genre_model(spark, data_dir).scorer(), skew_from=lists)
 
 
 def tag_cosine_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +31,7 @@ def tag_cosine_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model, pairs = side_by_side(
         spark, lambda: TagModel.of_words(clean_tags(spark, data_dir)), lambda: _candidate_pairs(spark, data_dir)
     )
-    return model.with_scores(pairs)
+    return model.scores(pairs)
 
 
 def tag_profile_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +39,7 @@ def tag_profile_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model, pairs = side_by_side(
         spark, lambda: TagModel.of_whole_tags(clean_tags(spark, data_dir)), lambda: _candidate_pairs(spark, data_dir)
     )
-    return model.with_scores(pairs)
+    return model.scores(pairs)
 
 
 def blended_content_scores(
@@ -53,11 +49,13 @@ def blended_content_scores(
     pairs, genres, tags = side_by_side(
         spark,
         lambda: _candidate_pairs(spark, data_dir),
-        lambda: _genre_model(spark, data_dir),
+        lambda: genre_model(spark, data_dir).stored(),
         lambda: TagModel.of_words(clean_tags(spark, data_dir)) if use_tags else None,
     )
-    scored = with_content_scores(pairs, genres, tags, tag_weight)
-    return scored.select(*PAIR, "content_genre_score", "content_tag_score", "content_score")
+    tagged = tags.scores(pairs) if use_tags else pairs.selectExpr("*", "0d AS content_tag_score")
+    scored = score_pairs(tagged, genres.scorer(), skew_from=pairs)
+    blend = content_blend(tag_weight).alias("content_score")
+    return scored.select(*PAIR, "content_genre_score", "content_tag_score", blend)
 
 
 def content_scores_without_tags(spark: SparkSession, data_dir: str) -> DataFrame:

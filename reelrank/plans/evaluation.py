@@ -8,7 +8,7 @@ from reelrank.operators import PAIR, evaluation
 from reelrank.operators.factor_model import FactorModel
 from reelrank.operators.profiles import liked_pairs
 from reelrank.operators.training_rows import with_labels
-from reelrank.plans.preparation import valid_ratings
+from reelrank.plans.inputs import valid_ratings
 from reelrank.sources.tables import read_table
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelrank.functions.dates import calendar_fields
 from reelrank.operators import cleaning, splitting
 from reelrank.operators.reports import as_metric_rows
+from reelrank.plans.inputs import split_ratings, valid_ratings
 from reelrank.sources.scratch import checkpoint
 from reelrank.sources.tables import read_table
 
@@ -27,31 +28,18 @@ def clean_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_ratings(read_table(spark, data_dir, "ratings"))
 
 
-def valid_ratings(spark: SparkSession, data_dir: str, table: str = "ratings") -> DataFrame:
-    """The complete ratings that are on the star scale, repeats included."""
-    return cleaning.valid_ratings(read_table(spark, data_dir, table))
-
-
 def rating_outlier_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quartiles of the ratings, the bounds that cleaning draws from them, and the rows within these."""
     valid = valid_ratings(spark, data_dir)
     bounds = cleaning.outlier_bounds(valid)
-    figures = (F.lit(value).alias(name) for name, value in bounds._asdict().items() if name != "valid_rows")
+    figures = (F.lit(value).alias(name) for name, value in bounds._asdict().items())
     kept = F.count_if(bounds.contains("rating")).alias("kept_rows")
     return valid.agg(F.expr("count(1) AS valid_rows"), *figures, kept)
 
 
 def stable_activity_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users and movies left when the activity filter is repeated until it removes nothing more."""
-    sides = cleaning.stable_core(valid_ratings(spark, data_dir)).selectExpr(
-        "stack(2, 'user', user_id, 'movie', movie_id) AS (side, entity_id)", "ratings"
-    )
-    return sides.groupBy("side", "entity_id").agg(F.sum("ratings").alias("rating_count"))
-
-
-def split_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned ratings with their split, even if a split or the whole is empty."""
-    return splitting.split_by_time(cleaning.clean_ratings_or_empty(read_table(spark, data_dir, "ratings")))
+    return cleaning.stable_core(valid_ratings(spark, data_dir))
 
 
 def prepare_training_splits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.operators import genres, profiles, tags
-from reelrank.plans.preparation import clean_movies, clean_tags, split_ratings, valid_ratings
+from reelrank.plans.inputs import split_ratings, valid_ratings
+from reelrank.plans.preparation import clean_movies, clean_tags
 from reelrank.session import side_by_side
 from reelrank.sources.scratch import new_folder, store
 from reelrank.sources.tables import write_table
@@ -54,14 +55,14 @@ def user_tag_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def movie_tag_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words of each movie's tags, weighted by frequency and rarity."""
-    weights = tags.TermWeights(clean_tags(spark, data_dir)).of_movies().where("term IS NOT NULL")
-    return weights.withColumnRenamed("term", "token")
+    (weights,) = tags.tfidf(clean_tags(spark, data_dir), "movie_id")
+    return weights.where("term IS NOT NULL").withColumnRenamed("term", "token")
 
 
 def user_tag_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words of each user's tags, weighted by frequency and by their rarity among movies."""
-    weights = tags.TermWeights(clean_tags(spark, data_dir)).of_users().where("term IS NOT NULL")
-    return weights.withColumnRenamed("term", "token").drop("idf")
+    (weights,) = tags.tfidf(clean_tags(spark, data_dir), "user_id")
+    return weights.where("term IS NOT NULL").withColumnRenamed("term", "token").drop("idf")
 
 
 def hashed_tag_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.operators import reports, run_history
-from reelrank.operators.cleaning import clean_ratings_or_empty
-from reelrank.plans.preparation import clean_movies, valid_ratings
+from reelrank.plans.inputs import cleaned_ratings, valid_ratings
+from reelrank.plans.preparation import clean_movies
 from reelrank.session import side_by_side
 from reelrank.sources import files, run_log
 from reelrank.sources.scratch import new_folder
@@ -23,7 +23,7 @@ def coverage_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the active audience and of the catalog the published lists cover, and their mean scores."""
     users, movies = side_by_side(
         spark,
-        lambda: clean_ratings_or_empty(read_table(spark, data_dir, "ratings")).select("user_id").distinct().count(),
+        lambda: cleaned_ratings(spark, data_dir).rows.select("user_id").distinct().count(),
         lambda: clean_movies(spark, data_dir).count(),
     )
     return reports.as_metric_rows(reports.coverage(read_table(spark, data_dir, "published_recs"), users, movies))
@@ -71,7 +71,7 @@ def final_score_histogram(spark: SparkSession, data_dir: str, bins: int = 10) ->
 
 def rating_histogram(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
     """The cleaned ratings in equal bins."""
-    return reports.rating_histogram(clean_ratings_or_empty(read_table(spark, data_dir, "ratings")), bins)
+    return reports.rating_histogram(cleaned_ratings(spark, data_dir).rows, bins)
 
 
 def catalog_top_genres(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:

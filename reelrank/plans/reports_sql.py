@@ -9,7 +9,8 @@ labels AS (SELECT * REPLACE ({_STRIPPED_GENRE} AS genre) FROM pieces WHERE {_STR
 
 
 def _first(rows: str, order: str, n: int) -> str:
-    return f"SELECT *, row_number() OVER (ORDER BY {order})::INT AS list_position FROM ({rows}) QUALIFY list_position <= {n}"
+    position = f"row_number() OVER (ORDER BY {order})::INT AS list_position"
+    return f"SELECT *, {position} FROM ({rows}) QUALIFY list_position <= {n}"
 
 
 def _metric_rows(one_row: str) -> str:
@@ -130,7 +131,8 @@ SELECT *, (SELECT generated_at_utc FROM records ORDER BY line_id DESC LIMIT 1) A
 FROM (FROM latest UNION ALL FROM totals ANTI JOIN latest USING (metric))"""
 
 _NEW_RUN = f"""
-SELECT *, (SELECT coalesce(avg(final_score), 0) FROM published_recs) AS avg_final_score FROM ({RECOMMENDATION_TOTALS})"""
+SELECT *, (SELECT coalesce(avg(final_score), 0) FROM published_recs) AS avg_final_score
+FROM ({RECOMMENDATION_TOTALS})"""
 
 APPEND_RUN_HISTORY = f"""WITH {RUN_METRICS}, new_run AS ({_metric_rows(_NEW_RUN)})
 SELECT *, 1 + (SELECT count(*) FROM run_metrics WHERE run_metrics.metric = new_run.metric) AS history_points

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from reelrank.operators import merging
 from reelrank.operators.profiles import distinct_pairs
-from reelrank.plans.preparation import clean_movies, valid_ratings
-from reelrank.plans.serving import rated_pairs
+from reelrank.plans.inputs import rated_pairs, valid_ratings
+from reelrank.plans.preparation import clean_movies
 from reelrank.sources import files
 from reelrank.sources.csv_files import parse_lines
 from reelrank.sources.increments import IncrementalTable
@@ -35,7 +35,7 @@ def merge_seen_pairs(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def merge_movie_statistics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The stored movie statistics after each delivery has been added, without reading the history again."""
-    table = IncrementalTable(spark, _folder(spark, output_dir, "movie_totals"), merging.MOVIE_TOTALS)
+    table = IncrementalTable(spark, _folder(spark, output_dir, "movie_totals"), merging.MOVIE_TOTALS, ["movie_id"])
     table.replace("start", merging.movie_totals(valid_ratings(spark, data_dir)))
     merging.merge_movie_totals(table, valid_ratings(spark, data_dir, "later_ratings"))
     return merging.movie_statistics(table.read())

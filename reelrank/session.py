@@ -13,16 +13,16 @@ from pyspark.sql import SparkSession
 
 # Sizes at which operators change strategy. Override one as `spark.reelrank.<name>`.
 LIMITS = {
-    "hotKeyRows": 20_000,
+    "hotKeyMinRows": 20_000,
+    "hotKeyMaxRows": 5_000_000,
     "catalogShardBytes": 32 << 20,
     "vectorTerms": 100_000,
     "factorBlockRows": 4_000_000,
+    "rankerListRows": 10_000,
     "csvPartLines": 1_000_000,
     "streamBatchBytes": 8 << 30,
 }
 
-# Spark compares its broadcast threshold with compressed sizes; the library measures rows in memory.
-_TYPICAL_COMPRESSION = 6
 _JOBS_AT_ONCE = 4
 
 
@@ -42,14 +42,14 @@ def build_session(master: str | None = None, options: dict[str, Any] | None = No
 
 
 def limit(spark: SparkSession, name: str) -> int:
+    """One of the `LIMITS`, or the session's own value for it."""
     return int(spark.conf.get(f"spark.reelrank.{name}", str(LIMITS[name])))
 
 
-def broadcast_bytes(spark: SparkSession) -> int:
-    """The largest measured size that may be broadcast; negative if the session forbids broadcasts."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)\s*([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** "bkmgtp".index(unit or "b") * _TYPICAL_COMPRESSION
+def byte_setting(spark: SparkSession, name: str) -> int:
+    """A Spark setting such as '10MB' as a number of bytes."""
+    number, unit = re.fullmatch(r"(-?\d+)\s*([kmgtp]?)b?", spark.conf.get(name).strip().lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")
 
 
 def shuffle_width(spark: SparkSession) -> int:
@@ -58,13 +58,15 @@ def shuffle_width(spark: SparkSession) -> int:
 
 
 def task_count(spark: SparkSession, rows: int, fewest_rows: int, most_rows: int) -> int:
-    """Enough tasks to use every core, with from `fewest_rows` to `most_rows` rows in each."""
-    busy = min(spark.sparkContext.defaultParallelism, rows // fewest_rows)
-    return max(1, busy, math.ceil(rows / most_rows))
+    """Enough tasks to keep every core busy to the end, with from `fewest_rows` to `most_rows` rows in each."""
+    cores, needed = spark.sparkContext.defaultParallelism, max(1, math.ceil(rows / most_rows))
+    return max(needed, min(cores * math.ceil(needed / cores), rows // fewest_rows))
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list:
     """Submit independent steps together, so that one's idle cores serve the others. Results keep order."""
+    if len(steps) == 1:
+        return [steps[0]()]
     with ThreadPoolExecutor(_JOBS_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]

@@ -13,6 +13,8 @@ LIKED_FROM = 4.0
 HIGHEST_RATING = 5.0
 RATING_STEP = 0.5
 
+_MOST_TREES_PER_PASS = 5
+
 
 def require_at_least(name: str, value: float, lowest: float) -> None:
     if value < lowest:
@@ -63,7 +65,11 @@ class FactorParams:
 
 @dataclass(frozen=True)
 class TreeParams:
-    """One boosted-tree ranker."""
+    """One boosted-tree ranker.
+
+    Trees finished in the same pass over the rows start from the same gradients. `step_per_pass` bounds the sum
+    of their learning rates; at 0, every tree sees the effect of all earlier ones.
+    """
 
     trees: int = 120
     max_depth: int = 4
@@ -72,11 +78,17 @@ class TreeParams:
     row_share: float = 0.85
     feature_share: float = 0.85
     l2: float = 1.0
+    step_per_pass: float = 0.25
     seed: int = 42
 
     def __post_init__(self) -> None:
         require_at_least("trees", self.trees, 1)
         require_between("max_depth", self.max_depth, 1, 8)
+        require_between("learning_rate", self.learning_rate, 1e-6, 1)
+
+    @property
+    def trees_per_pass(self) -> int:
+        return max(1, min(_MOST_TREES_PER_PASS, math.floor(self.step_per_pass / self.learning_rate)))
 
 
 @dataclass(frozen=True)

@@ -48,15 +48,19 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def write_parquet(
-    rows: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None
+    rows: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None, mark: bool = True
 ) -> None:
-    """Write a table and mark it complete. With `partition_by`, large folders get several files."""
+    """Write a table and, unless told not to, mark it complete. Large partitions get several files."""
     if partition_by:
         rows = rows.hint("rebalance", *partition_by)
-    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", mark)
     writer.parquet(str(path), mode=mode, partitionBy=partition_by)
 
 
+def mark_complete(spark: SparkSession, path: str) -> None:
+    write_text(spark, join(path, _COMPLETE), "")
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether `write_parquet` ran to its end here."""
     return exists(spark, join(path, _COMPLETE))

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelrank.session import side_by_side
 from reelrank.sources import files
 from reelrank.sources.tables import small_table
 
@@ -15,10 +17,10 @@ _CHANGES_BETWEEN_SNAPSHOTS = 16
 
 
 class IncrementalTable:
-    """One folder per named update, numbered in the order of writing.
+    """One folder per named update, numbered in order. With a `key`, later rows supersede earlier ones.
 
-    An update counts once its folder is complete, and a name is applied only once, so a stopped job can
-    simply be run again. Files are never changed in place. There must be one writer at a time.
+    An update counts once its folder is marked complete, and a name is applied only once, so a stopped job
+    can simply be run again. Files are never changed in place. There must be one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str] = ()) -> None:
@@ -29,47 +31,51 @@ class IncrementalTable:
         self._columns = StructType.fromDDL(schema).names
         self._folders = files.complete_folders(spark, path)
 
+    @property
+    def is_new(self) -> bool:
+        return not self._folders
+
     def has(self, name: str) -> bool:
+        """Whether the named update has been applied."""
         return any(folder.split("-", 2)[2] == name for folder in self._folders)
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
-        self._write("snapshot", name, rows)
+        self._write("snapshot", {name: rows})
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        self._write("changes", name, rows)
+    def merge(self, name: str, rows: DataFrame) -> None:
+        """Add `rows` to the table."""
+        self.merge_all({name: rows})
 
-    def upsert(self, name: str, rows: DataFrame) -> None:
-        """Add rows that supersede those with the same key. A snapshot now and then keeps reads short."""
-        if len(self._live_folders()) <= _CHANGES_BETWEEN_SNAPSHOTS:
-            self.append(name, rows)
-        else:
-            self.replace(name, self._newest(self._versions().unionByName(self._numbered(rows))))
+    def merge_all(self, updates: dict[str, DataFrame]) -> None:
+        """Merge updates in their order. A snapshot now and then keeps reads of a keyed table short."""
+        self._write("changes", updates)
+        if self.key and len(self._live_folders()) > _CHANGES_BETWEEN_SNAPSHOTS:
+            self.replace(f"of-{len(self._folders)}-updates", self.read())
 
     def read(self) -> DataFrame:
-        if not self._folders:
+        """The table as it is now. Later updates do not change the result."""
+        paths = [files.join(self.path, folder) for folder in self._live_folders()]
+        if not paths:
             return small_table(self.spark, [], self.schema)
-        if self.key and len(self._live_folders()) > 1:
-            return self._newest(self._versions())
-        return self._versions().drop("update_no")
-
-    def _write(self, kind: str, name: str, rows: DataFrame) -> None:
-        if not self.has(name):
-            folder = f"{len(self._folders):010d}-{kind}-{name}"
-            files.write_parquet(self._numbered(rows), files.join(self.path, folder))
+        rows = self.spark.read.schema(f"{self.schema}, update_no bigint").parquet(*paths)
+        if self.key and len(paths) > 1:
+            age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("update_no")))
+            rows = rows.withColumn("age", age).where("age = 1")
+        return rows.selectExpr(*self._columns)
+
+    def _write(self, kind: str, updates: dict[str, DataFrame]) -> None:
+        """The folders are written at the same time, and only then marked, in order."""
+        folders, writes = [], []
+        for number, name in enumerate([name for name in updates if not self.has(name)], len(self._folders)):
+            folders.append(f"{number:010d}-{kind}-{name}")
+            rows = updates[name].selectExpr(*self._columns, f"{number}L AS update_no")
+            writes.append(partial(files.write_parquet, rows, files.join(self.path, folders[-1]), mark=False))
+        side_by_side(self.spark, *writes)
+        for folder in folders:
+            files.mark_complete(self.spark, files.join(self.path, folder))
             self._folders.append(folder)
 
-    def _numbered(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(*self._columns, f"{len(self._folders)}L AS update_no")
-
     def _live_folders(self) -> list[str]:
         snapshots = [i for i, folder in enumerate(self._folders) if folder.split("-")[1] == "snapshot"]
         return self._folders[max(snapshots, default=0) :]
-
-    def _versions(self) -> DataFrame:
-        paths = [files.join(self.path, folder) for folder in self._live_folders()]
-        return self.spark.read.schema(f"{self.schema}, update_no bigint").parquet(*paths)
-
-    def _newest(self, versions: DataFrame) -> DataFrame:
-        age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("update_no")))
-        return versions.withColumn("age", age).where("age = 1").select(self._columns)

@@ -4,13 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql import DataFrame, SparkSession
 
-from reelrank.session import broadcast_bytes
 from reelrank.sources import files
 
 _own_folders: dict[tuple[str, str], str] = {}
@@ -44,7 +40,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def store(rows: DataFrame, label: str) -> DataFrame:
-    """Cut lineage with a Parquet table. For large results of which later steps read some columns or rows."""
+    """Cut lineage with a Parquet table. For results of which later steps read some columns or rows."""
     spark = rows.sparkSession
     path = new_folder(spark, label)
     rows.write.parquet(path)
@@ -52,53 +48,6 @@ def store(rows: DataFrame, label: str) -> DataFrame:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint. For aggregates that later steps read whole."""
+    """Cut lineage with a reliable checkpoint. For results that later steps read whole."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
-
-
-@dataclass(frozen=True)
-class Measured:
-    """A checkpointed table with its row count and its size in memory."""
-
-    frame: DataFrame
-    rows: int
-    size: int
-
-    @property
-    def is_small(self) -> bool:
-        return self.size <= broadcast_bytes(self.frame.sparkSession)
-
-    @property
-    def for_join(self) -> DataFrame:
-        """The table, marked for broadcast only if it is small."""
-        return F.broadcast(self.frame) if self.is_small else self.frame
-
-
-def measure(rows: DataFrame | Measured) -> Measured:
-    """Checkpoint a table and take its size in the same pass."""
-    if isinstance(rows, Measured):
-        return rows
-    row_size = " + ".join(_size_of(f"`{field.name}`", field.dataType) for field in rows.schema)
-    seen = Observation()
-    frame = checkpoint(rows.observe(seen, F.expr("count(1) AS rows"), F.expr(f"sum({row_size}) AS size")))
-    totals = seen.get
-    return Measured(frame, totals["rows"], totals["size"] or 0)
-
-
-def _size_of(value: str, kind: T.DataType, depth: int = 0) -> str:
-    """SQL for about the number of bytes that a value takes in one of Spark's rows."""
-    if isinstance(kind, (T.StringType, T.BinaryType)):
-        return f"(12L + coalesce(octet_length({value}), 0))"
-    if isinstance(kind, T.StructType):
-        return " + ".join(_size_of(f"{value}.`{field.name}`", field.dataType, depth) for field in kind)
-    if isinstance(kind, T.MapType):
-        keys = _size_of(f"map_keys({value})", T.ArrayType(kind.keyType), depth)
-        return f"{keys} + {_size_of(f'map_values({value})', T.ArrayType(kind.valueType), depth)}"
-    if not isinstance(kind, T.ArrayType):
-        return "8L"
-    if isinstance(kind.elementType, T.NumericType):
-        width = 4 if isinstance(kind.elementType, (T.FloatType, T.IntegerType)) else 8
-        return f"(24L + {width}L * coalesce(array_size({value}), 0))"
-    element = _size_of(f"item{depth}", kind.elementType, depth + 1)
-    return f"coalesce(aggregate({value}, 24L, (bytes{depth}, item{depth}) -> bytes{depth} + {element}), 8L)"

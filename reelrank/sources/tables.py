@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -46,12 +45,10 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_parquet(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(str(path))
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            raise MissingInputError(f"no table at {path}") from error
-        raise
+    """The declared columns of a Parquet file or folder. Fails with the path's name if it is missing."""
+    if not files.exists(spark, path):
+        raise MissingInputError(f"no table at {path}")
+    return spark.read.schema(schema).parquet(str(path))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

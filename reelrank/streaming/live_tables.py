@@ -7,94 +7,109 @@ however late it comes, and results do not depend on arrival order or batch sizes
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.operators import PAIR, profiles
 from reelrank.operators.cleaning import clean_tags, valid_ratings
 from reelrank.operators.serving import answers, servable_lists
+from reelrank.operators.sizing import measure
 from reelrank.operators.skew import lookup_join
 from reelrank.operators.tags import MIN_MOVIE_TAG_COUNT, damped_shares, frequent_tags
 from reelrank.settings import LIKED_FROM
 from reelrank.sources import files
 from reelrank.sources.increments import IncrementalTable
-from reelrank.sources.scratch import checkpoint, measure
-from reelrank.sources.tables import read_parquet
-from reelrank.streaming.running import catch_up, catch_up_table
+from reelrank.sources.scratch import checkpoint
+from reelrank.streaming.running import catch_up, first_arrivals, with_arrival
+
+
+def _table(stream: DataFrame, folder: str, key: Sequence[str] = (), schema: str | None = None) -> IncrementalTable:
+    """The folder's table, which has the stream's columns unless a `schema` is given."""
+    schema = schema or ", ".join(f"{name} {kind}" for name, kind in stream.dtypes)
+    return IncrementalTable(stream.sparkSession, files.join(folder, "table"), schema, key)
+
+
+def _kept_current(changes: DataFrame, folder: str, key: Sequence[str] = ()) -> DataFrame:
+    """Each micro-batch writes only the rows that it added or changed."""
+    table = _table(changes, folder, key)
+    return catch_up(changes, table, folder, table.merge)
 
 
 def distinct_ratings(ratings: DataFrame, folder: str) -> DataFrame:
     """Valid ratings, one per user, movie and second."""
-    key, path = [*PAIR, "ts"], files.join(folder, "table")
-    kept = valid_ratings(ratings).select(*key, "rating").dropDuplicates(key)
-    catch_up(ratings.sparkSession, kept.writeStream.format("parquet").option("path", path), folder)
-    return read_parquet(ratings.sparkSession, path, kept.schema)
+    events = valid_ratings(ratings).select(*PAIR, "ts", "rating")
+    return _kept_current(first_arrivals(events, [*PAIR, "ts"]), folder)
 
 
 def user_profiles(ratings: DataFrame, folder: str) -> DataFrame:
-    return _latest_aggregates(profiles.user_profiles(valid_ratings(ratings)), ["user_id"], folder)
+    """Each user's rating profile."""
+    return _kept_current(profiles.user_profiles(valid_ratings(ratings)), folder, ["user_id"])
 
 
 def daily_movie_activity(ratings: DataFrame, folder: str) -> DataFrame:
-    days = profiles.daily_movie_activity(valid_ratings(ratings))
-    return _latest_aggregates(days, ["movie_id", "event_date"], folder)
-
-
-def _latest_aggregates(aggregates: DataFrame, key: list[str], folder: str) -> DataFrame:
-    """Each micro-batch writes only the groups that it changed."""
-    schema = ", ".join(f"{name} {kind}" for name, kind in aggregates.dtypes)
-    table = IncrementalTable(aggregates.sparkSession, files.join(folder, "table"), schema, key)
-    return catch_up_table(aggregates, table, folder, table.upsert)
+    """Each movie's figures per day."""
+    return _kept_current(profiles.daily_movie_activity(valid_ratings(ratings)), folder, ["movie_id", "event_date"])
 
 
 def movie_tag_weights(tags: DataFrame, folder: str, min_count: int = MIN_MOVIE_TAG_COUNT) -> DataFrame:
     """Weights of each movie's frequent tags. A micro-batch rescales only the movies that it touches."""
     key = ["movie_id", "tag"]
-    schema = "movie_id bigint, tag string, tag_count bigint, movie_tag_weight double"
-    table = IncrementalTable(tags.sparkSession, files.join(folder, "table"), schema, key)
+    table = _table(tags, folder, key, "movie_id bigint, tag string, tag_count bigint, movie_tag_weight double")
 
-    def rescale(name: str, batch: DataFrame) -> None:
-        changed = checkpoint(batch)
-        known = lookup_join(table.read(), changed.select("movie_id").distinct(), "movie_id", "left_semi")
-        counts = known.select(changed.columns).union(changed).groupBy(*key).agg(F.expr("max(tag_count) AS tag_count"))
-        table.upsert(name, damped_shares(counts, "movie_id", "movie_tag_weight"))
+    def rescale(name: str, counts: DataFrame) -> None:
+        if not table.is_new:
+            changed = checkpoint(counts)
+            known = lookup_join(table.read(), changed.select("movie_id").distinct(), "movie_id", "left_semi")
+            both = known.select(changed.columns).union(changed)
+            counts = both.groupBy(*key).agg(F.expr("max(tag_count) AS tag_count"))
+        table.merge(name, damped_shares(counts, "movie_id", "movie_tag_weight"))
 
-    return catch_up_table(frequent_tags(clean_tags(tags), "movie_id", min_count), table, folder, rescale)
+    return catch_up(frequent_tags(clean_tags(tags), "movie_id", min_count), table, folder, rescale)
 
 
 def recommendation_hits(ratings: DataFrame, recs: DataFrame, folder: str, liked_from: float = LIKED_FROM) -> DataFrame:
-    """Per list position, how many of the published pairs have been rated and how many liked."""
-    spark = ratings.sparkSession
-    rated = IncrementalTable(
-        spark, files.join(folder, "rated_pairs"), "user_id bigint, movie_id bigint, rec_rank int, rating double", PAIR
-    )
-    figures = IncrementalTable(
-        spark,
-        files.join(folder, "table"),
-        "rec_rank int, listed_pairs bigint, rated_pairs bigint, hit_pairs bigint, hit_rate double",
+    """Per list position, how many of the published pairs have been rated and how many liked.
+
+    A micro-batch adds the pairs that it is the first to rate, and those that it is the first to like.
+    """
+    counts = ["listed_pairs", "rated_pairs", "hit_pairs"]
+    schema = "rec_rank int, listed_pairs bigint, rated_pairs bigint, hit_pairs bigint, hit_rate double"
+    table = _table(ratings, folder, schema=schema)
+    firsts = (
+        with_arrival(valid_ratings(ratings))
+        .groupBy(*PAIR)
+        .agg(
+            F.expr("bigint(min(arrival) = max(arrival)) AS rated_pairs"),
+            F.expr(f"bigint(min(if(rating >= {liked_from}d, arrival, NULL)) <=> max(arrival)) AS hit_pairs"),
+        )
     )
-    listed = recs.groupBy("rec_rank").agg(F.expr("count(1) AS listed_pairs"))
-    figures.replace("start", listed.selectExpr("*", "0L AS rated_pairs", "0L AS hit_pairs", "0d AS hit_rate"))
 
-    def recount(name: str, batch: DataFrame) -> None:
-        rated.upsert(name, recs.join(measure(batch).for_join, PAIR))
-        counts = rated.read().groupBy("rec_rank")
-        counts = counts.agg(F.expr("count(1) AS rated_pairs"), F.expr(f"count_if(rating >= {liked_from}d) AS hit_pairs"))
-        positions = figures.read().select(listed.columns).join(counts, "rec_rank", "left").fillna(0)
-        figures.replace(name, positions.withColumn("hit_rate", F.expr("hit_pairs / listed_pairs")))
+    def write_sums(name: str, rows: DataFrame) -> None:
+        sums = rows.groupBy("rec_rank").agg(*(F.expr(f"sum({count}) AS {count}") for count in counts))
+        table.replace(name, sums.selectExpr("*", "hit_pairs / listed_pairs AS hit_rate"))
 
-    return catch_up_table(profiles.best_ratings(valid_ratings(ratings)), figures, folder, recount)
+    def add(name: str, batch: DataFrame) -> None:
+        listed = recs.select(*PAIR, "rec_rank").join(measure(batch).for_join, PAIR)
+        write_sums(name, table.read().unionByName(listed, allowMissingColumns=True))
+
+    write_sums("start", recs.selectExpr("rec_rank", "1L AS listed_pairs", "0L AS rated_pairs", "0L AS hit_pairs"))
+    return catch_up(firsts, table, folder, add)
 
 
 def request_answers(requests: DataFrame, recs: DataFrame, seen: DataFrame, folder: str) -> DataFrame:
     """One answer per request, with the ids of the movies to show."""
-    lists = servable_lists(recs, seen, ["movie_id"])
-    schema = "request_id bigint, user_id bigint, status string, movie_ids array<bigint>"
-    table = IncrementalTable(requests.sparkSession, files.join(folder, "table"), schema)
+    lists = measure(servable_lists(recs, seen, ["movie_id"]))
+    table = _table(requests, folder, schema="request_id bigint, user_id bigint, status string, movie_ids array<bigint>")
 
     def answer(name: str, batch: DataFrame) -> None:
-        found = answers(batch if lists.is_small else checkpoint(batch), lists)
-        table.append(name, found.withColumn("movie_ids", F.expr("coalesce(entries.movie_id, array())")))
-
-    new = requests.select("request_id", "user_id", "top_k").dropDuplicates(["request_id"])
-    return catch_up_table(new, table, folder, answer)
+        wanted = lists
+        if not lists.is_small:
+            # Picking out the lists that were asked for spares shuffling all the others for every batch.
+            batch = checkpoint(batch)
+            wanted = measure(lists.frame.join(measure(batch.select("user_id").distinct()).for_join, "user_id", "semi"))
+        table.merge(name, answers(batch, wanted).selectExpr("*", "coalesce(entries.movie_id, array()) AS movie_ids"))
+
+    new = first_arrivals(requests.select("request_id", "user_id", "top_k"), ["request_id"])
+    return catch_up(new, table, folder, answer)

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import functions as F
 
 from reelrank.errors import MissingInputError
 from reelrank.session import limit
@@ -14,8 +14,13 @@ from reelrank.sources import files
 from reelrank.sources.increments import IncrementalTable
 from reelrank.sources.tables import SCHEMAS, table_path
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -31,21 +36,25 @@ def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.option("maxFileAge", "36500d").parquet(path)
 
 
-def catch_up(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
-    """Process what has arrived since the last call for this folder, then return."""
-    writer = writer.option("checkpointLocation", files.join(folder, "progress")).trigger(availableNow=True)
-    with _state_on_disk(spark):
-        query = writer.start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+def with_arrival(stream: DataFrame) -> DataFrame:
+    """Add `arrival`, the time of the row's micro-batch. Spark logs it, so a replayed batch gets the same."""
+    return stream.withColumn("arrival", F.current_timestamp())
+
+
+def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row per key, in the micro-batch that first brings it, with the highest of its other values there.
+
+    Unlike `dropDuplicates`, this merges copies before the shuffle, so a flood of them burdens no one task.
+    """
+    values = [F.max(name).alias(name) for name in stream.columns if name not in key]
+    keys = with_arrival(stream).groupBy(*key).agg(*values, F.expr("min(arrival) = max(arrival) AS is_new"))
+    return keys.where("is_new").select(stream.columns)
 
 
-def catch_up_table(
+def catch_up(
     changes: DataFrame, table: IncrementalTable, folder: str, apply: Callable[[str, DataFrame], None]
 ) -> DataFrame:
-    """Call `apply` with the name and rows of each micro-batch that `table` lacks, and return the table.
+    """Call `apply` with the name and rows of each micro-batch that has arrived since the last call; return `table`.
 
     `apply` must end by updating `table` under that name. Together with Spark's own progress log, that
     makes every row count exactly once across restarts.
@@ -59,17 +68,24 @@ def catch_up_table(
         else:
             apply(name, batch)
 
-    catch_up(changes.sparkSession, changes.writeStream.outputMode("update").foreachBatch(each_batch), folder)
+    writer = changes.writeStream.outputMode("update").foreachBatch(each_batch).trigger(availableNow=True)
+    with _state_on_disk(changes.sparkSession):
+        query = writer.start(checkpointLocation=files.join(folder, "progress"))
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
     return table.read()
 
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Late rows always count, so state never expires. It belongs in RocksDB unless the session says otherwise."""
-    chosen = spark.conf.get(_STATE_STORE, None)
-    spark.conf.set(_STATE_STORE, chosen or _ROCKSDB)
+    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _STATE_SETTINGS[name])
     try:
         yield
     finally:
-        if not chosen:
-            spark.conf.unset(_STATE_STORE)
+        for name in unset:
+            spark.conf.unset(name)

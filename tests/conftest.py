@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from reelrank.session import build_session
-from tests.support import AS_IF_HUGE, configured
+from tests.support import AS_IF_HUGE, configured, rough_copy
 
 
 @pytest.fixture(scope="session")
@@ -42,6 +42,13 @@ def small_data(data_root: Path) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def rough_data(tiny_data: str, tmp_path_factory: pytest.TempPathFactory) -> str:
+    folder = tmp_path_factory.mktemp("rough")
+    rough_copy(tiny_data, folder)
+    return str(folder)
+
+
 @pytest.fixture(params=["as it is", "as if huge"])
 def any_scale(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[None]:
     """Run a test twice: on the ways for small data, and on those for large and skewed data."""

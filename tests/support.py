@@ -9,6 +9,7 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -16,13 +17,21 @@ from pyspark.sql.types import StructType
 
 from reelrank.sources.tables import SCHEMAS, small_table
 
+# Added to small numbers, this gives ids beyond 32 bits with the same remainders by 3 and 5.
+BIG = 15 << 36
+
+_EVENT_TABLES = {"ratings", "later_ratings", "movie_tags"}
+
 # Settings under which even tiny inputs take the ways meant for data too large to broadcast or to keep in one task.
 AS_IF_HUGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
     "spark.sql.optimizer.windowGroupLimitThreshold": "5",
-    "spark.reelrank.hotKeyRows": "5",
+    "spark.reelrank.hotKeyMaxRows": "5",
     "spark.reelrank.catalogShardBytes": "150000",
     "spark.reelrank.vectorTerms": "6",
+    "spark.reelrank.rankerListRows": "4",
     "spark.reelrank.csvPartLines": "100",
 }
 
@@ -54,6 +63,38 @@ def deliver(folder: Path, name: str, rows: Sequence[Sequence] | pa.Table) -> Non
     pq.write_table(rows, path / f"part-{len(list(path.iterdir())):05d}.parquet")
 
 
+def rough_copy(source: str | Path, target: Path) -> None:
+    """Copy a data folder, deliberately adding repeated rows, nulls, and one user, movie and row that dominate."""
+    random = np.random.default_rng(5)
+    for path in Path(source).glob("*.parquet"):
+        if path.stem not in SCHEMAS:
+            continue
+        rows = pq.read_table(path)
+        if path.stem in _EVENT_TABLES | {"movies", "candidate_lists", "lookup_requests"}:
+            repeats = [*random.integers(len(rows), size=len(rows) // 10), *[1] * (len(rows) // 4)]
+            rows = pa.concat_tables([rows, rows.take(repeats)])
+        if path.stem in _EVENT_TABLES:
+            columns = {name: rows[name] for name in rows.column_names}
+            for name in ("user_id", "movie_id"):
+                hot = columns[name].drop_null()[0]
+                columns[name] = pc.if_else(random.random(len(rows)) < 0.3, hot, columns[name])
+            for name in rows.column_names[:4]:
+                columns[name] = pc.if_else(random.random(len(rows)) < 0.02, None, columns[name])
+            rows = pa.table(columns)
+        deliver(target, path.stem, rows.slice(0, len(rows) // 2))
+        deliver(target, path.stem, rows.slice(len(rows) // 2))
+
+
+def taste_groups(users: int = 90, movies: int = 60, per_user: int = 30) -> list[tuple]:
+    """Made-up ratings with 64-bit ids, in which each user likes the third of the movies that is their group's."""
+    random = np.random.default_rng(11)
+    return [
+        (BIG + user, BIG + movie, float(random.choice([4, 4.5, 5] if user % 3 == movie % 3 else [2, 2.5, 3])), ts)
+        for user in range(users)
+        for ts, movie in enumerate(random.choice(movies, per_user, replace=False).tolist())
+    ]
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, with nulls first."""
     rows = [tuple(row) for row in (frame.select(*columns) if columns else frame).collect()]

@@ -167,6 +167,5 @@ def _histogram(rows: DataFrame, column: str, edges: list[float], passes: str, co
     every_bin = small_table(rows.sparkSession, [(i, 0) for i in range(1, len(edges))], "bin_no int, count bigint")
     listed = f"cast(array({', '.join(f'{edge!r}d' for edge in edges)}) AS array<double>)"
     counts = values.union(every_bin).groupBy("bin_no").agg(F.sum("count").alias(count_name))
-    return counts.selectExpr(
-        "bin_no", f"{listed}[bin_no - 1] AS bin_start", f"{listed}[bin_no] AS bin_end", count_name
-    )
+    ends = f"get({listed}, bin_no - 1) AS bin_start", f"get({listed}, bin_no) AS bin_end"
+    return counts.selectExpr("bin_no", *ends, count_name)

@@ -16,6 +16,8 @@ from reelrank.settings import require_at_least
 from reelrank.sources.scratch import checkpoint
 from reelrank.sources.tables import small_table
 
+_DRAWS_PER_SLICE = 200
+
 
 def _most_slices(rows: DataFrame) -> int:
     return 4 * shuffle_width(rows.sparkSession)
@@ -31,6 +33,7 @@ class HotKeys:
 
     key: str
     slices: dict[Any, int]
+    table_rows: int = 0
 
     @classmethod
     def find(cls, rows: DataFrame | Measured, key: str) -> HotKeys:
@@ -46,7 +49,8 @@ class HotKeys:
         heaviest = counts.where(f"count > {never_up_to}").orderBy(F.desc("count"), key).limit(most).collect()
         total = everything.get["rows"] if heaviest else 0
         bar = min(total / shuffle_width(spark), always_above)
-        return cls(key, {value: max(2, math.ceil(most * count / total)) for value, count in heaviest if count > bar})
+        slices = {value: max(2, math.ceil(most * count / total)) for value, count in heaviest if count > bar}
+        return cls(key, slices, total)
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         """The rows of ordinary keys, and those of hot keys if there are any."""
@@ -70,13 +74,13 @@ def _scatter(rows: DataFrame) -> Column:
 
 
 def salted_join(
-    rows: DataFrame, other: DataFrame, key: str, how: str = "inner", skew_from: DataFrame | None = None
+    rows: DataFrame, other: DataFrame, key: str, how: str = "inner", skew_from: DataFrame | HotKeys | None = None
 ) -> DataFrame:
     """Shuffle join that spreads each hot key of `rows` over slices and repeats only its rows of `other`.
 
-    `skew_from` is a table with about the same keys that is cheaper to scan than `rows`.
+    `skew_from` is a table with about the same keys that is cheaper to scan than `rows`, or its hot keys.
     """
-    hot = HotKeys.find(skew_from or rows, key)
+    hot = skew_from if isinstance(skew_from, HotKeys) else HotKeys.find(skew_from or rows, key)
     if not hot.slices:
         return rows.join(other, key, how)
     spread = hot.with_slices(rows).withColumn("salt", F.pmod(_scatter(rows), "slices").cast("int"))
@@ -89,7 +93,7 @@ def lookup_join(
     lookup: DataFrame | Sized,
     key: str,
     how: str = "inner",
-    skew_from: DataFrame | None = None,
+    skew_from: DataFrame | HotKeys | None = None,
 ) -> DataFrame:
     """Join a large table to a per-key one: by broadcast if that is small, else as `salted_join`."""
     lookup = sized(lookup)
@@ -166,13 +170,14 @@ def rank_in_group(rows: DataFrame, key: str, value: str, then: Sequence[str] = (
 
 def _cut_into_ranges(rows: DataFrame, hot: HotKeys, value: str) -> DataFrame:
     """Add each row's `slice`, and for hot keys the rows in earlier slices and in all of them."""
-    key, most = hot.key, _most_slices(rows)
+    key, most = hot.key, max(hot.slices.values())
     shares = ", ".join(f"{i / most}d" for i in range(1, most))
     quantiles = f"percentile_approx({value}, array({shares}), {max(1000, 4 * most)})"
     evenly = f"transform(sequence(1, slices - 1), i -> quantiles[int(bigint(i) * {most} div slices) - 1])"
-    # Sketches differ from run to run, so the bounds are fixed before anything depends on them.
+    # As in Spark's range partitioning, the bounds come from a draw. They decide the balance and never the result.
+    one_in = max(1, hot.table_rows // (_DRAWS_PER_SLICE * _most_slices(rows)))
     bounds = checkpoint(
-        hot.with_slices(hot.split(rows)[1])
+        hot.with_slices(hot.split(rows)[1].where(_scatter(rows) % one_in == 0))
         .groupBy(key, "slices")
         .agg(F.expr(f"{quantiles} AS quantiles"))
         .selectExpr(key, f"{evenly} AS bounds")

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.text import words
 from reelrank.operators import PAIR
+from reelrank.operators.pair_scoring import PairScorer, score_pairs
 from reelrank.operators.retrieval import Space
 from reelrank.operators.sizing import Measured, measure, sized, spread
-from reelrank.operators.skew import lookup_join, salted_join, with_group_totals
+from reelrank.operators.skew import lookup_join, with_group_totals
 from reelrank.session import limit, side_by_side
 
 # How often a movie must get a tag, or a user give it, for the tag to describe them.
@@ -122,17 +123,22 @@ class TagModel:
     def scores(self, pairs: DataFrame) -> DataFrame:
         """Each of the distinct pairs with `content_tag_score`, the dot product; 0 without overlap.
 
-        Only the given pairs are expanded, by their user's terms. Users and movies never meet on a term
-        alone, so a word that everybody uses costs no more than any other.
+        A pair is expanded by the terms of its shorter vector, which are then looked up in the longer one. So a
+        hot user's or movie's vocabulary is never multiplied by its pairs, and since users and movies never meet
+        on a term alone, a word that everybody uses costs no more than any other.
         """
-        pairs, users = pairs.select(PAIR), self.users.for_join.withColumnRenamed("weight", "user_weight")
-        if self.users.is_small:
-            wanted = spread(pairs, *PAIR).join(users, "user_id")
-        else:
-            wanted = salted_join(users, pairs, "user_id")
-        shared = wanted.join(self.movies.for_join, ["movie_id", "term"])
-        products = shared.selectExpr(*PAIR, "user_weight * weight AS product").union(pairs.selectExpr("*", "0d"))
-        return products.groupBy(*PAIR).agg(F.expr("least(sum(product), 1d) AS content_tag_score"))
+        pairs, sides = pairs.select(PAIR), {"user_id": self.users, "movie_id": self.movies}
+        lengths = (side.frame.groupBy(key).agg(F.expr(f"count(1) AS {key}_terms")) for key, side in sides.items())
+        shorter = PairScorer(*lengths, {"by_user": F.expr("user_id_terms <= movie_id_terms")})
+        tagged = score_pairs(spread(pairs, *PAIR), shorter, "inner", skew_from=pairs)
+
+        def products(condition: str, short: str, long: str) -> DataFrame:
+            wanted = tagged.where(condition).join(sides[short].for_join.withColumnRenamed("weight", "factor"), short)
+            return wanted.join(sides[long].for_join, [long, "term"]).selectExpr(*PAIR, "factor * weight")
+
+        parts = pairs.selectExpr("*", "0d AS product")
+        parts = parts.union(products("by_user", *PAIR)).union(products("NOT by_user", *reversed(PAIR)))
+        return parts.groupBy(*PAIR).agg(F.expr("least(sum(product), 1d) AS content_tag_score"))
 
     def space(self, name: str) -> Space:
         """The vectors for retrieval, as maps of bounded length.

@@ -50,10 +50,10 @@ SELECT count(*) AS evaluated_users, {_MEANS} FROM users"""
 CANDIDATE_RECALL = f"""WITH {RELEVANT},
 offered AS (
     SELECT source_name, user_id, movie_id FROM candidate_lists
-    UNION SELECT 'all', user_id, movie_id FROM candidate_lists),
+    UNION SELECT 'all', user_id, movie_id FROM candidate_lists UNION SELECT 'all', NULL, NULL),
 shares AS (SELECT user_id, movie_id, 1 / relevant_count AS part FROM relevant JOIN wanted USING (user_id)),
 pooled AS (SELECT * FROM wanted SEMI JOIN candidate_lists USING (user_id))
-SELECT source_name, count(*) AS candidate_pairs, count(part) AS hit_pairs,
+SELECT source_name, count(user_id) AS candidate_pairs, count(part) AS hit_pairs,
        coalesce(sum(part) / (SELECT count(*) FROM wanted), 0) AS candidate_recall,
        coalesce(sum(part) / (SELECT count(*) FROM pooled), 0) AS pooled_user_recall
 FROM offered LEFT JOIN shares USING (user_id, movie_id) GROUP BY source_name"""

@@ -14,7 +14,7 @@ from reelrank.operators.cleaning import valid_ratings
 from reelrank.session import side_by_side
 from reelrank.sources import csv_files, files
 from reelrank.sources.scratch import new_folder
-from reelrank.sources.tables import read_parquet, read_table, small_table, write_table
+from reelrank.sources.tables import read_parquet, read_table, small_table, table_path, write_table
 
 
 def ingest_ratings_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -35,8 +35,10 @@ def ingest_tags_csv(spark: SparkSession, data_dir: str, output_dir: str | None =
 def _ingest(spark: SparkSession, data_dir: str, output_dir: str | None, dataset: str, table: str) -> DataFrame:
     delivery = new_folder(spark, "delivery")
     csv_files.unpack_delivery(read_table(spark, data_dir, "csv_lines").where(F.col("dataset") == dataset), delivery)
-    rows = csv_files.read_csv(spark, csv_files.dataset_folder(delivery, dataset), dataset)
-    return write_table(rows, output_dir or new_folder(spark, "ingested"), table)
+    folder = csv_files.dataset_folder(delivery, dataset)
+    if not files.exists(spark, folder):
+        raise MissingInputError(f"no {dataset} files in {table_path(data_dir, 'csv_lines')}")
+    return write_table(csv_files.read_csv(spark, folder, dataset), output_dir or new_folder(spark, "ingested"), table)
 
 
 def load_inputs_read_through(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -44,9 +46,10 @@ def load_inputs_read_through(spark: SparkSession, data_dir: str, output_dir: str
     delivery, copies = new_folder(spark, "delivery"), output_dir or new_folder(spark, "copies")
     csv_files.unpack_delivery(read_table(spark, data_dir, "csv_lines"), delivery)
     folders = {dataset: csv_files.dataset_folder(delivery, dataset) for dataset in csv_files.DATASETS}
-    delivered = [dataset for dataset, folder in folders.items() if files.exists(spark, folder)]
+    copied = files.complete_folders(spark, copies)
+    delivered = [dataset for dataset, folder in folders.items() if dataset in copied or files.exists(spark, folder)]
     if not delivered:
-        raise MissingInputError(f"no delivered files in {data_dir}")
+        raise MissingInputError(f"no files in {table_path(data_dir, 'csv_lines')}, and no copies in {copies}")
 
     def load(load_no: int, dataset: str) -> tuple:
         rows, read_from = csv_files.load_through_copy(spark, folders[dataset], files.join(copies, dataset), dataset)

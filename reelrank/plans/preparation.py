@@ -13,6 +13,16 @@ from reelrank.sources.scratch import checkpoint
 from reelrank.sources.tables import read_table
 
 
+def input_table_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows and columns of the three raw inputs, to set against what cleaning leaves of them."""
+
+    def size(name: str) -> DataFrame:
+        rows = read_table(spark, data_dir, name)
+        return rows.selectExpr(f"'{name}' AS dataset", "count(1) AS row_count", f"{len(rows.columns)} AS column_count")
+
+    return size("ratings").union(size("movies")).union(size("movie_tags"))
+
+
 def clean_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog as one row per titled movie, with a placeholder for missing genres."""
     return cleaning.clean_movies(read_table(spark, data_dir, "movies"))

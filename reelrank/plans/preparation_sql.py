@@ -2,6 +2,11 @@
 
 from reelrank.plans.shared_sql import CATALOG, CLEANED, SPLIT, TAGS, VALID
 
+INPUT_TABLE_SIZES = """
+SELECT 'ratings' AS dataset, count(*) AS row_count, 4 AS column_count FROM ratings
+UNION ALL SELECT 'movies', count(*), 3 FROM movies
+UNION ALL SELECT 'movie_tags', count(*), 4 FROM movie_tags"""
+
 CLEAN_MOVIES = f"WITH {CATALOG} SELECT * FROM titled"
 
 CLEAN_TAGS = f"WITH {TAGS} SELECT * FROM tags"

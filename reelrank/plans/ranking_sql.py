@@ -70,11 +70,13 @@ SELECT *, 0.7 * als_score_norm + 0.3 * content_score_norm AS hybrid_score FROM (
     FROM pair_scores WINDOW mine AS (PARTITION BY user_id))"""
 
 TUNE_BLEND_WEIGHTS = f"""WITH {RELEVANT},
+weights AS (
+    SELECT w::DOUBLE AS als_weight, unnest([0, 0.1, 0.2, 0.3])::DOUBLE AS tag_weight
+    FROM unnest([0.2, 0.35, 0.5, 0.65, 0.8, 0.9]) AS ws(w)),
 parts AS (
-    SELECT w::DOUBLE AS als_weight, t::DOUBLE AS tag_weight, user_id, movie_id, ideal, coalesce(cf_score, 0) AS cf,
+    SELECT als_weight, tag_weight, user_id, movie_id, ideal, coalesce(cf_score, 0) AS cf,
            (1 - tag_weight) * coalesce(content_genre_score, 0) + tag_weight * coalesce(content_tag_score, 0) AS mixed
-    FROM pair_scores JOIN wanted USING (user_id),
-         unnest([0.2, 0.35, 0.5, 0.65, 0.8, 0.9]) AS ws(w), unnest([0, 0.1, 0.2, 0.3]) AS ts(t)),
+    FROM pair_scores JOIN wanted USING (user_id), weights),
 blends AS (
     SELECT *, als_weight * {_scaled("cf", "mine")} + (1 - als_weight) * {_scaled("mixed", "mine")} AS blend
     FROM parts WINDOW mine AS (PARTITION BY als_weight, tag_weight, user_id)),
@@ -86,7 +88,8 @@ users AS (
     SELECT als_weight, tag_weight, sum(if(liked AND place <= 10, 1 / log2(place + 1) / ideal, 0)) AS ndcg
     FROM ranked LEFT JOIN (SELECT *, true AS liked FROM relevant) USING (user_id, movie_id)
     GROUP BY als_weight, tag_weight, user_id)
-SELECT als_weight, tag_weight, avg(ndcg) AS ndcg_at_10 FROM users GROUP BY ALL"""
+SELECT als_weight, tag_weight, coalesce(avg(ndcg), 0) AS ndcg_at_10
+FROM weights LEFT JOIN users USING (als_weight, tag_weight) GROUP BY ALL"""
 
 TOP_K_EXPLAINED = f"""WITH {POOL}, {CATALOG},
 best AS (

@@ -16,10 +16,10 @@ LIMITS = {
     "hotKeyMinRows": 20_000,
     "hotKeyMaxRows": 5_000_000,
     "catalogShardBytes": 32 << 20,
-    "vectorTerms": 100_000,
+    "vectorTerms": 10_000,
     "factorBlockRows": 4_000_000,
     "rankerListRows": 10_000,
-    "csvPartLines": 1_000_000,
+    "csvPartLines": 250_000,
     "streamBatchBytes": 8 << 30,
 }
 
@@ -32,6 +32,8 @@ def build_session(master: str | None = None, options: dict[str, Any] | None = No
         map={
             "spark.sql.session.timeZone": "UTC",
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+            "spark.sql.files.openCostInBytes": "1m",
+            "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.ui.enabled": "false",

@@ -15,6 +15,7 @@ def _on_calendar(ts: str) -> str:
 
 
 def utc_date(ts: str) -> Column:
+    """The calendar day."""
     return F.expr(f"date_from_unix_date(int(floor({_on_calendar(ts)} / {SECONDS_PER_DAY})))")
 
 

@@ -23,6 +23,7 @@ def words(tag: str) -> Column:
 
 
 def genres_or_placeholder(genres: str) -> Column:
+    """The genres as they are, or `NO_GENRES` if they are null or empty."""
     return F.expr(f"if({genres} <> '', {genres}, '{NO_GENRES}')")
 
 

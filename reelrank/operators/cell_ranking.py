@@ -89,6 +89,7 @@ class _Side:
 
 
 def rank_cell(user_rows: pa.Table, movie_rows: pa.Table, request: Request) -> pa.Table:
+    """The pairs of the cell that a source proposes or that have a label, with the requested columns."""
     users, movies = _Side(user_rows, "user_id"), _Side(movie_rows, "movie_id")
     width = len(movies.ids)
     if not len(users.ids) or not width:

@@ -102,11 +102,11 @@ def clean_by_user(ratings: DataFrame, minimums: ActivityMinimums = ActivityMinim
         return lookup_join(of_active_users, rare_movies, "movie_id", "left_anti", valid).select(_EVENT)
 
     ordinary, hot = hot_users.split(inliers)
-    activity = "sum(copies) OVER (PARTITION BY user_id) AS activity"
-    return CleanedRatings(
-        active(events(spread(ordinary, "user_id")).selectExpr("*", activity)),
-        hot and active(with_hot_totals(store(events(hot), "hot-users"), "user_id", activity="sum(copies)")),
-    )
+    by_user = events(spread(ordinary, "user_id")).selectExpr("*", "sum(copies) OVER (PARTITION BY user_id) AS activity")
+    if hot is None:
+        return CleanedRatings(active(by_user))
+    in_place = with_hot_totals(store(events(hot), "hot-users"), "user_id", activity="sum(copies)")
+    return CleanedRatings(active(by_user), active(in_place))
 
 
 def clean_by_user_or_empty(ratings: DataFrame, minimums: ActivityMinimums = ActivityMinimums()) -> CleanedRatings:

@@ -50,6 +50,7 @@ class FactorModel:
         files.write_text(self.users.sparkSession, files.join(folder, _DESCRIPTION), text)
 
     def space(self, name: str) -> Space:
+        """The vectors for retrieval."""
         return Space(name, self.users, self.movies)
 
     def scorer(self, name: str, unknown: float | None = 0.0) -> PairScorer:

@@ -79,6 +79,7 @@ class GenreModel:
         return cls(users.selectExpr("user_id", taste), movie_genre_vectors(catalog))
 
     def stored(self) -> GenreModel:
+        """The same model, with the users' tastes computed once."""
         return GenreModel(checkpoint(self.users), self.movies)
 
     def space(self, name: str) -> Space:

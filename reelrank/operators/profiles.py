@@ -13,10 +13,12 @@ from reelrank.settings import LIKED_FROM
 
 
 def distinct_pairs(rows: DataFrame) -> DataFrame:
+    """Each user and movie that occur together, whatever else the rows hold."""
     return rows.select(PAIR).where("user_id IS NOT NULL AND movie_id IS NOT NULL").distinct()
 
 
 def liked_pairs(ratings: DataFrame, liked_from: float = LIKED_FROM) -> DataFrame:
+    """The distinct pairs with a rating that is a like."""
     return distinct_pairs(ratings.where(F.col("rating") >= liked_from))
 
 

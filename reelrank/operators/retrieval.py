@@ -40,7 +40,8 @@ class Space:
 
     Both sides hold their id and `features`: an array for factors, or a map from term to positive weight for
     genres and tags. With maps, a movie that shares nothing with the user is never proposed. `rest` holds
-    pairs with a `product` over any terms that were left out of the maps.
+    pairs with a `product` over any terms that were left out of the maps. Its movies must be listed in
+    `movies`, if only with null `features`.
     """
 
     name: str
@@ -70,26 +71,25 @@ def top_movies(
     side lacks them.
     """
     require_at_least("the list length", k, 1)
-    spark, names = spaces[0].users.sparkSession, [space.name for space in spaces]
-    asked = only and sized(only.select("user_id").distinct())
+    names = [space.name for space in spaces]
+    asked = None if only is None else sized(only.select("user_id").distinct())
 
-    def of_asked_users(tables: list[DataFrame | None], **totals: str) -> Measured:
-        rows = _stacked(tables)
-        return measure(rows.join(asked.for_join, "user_id", "left_semi") if asked else rows, **totals)
+    def of_asked_users(rows: DataFrame) -> DataFrame:
+        return rows if asked is None else rows.join(asked.for_join, "user_id", "left_semi")
 
     def user_side() -> Measured:
-        vectors = [space.users.selectExpr("user_id", f"features AS {space.name}") for space in spaces]
-        return of_asked_users([*vectors, user_facts], users=f"greatest(0, {', '.join(f'count({n})' for n in names)})")
+        most_vectors = f"greatest(0, {', '.join(f'count({name})' for name in names)})"
+        return measure(of_asked_users(_user_rows(spaces, user_facts)), users=most_vectors)
 
     def movie_side() -> tuple[Measured, Measured | None]:
-        vectors = [space.movies.selectExpr("movie_id", f"features AS {space.name}") for space in spaces]
-        movies = measure(_stacked([*vectors, movie_facts, labelled and labelled.select("movie_id").distinct()]))
+        movies = measure(_movie_rows(spaces, movie_facts, labelled))
         pairs = _packed_pairs(movies, spaces, seen, labelled)
-        return movies, of_asked_users(pairs) if pairs else None
+        return movies, measure(of_asked_users(_stacked(pairs))) if pairs else None
 
-    users, (movies, pairs) = side_by_side(spark, user_side, movie_side)
-    types = dict(users.frame.dtypes + movies.frame.dtypes) | dict.fromkeys(names, "double")
-    schema = _pool_schema(sources, {name: types[name] for name in keep} | ({"label": "int"} if labelled else {}))
+    users, (movies, pairs) = side_by_side(spaces[0].users.sparkSession, user_side, movie_side)
+    types = dict(users.frame.dtypes + movies.frame.dtypes) | dict.fromkeys(names, "double") | {"label": "int"}
+    extras = keep if labelled is None else [*keep, "label"]
+    schema = _pool_schema(sources, {name: types[name] for name in extras})
     request = Request(names, sources, k, to_arrow_schema(schema), is_whole_catalog=_shard_count(movies) == 1)
 
     def rank(user_rows: pa.Table, movie_rows: pa.Table) -> pa.Table:
@@ -99,6 +99,21 @@ def top_movies(
     return pool if request.is_whole_catalog else _across_shards(pool, sources, k)
 
 
+def _user_rows(spaces: Sequence[Space], facts: DataFrame | None) -> DataFrame:
+    vectors = [space.users.selectExpr("user_id", f"features AS {space.name}") for space in spaces]
+    return _stacked(vectors if facts is None else [*vectors, facts])
+
+
+def _movie_rows(spaces: Sequence[Space], facts: DataFrame | None, labelled: DataFrame | None) -> DataFrame:
+    """The vectors and facts of every movie that can be in the result."""
+    tables = [space.movies.selectExpr("movie_id", f"features AS {space.name}") for space in spaces]
+    if labelled is not None:
+        tables.append(labelled.select("movie_id").distinct())
+    if facts is not None:
+        tables.append(facts.join(_stacked([table.select("movie_id") for table in tables]), "movie_id", "left_semi"))
+    return _stacked(tables)
+
+
 def _shard_count(movies: Measured) -> int:
     return max(1, math.ceil(movies.size / limit(movies.frame.sparkSession, "catalogShardBytes")))
 
@@ -122,7 +137,8 @@ def _packed_pairs(
     def by_movie(value: str) -> str:
         return f"map_from_entries(collect_list(struct(movie_id, {value})))"
 
-    tables = [packed(space.rest, f"{by_movie('product')} AS rest_{space.name}") for space in spaces if space.rest]
+    with_rest = [space for space in spaces if space.rest is not None]
+    tables = [packed(space.rest, f"{by_movie('product')} AS rest_{space.name}") for space in with_rest]
     if labelled is not None:
         tables.append(packed(labelled, f"{by_movie('label')} AS label"))
     if seen is not None:
@@ -139,13 +155,12 @@ def _cells(users: Measured, pairs: Measured | None, movies: Measured, results_pe
     most_users = max(1, min(_MOST_USERS_PER_BLOCK, _MOST_RESULTS_PER_CELL // results_per_user))
     blocks = max(
         task_count(spark, users.totals["users"], _FEWEST_USERS_PER_BLOCK, most_users),
-        math.ceil((users.size + (pairs.size if pairs else 0)) / _BYTES_PER_TASK),
+        math.ceil((users.size + (pairs.size / shards if pairs else 0)) / _BYTES_PER_TASK),
     )
     first_cell = f"int(pmod(xxhash64(user_id), {blocks})) * {shards}"
-    left = [
-        users.frame.selectExpr("*", f"explode(sequence({first_cell}, {first_cell} + {shards - 1})) AS cell"),
-        pairs and pairs.frame.selectExpr("*", f"{first_cell} + shard AS cell").drop("shard"),
-    ]
+    left = [users.frame.selectExpr("*", f"explode(sequence({first_cell}, {first_cell} + {shards - 1})) AS cell")]
+    if pairs:
+        left.append(pairs.frame.selectExpr("*", f"{first_cell} + shard AS cell").drop("shard"))
     right = movies.frame
     if movies.size * blocks > _BYTES_PER_TASK:
         right = right.repartition(shuffle_width(spark), "movie_id")
@@ -188,9 +203,9 @@ def _across_shards(winners: DataFrame, sources: Sequence[Source], k: int) -> Dat
     return ranked.withColumns(scores).where(is_proposed | is_labelled)
 
 
-def _stacked(tables: Sequence[DataFrame | None]) -> DataFrame:
+def _stacked(tables: Sequence[DataFrame]) -> DataFrame:
     """The tables one below the other, with nulls in the columns they lack. Cells line them up by id."""
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), filter(None, tables))
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
 
 
 def _pool_schema(sources: Sequence[Source], others: dict[str, str]) -> StructType:

@@ -146,19 +146,21 @@ class TagModel:
         The terms on most movies, which a join would multiply out of all proportion, go into the maps. Any
         others link few pairs each and are joined. No term is lost, and no id makes a long row.
         """
-        users, movies, rest = self.users.frame, self.movies.frame, None
+        users, movies = self.users.frame, self.movies.frame
         most = limit(users.sparkSession, "vectorTerms")
-        packed = movies.select("term")
+        packed, leaves_terms_out = movies.select("term"), False
         if self.movies.rows > most:
             commonest = measure(movies.groupBy("term").count().orderBy(F.desc("count"), "term").limit(most))
-            packed = commonest.frame.select("term")
-            if commonest.rows == most:
-                rare_users, rare_movies = (side.join(F.broadcast(packed), "term", "anti") for side in (users, movies))
-                shared = lookup_join(rare_users.withColumnRenamed("weight", "user_weight"), rare_movies, "term")
-                rest = shared.groupBy(*PAIR).agg(F.expr("sum(user_weight * weight) AS product"))
+            packed, leaves_terms_out = commonest.frame.select("term"), commonest.rows == most
 
         def maps(entries: DataFrame, key: str) -> DataFrame:
             features = F.expr("map_from_entries(sort_array(collect_list(struct(term, weight)))) AS features")
             return entries.join(F.broadcast(packed), "term", "left_semi").groupBy(key).agg(features)
 
-        return Space(name, maps(users, "user_id"), maps(movies, "movie_id"), rest)
+        user_maps, movie_maps = maps(users, "user_id"), maps(movies, "movie_id")
+        if not leaves_terms_out:
+            return Space(name, user_maps, movie_maps)
+        rare_users, rare_movies = (side.join(F.broadcast(packed), "term", "left_anti") for side in (users, movies))
+        shared = lookup_join(rare_users.withColumnRenamed("weight", "user_weight"), rare_movies, "term")
+        rest = shared.groupBy(*PAIR).agg(F.expr("sum(user_weight * weight) AS product"))
+        return Space(name, user_maps, movies.select("movie_id").distinct().join(movie_maps, "movie_id", "left"), rest)

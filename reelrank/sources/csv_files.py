@@ -28,6 +28,8 @@ _CONVERSIONS = {
 
 
 class Loaded(NamedTuple):
+    """A dataset, and whether it came from 'csv' or from 'parquet'."""
+
     rows: DataFrame
     read_from: str
 
@@ -55,6 +57,7 @@ def load_through_copy(spark: SparkSession, csv_path: str, copy_path: str, datase
 
 
 def dataset_folder(folder: str, dataset: str) -> str:
+    """Where `unpack_delivery` puts a dataset's files."""
     return files.join(folder, f"dataset={dataset}")
 
 

@@ -52,6 +52,7 @@ def read_parquet(spark: SparkSession, path: str, schema: str | StructType) -> Da
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of the `SCHEMAS` tables of a folder."""
     return read_parquet(spark, table_path(data_dir, name), SCHEMAS[name])
 
 
@@ -70,6 +71,7 @@ def write_table(rows: DataFrame, data_dir: str, name: str, mode: str = "overwrit
 
 
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
+    """No rows, with the columns of one of the `SCHEMAS` tables."""
     return small_table(spark, [], SCHEMAS[name])
 
 

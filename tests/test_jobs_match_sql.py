@@ -26,6 +26,7 @@ SCALE_SENSITIVE = [
     "serve_recommendation_requests",
     "stable_activity_filter",
     "stream_request_answers",
+    "tag_candidates",
     "tags_in_training_window",
     "top_k_explained",
     "tune_blend_weights",

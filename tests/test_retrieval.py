@@ -3,9 +3,12 @@
 import numpy as np
 import pytest
 
+from reelrank.operators import PAIR
 from reelrank.operators.cell_ranking import Source
 from reelrank.operators.factor_model import FactorModel
 from reelrank.operators.retrieval import Space, top_movies
+from reelrank.operators.sizing import measure
+from reelrank.operators.tags import TagModel
 from reelrank.plans import candidates, candidates_sql, models, models_sql
 from reelrank.plans.shared_sql import DOT
 from tests.support import BIG, configured, rows_of, run_sql, table
@@ -100,6 +103,16 @@ def test_an_empty_side_gives_no_rows_and_no_length_is_refused(spark):
         FactorModel(users, movies).recommend(0)
 
 
+def test_users_and_movies_with_only_rare_terms_still_meet(spark):
+    users = [(1, "common", 0.5), (1, "rare", 0.5), (2, "rare", 1.0), (3, "unused", 1.0)]
+    movies = [(10, "common", 1.0), (11, "common", 0.5), (11, "rare", 0.25), (12, "common", 0.1), (13, "rare", 0.5)]
+    schema = "{} bigint, term string, weight double"
+    sides = (table(spark, schema.format(key), rows) for key, rows in zip(PAIR, (users, movies)))
+    with configured(spark, {"spark.reelrank.vectorTerms": "1"}):
+        lists = top_movies([TagModel(*map(measure, sides)).space("tags")], [Source("tag", "tags")], 3)
+    assert rows_of(lists) == [(1, 10, 0.5, 1), (1, 11, 0.375, 2), (1, 13, 0.25, 3), (2, 11, 0.25, 2), (2, 13, 0.5, 1)]
+
+
 def test_without_tags_the_tag_source_keeps_its_columns(spark, tiny_data):
     lists = candidates.tag_candidates(spark, tiny_data, use_tags=False)
     assert lists.isEmpty() and lists.columns == run_sql(tiny_data, candidates_sql.TAG_CANDIDATES).column_names

@@ -13,13 +13,20 @@ from pyspark.sql import SparkSession
 
 # Sizes at which operators change strategy. Override one as `spark.reelrank.<name>`.
 LIMITS = {
+    # A key with up to this many rows is never treated as hot, and one with more than that many always is.
     "hotKeyMinRows": 20_000,
     "hotKeyMaxRows": 5_000_000,
+    # The part of the catalog that one retrieval task holds.
     "catalogShardBytes": 32 << 20,
+    # The terms that are packed into tag vectors. Further ones are joined.
     "vectorTerms": 10_000,
+    # The ratings that one of MLlib's tasks holds.
     "factorBlockRows": 4_000_000,
+    # The positives of one user that one task of the ranker holds.
     "rankerListRows": 10_000,
+    # The lines of a delivered file that one task writes.
     "csvPartLines": 250_000,
+    # The input of one micro-batch.
     "streamBatchBytes": 8 << 30,
 }
 
@@ -69,6 +76,9 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list:
     """Submit independent steps together, so that one's idle cores serve the others. Results keep order."""
     if len(steps) == 1:
         return [steps[0]()]
-    with ThreadPoolExecutor(_JOBS_AT_ONCE) as pool:
+    pool = ThreadPoolExecutor(_JOBS_AT_ONCE)
+    try:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
+    finally:
+        pool.shutdown(cancel_futures=True)

@@ -108,6 +108,7 @@ def grid(kind: type, **choices: list) -> tuple:
     return tuple(kind(**dict(zip(choices, values))) for values in product(*choices.values()))
 
 
+# The factor models that are fitted when there is no search.
 RATING_MODEL = FactorParams(rank=48, reg_param=0.08)
 RETRIEVAL_MODEL = FactorParams(rank=64, reg_param=0.05, alpha=10.0)
 
@@ -141,6 +142,7 @@ class Settings:
         return self.top_k * self.candidate_multiplier
 
 
+# The pool size and the search grids of each preset.
 PRESETS = {
     "fast": Settings(),
     "balanced": Settings(

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from reelrank.operators import PAIR
 from reelrank.operators.cell_ranking import Source
+from reelrank.operators.profiles import distinct_pairs
+from reelrank.operators.sizing import Sized, estimated
 
 # The names of the vector spaces that sources draw on.
 FACTORS = "cf_score"
@@ -68,9 +70,13 @@ def merge_sources(lists: DataFrame) -> DataFrame:
     return lists.groupBy(*PAIR).agg(*map(F.expr, scores + ranks + flags)).selectExpr("*", _SOURCE_COUNT)
 
 
-def without_seen(rows: DataFrame, seen: DataFrame) -> DataFrame:
-    """The rows whose pair is not among the distinct pairs of `seen`."""
-    return rows.join(seen, PAIR, "left_anti")
+def without_seen(rows: DataFrame | Sized, seen: DataFrame) -> DataFrame:
+    """The rows whose pair does not occur in `seen`. Few rows pick out their own pairs, so `seen` is not shuffled."""
+    frame = rows.frame if isinstance(rows, Sized) else rows
+    pairs = rows if isinstance(rows, Sized) else estimated(rows.select(PAIR))
+    if pairs.is_small:
+        seen = seen.join(pairs.for_join, PAIR, "left_semi")
+    return frame.join(distinct_pairs(seen), PAIR, "left_anti")
 
 
 def with_known_positives(pool: DataFrame, relevant: DataFrame) -> DataFrame:

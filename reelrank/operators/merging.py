@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from reelrank.functions.ratings import popularity_score
 from reelrank.functions.text import genres_or_placeholder
 from reelrank.operators import PAIR
+from reelrank.operators.candidates import without_seen
 from reelrank.operators.sizing import measure
 from reelrank.settings import LIKED_FROM
 from reelrank.sources.increments import IncrementalTable
-from reelrank.sources.scratch import checkpoint, store
+from reelrank.sources.scratch import checkpoint
 
 SEEN_PAIRS = "user_id bigint, movie_id bigint, first_delivery_no int"
 MOVIE_TOTALS = "movie_id bigint, ratings bigint, stars double, likes bigint, last_ts bigint"
@@ -36,10 +37,7 @@ def merge_seen_pairs(table: IncrementalTable, deliveries: DataFrame) -> None:
         return
     arrivals = deliveries.where(F.col("delivery_no").isin(pending)).groupBy(*PAIR)
     offered = measure(arrivals.agg(F.min("delivery_no").alias("first_delivery_no")))
-    known = table.read().select(PAIR)
-    if offered.is_small:
-        known = known.join(offered.for_join, PAIR, "left_semi")
-    new = store(offered.frame.join(known, PAIR, "left_anti"), "new-pairs")
+    new = checkpoint(without_seen(offered, table.read()))
     table.merge_all({_update_name(number): new.where(f"first_delivery_no = {number}") for number in pending})
 
 

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.operators.candidates import without_seen
-from reelrank.operators.profiles import distinct_pairs
 from reelrank.operators.sizing import Sized
 from reelrank.operators.skew import lookup_join, top_per_group
 from reelrank.settings import require_at_least, require_between
@@ -22,7 +21,7 @@ _LIST_ORDER = ["rec_rank", "movie_id"]
 
 def servable_lists(recs: DataFrame, seen: DataFrame, columns: Sequence[str] = SHOWN) -> DataFrame:
     """Per user, `entries`: their unseen recommendations in order, as many as a request can ask for."""
-    unseen = without_seen(recs, distinct_pairs(seen))
+    unseen = without_seen(recs, seen)
     first = top_per_group(unseen, ["user_id"], _LIST_ORDER, LONGEST_LIST, "list_position")
     entries = F.sort_array(F.collect_list(F.struct("list_position", *columns)))
     return first.groupBy("user_id").agg(entries.alias("entries"))
@@ -52,5 +51,5 @@ def list_for_user(recs: DataFrame, seen: DataFrame, user_id: int, k: int = DEFAU
     require_at_least("user_id", user_id, 1)
     require_between("k", k, 1, LONGEST_LIST)
     is_theirs = F.col("user_id") == user_id
-    unseen = without_seen(recs.where(is_theirs), distinct_pairs(seen.where(is_theirs)))
+    unseen = recs.where(is_theirs).join(seen.where(is_theirs).select("movie_id").distinct(), "movie_id", "left_anti")
     return unseen.orderBy(*_LIST_ORDER).limit(k).select(*SHOWN)

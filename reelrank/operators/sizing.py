@@ -48,16 +48,17 @@ class Measured(Sized):
     totals: dict
 
 
-def estimated_size(rows: DataFrame) -> int:
-    """The size that Spark infers from the files behind a table. It starts no job and ignores filters."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) * _TYPICAL_COMPRESSION
+def estimated(rows: DataFrame) -> Sized:
+    """A table with the size that Spark infers from the files behind it. This starts no job and ignores filters."""
+    file_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return Sized(rows, file_bytes * _TYPICAL_COMPRESSION)
 
 
 def sized(rows: DataFrame | Sized) -> Sized:
     """A table as it is if its files already show it to be small; otherwise measured."""
     if isinstance(rows, Sized):
         return rows
-    estimate = Sized(rows, estimated_size(rows))
+    estimate = estimated(rows)
     return estimate if estimate.is_small else measure(rows)
 
 
@@ -75,7 +76,7 @@ def is_modest(rows: DataFrame) -> bool:
     """Whether a table's files show that one task per core can handle it."""
     spark = rows.sparkSession
     per_task = byte_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes")
-    return estimated_size(rows) <= spark.sparkContext.defaultParallelism * per_task
+    return estimated(rows).size <= spark.sparkContext.defaultParallelism * per_task
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

@@ -69,7 +69,7 @@ def outlier_bounds(valid: DataFrame) -> OutlierBounds:
 class CleanedRatings(NamedTuple):
     """Cleaned ratings in two parts, so that further work per user needs no further shuffle.
 
-    `ordinary` is not yet computed and is partitioned by user. `hot` reads a stored table of the few users,
+    `ordinary` is not yet computed and is partitioned by user. `hot` is a stored table of the few users,
     such as a shared guest account, who are too heavy for one task; it is None if there are none.
     """
 
@@ -105,8 +105,8 @@ def clean_by_user(ratings: DataFrame, minimums: ActivityMinimums = ActivityMinim
     by_user = events(spread(ordinary, "user_id")).selectExpr("*", "sum(copies) OVER (PARTITION BY user_id) AS activity")
     if hot is None:
         return CleanedRatings(active(by_user))
-    in_place = with_hot_totals(store(events(hot), "hot-users"), "user_id", activity="sum(copies)")
-    return CleanedRatings(active(by_user), active(in_place))
+    hot_events = events(active(with_hot_totals(hot, "user_id", activity="count(1)"))).select(_EVENT)
+    return CleanedRatings(active(by_user), store(hot_events, "hot-users"))
 
 
 def clean_by_user_or_empty(ratings: DataFrame, minimums: ActivityMinimums = ActivityMinimums()) -> CleanedRatings:

@@ -120,7 +120,7 @@ def _shard_count(movies: Measured) -> int:
 
 def _shard(movies: Measured) -> str:
     """SQL for the shard of a `movie_id`."""
-    return f"int(pmod(xxhash64(movie_id), {_shard_count(movies)}))"
+    return f"int(pmod(xxhash64(bigint(movie_id)), {_shard_count(movies)}))"
 
 
 def _packed_pairs(
@@ -157,7 +157,7 @@ def _cells(users: Measured, pairs: Measured | None, movies: Measured, results_pe
         task_count(spark, users.totals["users"], _FEWEST_USERS_PER_BLOCK, most_users),
         math.ceil((users.size + (pairs.size / shards if pairs else 0)) / _BYTES_PER_TASK),
     )
-    first_cell = f"int(pmod(xxhash64(user_id), {blocks})) * {shards}"
+    first_cell = f"int(pmod(xxhash64(bigint(user_id)), {blocks})) * {shards}"
     left = [users.frame.selectExpr("*", f"explode(sequence({first_cell}, {first_cell} + {shards - 1})) AS cell")]
     if pairs:
         left.append(pairs.frame.selectExpr("*", f"{first_cell} + shard AS cell").drop("shard"))

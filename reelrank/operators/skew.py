@@ -70,7 +70,8 @@ class HotKeys:
 
 def _scatter(rows: DataFrame) -> Column:
     """A number that spreads rows, even exact copies, and comes out the same when a task is run again."""
-    return F.xxhash64(F.spark_partition_id(), *(name for name, kind in rows.dtypes if kind in ("bigint", "string")))
+    exact_columns = (name for name, kind in rows.dtypes if kind in ("int", "bigint", "string"))
+    return F.xxhash64(F.spark_partition_id(), *exact_columns)
 
 
 def salted_join(

@@ -95,6 +95,14 @@ def test_noise_beyond_nine_decimals_does_not_break_a_tie(spark):
     assert rows_of(FactorModel(users, movies).recommend(1)) == [(1, 6, 0.3, 1), (2, 5, 0.0, 1)]
 
 
+def test_seen_pairs_with_narrower_ids_are_still_left_out(spark):
+    users = table(spark, "user_factors", [(user, [1.0]) for user in range(200)])
+    movies = table(spark, "movie_factors", [(movie, [float(movie)]) for movie in range(9)])
+    seen = table(spark, "user_id int, movie_id int", [(user, movie) for user in range(200) for movie in range(4, 9)])
+    with configured(spark, {"spark.reelrank.catalogShardBytes": "200"}):
+        assert rows_of(FactorModel(users, movies).recommend(1, seen), "movie_id") == [(3,)] * 200
+
+
 def test_an_empty_side_gives_no_rows_and_no_length_is_refused(spark):
     users, movies = table(spark, "user_factors", [(1, [1.0])]), table(spark, "movie_factors", [(1, [1.0])])
     assert FactorModel(users.limit(0), movies).recommend(3).isEmpty()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
@@ -42,7 +43,7 @@ class Sized:
 
 @dataclass(frozen=True)
 class Measured(Sized):
-    """A checkpointed table with its row count and any further `totals` taken of it."""
+    """A checkpointed or stored table with its row count and any further `totals` taken of it."""
 
     rows: int
     totals: dict
@@ -62,12 +63,12 @@ def sized(rows: DataFrame | Sized) -> Sized:
     return estimate if estimate.is_small else measure(rows)
 
 
-def measure(rows: DataFrame, **totals: str) -> Measured:
-    """Checkpoint a table, and take its size and the named aggregates in the same pass."""
+def measure(rows: DataFrame, keep: Callable[[DataFrame], DataFrame] = checkpoint, **totals: str) -> Measured:
+    """Checkpoint or otherwise `keep` a table, and take its size and the named aggregates in the same pass."""
     row_size = " + ".join([str(_ROW_OVERHEAD), *(_size_of(f"`{field.name}`", field.dataType) for field in rows.schema)])
     wanted = {"rows": "count(1)", "size": f"coalesce(sum({row_size}), 0)", **totals}
     observation = Observation()
-    frame = checkpoint(rows.observe(observation, *(F.expr(f"{total} AS {name}") for name, total in wanted.items())))
+    frame = keep(rows.observe(observation, *(F.expr(f"{total} AS {name}") for name, total in wanted.items())))
     found = dict(observation.get)
     return Measured(frame, found.pop("size"), found.pop("rows"), found)
 

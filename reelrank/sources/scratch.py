@@ -2,52 +2,89 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelrank.session import configured
 from reelrank.sources import files
 
+_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _own_folders: dict[tuple[str, str], str] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that the cluster names. Only a session on a single machine may do without one."""
+    """The folder that the cluster names. Without one, a session on a single machine works in its warehouse."""
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
     folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
     if not folder:
         if not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="reelrank-")
+        folder = _own_folder(spark, spark.conf.get("spark.sql.warehouse.dir"))
     if not in_use:
         context.setCheckpointDir(folder)
     return folder
 
 
-def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path inside a folder that this application makes for itself and removes when it ends."""
-    shared = shared_folder(spark)
-    owner = (spark.sparkContext.applicationId, shared)
+def _own_folder(spark: SparkSession, parent: str) -> str:
+    """The folder that this application makes for itself inside `parent`, and removes when it ends."""
+    owner = (spark.sparkContext.applicationId, parent)
     if owner not in _own_folders:
-        made = files.join(shared, f"reelrank-{uuid.uuid4().hex}")
+        made = files.join(parent, f"reelrank-{uuid.uuid4().hex}")
         system, location = files.locate(spark, made)
         system.mkdirs(location)
         system.deleteOnExit(location)
         _own_folders[owner] = made
-    return files.join(_own_folders[owner], f"{label}-{uuid.uuid4().hex}")
+    return _own_folders[owner]
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """An unused path in the shared folder. Whatever is written there is removed when the application ends."""
+    return files.join(_own_folder(spark, shared_folder(spark)), f"{label}-{uuid.uuid4().hex}")
 
 
 def store(rows: DataFrame, label: str) -> DataFrame:
     """Cut lineage with a Parquet table. For results of which later steps read some columns or rows."""
-    spark = rows.sparkSession
-    path = new_folder(spark, label)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, new_folder(rows.sparkSession, label))
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Cut lineage with a reliable checkpoint. For results that later steps read whole."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+class Workspace:
+    """Tables that an operator needs only while it runs, in a new folder that is removed when the `with` block ends.
+
+    The shuffle files behind a table are dropped as soon as it is written, so the steps do not add up on disk.
+    """
+
+    def __init__(self, spark: SparkSession, label: str) -> None:
+        self._spark, self._label = spark, label
+        self._folder, self._numbers = new_folder(spark, label), count()
+
+    def __enter__(self) -> Workspace:
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        system, location = files.locate(self._spark, self._folder)
+        system.delete(location, True)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """A table that lasts until the block ends."""
+        with configured(self._spark, _DROP_SHUFFLE_FILES):
+            return _write_and_read(rows, files.join(self._folder, f"step-{next(self._numbers)}"))
+
+    def result(self, rows: DataFrame) -> DataFrame:
+        """A table that lasts until the application ends."""
+        with configured(self._spark, _DROP_SHUFFLE_FILES):
+            return store(rows, self._label)
+
+
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

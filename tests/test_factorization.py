@@ -9,8 +9,9 @@ from reelrank.operators.factor_model import FactorModel, fold_in_users
 from reelrank.operators.factorization import Factorizer, tune_rating_model
 from reelrank.plans import models
 from reelrank.plans.shared_sql import SPLIT
+from reelrank.session import configured
 from reelrank.settings import FactorParams
-from tests.support import BIG, assert_same_rows, configured, deliver, run_sql, table, taste_groups
+from tests.support import BIG, assert_same_rows, deliver, run_sql, table, taste_groups
 
 SOLVERS = {"in blocks": {}, "by sums": {"spark.reelrank.factorBlockRows": "10", "spark.reelrank.hotKeyMaxRows": "42"}}
 

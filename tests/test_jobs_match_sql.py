@@ -5,7 +5,8 @@ import importlib
 import pytest
 
 from reelrank.cli import jobs
-from tests.support import AS_IF_HUGE, assert_same_rows, configured, run_sql
+from reelrank.session import configured
+from tests.support import AS_IF_HUGE, assert_same_rows, run_sql
 
 JOBS = jobs()
 DEFINITIONS = {

@@ -8,8 +8,9 @@ from reelrank.errors import EmptyDataError, LeakageError
 from reelrank.functions.dates import calendar_fields
 from reelrank.operators import cleaning
 from reelrank.operators.splitting import Splits, prepare_splits, tags_known_by
+from reelrank.session import configured
 from reelrank.settings import ActivityMinimums, SplitRatios
-from tests.support import BIG, configured, rows_of, table
+from tests.support import BIG, rows_of, table
 
 ANYBODY = ActivityMinimums(1, 1)
 

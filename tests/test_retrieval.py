@@ -11,7 +11,8 @@ from reelrank.operators.sizing import measure
 from reelrank.operators.tags import TagModel
 from reelrank.plans import candidates, candidates_sql, models, models_sql
 from reelrank.plans.shared_sql import DOT
-from tests.support import BIG, configured, rows_of, run_sql, table
+from reelrank.session import configured
+from tests.support import BIG, rows_of, run_sql, table
 
 SOURCES = [Source("near", "dense", reach=6), Source("shared", "sparse"), Source("boosted", "sparse", boost="fame")]
 

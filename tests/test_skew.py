@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from reelrank.operators.quantiles import exact_quantiles
 from reelrank.operators.sizing import Measured, measure, sized
 from reelrank.operators.skew import HotKeys, lookup_join, rank_in_group, salted_join, top_per_group, with_group_totals
-from tests.support import AS_IF_HUGE, assert_same_rows, configured, table
+from reelrank.session import configured
+from tests.support import AS_IF_HUGE, assert_same_rows, table
 
 UNTOUCHED_PARTITIONS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
 

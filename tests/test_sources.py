@@ -7,10 +7,11 @@ from pyspark.sql import DataFrameWriter
 
 from reelrank.errors import MissingInputError
 from reelrank.plans.ingestion import write_ratings_by_year
+from reelrank.session import configured
 from reelrank.sources import csv_files, scratch
 from reelrank.sources.database import Database, session_database
 from reelrank.sources.run_log import read_json_lines
-from tests.support import BIG, assert_same_rows, configured, deliver, rows_of, table
+from tests.support import BIG, assert_same_rows, deliver, rows_of, table
 
 
 def csv_file(path: Path, *lines: str) -> str:

@@ -16,11 +16,12 @@ from reelrank.operators.pair_scoring import score_pairs
 from reelrank.operators.training_rows import positives, with_labels
 from reelrank.plans import inputs, preparation, training
 from reelrank.plans.shared_sql import SPLIT
+from reelrank.session import configured
 from reelrank.settings import PRESETS, FactorParams, Settings, TreeParams
 from reelrank.sources.database import session_database
 from reelrank.sources.scratch import checkpoint
 from reelrank.sources.tables import read_table
-from tests.support import assert_same_rows, configured, deliver, rows_of, run_sql, taste_groups
+from tests.support import assert_same_rows, deliver, rows_of, run_sql, taste_groups
 
 BRIEF = Settings(
     rating_grid=(FactorParams(4, 0.05, sweeps=2),),

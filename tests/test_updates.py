@@ -7,9 +7,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from reelrank.plans import updates, updates_sql
+from reelrank.session import configured
 from reelrank.sources import files
 from reelrank.sources.increments import IncrementalTable
-from tests.support import assert_same_rows, configured, deliver, rows_of, run_sql, table
+from tests.support import assert_same_rows, deliver, rows_of, run_sql, table
 
 # Each stream's arriving table, then the tables that it reads whole.
 STREAMS = {

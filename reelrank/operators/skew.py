@@ -23,12 +23,16 @@ def _most_slices(rows: DataFrame) -> int:
     return 4 * shuffle_width(rows.sparkSession)
 
 
+def _never_hot_up_to(rows: DataFrame) -> int:
+    return min(limit(rows.sparkSession, "hotKeyMinRows"), limit(rows.sparkSession, "hotKeyMaxRows"))
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The values of `key` that are too heavy for one task, each with the number of slices that it needs.
 
-    However large the data, there are at most a few keys and slices per shuffle partition. That bound is
-    what allows anything with one row per hot key or slice to be broadcast.
+    There are at most a few keys per shuffle partition, or one per `hotKeyMaxRows` rows if that is more. This
+    bound is what allows anything with one row per hot key or slice to be broadcast.
     """
 
     key: str
@@ -39,17 +43,25 @@ class HotKeys:
     def find(cls, rows: DataFrame | Measured, key: str) -> HotKeys:
         """A key is hot if it has more rows than a fair shuffle partition."""
         frame = rows.frame if isinstance(rows, Measured) else rows
-        spark, most = frame.sparkSession, _most_slices(frame)
-        always_above = limit(spark, "hotKeyMaxRows")
-        never_up_to = min(limit(spark, "hotKeyMinRows"), always_above)
-        if isinstance(rows, Measured) and rows.rows <= never_up_to:
+        if isinstance(rows, Measured) and rows.rows <= _never_hot_up_to(frame):
+            return cls(key, {})
+        return cls.among(frame.groupBy(key).count(), key)
+
+    @classmethod
+    def among(cls, counts: DataFrame, key: str, heaviest: int | None = None) -> HotKeys:
+        """As `find`, from each key's row `count`. Knowing the `heaviest` count may save reading them."""
+        spark, most, never_up_to = counts.sparkSession, _most_slices(counts), _never_hot_up_to(counts)
+        if heaviest is not None and heaviest <= never_up_to:
             return cls(key, {})
-        everything = Observation()
-        counts = frame.groupBy(key).count().observe(everything, F.expr("sum(count) AS rows"))
-        heaviest = counts.where(f"count > {never_up_to}").orderBy(F.desc("count"), key).limit(most).collect()
-        total = everything.get["rows"] if heaviest else 0
-        bar = min(total / shuffle_width(spark), always_above)
-        slices = {value: max(2, math.ceil(most * count / total)) for value, count in heaviest if count > bar}
+        always_above, everything = limit(spark, "hotKeyMaxRows"), Observation()
+        counts = counts.select(key, "count")
+        large = counts.observe(everything, F.expr("sum(count) AS rows")).where(f"count > {never_up_to}")
+        found = large.orderBy(F.desc("count"), key).limit(most).collect()
+        total = everything.get["rows"] if found else 0
+        if len(found) == most and found[-1]["count"] > always_above:
+            found = counts.where(f"count > {always_above}").collect()
+        bar, slice_rows = min(total / shuffle_width(spark), always_above), min(total / most, always_above)
+        slices = {value: min(most, max(2, math.ceil(count / slice_rows))) for value, count in found if count > bar}
         return cls(key, slices, total)
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
@@ -75,18 +87,24 @@ def _scatter(rows: DataFrame) -> Column:
 
 
 def salted_join(
-    rows: DataFrame, other: DataFrame, key: str, how: str = "inner", skew_from: DataFrame | HotKeys | None = None
+    rows: DataFrame,
+    other: DataFrame,
+    key: str,
+    how: str = "inner",
+    skew_from: DataFrame | Measured | HotKeys | None = None,
+    also_on: Sequence[str] = (),
 ) -> DataFrame:
-    """Shuffle join that spreads each hot key of `rows` over slices and repeats only its rows of `other`.
+    """Shuffle join that spreads each hot `key` of `rows` over slices and repeats only its rows of `other`.
 
     `skew_from` is a table with about the same keys that is cheaper to scan than `rows`, or its hot keys.
+    The columns `also_on` must match as well.
     """
     hot = skew_from if isinstance(skew_from, HotKeys) else HotKeys.find(skew_from or rows, key)
     if not hot.slices:
-        return rows.join(other, key, how)
+        return rows.join(other, [key, *also_on], how)
     spread = hot.with_slices(rows).withColumn("salt", F.pmod(_scatter(rows), "slices").cast("int"))
     repeated = hot.with_slices(other).withColumn("salt", F.expr("explode(sequence(0, slices - 1))"))
-    return spread.drop("slices").join(repeated.drop("slices"), [key, "salt"], how).drop("salt")
+    return spread.drop("slices").join(repeated.drop("slices"), [key, *also_on, "salt"], how).drop("salt")
 
 
 def lookup_join(
@@ -94,13 +112,14 @@ def lookup_join(
     lookup: DataFrame | Sized,
     key: str,
     how: str = "inner",
-    skew_from: DataFrame | HotKeys | None = None,
+    skew_from: DataFrame | Measured | HotKeys | None = None,
+    also_on: Sequence[str] = (),
 ) -> DataFrame:
     """Join a large table to a per-key one: by broadcast if that is small, else as `salted_join`."""
     lookup = sized(lookup)
     if lookup.is_small:
-        return rows.join(F.broadcast(lookup.frame), key, how)
-    return salted_join(rows, lookup.frame, key, how, skew_from)
+        return rows.join(F.broadcast(lookup.frame), [key, *also_on], how)
+    return salted_join(rows, lookup.frame, key, how, skew_from, also_on)
 
 
 def with_group_totals(

@@ -1,4 +1,4 @@
-"""Two NumPy idioms shared by the operators that do arithmetic inside tasks."""
+"""NumPy idioms shared by the operators that do arithmetic inside tasks."""
 
 import numpy as np
 import pyarrow as pa
@@ -15,3 +15,11 @@ def spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     lengths = ends - starts
     owners = np.repeat(np.arange(len(starts)), lengths)
     return owners, np.arange(len(owners)) + (ends - np.cumsum(lengths))[owners]
+
+
+def scramble(values: np.ndarray) -> np.ndarray:
+    """A one-to-one hash of 64-bit integers: the output function of the SplitMix64 generator."""
+    values = values.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)
+    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
+    return values ^ (values >> 31)

@@ -1,12 +1,12 @@
 """The arithmetic that `retrieval` does inside a task, on one block of users and one shard of movies.
 
-Scores form a matrix with a row per user and a column per movie, both in order of id. It is computed a few
-rows at a time. A pair's place is its index in the flattened matrix, and NaN marks a pair without a score.
+Users and movies are in order of id, and a few users are ranked at a time. `cell_scoring` finds the pairs that
+are worth sorting.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -14,23 +14,24 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from reelrank.functions.scores import SCORE_RESOLUTION
-from reelrank.operators.arrays import matrix, spans
+from reelrank.operators.arrays import matrix
+from reelrank.operators.cell_scoring import Clustered, Dense, Entries, Postings, Scored, SharedVectors
 
-_SCORES_AT_ONCE = 250_000
-_DENSE_TERMS = 32
+_PAIRS_AT_ONCE = 500_000
 
 
 class Source(NamedTuple):
     """One way to propose movies: by the product in `space`, perhaps times the movie fact `boost`.
 
     A movie without that fact is ruled out. With `reach`, only a user's first that many movies, seen or not,
-    are considered at all.
+    are considered at all. Scores are compared to nine decimals if `rounded`, and otherwise as they are.
     """
 
     name: str
     space: str
     boost: str | None = None
     reach: int | None = None
+    rounded: bool = True
 
     @property
     def score(self) -> str:
@@ -42,9 +43,9 @@ class Source(NamedTuple):
 
 
 class Request(NamedTuple):
-    """What every cell is asked for."""
+    """What every cell is asked for. `spaces` holds the `shared` and `probe` of each `Space`, by name."""
 
-    spaces: Sequence[str]
+    spaces: Mapping[str, tuple[bool, float | None]]
     sources: Sequence[Source]
     k: int
     schema: pa.Schema
@@ -94,28 +95,31 @@ def rank_cell(user_rows: pa.Table, movie_rows: pa.Table, request: Request) -> pa
     width = len(movies.ids)
     if not len(users.ids) or not width:
         return request.schema.empty_table()
-    scorers = {space: _scorer(users, movies, space) for space in request.spaces}
-    boosts = {source.boost: movies.dense(source.boost) if source.boost else 1.0 for source in request.sources}
+    scorers = {space: _scorer(users, movies, space, *method) for space, method in request.spaces.items()}
+    boosts = {each.boost: movies.dense(each.boost) if each.boost else np.ones(width) for each in request.sources}
     facts = set(request.schema.names) - {*request.spaces, "user_id", "movie_id", "label"}
     user_facts = {name: users.dense(name) for name in facts & {*user_rows.column_names}} | {"user_id": users.ids}
     movie_facts = {name: movies.dense(name) for name in facts & {*movie_rows.column_names}} | {"movie_id": movies.ids}
     seen_in, labelled_in = _pairs(users, movies, "seen"), _pairs(users, movies, "label")
 
     def rank_rows(rows: slice) -> dict[str, np.ndarray]:
-        products = {space: scorer(rows) for space, scorer in scorers.items()}
-        (seen, _), (labelled, labels) = seen_in(rows), labelled_in(rows)
-        lists = [_best(products[each.space] * -boosts[each.boost], seen, each, request) for each in request.sources]
+        for scorer in scorers.values():
+            scorer.turn_to(rows)
+        (seen, _), (labelled, labels), lists = seen_in(rows), labelled_in(rows), []
+        for source in request.sources:
+            contenders = scorers[source.space].contenders(source.boost, boosts[source.boost], seen, request.k)
+            lists.append(_best(contenders, width, seen, source, request))
         places, slots = _union([labelled, *(found for found, _, _ in lists)])
         user, movie = np.divmod(places, width)
         columns = {"label": _scattered(labels, slots[0], len(places), 0)}
         for source, slot, (_, scores, ranks) in zip(request.sources, slots[1:], lists):
             columns[source.score] = _scattered(scores, slot, len(places), np.nan)
             columns[source.rank] = _scattered(ranks, slot, len(places), np.nan)
-        columns |= {space: scores.take(places) for space, scores in products.items()}
+        columns |= {space: scorers[space].products(places) for space in scorers.keys() & request.schema.names}
         columns |= {name: values[rows][user] for name, values in user_facts.items()}
         return columns | {name: values[movie] for name, values in movie_facts.items()}
 
-    batches, step = [], max(1, _SCORES_AT_ONCE // width)
+    batches, step = [], max(1, _PAIRS_AT_ONCE // width)
     for first in range(0, len(users.ids), step):
         columns = rank_rows(slice(first, min(first + step, len(users.ids))))
         arrays = [pa.array(columns[field.name], field.type, from_pandas=True) for field in request.schema]
@@ -123,28 +127,23 @@ def rank_cell(user_rows: pa.Table, movie_rows: pa.Table, request: Request) -> pa
     return pa.Table.from_batches(batches)
 
 
-def _best(costs: np.ndarray, seen: np.ndarray, source: Source, request: Request) -> tuple[np.ndarray, ...]:
-    """The places, scores and ranks of each row's best unseen movies, given the negated scores.
+def _best(contenders: Scored, width: int, seen: np.ndarray, source: Source, request: Request) -> tuple[np.ndarray, ...]:
+    """The places, scores and ranks of each row's best unseen movies.
 
-    Only the few movies as good as the row's k-th best are sorted. Where other shards need to know that a
-    seen movie takes up reach, it is returned with rank 0.
+    Where other shards need to know that a seen movie takes up reach, it is returned with rank 0.
     """
-    unseen = costs.copy()
-    unseen.put(seen, np.nan)
-    last = min(request.k, costs.shape[1]) - 1
-    unseen.partition(last)
-    places = np.flatnonzero(costs <= np.fmin(unseen[:, last, None], np.inf) + 2 / SCORE_RESOLUTION)
-    row = places // costs.shape[1]
-    places = places[np.lexsort((np.rint(costs.take(places) * SCORE_RESOLUTION), row))]
+    places, scores = contenders
+    order = np.lexsort((places, -(np.rint(scores * SCORE_RESOLUTION) if source.rounded else scores), places // width))
+    places, scores, row = places[order], scores[order], places[order] // width
     is_new = np.isin(places, seen, invert=True, kind="table")
-    row_start, new_before = np.searchsorted(row, np.arange(len(costs)))[row], np.cumsum(is_new) - is_new
+    row_start, new_before = np.searchsorted(row, row), np.cumsum(is_new) - is_new
     ranks = new_before - new_before[row_start] + 1
     kept = ranks <= request.k
     if source.reach:
         kept &= np.arange(len(places)) - row_start < source.reach
     if request.is_whole_catalog or not source.reach:
         kept &= is_new
-    return places[kept], 0 - costs.take(places[kept]), (ranks * is_new)[kept]
+    return places[kept], scores[kept], (ranks * is_new)[kept]
 
 
 def _union(lists: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -181,42 +180,16 @@ def _pairs(users: _Side, movies: _Side, name: str) -> Callable[[slice], tuple[np
     return within
 
 
-def _scorer(users: _Side, movies: _Side, space: str) -> Callable[[slice], np.ndarray]:
-    """A function from some rows to their dot products with all movies."""
+def _scorer(
+    users: _Side, movies: _Side, space: str, shared: bool, probe: float | None
+) -> Dense | Clustered | Postings | SharedVectors:
     if pa.types.is_map(users.rows[space].type):
-        return _sparse_scorer(users, movies, space)
-    if any(side.rows[space].null_count == len(side.rows) for side in (users, movies)):
-        return lambda rows: np.full((rows.stop - rows.start, len(movies.ids)), np.nan)
-    user_matrix, movie_matrix = users.dense(space), movies.dense(space)
-    return lambda rows: user_matrix[rows] @ movie_matrix.T
-
-
-def _sparse_scorer(users: _Side, movies: _Side, space: str) -> Callable[[slice], np.ndarray]:
-    """The commonest terms go through a matrix product, the others through their short lists of movies."""
-    counts = pc.value_counts(movies.entries(space)[1])
-    terms = counts.field("values").take(np.argsort(-counts.field("counts").to_numpy(), kind="stable"))
-
-    def common_and_rare(side: _Side) -> tuple[np.ndarray, ...]:
-        owner, keys, weight = side.entries(space)
-        term = _index_in(keys, terms)
-        is_common, is_rare = (term >= 0) & (term < _DENSE_TERMS), term >= _DENSE_TERMS
-        common = np.zeros((len(side.ids), _DENSE_TERMS))
-        common[owner[is_common], term[is_common]] = weight[is_common]
-        return common, owner[is_rare], term[is_rare], weight[is_rare]
-
-    user_matrix, user, user_term, user_weight = common_and_rare(users)
-    movie_matrix, movie, movie_term, movie_weight = common_and_rare(movies)
-    by_term = np.argsort(movie_term, kind="stable")
-    term_starts = np.searchsorted(movie_term[by_term], np.arange(len(terms) + 1))
-    rest_in = _pairs(users, movies, f"rest_{space}")
-
-    def products(rows: slice) -> np.ndarray:
-        scores = user_matrix[rows] @ movie_matrix.T
-        mine = slice(*np.searchsorted(user, [rows.start, rows.stop]))
-        entry, listed = spans(term_starts[user_term[mine]], term_starts[user_term[mine] + 1])
-        places = (user[mine][entry] - rows.start) * scores.shape[1] + movie[by_term[listed]]
-        np.add.at(scores.ravel(), places, user_weight[mine][entry] * movie_weight[by_term[listed]])
-        np.add.at(scores.ravel(), *rest_in(rows))
-        return np.where(scores > 0, scores, np.nan)
-
-    return products
+        sides = users.entries(space), movies.entries(space)
+        terms = pc.unique(sides[1][1])
+        numbered = (Entries(owner, _index_in(keys, terms), weight) for owner, keys, weight in sides)
+        in_shard = (Entries(*(values[entries.term >= 0] for values in entries)) for entries in numbered)
+        return (SharedVectors if shared else Postings)(*in_shard, len(movies.ids))
+    if not all(len(side.column(space)[0]) for side in (users, movies)):
+        return Dense(np.full((len(users.ids), 1), np.nan), np.ones((len(movies.ids), 1)))
+    vectors = users.dense(space), movies.dense(space)
+    return Dense(*vectors) if probe is None else Clustered(*vectors, probe)

@@ -3,25 +3,21 @@
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.functions.scores import SCORE_RESOLUTION, comparable, dot
+from reelrank.functions.scores import dot
 from reelrank.operators import PAIR
 from reelrank.operators.candidates import COLLABORATIVE
-from reelrank.operators.least_squares import rating_terms, solve_side
 from reelrank.operators.pair_scoring import PairScorer, score_pairs
 from reelrank.operators.retrieval import Space, top_movies
 from reelrank.sources import files
-from reelrank.sources.scratch import checkpoint
 from reelrank.sources.tables import read_table, write_table
 
 _DESCRIPTION = "model.json"
-_FIRST_PANEL = 1_000
-_LARGEST_PANEL = 256_000
 
 
 @dataclass(frozen=True)
@@ -71,46 +67,19 @@ class FactorModel:
         return score_pairs(ratings, self.scorer("prediction"), how="inner")
 
     def recommend(
-        self, k: int, seen: DataFrame | None = None, users: DataFrame | None = None, reach: int | None = None
+        self,
+        k: int,
+        seen: DataFrame | None = None,
+        users: DataFrame | None = None,
+        reach: int | None = None,
+        rounded: bool = True,
+        probe: float | None = None,
     ) -> DataFrame:
         """The `k` best unseen movies of everybody, or of `users`, with `als_score` and `rec_rank`.
 
-        With `reach`, they are taken from only that many best movies, seen or not.
+        With `reach`, they are taken from only that many best movies, seen or not. Unless `rounded` is off, scores
+        are compared to nine decimals. With `probe`, the lists are approximate; see `Space`.
         """
-        source = COLLABORATIVE._replace(reach=reach)
-        lists = top_movies([self.space(source.space)], [source], k, seen, only=users)
+        source = COLLABORATIVE._replace(reach=reach, rounded=rounded)
+        lists = top_movies([Space(source.space, self.users, self.movies, probe=probe)], [source], k, seen, only=users)
         return lists.toDF(*PAIR, "als_score", "rec_rank")
-
-    def shortlisted(self, k: int, miss_rate: float = 0.02) -> FactorModel:
-        """The model without the movies that hardly ever reach a top `k`, which makes retrieval cheaper.
-
-        A panel of users is ranked exactly, and the movies in their top 2k stay. Wins of movies that only
-        one panelist keeps on the list estimate what other users lose. The panel grows until that share is
-        within `miss_rate`; if it never is, nothing is removed.
-        """
-        users = self.users.count()
-        size = min(_FIRST_PANEL, max(users // 2, _FIRST_PANEL // 4))
-        while size < min(users, _LARGEST_PANEL):
-            panel = self.users.orderBy(F.xxhash64("user_id", F.lit("panel"))).limit(size)
-            votes = checkpoint(
-                replace(self, users=panel)
-                .recommend(2 * k)
-                .groupBy("movie_id")
-                .agg(F.expr("count(1) AS voters"), F.expr(f"count_if(rec_rank <= {k}) AS wins"))
-            )
-            lost = votes.selectExpr("coalesce(sum(if(voters = 1, wins, 0)) / sum(wins), 0d)").first()[0]
-            if lost <= miss_rate:
-                return replace(self, movies=self.movies.join(votes, "movie_id", "left_semi"))
-            size *= 4
-        return self
-
-
-def with_rounded_scores(recommendations: DataFrame) -> DataFrame:
-    """Lists whose `als_score` is the value that ordered them, so that sorting by it restores the ranks."""
-    score = comparable("als_score") / SCORE_RESOLUTION
-    return recommendations.select("user_id", "rec_rank", "movie_id", score.alias("als_score"))
-
-
-def fold_in_users(ratings: DataFrame, movie_factors: DataFrame, reg_param: float) -> DataFrame:
-    """Each user's best non-negative `features` for fixed movie factors, with `rating_count` and `loss`."""
-    return solve_side(checkpoint(rating_terms(ratings)), "user_id", movie_factors, reg_param)

@@ -84,12 +84,12 @@ class GenreModel:
 
     def space(self, name: str) -> Space:
         """Vectors whose product is the affinity."""
-        return Space(name, self.users, self.movies)
+        return Space(name, self.users, self.movies, shared=True)
 
     def overlap_space(self, name: str) -> Space:
         """Vectors whose product is the number of the movie's genres that the user likes."""
         ones = F.expr("transform_values(features, (genre, weight) -> 1d)")
-        return Space(name, self.users.withColumn("features", ones), self.movies.withColumn("features", ones))
+        return GenreModel(*(side.withColumn("features", ones) for side in (self.users, self.movies))).space(name)
 
     def scorer(self) -> PairScorer:
         """`content_genre_score`, the affinity, and `matched_genres`, the movie's genres the user likes."""

@@ -1,7 +1,7 @@
 """Each user's best movies by dot product, without ever forming a table of all users times all movies.
 
 Users are hashed into blocks and movies into shards, both of bounded size. Spark brings each block, with the
-pairs its users have seen, together with each shard. Matrix products score that cell, and only each user's
+pairs its users have seen, together with each shard. That cell is scored in one task, and only each user's
 best rows leave it. All sources share the cell, so their lists come out merged and with the scores that
 ranking needs: the pool, which is far larger than the vectors, is never shuffled or joined. Only a catalog
 of several shards needs one more step, which ranks the shards' winners. Both ways are exact.
@@ -39,15 +39,18 @@ class Space:
     """Vectors whose dot product, known as `name`, scores a pair.
 
     Both sides hold their id and `features`: an array for factors, or a map from term to positive weight for
-    genres and tags. With maps, a movie that shares nothing with the user is never proposed. `rest` holds
-    pairs with a `product` over any terms that were left out of the maps. Its movies must be listed in
-    `movies`, if only with null `features`.
+    genres and tags. A long map may be divided among several rows. With maps, a movie that shares nothing with
+    the user is never looked at, and `shared` says that many movies have the same map, which is then scored once.
+
+    With `probe`, factors are searched approximately. A user scores only the clusters of movies that come within
+    that many standard deviations of a place in their list.
     """
 
     name: str
     users: DataFrame
     movies: DataFrame
-    rest: DataFrame | None = None
+    shared: bool = False
+    probe: float | None = None
 
 
 def top_movies(
@@ -83,14 +86,15 @@ def top_movies(
 
     def movie_side() -> tuple[Measured, Measured | None]:
         movies = measure(_movie_rows(spaces, movie_facts, labelled))
-        pairs = _packed_pairs(movies, spaces, seen, labelled)
+        pairs = _packed_pairs(movies, seen, labelled)
         return movies, measure(of_asked_users(_stacked(pairs))) if pairs else None
 
     users, (movies, pairs) = side_by_side(spaces[0].users.sparkSession, user_side, movie_side)
     types = dict(users.frame.dtypes + movies.frame.dtypes) | dict.fromkeys(names, "double") | {"label": "int"}
     extras = keep if labelled is None else [*keep, "label"]
     schema = _pool_schema(sources, {name: types[name] for name in extras})
-    request = Request(names, sources, k, to_arrow_schema(schema), is_whole_catalog=_shard_count(movies) == 1)
+    methods = {space.name: (space.shared, space.probe) for space in spaces}
+    request = Request(methods, sources, k, to_arrow_schema(schema), is_whole_catalog=_shard_count(movies) == 1)
 
     def rank(user_rows: pa.Table, movie_rows: pa.Table) -> pa.Table:
         return rank_cell(user_rows, movie_rows, request)
@@ -123,9 +127,7 @@ def _shard(movies: Measured) -> str:
     return f"int(pmod(xxhash64(bigint(movie_id)), {_shard_count(movies)}))"
 
 
-def _packed_pairs(
-    movies: Measured, spaces: Sequence[Space], seen: DataFrame | None, labelled: DataFrame | None
-) -> list[DataFrame]:
+def _packed_pairs(movies: Measured, seen: DataFrame | None, labelled: DataFrame | None) -> list[DataFrame]:
     """What is known of single pairs, as one row per user and `shard`.
 
     Seen movies that could not be proposed anyway stay out, so even a hot user's row is no longer than a shard.
@@ -134,13 +136,9 @@ def _packed_pairs(
     def packed(pairs: DataFrame, packing: str) -> DataFrame:
         return pairs.groupBy("user_id", F.expr(f"{_shard(movies)} AS shard")).agg(F.expr(packing))
 
-    def by_movie(value: str) -> str:
-        return f"map_from_entries(collect_list(struct(movie_id, {value})))"
-
-    with_rest = [space for space in spaces if space.rest is not None]
-    tables = [packed(space.rest, f"{by_movie('product')} AS rest_{space.name}") for space in with_rest]
+    tables = []
     if labelled is not None:
-        tables.append(packed(labelled, f"{by_movie('label')} AS label"))
+        tables.append(packed(labelled, "map_from_entries(collect_list(struct(movie_id, label))) AS label"))
     if seen is not None:
         on_offer = Sized.of_ids(movies.frame.select("movie_id"), movies.rows)
         offered = lookup_join(seen.select(PAIR).dropna(), on_offer, "movie_id", "left_semi")
@@ -190,7 +188,8 @@ def _across_shards(winners: DataFrame, sources: Sequence[Source], k: int) -> Dat
     of_user = Window.partitionBy("user_id", "apart")
     columns = {}
     for source in sources:
-        so_far = of_user.orderBy(comparable(source.score).desc(), "movie_id").rowsBetween(Window.unboundedPreceding, 0)
+        score = comparable(source.score) if source.rounded else F.col(source.score)
+        so_far = of_user.orderBy(score.desc(), "movie_id").rowsBetween(Window.unboundedPreceding, 0)
         is_unseen = F.col(source.rank) > 0
         rank = F.count_if(is_unseen).over(so_far)
         stays = is_unseen & (rank <= k)

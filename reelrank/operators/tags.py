@@ -16,7 +16,7 @@ from reelrank.operators import PAIR
 from reelrank.operators.pair_scoring import PairScorer, score_pairs
 from reelrank.operators.retrieval import Space
 from reelrank.operators.sizing import Measured, measure, sized, spread
-from reelrank.operators.skew import lookup_join, with_group_totals
+from reelrank.operators.skew import HotKeys, lookup_join, with_group_totals
 from reelrank.session import limit, side_by_side
 
 # How often a movie must get a tag, or a user give it, for the tag to describe them.
@@ -132,35 +132,27 @@ class TagModel:
         shorter = PairScorer(*lengths, {"by_user": F.expr("user_id_terms <= movie_id_terms")})
         tagged = score_pairs(spread(pairs, *PAIR), shorter, "inner", skew_from=pairs)
 
+        # A blockbuster is a candidate for most users, so both joins spread hot ids over tasks.
+        hot = {} if all(side.is_small for side in sides.values()) else {key: HotKeys.find(pairs, key) for key in PAIR}
+
         def products(condition: str, short: str, long: str) -> DataFrame:
-            wanted = tagged.where(condition).join(sides[short].for_join.withColumnRenamed("weight", "factor"), short)
-            return wanted.join(sides[long].for_join, [long, "term"]).selectExpr(*PAIR, "factor * weight")
+            wanted = lookup_join(tagged.where(condition), sides[short], short, skew_from=hot.get(short))
+            wanted = wanted.withColumnRenamed("weight", "factor")
+            found = lookup_join(wanted, sides[long], long, skew_from=hot.get(long), also_on=["term"])
+            return found.selectExpr(*PAIR, "factor * weight")
 
         parts = pairs.selectExpr("*", "0d AS product")
         parts = parts.union(products("by_user", *PAIR)).union(products("NOT by_user", *reversed(PAIR)))
         return parts.groupBy(*PAIR).agg(F.expr("least(sum(product), 1d) AS content_tag_score"))
 
     def space(self, name: str) -> Space:
-        """The vectors for retrieval, as maps of bounded length.
+        """The vectors for retrieval, as maps. A long vocabulary is divided among several rows."""
+        most = limit(self.users.frame.sparkSession, "vectorTerms")
 
-        The terms on most movies, which a join would multiply out of all proportion, go into the maps. Any
-        others link few pairs each and are joined. No term is lost, and no id makes a long row.
-        """
-        users, movies = self.users.frame, self.movies.frame
-        most = limit(users.sparkSession, "vectorTerms")
-        packed, leaves_terms_out = movies.select("term"), False
-        if self.movies.rows > most:
-            commonest = measure(movies.groupBy("term").count().orderBy(F.desc("count"), "term").limit(most))
-            packed, leaves_terms_out = commonest.frame.select("term"), commonest.rows == most
-
-        def maps(entries: DataFrame, key: str) -> DataFrame:
+        def maps(entries: Measured, key: str) -> DataFrame:
+            part = F.expr(f"pmod(xxhash64(term), ceil(terms / {most}))")
             features = F.expr("map_from_entries(sort_array(collect_list(struct(term, weight)))) AS features")
-            return entries.join(F.broadcast(packed), "term", "left_semi").groupBy(key).agg(features)
-
-        user_maps, movie_maps = maps(users, "user_id"), maps(movies, "movie_id")
-        if not leaves_terms_out:
-            return Space(name, user_maps, movie_maps)
-        rare_users, rare_movies = (side.join(F.broadcast(packed), "term", "left_anti") for side in (users, movies))
-        shared = lookup_join(rare_users.withColumnRenamed("weight", "user_weight"), rare_movies, "term")
-        rest = shared.groupBy(*PAIR).agg(F.expr("sum(user_weight * weight) AS product"))
-        return Space(name, user_maps, movies.select("movie_id").distinct().join(movie_maps, "movie_id", "left"), rest)
+            counted = with_group_totals(entries, key, terms="count(1)")
+            return counted.groupBy(key, part).agg(features).select(key, "features")
+
+        return Space(name, maps(self.users, "user_id"), maps(self.movies, "movie_id"))

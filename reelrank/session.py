@@ -12,19 +12,15 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# Sizes at which operators change strategy. Override one as `spark.reelrank.<name>`.
+# Sizes at which operators change their plan, but never their result. Override one as `spark.reelrank.<name>`.
 LIMITS = {
     # A key with up to this many rows is never treated as hot, and one with more than that many always is.
     "hotKeyMinRows": 20_000,
     "hotKeyMaxRows": 5_000_000,
     # The part of the catalog that one retrieval task holds.
     "catalogShardBytes": 32 << 20,
-    # The terms that are packed into tag vectors. Further ones are joined.
+    # The terms in one row of a tag vector. A longer vector takes several rows.
     "vectorTerms": 10_000,
-    # The ratings that one of MLlib's tasks holds.
-    "factorBlockRows": 4_000_000,
-    # The positives of one user that one task of the ranker holds.
-    "rankerListRows": 10_000,
     # The lines of a delivered file that one task writes.
     "csvPartLines": 250_000,
     # The input of one micro-batch.
@@ -32,6 +28,7 @@ LIMITS = {
 }
 
 _JOBS_AT_ONCE = 4
+_RESULTS_PER_MERGE = 16
 
 
 def build_session(master: str | None = None, options: dict[str, Any] | None = None) -> SparkSession:
@@ -86,6 +83,11 @@ def task_count(spark: SparkSession, rows: int, fewest_rows: int, most_rows: int)
     return max(needed, min(cores * math.ceil(needed / cores), rows // fewest_rows))
 
 
+def merge_depth(tasks: int) -> int:
+    """The levels of a tree that adds up the results of this many tasks, a few at a time."""
+    return max(1, math.ceil(math.log(tasks, _RESULTS_PER_MERGE)))
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list:
     """Submit independent steps together, so that one's idle cores serve the others. Results keep order."""
     if len(steps) == 1:

@@ -1,19 +1,20 @@
-"""Factor models find planted tastes, whichever way they are solved."""
+"""Factor models find planted tastes, and are the same however their pairs are partitioned."""
+
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
 from reelrank.errors import EmptyDataError
 from reelrank.operators.evaluation import rating_errors
-from reelrank.operators.factor_model import FactorModel, fold_in_users
+from reelrank.operators.factor_model import FactorModel
 from reelrank.operators.factorization import Factorizer, tune_rating_model
+from reelrank.operators.fold_in import fold_in_users
 from reelrank.plans import models
 from reelrank.plans.shared_sql import SPLIT
 from reelrank.session import configured
 from reelrank.settings import FactorParams
-from tests.support import BIG, assert_same_rows, deliver, run_sql, table, taste_groups
-
-SOLVERS = {"in blocks": {}, "by sums": {"spark.reelrank.factorBlockRows": "10", "spark.reelrank.hotKeyMaxRows": "42"}}
+from tests.support import BIG, assert_same_rows, deliver, rows_of, run_sql, table, taste_groups
 
 
 @pytest.fixture(scope="module")
@@ -28,22 +29,43 @@ def folder(tmp_path_factory):
     return str(made)
 
 
-@pytest.mark.parametrize("solver", SOLVERS)
-def test_both_kinds_of_model_learn_the_tastes(spark, ratings, solver):
+def test_both_kinds_of_model_learn_the_tastes(ratings):
     train, held_out = ratings.where("ts < 25"), ratings.where("ts >= 25")
-    with configured(spark, SOLVERS[solver]):
-        stars = Factorizer.of_ratings(train).fit(FactorParams(rank=5, reg_param=0.02, sweeps=3))
-        likes = Factorizer.of_likes(train).fit(FactorParams(rank=4, reg_param=0.05, alpha=10.0, sweeps=3))
+    stars = Factorizer.of_ratings(train).fit(FactorParams(rank=5, reg_param=0.02, sweeps=3))
+    likes = Factorizer.of_likes(train).fit(FactorParams(rank=4, reg_param=0.05, alpha=10.0, sweeps=3))
     assert rating_errors(stars.predict(held_out)).first().rmse < 0.7 * held_out.selectExpr("std(rating)").first()[0]
     assert likes.recommend(3, train).selectExpr("avg(int(user_id % 3 = movie_id % 3))").first()[0] > 0.9
     assert stars.users.union(likes.movies).selectExpr("min(array_min(features))").first()[0] >= 0
 
 
-def test_held_out_predictions_beat_the_mean(spark, folder):
-    verdict = f"""WITH {SPLIT}
+@pytest.mark.parametrize("alpha", [None, 10.0], ids=["stars", "likes"])
+def test_factors_are_a_minimum_and_do_not_depend_on_blocks_or_hot_ids(spark, ratings, monkeypatch, alpha):
+    def factors():
+        factorizer = Factorizer.of_likes(ratings) if alpha else Factorizer.of_ratings(ratings)
+        model = factorizer.fit(replace(FactorParams(rank=6, reg_param=0.05, sweeps=2), alpha=alpha))
+        return [np.array([vector for _, vector in rows_of(side)]) for side in (model.users, model.movies)]
+
+    users, movies = factors()
+    monkeypatch.setattr("reelrank.operators.alternation._MOST_PAIRS_PER_BLOCK", 400)
+    with configured(spark, {"spark.sql.shuffle.partitions": "8", "spark.reelrank.hotKeyMaxRows": "12"}):
+        np.testing.assert_allclose(np.vstack(factors()), np.vstack([users, movies]), atol=1e-4)
+
+    slopes = movies @ (users.T @ users) if alpha else np.zeros_like(movies)
+    for user, movie, stars, _ in taste_groups():
+        x, y, confidence = users[user - BIG], movies[movie - BIG], 1 + 10 * (2 * stars - 7)
+        if not alpha:
+            slopes[movie - BIG] += (x @ y - stars) * x + 0.05 * y
+        elif stars >= 4:
+            slopes[movie - BIG] += ((confidence - 1) * x @ y - confidence) * x + 0.05 * y
+    assert slopes.min() > -1e-2 and np.abs(slopes * movies).max() < 1e-2
+
+
+def test_held_out_predictions_at_rank_48_beat_the_mean(spark, small_data):
+    verdict = f"""WITH {SPLIT}, history AS (FROM split WHERE split <> 'test')
         SELECT count(*) = count(prediction) AS complete, avg(pow(split.rating - prediction, 2)) < var_pop(split.rating)
-        FROM split LEFT JOIN found USING (user_id, movie_id, ts) WHERE split = 'test'"""
-    assert all(run_sql(folder, verdict, found=models.fit_rating_model(spark, folder)).to_pylist()[0].values())
+        FROM split LEFT JOIN found USING (user_id, movie_id, ts)
+        WHERE split = 'test' AND movie_id IN (SELECT movie_id FROM history)"""
+    assert all(run_sql(small_data, verdict, found=models.fit_rating_model(spark, small_data)).to_pylist()[0].values())
 
 
 def test_retrieved_lists_are_full_ordered_and_unseen(spark, folder):
@@ -54,6 +76,15 @@ def test_retrieved_lists_are_full_ordered_and_unseen(spark, folder):
     assert all(run_sql(folder, verdict, found=models.fit_retrieval_model(spark, folder)).to_pylist()[0].values())
 
 
+def test_lists_at_rank_64_hit_held_out_likes_far_more_often_than_chance(spark, small_data):
+    verdict = f"""WITH {SPLIT},
+        liked AS (SELECT DISTINCT user_id, movie_id, true AS hit FROM split WHERE split = 'test' AND rating >= 4)
+        SELECT (SELECT count(hit) / count(*) FROM found LEFT JOIN liked USING (user_id, movie_id))
+               > 10 * (SELECT count(*) FROM liked) / count(DISTINCT user_id) / count(DISTINCT movie_id)
+        FROM split"""
+    assert run_sql(small_data, verdict, found=models.fit_retrieval_model(spark, small_data))[0][0].as_py()
+
+
 def test_tuning_marks_the_first_of_the_best_settings(spark, folder):
     grid = [FactorParams(4, reg_param, sweeps=3) for reg_param in (3.0, 0.05, 0.05)]
     assert [row.is_best for row in models.tune_rating_model(spark, folder, grid).collect()] == [False, True, False]
@@ -106,3 +137,14 @@ def test_refreshed_users_meet_the_conditions_of_a_minimum(spark, any_scale):
         slope = rated.T @ misses + 0.08 * count * x
         assert count == len(rated) and loss == pytest.approx(misses @ misses + 0.08 * count * x @ x)
         assert x.min() >= 0 and slope.min() > -1e-7 and abs(slope @ x) < 1e-7
+
+
+def test_the_refresh_job_solves_users_from_earlier_and_later_ratings(spark, tmp_path):
+    deliver(tmp_path, "movie_factors", [(1, [2.0, 0.0]), (2, [0.0, 1.0])])
+    deliver(tmp_path, "ratings", [(7, 1, 4.0, 1), (7, 3, 5.0, 1), (8, 1, 9.0, 1)])
+    deliver(tmp_path, "later_ratings", [(7, 2, 3.0, 2, 1), (9, 2, 3.0, 2, 1)])
+    # With a penalty of 0.5 per rating, user 7 gets 8 / (4 + 1) and 3 / (1 + 1), and user 9 gets 3 / (1 + 0.5).
+    assert rows_of(models.refresh_user_factors(spark, str(tmp_path), reg_param=0.5)) == [
+        (7, 2, pytest.approx([1.6, 1.5]), pytest.approx(7.7)),
+        (9, 1, pytest.approx([0.0, 2.0]), pytest.approx(3.0)),
+    ]

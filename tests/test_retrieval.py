@@ -1,10 +1,13 @@
 """Blocked retrieval against sorting every pair."""
 
+from itertools import cycle
+
 import numpy as np
 import pytest
 
 from reelrank.operators import PAIR
 from reelrank.operators.cell_ranking import Source
+from reelrank.operators.cell_scoring import Clustered, Entries, SharedVectors
 from reelrank.operators.factor_model import FactorModel
 from reelrank.operators.retrieval import Space, top_movies
 from reelrank.operators.sizing import measure
@@ -63,9 +66,12 @@ class World:
         return rows
 
 
+@pytest.mark.parametrize("shared", [False, True], ids=["own vectors", "shared vectors"])
 @pytest.mark.parametrize(("k", "shard_bytes"), [(4, 10**6), (4, 3_000), (70, 700)])
-def test_a_pool_equals_brute_force(spark, k, shard_bytes):
+def test_a_pool_equals_brute_force(spark, k, shard_bytes, shared):
     world = World()
+    if shared:
+        world.sparse[1] = dict(zip(world.sparse[1], cycle(list(world.sparse[1].values())[:7])))
 
     def space(name, kind):
         users, movies = getattr(world, name)
@@ -73,6 +79,7 @@ def test_a_pool_equals_brute_force(spark, k, shard_bytes):
             name,
             table(spark, f"user_id bigint, features {kind}", users.items()),
             table(spark, f"movie_id bigint, features {kind}", movies.items()),
+            shared,
         )
 
     seen = [*world.seen, *world.seen, (None, BIG), (BIG + 1, None), (99, BIG), (BIG + 2, 12345)]
@@ -127,9 +134,32 @@ def test_without_tags_the_tag_source_keeps_its_columns(spark, tiny_data):
     assert lists.isEmpty() and lists.columns == run_sql(tiny_data, candidates_sql.TAG_CANDIDATES).column_names
 
 
-def test_the_shortlist_is_shorter_and_nearly_exact(spark, small_data):
+def test_shared_vectors_spare_looking_at_most_of_a_large_catalog():
+    random, width = np.random.default_rng(1), 20_000
+    users = Entries(np.repeat(np.arange(10), 20), np.tile(np.arange(20), 10), random.random(200))
+    scorer = SharedVectors(users, Entries(np.arange(width), random.integers(20, size=width), np.ones(width)), width)
+    scorer.turn_to(slice(0, 10))
+    boosts = random.lognormal(size=width)
+    places, _ = scorer.contenders("fame", boosts, np.zeros(0, int), 50)
+    scores = scorer.products(np.arange(10 * width)).reshape(10, width) * boosts
+    assert np.isin(np.flatnonzero(scores >= np.sort(scores)[:, -50, None]), places).all() and len(places) < 10 * 200
+
+
+@pytest.mark.parametrize("shape", [np.positive, np.abs], ids=["signed", "non-negative"])
+def test_probing_clusters_is_nearly_exact_on_unit_vectors_and_scores_fewer_pairs(monkeypatch, shape):
+    vectors = shape(np.random.default_rng(2).normal(size=(4200, 16)))
+    users, movies = np.split(vectors / np.linalg.norm(vectors, axis=1, keepdims=True), [200])
+    scorer, products, scored = Clustered(users, movies, 2.25), Clustered.products, []
+    monkeypatch.setattr(Clustered, "products", lambda self, places: scored.extend(places) or products(self, places))
+    scorer.turn_to(slice(0, 200))
+    places, _ = scorer.contenders(None, np.ones(4000), np.zeros(0, int), 10)
+    exact = users @ movies.T
+    assert np.isin(np.flatnonzero(exact >= np.sort(exact)[:, -10, None]), places).mean() >= 0.9
+    assert len(scored) < exact.size / 2
+
+
+def test_approximate_lists_are_full_and_nearly_exact(spark, small_data):
     model = FactorModel.load(spark, small_data)
-    assert model.shortlisted(10).movies.count() < model.movies.count() / 2
     verdict = f"""
         SELECT count(*) / count(DISTINCT user_id) AS length, max(abs(found.als_score - {DOT})) AS error,
                avg((found.als_score >= tenth.als_score - 1e-9)::INT) AS right_share, count(DISTINCT user_id) AS users

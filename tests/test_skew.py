@@ -3,9 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
+from reelrank.operators import tags
 from reelrank.operators.quantiles import exact_quantiles
 from reelrank.operators.sizing import Measured, measure, sized
 from reelrank.operators.skew import HotKeys, lookup_join, rank_in_group, salted_join, top_per_group, with_group_totals
+from reelrank.operators.tags import TagModel
 from reelrank.session import configured
 from tests.support import AS_IF_HUGE, assert_same_rows, table
 
@@ -44,6 +46,22 @@ def test_salted_join_spreads_the_hot_key(spark, skewed):
         assert largest_share(lookup_join(skewed, keys, "k")) < 0.45
 
 
+def test_every_key_above_the_limit_is_hot_however_many_there_are(spark):
+    with configured(spark, AS_IF_HUGE):
+        assert len(HotKeys.find(spark.range(600).selectExpr("id % 100 AS k"), "k").slices) == 100
+
+
+def test_tag_scoring_spreads_a_movie_that_is_on_every_list(spark, monkeypatch):
+    users = spark.range(30_000).selectExpr("id AS user_id", "explode(array('a', 'b')) AS term", "id / 1e5 AS weight")
+    movies = table(spark, "movie_id bigint, term string, weight double", [(1, "a", 0.5), (2, "b", 0.25)])
+    model, joined = TagModel(measure(users), measure(movies)), []
+    pairs = spark.range(30_000).selectExpr("id AS user_id", "1L AS movie_id")
+    monkeypatch.setattr(tags, "lookup_join", lambda *a, **k: joined.append(lookup_join(*a, **k)) or joined[-1])
+    with configured(spark, UNTOUCHED_PARTITIONS):
+        assert_same_rows(model.scores(pairs), pairs.selectExpr("*", "user_id / 2e5 AS content_tag_score"))
+        assert all(largest_share(by_movie) < 0.5 for by_movie in joined[2:])
+
+
 def test_ranks_within_a_hot_group_are_exact_and_spread(spark, skewed):
     expected = skewed.selectExpr(
         "*", "rank() OVER (PARTITION BY k ORDER BY v) - 1L AS rows_before", "count(1) OVER (PARTITION BY k) group_rows"

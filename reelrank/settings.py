@@ -13,8 +13,6 @@ LIKED_FROM = 4.0
 HIGHEST_RATING = 5.0
 RATING_STEP = 0.5
 
-_MOST_TREES_PER_PASS = 5
-
 
 def require_at_least(name: str, value: float, lowest: float) -> None:
     if value < lowest:
@@ -65,11 +63,7 @@ class FactorParams:
 
 @dataclass(frozen=True)
 class TreeParams:
-    """One boosted-tree ranker.
-
-    Trees finished in the same pass over the rows start from the same gradients. `step_per_pass` bounds the sum
-    of their learning rates; at 0, every tree sees the effect of all earlier ones.
-    """
+    """One boosted-tree ranker. Each tree draws `row_share` of the rows and `feature_share` of the features."""
 
     trees: int = 120
     max_depth: int = 4
@@ -78,7 +72,6 @@ class TreeParams:
     row_share: float = 0.85
     feature_share: float = 0.85
     l2: float = 1.0
-    step_per_pass: float = 0.25
     seed: int = 42
 
     def __post_init__(self) -> None:
@@ -86,15 +79,16 @@ class TreeParams:
         require_between("max_depth", self.max_depth, 1, 8)
         require_between("learning_rate", self.learning_rate, 1e-6, 1)
 
-    @property
-    def trees_per_pass(self) -> int:
-        return max(1, min(_MOST_TREES_PER_PASS, math.floor(self.step_per_pass / self.learning_rate)))
-
 
 @dataclass(frozen=True)
 class RankerSampling:
-    """Which rows the ranker trains on, and which users it is judged on."""
+    """Which rows the ranker trains on, and which users it is judged on.
+
+    A user's rows are ranked against each other in one task. So of a user who likes more than `most_positives`
+    different movies, about that many are drawn, and weighted by the others.
+    """
 
+    most_positives: int = 250_000
     hard_negatives: int = 200
     random_negatives: int = 25
     holdout_every: int = 5

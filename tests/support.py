@@ -30,7 +30,6 @@ AS_IF_HUGE = {
     "spark.reelrank.hotKeyMaxRows": "5",
     "spark.reelrank.catalogShardBytes": "150000",
     "spark.reelrank.vectorTerms": "6",
-    "spark.reelrank.rankerListRows": "4",
     "spark.reelrank.csvPartLines": "100",
 }
 

@@ -5,6 +5,10 @@ class MissingInputError(FileNotFoundError):
     """An input that a job needs does not exist."""
 
 
+class MissingColumnError(ValueError):
+    """An input lacks a column that a job needs."""
+
+
 class EmptyDataError(ValueError):
     """A step was left without the rows it needs."""
 
@@ -18,7 +22,7 @@ class ExportError(RuntimeError):
 
 
 class UnknownMetricError(LookupError):
-    """The latest run recorded nothing under this name."""
+    """Nothing was recorded under this name."""
 
 
 class NonNumericMetricError(ValueError):

@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import csv
+from collections.abc import Iterable, Iterator
+from functools import reduce
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -12,9 +18,9 @@ from reelrank.errors import MissingInputError
 from reelrank.functions.text import decimal_number, whole_number
 from reelrank.session import limit
 from reelrank.sources import files
-from reelrank.sources.tables import SCHEMAS, read_parquet
+from reelrank.sources.tables import SCHEMAS, find_columns, read_parquet, small_table
 
-# The columns that a dataset's fields become, by position.
+# The columns of each dataset.
 DATASETS = {"ratings": SCHEMAS["ratings"], "movies": SCHEMAS["movies"], "tags": SCHEMAS["movie_tags"]}
 
 # Inner quotes are doubled, short lines are filled with nulls and surplus fields are ignored.
@@ -34,15 +40,59 @@ class Loaded(NamedTuple):
     read_from: str
 
 
-def read_csv(spark: SparkSession, path: str, dataset: str) -> DataFrame:
-    """A file or folder of CSV files with headers. A bad field becomes null; its line is kept."""
+def read_input(spark: SparkSession, path: str, dataset: str, copies: str | None = None) -> DataFrame:
+    """An input of training: a Parquet table if its name ends in .parquet, and otherwise CSV files.
+
+    With `copies`, CSV files are read through a Parquet copy in that folder.
+    """
+    if str(path).rstrip("/").endswith(".parquet"):
+        return read_parquet(spark, path, DATASETS[dataset], mixed=True)
+    if copies:
+        return load_through_copy(spark, path, files.join(copies, dataset), dataset).rows
+    return read_csv(spark, path, dataset, non_finite=True)
+
+
+def read_csv(spark: SparkSession, path: str, dataset: str, non_finite: bool = False) -> DataFrame:
+    """A file or folder of CSV files, each read by the names in its own header. Fails if a header lacks a column.
+
+    A bad field becomes null; its line is kept. NaN and infinities are bad unless `non_finite` allows them.
+    """
     if not files.exists(spark, path):
         raise MissingInputError(f"no {dataset} files at {path}")
-    return _typed(spark.read.csv(str(path), _as_text(dataset), header=True, **_DIALECT), dataset)
+
+    def read_files(header: str, paths: list[str]) -> DataFrame:
+        names = next(csv.reader([header.removeprefix("\ufeff")]))
+        places = find_columns(paths[0], names, StructType.fromDDL(DATASETS[dataset]).names)
+        schema = ", ".join(f"field{place} string" for place in range(len(names)))
+        fields = spark.read.csv(str(path), schema, header=True, **_DIALECT)
+        if len(headers) > 1:
+            fields = fields.where(F.col("_metadata.file_path").isin(paths))
+        return fields.selectExpr(*(f"field{found[0]} AS {name}" for name, found in places.items()))
+
+    headers = _files_by_header(spark, path)
+    if not headers:
+        return small_table(spark, [], DATASETS[dataset])
+    return _typed(reduce(DataFrame.union, (read_files(*group) for group in headers)), dataset, non_finite)
+
+
+def _files_by_header(spark: SparkSession, path: str) -> list[tuple[str, list[str]]]:
+    """Each distinct first line with the files that start with it. Only the first split of a file is looked at."""
+
+    def first_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        begun = set()
+        for batch in batches:
+            for file in set(batch["file_path"].unique().to_pylist()) - begun:
+                begun.add(file)
+                yield batch.slice(batch["file_path"].index(file).as_py(), 1)
+
+    lines = spark.read.text(str(path)).where("_metadata.file_block_start = 0 AND trim(value) <> ''")
+    lines = lines.select("value", "_metadata.file_path")
+    firsts = lines.limit(1) if len(lines.inputFiles()) == 1 else lines.mapInArrow(first_lines, lines.schema)
+    return [(header, [row[1] for row in rows]) for header, rows in groupby(sorted(firsts.collect()), itemgetter(0))]
 
 
 def parse_lines(lines: DataFrame, dataset: str) -> DataFrame:
-    """Like `read_csv` for a delivery kept as a table of lines; each row keeps its `line_id`."""
+    """Like `read_csv` for a delivery kept as a table of lines in the usual field order; rows keep their `line_id`."""
     body = lines.where((F.col("dataset") == dataset) & F.expr("line_no > 1 AND line_text <> ''"))
     fields = body.select("line_id", F.from_csv("line_text", _as_text(dataset), _DIALECT).alias("fields"))
     return _typed(fields.select("line_id", "fields.*"), dataset)
@@ -87,9 +137,15 @@ def _as_text(dataset: str) -> str:
     return ", ".join(f"{name} string" for name in StructType.fromDDL(DATASETS[dataset]).names)
 
 
-def _typed(fields: DataFrame, dataset: str) -> DataFrame:
+def _any_number(field: str) -> Column:
+    special = F.when(F.col(field).rlike(r"(?i)^\s*(nan|[+-]?inf(inity)?)\s*$"), F.col(field).try_cast("double"))
+    return F.coalesce(decimal_number(field), special)
+
+
+def _typed(fields: DataFrame, dataset: str, non_finite: bool = False) -> DataFrame:
+    conversions = _CONVERSIONS | ({"double": _any_number} if non_finite else {})
     columns = [
-        _CONVERSIONS[field.dataType.simpleString()](field.name).alias(field.name)
+        conversions[field.dataType.simpleString()](field.name).alias(field.name)
         for field in StructType.fromDDL(DATASETS[dataset])
     ]
     return fields.select(*({"line_id"} & set(fields.columns)), *columns)

@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType, TimestampNTZType, TimestampType
 
-from reelrank.errors import MissingInputError
+from reelrank.errors import MissingColumnError, MissingInputError
 from reelrank.sources import files
 
 SCHEMAS = {
@@ -39,16 +40,48 @@ SCHEMAS = {
     "metrics": "metric string, value double",
 }
 
+# The other spellings, in lower case, by which inputs may name columns.
+_SPELLINGS = {"userid": "user_id", "movieid": "movie_id", "timestamp": "ts"}
+
 
 def table_path(data_dir: str, name: str) -> str:
     return files.join(data_dir, f"{name}.parquet")
 
 
-def read_parquet(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
-    """The declared columns of a Parquet file or folder. Fails with the path's name if it is missing."""
+def find_columns(path: str, found: Sequence[str], wanted: Sequence[str]) -> dict[str, list[int]]:
+    """Where each wanted column stands among the names found at `path`, in either spelling. Fails if one is missing."""
+    meant = [_SPELLINGS.get(name, name) for name in (name.strip().lower() for name in found)]
+    if missing := [name for name in wanted if name not in meant]:
+        raise MissingColumnError(f"{path} has no column {', '.join(missing)}; its columns are {', '.join(found)}")
+    return {name: [place for place, each in enumerate(meant) if each == name] for name in wanted}
+
+
+def read_parquet(
+    spark: SparkSession,
+    path: str,
+    schema: str | StructType,
+    mixed: bool = False,
+    reader: DataFrameReader | DataStreamReader | None = None,
+    pattern: str | None = None,
+) -> DataFrame:
+    """The declared columns of a Parquet file or folder, found by name. Fails if it or one of them is missing.
+
+    With `mixed`, the files may spell their columns differently. A stream passes its `reader` and file `pattern`.
+    """
     if not files.exists(spark, path):
         raise MissingInputError(f"no table at {path}")
-    return spark.read.schema(schema).parquet(str(path))
+    wanted = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    has_files = spark.read.schema(wanted).parquet(str(path)).inputFiles()
+    stored = spark.read.option("mergeSchema", mixed).parquet(str(path)).schema if has_files else wanted
+    places, declared, columns = find_columns(path, stored.names, wanted.names), StructType(), []
+    for field in wanted:
+        spellings = [stored[place] for place in places[field.name]]
+        for each in spellings:
+            # A time without a zone is taken as UTC, whatever the session's zone.
+            declared.add(each.name, TimestampType() if each.dataType == TimestampNTZType() else each.dataType)
+        typed = (f"try_cast(`{each.name}` AS {field.dataType.simpleString()})" for each in spellings)
+        columns.append(f"coalesce({', '.join(typed)}) AS {field.name}")
+    return (reader or spark.read).schema(declared).parquet(str(pattern or path)).selectExpr(*columns)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

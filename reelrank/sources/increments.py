@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import partial
 
@@ -13,7 +14,8 @@ from reelrank.session import side_by_side
 from reelrank.sources import files
 from reelrank.sources.tables import small_table
 
-_CHANGES_BETWEEN_SNAPSHOTS = 16
+_FOLDERS_PER_MERGE = 16
+_ABSORBED = "_UPDATES"
 
 
 class IncrementalTable:
@@ -21,6 +23,10 @@ class IncrementalTable:
 
     An update counts once its folder is marked complete, and a name is applied only once, so a stopped job
     can simply be run again. Files are never changed in place. There must be one writer at a time.
+
+    Folders that hold about equally many updates are merged when there are too many of them, so their number grows
+    with the logarithm of the updates. Superseded folders that this object wrote are removed one merge or
+    replacement later, which lets their readers finish. Those of earlier runs stay, but are not read.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str] = ()) -> None:
@@ -29,15 +35,21 @@ class IncrementalTable:
         self.schema = schema
         self.key = list(key)
         self._columns = StructType.fromDDL(schema).names
-        self._folders = files.complete_folders(spark, path)
+        self._live: dict[str, list[str]] = {}
+        self._written, self._superseded = set(), []
+        for folder in files.complete_folders(spark, path):
+            self._live[folder] = self._absorb(folder)
+        for folder in self._live:
+            if files.exists(spark, names := files.join(path, folder, _ABSORBED)):
+                self._live[folder] = files.read_text(spark, names).split("\n")
 
     @property
     def is_new(self) -> bool:
-        return not self._folders
+        return not self._live
 
     def has(self, name: str) -> bool:
         """Whether the named update has been applied."""
-        return any(folder.split("-", 2)[2] == name for folder in self._folders)
+        return any(name in names for names in self._live.values())
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
@@ -48,34 +60,67 @@ class IncrementalTable:
         self.merge_all({name: rows})
 
     def merge_all(self, updates: dict[str, DataFrame]) -> None:
-        """Merge updates in their order. A snapshot now and then keeps reads of a keyed table short."""
+        """Merge updates in their order."""
         self._write("changes", updates)
-        if self.key and len(self._live_folders()) > _CHANGES_BETWEEN_SNAPSHOTS:
-            self.replace(f"of-{len(self._folders)}-updates", self.read())
+        while crowded := self._crowded():
+            first, last = _span(crowded[0])[0], _span(crowded[-1])[-1]
+            self._write(f"from{first}", {f"merged-{last}": self._read(crowded)})
 
     def read(self) -> DataFrame:
-        """The table as it is now. Later updates do not change the result."""
-        paths = [files.join(self.path, folder) for folder in self._live_folders()]
-        if not paths:
+        """The table as it is now."""
+        return self._read(list(self._live))
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        if not folders:
             return small_table(self.spark, [], self.schema)
+        paths = (files.join(self.path, folder) for folder in folders)
         rows = self.spark.read.schema(f"{self.schema}, update_no bigint").parquet(*paths)
-        if self.key and len(paths) > 1:
+        if self.key and len(folders) > 1:
             age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("update_no")))
             rows = rows.withColumn("age", age).where("age = 1")
         return rows.selectExpr(*self._columns)
 
+    def _crowded(self) -> list[str]:
+        """The newest folders, from the first of an order of size that has too many."""
+        sizes = [int(math.log(len(_span(folder)), _FOLDERS_PER_MERGE)) for folder in self._live]
+        first = next((place for place, size in enumerate(sizes) if sizes.count(size) > _FOLDERS_PER_MERGE), len(sizes))
+        return list(self._live)[first:]
+
     def _write(self, kind: str, updates: dict[str, DataFrame]) -> None:
         """The folders are written at the same time, and only then marked, in order."""
-        folders, writes = [], []
-        for number, name in enumerate([name for name in updates if not self.has(name)], len(self._folders)):
+        folders, writes, next_number = [], [], max((_span(folder).stop for folder in self._live), default=0)
+        for number, name in enumerate([name for name in updates if not self.has(name)], next_number):
             folders.append(f"{number:010d}-{kind}-{name}")
             rows = updates[name].selectExpr(*self._columns, f"{number}L AS update_no")
             writes.append(partial(files.write_parquet, rows, files.join(self.path, folders[-1]), mark=False))
         side_by_side(self.spark, *writes)
         for folder in folders:
+            covered, names = self._covered_by(folder), self._absorb(folder)
+            if covered:
+                files.write_text(self.spark, files.join(self.path, folder, _ABSORBED), "\n".join(names))
             files.mark_complete(self.spark, files.join(self.path, folder))
-            self._folders.append(folder)
-
-    def _live_folders(self) -> list[str]:
-        snapshots = [i for i, folder in enumerate(self._folders) if folder.split("-")[1] == "snapshot"]
-        return self._folders[max(snapshots, default=0) :]
+            self._live[folder] = names
+            self._written.add(folder)
+            if covered:
+                self._retire(covered)
+
+    def _covered_by(self, folder: str) -> list[str]:
+        return [earlier for earlier in self._live if _span(earlier)[0] in _span(folder)]
+
+    def _absorb(self, folder: str) -> list[str]:
+        """Stop reading the folders that this one stands for, and return the names of all their updates."""
+        absorbed = [name for earlier in self._covered_by(folder) for name in self._live.pop(earlier)]
+        return [*absorbed, folder.split("-", 2)[2]]
+
+    def _retire(self, folders: list[str]) -> None:
+        for folder in self._superseded:
+            system, location = files.locate(self.spark, files.join(self.path, folder))
+            system.delete(location, True)
+        self._superseded = self._written.intersection(folders)
+        self._written -= self._superseded
+
+
+def _span(folder: str) -> range:
+    """The numbers of the updates that a folder stands for: all so far, those from a given one on, or its own."""
+    number, kind, _ = folder.split("-", 2)
+    return range(int({"snapshot": "0", "changes": number}.get(kind, kind.removeprefix("from"))), int(number) + 1)

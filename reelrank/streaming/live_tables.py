@@ -22,7 +22,7 @@ from reelrank.settings import LIKED_FROM
 from reelrank.sources import files
 from reelrank.sources.increments import IncrementalTable
 from reelrank.sources.scratch import checkpoint
-from reelrank.streaming.running import catch_up, first_arrivals, with_arrival
+from reelrank.streaming.running import catch_up, first_arrivals
 
 
 def _table(stream: DataFrame, folder: str, key: Sequence[str] = (), schema: str | None = None) -> IncrementalTable:
@@ -77,14 +77,9 @@ def recommendation_hits(ratings: DataFrame, recs: DataFrame, folder: str, liked_
     counts = ["listed_pairs", "rated_pairs", "hit_pairs"]
     schema = "rec_rank int, listed_pairs bigint, rated_pairs bigint, hit_pairs bigint, hit_rate double"
     table = _table(ratings, folder, schema=schema)
-    firsts = (
-        with_arrival(valid_ratings(ratings))
-        .groupBy(*PAIR)
-        .agg(
-            F.expr("bigint(min(arrival) = max(arrival)) AS rated_pairs"),
-            F.expr(f"bigint(min(if(rating >= {liked_from}d, arrival, NULL)) <=> max(arrival)) AS hit_pairs"),
-        )
-    )
+    kinds = f"explode(if(rating >= {liked_from}d, array(false, true), array(false))) AS is_like"
+    events = first_arrivals(valid_ratings(ratings).selectExpr(*PAIR, kinds), [*PAIR, "is_like"])
+    firsts = events.selectExpr(*PAIR, "bigint(NOT is_like) AS rated_pairs", "bigint(is_like) AS hit_pairs")
 
     def write_sums(name: str, rows: DataFrame) -> None:
         sums = rows.groupBy("rec_rank").agg(*(F.expr(f"sum({count}) AS {count}") for count in counts))

@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.errors import MissingInputError
-from reelrank.session import limit
+from reelrank.session import configured, limit
 from reelrank.sources import files
 from reelrank.sources.increments import IncrementalTable
-from reelrank.sources.tables import SCHEMAS, table_path
+from reelrank.sources.tables import SCHEMAS, read_parquet, table_path
 
+_FLOOD_SLICES = 64
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -25,29 +24,20 @@ _STATE_SETTINGS = {
 def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table's files in order of arrival, in micro-batches of bounded size."""
     path = table_path(data_dir, name)
-    if not files.exists(spark, path):
-        raise MissingInputError(f"no table at {path}")
-    if files.is_file(spark, path):
-        # The file source takes a folder or a pattern, but not a plain file.
-        path = table_path(data_dir, f"{{{name}}}")
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", limit(spark, "streamBatchBytes"))
+    # The file source takes a folder or a pattern, but not a plain file.
+    pattern = table_path(data_dir, f"{{{name}}}") if files.is_file(spark, path) else path
+    reader = spark.readStream.option("maxBytesPerTrigger", limit(spark, "streamBatchBytes"))
     # By default, a file a week older than the newest one would be skipped.
-    return reader.option("maxFileAge", "36500d").parquet(path)
-
-
-def with_arrival(stream: DataFrame) -> DataFrame:
-    """Add `arrival`, the time of the row's micro-batch. Spark logs it, so a replayed batch gets the same."""
-    return stream.withColumn("arrival", F.current_timestamp())
+    return read_parquet(spark, path, SCHEMAS[name], reader=reader.option("maxFileAge", "36500d"), pattern=pattern)
 
 
 def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row per key, in the micro-batch that first brings it, with the highest of its other values there.
+    """One row per key, in the micro-batch that first brings it. Only the stream's state decides, and no clock.
 
-    Unlike `dropDuplicates`, this merges copies before the shuffle, so a flood of them burdens no one task.
+    Copies are first thinned out in slices, by the task that read them, so a flood of them burdens no one task.
     """
-    values = [F.max(name).alias(name) for name in stream.columns if name not in key]
-    keys = with_arrival(stream).groupBy(*key).agg(*values, F.expr("min(arrival) = max(arrival) AS is_new"))
-    return keys.where("is_new").select(stream.columns)
+    sliced = stream.withColumn("slice", F.spark_partition_id() % _FLOOD_SLICES)
+    return sliced.dropDuplicates([*key, "slice"]).drop("slice").dropDuplicates(list(key))
 
 
 def catch_up(
@@ -68,23 +58,12 @@ def catch_up(
             apply(name, batch)
 
     writer = changes.writeStream.outputMode("update").foreachBatch(each_batch).trigger(availableNow=True)
-    with _state_on_disk(changes.sparkSession):
+    # Late rows always count, so state never expires. It belongs in RocksDB unless the session says otherwise.
+    spark = changes.sparkSession
+    with configured(spark, {name: value for name, value in _STATE_SETTINGS.items() if not spark.conf.get(name, None)}):
         query = writer.start(checkpointLocation=files.join(folder, "progress"))
     try:
         query.awaitTermination()
     finally:
         query.stop()
     return table.read()
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Late rows always count, so state never expires. It belongs in RocksDB unless the session says otherwise."""
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

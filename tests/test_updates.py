@@ -103,3 +103,16 @@ def test_a_snapshot_bounds_what_a_read_has_to_merge(spark, tmp_path):
     opened().merge("step-0", table(spark, "k int, v int", [(0, -1)]))
     assert rows_of(opened().read()) == [(0, 16), (1, 99)]
     assert len(opened().read().inputFiles()) == 2
+
+
+def test_folders_stay_few_over_many_batches_and_names_are_remembered(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("reelrank.sources.increments._FOLDERS_PER_MERGE", 3)
+    IncrementalTable(spark, str(tmp_path), "v int").merge("earlier", table(spark, "v int", [(-1,)]))
+    growing = IncrementalTable(spark, str(tmp_path), "v int")
+    for step in range(22):
+        growing.merge(f"batch-{step}", table(spark, "v int", [(step,)]))
+        assert len(files.complete_folders(spark, str(tmp_path))) <= 11
+    reopened = IncrementalTable(spark, str(tmp_path), "v int")
+    assert rows_of(reopened.read()) == [(step,) for step in range(-1, 22)]
+    assert all(reopened.has(f"batch-{step}") for step in range(22)) and not reopened.has("batch-22")
+    assert (tmp_path / "0000000000-changes-earlier").exists()

@@ -56,9 +56,9 @@ class OutlierBounds(NamedTuple):
         return F.col(rating).between(self.lower_bound, self.upper_bound)
 
 
-def outlier_bounds(valid: DataFrame) -> OutlierBounds:
-    """The exact bounds for valid ratings. Fails if there are none."""
-    quartiles = exact_quantiles(valid, "rating", [0.25, 0.75], LOWEST_RATING, HIGHEST_RATING)
+def outlier_bounds(valid: DataFrame, copies: str = "1") -> OutlierBounds:
+    """The exact bounds for valid ratings, each row standing for `copies`. Fails if there are none."""
+    quartiles = exact_quantiles(valid, "rating", [0.25, 0.75], LOWEST_RATING, HIGHEST_RATING, copies)
     if not quartiles:
         raise EmptyDataError("no rating is valid")
     q1, q3 = quartiles
@@ -85,21 +85,29 @@ def clean_by_user(ratings: DataFrame, minimums: ActivityMinimums = ActivityMinim
     """Drop invalid ratings, outliers, and barely active users and movies, then merge repeated events.
 
     Activity is counted once, for both sides on the same rows. Of the ratings that share a user, movie
-    and second, the highest stays. The ratings are shuffled once. Fails if none of them is valid.
+    and second, the highest stays. One scan takes all counts, and the ratings are shuffled once. Fails if none
+    of them is valid.
     """
     valid = valid_ratings(ratings).select(_EVENT)
+    counts = valid.groupingSets([["movie_id", "rating"], ["user_id"]], *PAIR, "rating").count()
+    counts = measure(counts, heaviest="coalesce(max(if(user_id IS NULL, 0, count)), 0)")
+    per_movie, per_user = counts.frame.where("user_id IS NULL"), counts.frame.where("user_id IS NOT NULL")
     bounds, hot_users = side_by_side(
-        ratings.sparkSession, lambda: outlier_bounds(valid), lambda: HotKeys.find(valid, "user_id")
+        ratings.sparkSession,
+        lambda: outlier_bounds(per_movie, "count"),
+        lambda: HotKeys.among(per_user, "user_id", counts.totals["heaviest"]),
     )
     inliers = valid.where(bounds.contains("rating"))
-    rare_movies = sized(inliers.groupBy("movie_id").count().where(f"count < {minimums.per_movie}").drop("count"))
+    movies = per_movie.where(bounds.contains("rating")).groupBy("movie_id").agg(F.expr("sum(count) AS count"))
+    rare_movies = sized(movies.where(f"count < {minimums.per_movie}").drop("count"))
+    hot_movies = None if rare_movies.is_small else HotKeys.among(movies, "movie_id")
 
     def events(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*PAIR, "ts").agg(F.expr("max(rating) AS rating"), F.expr("count(1) AS copies"))
 
     def active(counted: DataFrame) -> DataFrame:
         of_active_users = counted.where(f"activity >= {minimums.per_user}")
-        return lookup_join(of_active_users, rare_movies, "movie_id", "left_anti", valid).select(_EVENT)
+        return lookup_join(of_active_users, rare_movies, "movie_id", "left_anti", hot_movies).select(_EVENT)
 
     ordinary, hot = hot_users.split(inliers)
     by_user = events(spread(ordinary, "user_id")).selectExpr("*", "sum(copies) OVER (PARTITION BY user_id) AS activity")

@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 _BUCKETS = 1024
 
 
-def exact_quantiles(rows: DataFrame, column: str, shares: Sequence[float], lowest: float, highest: float) -> list:
+def exact_quantiles(
+    rows: DataFrame, column: str, shares: Sequence[float], lowest: float, highest: float, copies: str = "1"
+) -> list:
     """For each share, the smallest value with that share at or below it; nothing if there are no values.
 
     Values must lie from `lowest` to `highest`. Each pass counts them in a fixed number of buckets and
-    narrows in on the bucket with the wanted position; a coarse scale such as stars needs one pass.
+    narrows in on the bucket with the wanted position; a coarse scale such as stars needs one pass. A row
+    counts as many times as the SQL `copies` says.
     """
 
     @cache
@@ -24,7 +27,7 @@ def exact_quantiles(rows: DataFrame, column: str, shares: Sequence[float], lowes
         value = F.col(column)
         bucket = F.floor((value - start) / float(end - start or 1) * _BUCKETS)
         counts = rows.where(value.between(start, end)).groupBy(bucket.alias("bucket"))
-        return sorted(counts.agg(F.count(value), F.min(value), F.max(value)).collect())
+        return sorted(counts.agg(F.expr(f"sum({copies})"), F.min(value), F.max(value)).collect())
 
     def value_at(position: int, start: float, end: float) -> float:
         while start < end:

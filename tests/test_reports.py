@@ -51,6 +51,11 @@ def test_an_unknown_metric_differs_from_one_that_is_no_number(history):
         run_history.latest_metric(history, "note")
 
 
+def test_the_history_of_an_unknown_metric_is_refused(history):
+    with pytest.raises(UnknownMetricError, match="rmsee"):
+        run_history.metric_trends(history, name="rmsee")
+
+
 def test_without_a_record_the_overview_shows_the_totals(spark, history):
     overview = run_history.overview(history.where("line_id > 1"), table(spark, "seen_pairs", [(1, 1), (1, 2)]))
     assert rows_of(overview) == [

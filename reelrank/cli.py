@@ -10,10 +10,12 @@ import os
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelrank.errors import EmptyDataError, MissingInputError, UnknownMetricError
+from reelrank.errors import EmptyDataError, ExportError, MissingInputError, UnknownMetricError
+from reelrank.operators.cleaning import clean_ratings
 from reelrank.operators.run_history import latest_metric
 from reelrank.operators.serving import DEFAULT_LENGTH, list_for_user
 from reelrank.plans import (
@@ -78,31 +80,41 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.getLogger("reelrank").setLevel(logging.INFO)
     try:
         options.command(spark or build_session(options.master, dict(options.conf)), options)
-    except (MissingInputError, UnknownMetricError, ValueError) as error:
+    except (ExportError, MissingInputError, UnknownMetricError, ValueError) as error:
         print(f"reelrank: {error}", file=sys.stderr)
         return 1
     return 0
 
 
-def _train(spark: SparkSession, options: argparse.Namespace) -> None:
-    target = _database(options) if options.export or options.jdbc_url else None
-    settings = replace(
+def _settings(options: argparse.Namespace) -> Settings:
+    return replace(
         PRESETS[options.preset],
         top_k=options.top_k,
         minimums=ActivityMinimums(options.min_user_ratings, options.min_movie_ratings),
         use_tags=bool(options.tags) and not options.no_tags,
     )
 
+
+def _inputs(spark: SparkSession, options: argparse.Namespace) -> tuple[DataFrame, DataFrame, DataFrame | None]:
     def load(dataset: str) -> DataFrame:
-        path = getattr(options, dataset)
-        if path.rstrip("/").endswith(".parquet"):
-            return read_parquet(spark, path, csv_files.DATASETS[dataset])
-        if options.copies:
-            return csv_files.load_through_copy(spark, path, files.join(options.copies, dataset), dataset).rows
-        return csv_files.read_csv(spark, path, dataset)
+        return csv_files.read_input(spark, getattr(options, dataset), dataset, options.copies)
+
+    return load("ratings"), load("movies"), load("tags") if _settings(options).use_tags else None
+
+
+def _train(spark: SparkSession, options: argparse.Namespace) -> None:
+    target = _database(options) if options.export or options.jdbc_url else None
+    publishing = options.output, _settings(options), target, options.run_id, options.db_mode
+    print(json.dumps(training.train(*_inputs(spark, options), *publishing), indent=2))
+
 
-    inputs = load("ratings"), load("movies"), load("tags") if settings.use_tags else None
-    print(json.dumps(training.train(*inputs, options.output, settings, target, options.run_id), indent=2))
+def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
+    target = _database(options) if options.export or options.jdbc_url else None
+    ratings, movies, tags = _inputs(spark, options)
+    ratings = reduce(DataFrame.union, (csv_files.read_input(spark, path, "ratings") for path in options.later), ratings)
+    settings = _settings(options)
+    history = clean_ratings(ratings, settings.minimums)
+    training.refresh(history, movies, tags, options.run, settings, target, options.db_mode)
 
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -112,7 +124,7 @@ def _export(spark: SparkSession, options: argparse.Namespace) -> None:
         options.metrics_table: read_parquet(spark, options.metrics, SCHEMAS["metrics"]),
         options.seen_table: read_parquet(spark, options.seen, SCHEMAS["seen_pairs"]),
     }
-    target.replace_tables(spark, contents)
+    target.write_tables(spark, contents, options.db_mode)
 
 
 def _recommend(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -145,7 +157,8 @@ def _list_jobs() -> None:
 
 
 def _database(options: argparse.Namespace) -> database.Database:
-    return database.Database(options.jdbc_url, options.db_user, os.environ.get(PASSWORD_VARIABLE, ""))
+    password = os.environ.get(PASSWORD_VARIABLE, "")
+    return database.Database(options.jdbc_url, options.db_user, password, jdbc_class=options.jdbc_class)
 
 
 def _literal(text: str) -> object:
@@ -175,23 +188,32 @@ def _parser() -> argparse.ArgumentParser:
     login = argparse.ArgumentParser(add_help=False)
     login.add_argument("--jdbc-url", default="", help="such as jdbc:postgresql://host:5432/name")
     login.add_argument("--db-user", default="", help=f"the password is read from ${PASSWORD_VARIABLE}")
+    login.add_argument("--jdbc-class", help="such as org.postgresql.Driver, if the URL alone does not find it")
+    login.add_argument("--db-mode", choices=database.WRITE_MODES, default="overwrite", help="if a table exists")
     folder = argparse.ArgumentParser(add_help=False)
     folder.add_argument("--data", required=True, help="a folder of tables, such as the output of `train`")
 
-    add = command("train", _train, "train the models, publish lists and record their quality", login)
+    inputs = argparse.ArgumentParser(add_help=False)
+    add = inputs.add_argument
     add("--ratings", required=True, help="CSV file or folder, or a table whose name ends in .parquet")
     add("--movies", required=True, help="likewise")
     add("--tags", help="likewise; without it the run uses no tags")
     add("--no-tags", action="store_true", help="ignore the tags")
     add("--copies", help="folder for Parquet copies of CSV inputs, which later runs read in their place")
-    add("--output", required=True, help="folder for lists, profiles, models, metrics and history")
     add("--preset", choices=PRESETS, default="fast")
     add("--top-k", type=int, default=Settings.top_k, help="list length")
     add("--min-user-ratings", type=int, default=ActivityMinimums.per_user)
     add("--min-movie-ratings", type=int, default=ActivityMinimums.per_movie)
     add("--export", action="store_true", help="also write the lists to the database")
+
+    add = command("train", _train, "train the models, publish lists and record their quality", inputs, login)
+    add("--output", required=True, help="folder for lists, profiles, models, metrics and history")
     add("--run-id", help="the history gets one line per id, however often the run is repeated")
 
+    add = command("refresh", _refresh, "publish fresh lists from a finished run's models", inputs, login)
+    add("--run", required=True, help="the output folder of `train`; its lists, profiles and seen pairs are replaced")
+    add("--later", action="append", default=[], help="ratings received since the run; may be given several times")
+
     add = command("export", _export, "replace the three database tables that dashboards read", login)
     add("--recommendations", required=True, help="path of the published lists")
     add("--metrics", required=True, help="path of the metrics table")

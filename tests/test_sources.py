@@ -1,16 +1,20 @@
 """CSV files, Parquet copies, the database and scratch space."""
 
+from dataclasses import replace
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from reelrank.errors import MissingInputError
+from reelrank.errors import ExportError, MissingColumnError, MissingInputError
 from reelrank.plans.ingestion import write_ratings_by_year
+from reelrank.plans.serving import export_artifacts_to_database
 from reelrank.session import configured
-from reelrank.sources import csv_files, scratch
+from reelrank.sources import csv_files, files, scratch
 from reelrank.sources.database import Database, session_database
 from reelrank.sources.run_log import read_json_lines
+from reelrank.sources.tables import read_table
 from tests.support import BIG, assert_same_rows, deliver, rows_of, table
 
 
@@ -32,6 +36,32 @@ def test_a_bad_field_becomes_null_and_its_line_stays(spark, tmp_path):
     ]
 
 
+def test_each_csv_file_is_read_by_the_names_in_its_own_header(spark, tmp_path):
+    csv_file(tmp_path / "a 1.csv", "\ufeffmovieId,timestamp,note,userId,rating", "2,3,x,1,4.5", ",,x,,Infinity")
+    csv_file(tmp_path / "b.csv", '"user_id",rating,movie_id,ts', "5,1.5,6,7")
+    rows = csv_files.read_input(spark, str(tmp_path), "ratings")
+    assert rows_of(rows) == [(None, None, float("inf"), None), (1, 2, 4.5, 3), (5, 6, 1.5, 7)]
+    csv_file(tmp_path / "c.csv", "userId,movieId,timestamp", "1,2,3")
+    with pytest.raises(MissingColumnError, match="c.csv has no column rating"):
+        csv_files.read_input(spark, str(tmp_path), "ratings")
+
+
+def test_parquet_columns_are_found_in_either_spelling_and_must_all_be_there(spark, tmp_path):
+    deliver(tmp_path, "movie_tags", pa.table({"tag": [" A"], "timestamp": [3], "movieId": [2], "userId": [BIG], "x": [0]}))
+    assert rows_of(read_table(spark, str(tmp_path), "movie_tags")) == [(BIG, 2, " A", 3)]
+    deliver(tmp_path, "movie_tags", [(4, 5, "", 6)])
+    rows = csv_files.read_input(spark, str(tmp_path / "movie_tags.parquet"), "tags")
+    assert rows_of(rows) == [(4, 5, "", 6), (BIG, 2, " A", 3)]
+    deliver(tmp_path, "movies", pa.table({"movie_id": [1], "genres": ["War"]}))
+    with pytest.raises(MissingColumnError, match="movies.parquet has no column title"):
+        read_table(spark, str(tmp_path), "movies")
+
+
+def test_filters_on_a_table_reach_its_files(spark, tiny_data):
+    plan = read_table(spark, tiny_data, "ratings").where("user_id = 7")._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(user_id,7)" in plan
+
+
 def test_delivered_lines_read_the_same_as_files_and_as_a_table(spark, tmp_path):
     texts = ["movieId,title,genres", '1,"Été, ""42""",A|B', "2,  padded\\ ,", '3,"",  ', "  ", "#4,x,y"]
     lines = table(spark, "csv_lines", [(i, "movies", "_a b.csv", i, text) for i, text in enumerate(texts, 1)])
@@ -75,8 +105,8 @@ def test_the_database_returns_exactly_what_was_last_written(spark):
     awkward = [(BIG + 1, " Ünï'code \"x\" 夜🎬 ", 0.1), (-3, "long " * 9_000, None), (None, None, 1e-300)]
     rows = table(spark, "user_id bigint, title string, score double", awkward)
     with session_database(spark) as database:
-        database.replace_table("lists", rows.union(rows))
-        database.replace_table("lists", rows)
+        database.write_table("lists", rows.union(rows))
+        database.write_table("lists", rows)
         assert_same_rows(database.read(spark, "lists", split_by="user_id"), rows)
         with pytest.raises(ValueError, match="not a plain"):
             database.read(spark, "lists; DROP TABLE lists")
@@ -92,10 +122,33 @@ def test_an_export_is_redone_if_a_task_wrote_twice(spark, monkeypatch):
 
     monkeypatch.setattr(DataFrameWriter, "jdbc", write_once_too_often)
     with session_database(spark) as database:
-        database.replace_table("seen", table(spark, "seen_pairs", [(1, 2)]))
+        database.write_table("seen", table(spark, "seen_pairs", [(1, 2)]))
         assert not repeats and rows_of(database.read(spark, "seen")) == [(1, 2)]
 
 
+def test_write_modes_apply_and_a_failed_export_leaves_the_old_table(spark):
+    old, new = (table(spark, "seen_pairs", [pair]) for pair in ((1, 2), (3, 4)))
+    with session_database(spark) as database:
+        database = replace(database, jdbc_class="org.apache.derby.iapi.jdbc.AutoloadedDriver")
+        database.write_table("seen", old, "append")
+        database.write_table("seen", new, "ignore")
+        with pytest.raises(ExportError, match="already exists"):
+            database.write_table("seen", new, "error")
+        with pytest.raises(Exception, match="outside the range"):
+            database.write_table("seen", new.selectExpr("user_id", "double('nan') AS movie_id"))
+        database.write_table("seen", new, "append")
+        assert rows_of(database.read(spark, "seen")) == [(1, 2), (3, 4)]
+        names = "(SELECT tablename FROM sys.systables WHERE tabletype = 'T') tables"
+        assert rows_of(spark.read.jdbc(database.url, names)) == [("SEEN",)]
+
+
+def test_an_export_without_ratings_is_refused(spark, tmp_path):
+    for name in ("published_recs", "run_history", "seen_pairs"):
+        deliver(tmp_path, name, [])
+    with pytest.raises(MissingInputError, match="ratings.parquet"):
+        export_artifacts_to_database(spark, str(tmp_path))
+
+
 def test_incomplete_database_settings_are_refused_and_passwords_are_not_shown():
     # The address and credentials are made up for the test.
     with pytest.raises(ValueError, match="no user, password"):
@@ -108,3 +161,10 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert all(shared in path for path in scratch.store(spark.range(3), "numbers").inputFiles())
     assert "ReliableCheckpointRDD" in scratch.checkpoint(spark.range(3)).rdd.toDebugString().decode()
     assert shared in spark.sparkContext.getCheckpointDir()
+
+
+def test_a_workspace_removes_its_steps_but_not_its_result(spark):
+    with scratch.Workspace(spark, "test") as work:
+        step = work.store(spark.range(3))
+        result, paths = work.result(step), step.inputFiles()
+    assert result.count() == 3 and paths and not any(files.exists(spark, path) for path in paths)

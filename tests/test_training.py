@@ -1,18 +1,21 @@
 """The main job from end to end, and the command line around it."""
 
 import json
+import shutil
 from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
 from reelrank import cli
+from reelrank.errors import MissingInputError
 from reelrank.functions.scores import content_blend
 from reelrank.operators import PAIR, candidates, features
 from reelrank.operators.boosting import Ranker
 from reelrank.operators.factor_model import FactorModel
 from reelrank.operators.knowledge import Knowledge
 from reelrank.operators.pair_scoring import score_pairs
+from reelrank.operators.splitting import prepare_splits
 from reelrank.operators.training_rows import positives, with_labels
 from reelrank.plans import inputs, preparation, training
 from reelrank.plans.shared_sql import SPLIT
@@ -97,7 +100,7 @@ def test_features_from_one_pass_equal_those_from_separate_joins(spark, tiny_data
     expected = with_labels(features.ranking_features(evidence.withColumns(derived)), later)
 
     with configured(spark, {f"spark.reelrank.{name}": value for name, value in limits.items()}):
-        assert_same_rows(known.features(retrieval, rating, liked), expected)
+        assert_same_rows(known.features(retrieval, rating, liked, users=liked), expected)
 
 
 def test_commands_read_a_runs_output(spark, run, capsys, tmp_path):
@@ -144,9 +147,47 @@ def test_training_from_csv_files_with_no_tags_or_empty_ones(spark, tmp_path, mon
         inputs = [f"{option}={output / name}.parquet" for option, name in paths.items()]
         assert cli.main(["export", *inputs, "--seen-table", "seen", *login], spark) == 0
         assert_same_rows(database.read(spark, "seen"), read_table(spark, str(output), "seen_pairs"))
+        assert cli.main(["refresh", "--run", *arguments[2:], "--db-mode", "append", *login], spark) == 0
+        assert database.read(spark, "movie_recommendations").count() == 2 * len(without_tags)
     assert read_table(spark, str(output), "run_history").count() == 2
 
 
+def test_a_refresh_from_the_runs_own_history_gives_its_lists(spark, small_data, run, tmp_path):
+    history = prepare_splits(read_table(spark, small_data, "ratings")).history
+    inputs = history, read_table(spark, small_data, "movies"), read_table(spark, small_data, "movie_tags")
+    with pytest.raises(MissingInputError, match="models/rating"):
+        training.refresh(*inputs, str(tmp_path))
+    shutil.copytree(run[0] / "models", tmp_path / "models")
+    assert_same_rows(training.refresh(*inputs, str(tmp_path)), read_table(spark, str(run[0]), "published_recs"))
+
+
+def test_a_refresh_serves_new_users_and_leaves_out_what_was_rated_since(spark, small_data, run, tmp_path):
+    shutil.copytree(run[0] / "models", tmp_path / "models")
+    lists = training.refresh_recommendations(spark, small_data, str(tmp_path))
+    seen = read_table(spark, str(tmp_path), "seen_pairs")
+    assert lists.join(seen, PAIR).isEmpty() and seen.count() > read_table(spark, str(run[0]), "seen_pairs").count()
+    new_users = lists.join(FactorModel.load(spark, str(tmp_path / "models/retrieval")).users, "user_id", "left_anti")
+    assert new_users.selectExpr("max(source_als_candidate)", "max(rec_rank)").first() == (0, 10)
+
+
+def test_models_never_see_the_test_rows(spark, tmp_path):
+    # Each user's last three ratings are test rows. Passing their stars on leaves the cleaning as it is.
+    ratings = taste_groups()
+    tested = [row for row in ratings if row[3] >= 27]
+    passed_on = [(*row[:2], other[2], row[3]) for row, other in zip(tested, tested[1:] + tested[:1])]
+    for name, rows in {"as is": ratings, "changed": [row for row in ratings if row[3] < 27] + passed_on}.items():
+        deliver(tmp_path / name, "ratings", rows)
+        deliver(tmp_path / name, "movies", list({(row[1], "Title", f"Kind{row[1] % 3}") for row in rows}))
+    lists = training.train_and_recommend_without_tags(spark, str(tmp_path / "as is"), str(tmp_path / "first"), BRIEF)
+    second = str(tmp_path / "second")
+    metrics = training.training_run_metrics(spark, str(tmp_path / "changed"), second, replace(BRIEF, use_tags=False))
+    assert_same_rows(read_table(spark, second, "published_recs").select(lists.columns), lists)
+    assert lists.where("source_tag_candidate = 0 AND content_tag_score = 0").count() == 900
+    before, after = json.loads((tmp_path / "first/metrics.json").read_text()), dict(rows_of(metrics))
+    assert after.keys() == before.keys() and after["rmse"] > before["rmse"]
+    assert after["als_val_rmse"] == pytest.approx(before["als_val_rmse"])
+
+
 def test_training_is_refused_before_any_work_if_something_is_missing(spark, tmp_path, capsys):
     arguments = ["train", "--ratings", str(tmp_path / "gone.csv"), "--movies", "x", "--output", str(tmp_path / "out")]
     assert cli.main(arguments, spark) == 1 and "gone.csv" in capsys.readouterr().err

@@ -23,10 +23,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.llm.batches import Words, lists, offsets, scramble, slices, stacked, utf8_bytes
+from reelrank.llm.batches import Words, lists, offsets, slices, stacked, utf8_bytes
 from reelrank.llm.frames import packed, unpacked, with_results
 from reelrank.llm.gru import Network, Trainer
-from reelrank.operators.arrays import matrix
+from reelrank.operators.arrays import matrix, scramble
 from reelrank.operators.sizing import Measured, Sized, measure
 from reelrank.operators.skew import lookup_join
 from reelrank.settings import require_at_least

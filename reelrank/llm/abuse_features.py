@@ -25,12 +25,13 @@ LEXICONS = {
 SECOND_PERSON = """you your yours yourself you're you’re u ur du dich dir dein deine euch tu toi vous votre
     tú usted ustedes vosotros eres""".split()
 
+# Of equally good splits a tree takes the first, so the feature that a long text cannot dilute leads.
 FEATURES = (
+    "abuse_in_worst_passage",
     *(f"{kind}_density" for kind in (*LEXICONS, "learned")),
     "abuse_density",
     "abusive_words",
     "distinct_abusive_words",
-    "abuse_in_worst_passage",
     "second_person_density",
     "second_person_proximity",
     "capitals_rate",
@@ -91,11 +92,11 @@ def abuse_features(texts: pa.Array, learned_stems: Sequence[str]) -> np.ndarray:
     bare = pc.utf8_trim(words.spellings, _PUNCTUATION)
     letters = pc.utf8_length(bare).to_numpy()
     columns = [
+        worst_passage,
         *map(rate, kinds),
         rate(is_abuse),
         np.bincount(owners[hits], minlength=rows),
         np.bincount(distinct(owners[hits] << 32 | words.codes[hits]) >> 32, minlength=rows),
-        worst_passage,
         rate(is_address),
         proximity,
         rate(flags(pc.utf8_is_upper(bare)) & (letters > 1)),

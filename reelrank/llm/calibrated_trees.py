@@ -128,5 +128,6 @@ def _best_splits(
 
     allowed = np.minimum(left[2], right[2]) >= params.min_leaf_rows
     gains = np.where(allowed, merit(left) + merit(right) - merit(whole), -np.inf).reshape(width, -1)
-    feature, edge = np.divmod(gains.argmax(axis=1), _BINS)
+    # Rounded, so that the order of the features breaks ties and the order of a sum does not.
+    feature, edge = np.divmod(gains.round(6).argmax(axis=1), _BINS)
     return feature, np.where(gains.max(axis=1) >= params.min_gain, edge, _BINS - 1)

@@ -82,10 +82,12 @@ class LanguageIdentifier:
 
         with Workspace(examples.sparkSession, "language-id") as work:
             sample, schema = _sample(examples, params, work), "slots array<int>, counts array<float>"
-            vectors = measure(with_results(sample, "text", sparse_counts, schema, _SLICE_BYTES).drop("text"), work.store)
+            vectors = with_results(sample, "text", sparse_counts, schema, _SLICE_BYTES)
+            vectors = measure(vectors.drop("text"), work.store)
             holders = np.zeros(1 << params.slot_bits, np.float32)
             if not vectors.rows:
-                return cls(np.array([UNDETERMINED]), holders[None], np.ones((1, params.slot_bits + 1)), holders, params)
+                out_of_reach = np.ones((1, params.slot_bits + 1))
+                return cls(np.array([UNDETERMINED]), holders[None], out_of_reach, holders + 1, params)
             used = vectors.frame.selectExpr("explode(slots) AS slot").groupBy("slot").count().toArrow()
             holders[used["slot"].to_numpy()] = used["count"].to_numpy()
             idf = 1 + np.log((1 + vectors.rows) / (1 + holders))

@@ -20,7 +20,7 @@ _SUMS = "user_id bigint, ratings bigint, squares double, equations array<double>
 
 
 def fold_in_users(ratings: DataFrame, movie_factors: DataFrame, reg_param: float) -> DataFrame:
-    """Each user's `rating_count`, the non-negative `features` with the least regularized squared error, and that `loss`.
+    """Each user's `rating_count`, the non-negative `features` of least regularized error, and that `loss`.
 
     Ratings of movies without factors are left out. Ordinary users are gathered and solved in one step. A hot user
     is summed wherever the pairs already lie, and only the sums are shuffled.

@@ -3,6 +3,8 @@
 import importlib
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
 
 from reelrank.cli import jobs
 from reelrank.session import configured
@@ -42,8 +44,10 @@ def test_only_jobs_that_fit_estimate_or_draw_lack_a_definition():
         "fit_retrieval_model",
         "hashed_tag_vectors",
         "rank_candidates_with_ranker",
+        "rank_with_saved_ranker",
         "ranker_training_sample",
         "refit_and_save_models",
+        "refresh_recommendations",
         "refresh_user_factors",
         "score_quantiles",
         "stream_clean_ratings",
@@ -56,12 +60,34 @@ def test_only_jobs_that_fit_estimate_or_draw_lack_a_definition():
     ]
 
 
+def plan_of(rows):
+    return rows._jdf.queryExecution().sparkPlan().toString()
+
+
+@pytest.fixture
+def earlier_plans(monkeypatch):
+    """The plans of all steps that end in a checkpoint or a table, which the plan of a result does not show."""
+    plans, checkpoint, write = [], DataFrame.checkpoint, DataFrameWriter.parquet
+
+    def noting_checkpoint(rows):
+        plans.append(plan_of(rows))
+        return checkpoint(rows)
+
+    def noting_write(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrame, "checkpoint", noting_checkpoint)
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_write)
+    return plans
+
+
 @pytest.mark.parametrize("name", DEFINITIONS)
-def test_on_dirty_and_skewed_data(spark, rough_data, name):
+def test_on_dirty_and_skewed_data(spark, rough_data, earlier_plans, name):
     result = JOBS[name](spark, rough_data)
     assert_same_rows(result, run_sql(rough_data, DEFINITIONS[name]))
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not any(node in plan for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"))
+    plans = "".join([*earlier_plans, plan_of(result)])
+    assert not any(node in plans for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"))
 
 
 @pytest.mark.parametrize("name", SCALE_SENSITIVE)

@@ -47,7 +47,8 @@ def test_each_csv_file_is_read_by_the_names_in_its_own_header(spark, tmp_path):
 
 
 def test_parquet_columns_are_found_in_either_spelling_and_must_all_be_there(spark, tmp_path):
-    deliver(tmp_path, "movie_tags", pa.table({"tag": [" A"], "timestamp": [3], "movieId": [2], "userId": [BIG], "x": [0]}))
+    respelled = {"tag": [" A"], "timestamp": [3], "movieId": [2], "userId": [BIG], "note": [0]}
+    deliver(tmp_path, "movie_tags", pa.table(respelled))
     assert rows_of(read_table(spark, str(tmp_path), "movie_tags")) == [(BIG, 2, " A", 3)]
     deliver(tmp_path, "movie_tags", [(4, 5, "", 6)])
     rows = csv_files.read_input(spark, str(tmp_path / "movie_tags.parquet"), "tags")

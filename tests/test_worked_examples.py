@@ -54,8 +54,9 @@ def test_all_38_features(spark, folder):
     model_scores, source_scores, reciprocals = (0.8, 3.9, 0.25, 0.2, 0.6), (0.5, 0, 0, 3, 0), (1 / 2, 0, 0, 1 / 5, 0)
     of_movie, of_user = (3.5, 0.5, log(3), log(3), 1 / 4, 1 / log(4)), (4, 0.5, 0.5)
     products, flags, counts = (0.2, 0.8 * log(3), 0.25 * log(3)), (1, 0, 0, 1, 0), (2, 1, 2, 2)
+    of_sources = (*source_scores, *reciprocals, 1 / 2, 3.5)
     assert rows_of(ranking.ranking_features(spark, folder)) == close_to(
-        (1, 12, *model_scores, *source_scores, *reciprocals, 1 / 2, 3.5, *of_movie, *of_user, *products, *flags, *counts)
+        (1, 12, *model_scores, *of_sources, *of_movie, *of_user, *products, *flags, *counts)
     )
 
 

@@ -65,8 +65,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log10 probability under a recurrent model and under word counts of six sevenths of them."""
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", in_fold(2, 7).alias("held_out"), "text")
     model = LanguageModel.fit(docs.where("NOT held_out"))
-    train_tokens = f"{model.train_tokens}L AS train_tokens"
-    return model.score(docs).selectExpr("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
+    counts = "n_tokens", "n_known", f"{model.train_tokens}L AS train_tokens"
+    return model.score(docs).selectExpr("doc_id", "held_out", *counts, "base_score", "score")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,3 +93,17 @@ def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that occur earlier in the corpus, exactly or nearly."""
     return deduplicate_lines(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+JOBS = (
+    toxicity_scores,
+    document_languages,
+    embedding_duplicates,
+    nearest_neighbours,
+    near_duplicate_documents,
+    language_model_scores,
+    source_mix,
+    encoded_documents,
+    pseudonymised_documents,
+    documents_without_repeated_lines,
+)

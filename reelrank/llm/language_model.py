@@ -158,11 +158,10 @@ class LanguageModel:
         """
         tokens, kinds = self.train_tokens, self.counts.rows + (self.texts > 0)
         unknown_share = (self.counts.totals["seen_once"] + 1) / (tokens + 2)
-        rows = packed(docs.withColumn("text", F.col("text").cast("string")), text=F.col("text"))
         scorer = partial(_score_listed, self.network, self.alphabet, self.texts)
+        rows = packed(docs, text=F.col("text")).withColumn("row", F.col("row").withField("text", F.lit("")))
         rows = with_results(rows, "text", scorer, _PARTLY_SCORED, _SLICE_BYTES, by_size=True).drop("text")
-        without_text = F.col("row").withField("text", F.lit(""))
-        rows = checkpoint(rows.withColumns({"row": without_text, "row_no": F.monotonically_increasing_id()}))
+        rows = checkpoint(rows.withColumn("row_no", F.monotonically_increasing_id()))
 
         counts = Sized(self.counts.frame.drop("group"), self.counts.size)
         joined = lookup_join(rows.selectExpr("row_no", "inline(unlisted)"), counts, "word").groupBy("row_no")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from reelrank.llm.components import counted
 from reelrank.llm.frames import packed, row_key, unpacked
 from reelrank.operators.arrays import scramble
-from reelrank.operators.sizing import measure
+from reelrank.operators.sizing import Sized, measure
 from reelrank.operators.skew import lookup_join, rank_in_group
 from reelrank.settings import require_at_least
 from reelrank.sources.scratch import Workspace, checkpoint
@@ -66,10 +66,13 @@ def plan_mix(docs: DataFrame, params: MixParams = MixParams()) -> DataFrame:
         rows = docs.select(doc_key.alias("doc_key"), "source", F.expr(_WORD_COUNT).alias("size"))
         units, repeated = counted(rows.groupBy(*rows.columns).count(), "doc_key", work)
         sources, hot = counted(_targets(units.frame, params), "source_key", work)
-        aimed = lookup_join(units.frame.withColumn("source_key", row_key("source")), sources, "source_key", "inner", hot)
-        wanted = "if(size = 0, 0d, count * (target / source_size)) AS copies"
-        branch = f"pmod(doc_key, ceil(source_units / {params.group_size})) AS branch"
-        aimed = aimed.drop(sources.frame["count"], "source").selectExpr("*", wanted, branch)
+        targets = Sized(sources.frame.withColumnRenamed("count", "source_units"), sources.size)
+        keyed = units.frame.withColumn("source_key", row_key("source")).drop("source")
+        aimed = lookup_join(keyed, targets, "source_key", skew_from=hot).selectExpr(
+            "*",
+            "if(size = 0, 0d, count * (target / source_size)) AS copies",
+            f"pmod(doc_key, ceil(source_units / {params.group_size})) AS branch",
+        )
         plan = measure(_rounded(aimed, sources.totals["heaviest"], params, work), work.result)
 
     planned = lookup_join(packed(docs, doc_key=doc_key), plan, "doc_key", skew_from=repeated)
@@ -99,7 +102,7 @@ def _targets(units: DataFrame, params: MixParams) -> DataFrame:
     return (
         sizes.withColumns({"weight": _weight(params.weights), "source_key": row_key("source")})
         .selectExpr("*", level)
-        .selectExpr("source_key", "source_size", target, "count", "count AS source_units")
+        .selectExpr("source_key", "source_size", target, "count")
     )
 
 

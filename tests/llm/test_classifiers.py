@@ -104,7 +104,8 @@ def test_both_jobs_are_accurate_on_documents_whose_answers_they_never_saw(spark,
     for rows in (scored, identified):
         assert len(rows) == len(languages)
         assert all(row.held_out == is_held_out(row.doc_id) and 0 <= row.score <= 1 for row in rows)
-    truth, predicted = np.array([(labels[r.doc_id], r.predicted) for r in scored if r.held_out and r.doc_id in labels]).T
+    judged = [(labels[row.doc_id], row.predicted) for row in scored if row.held_out and row.doc_id in labels]
+    truth, predicted = np.array(judged).T
     assert predicted[truth == 1].mean() >= 0.6 and predicted[truth == 0].mean() <= 0.03
     assert np.mean([row.lang_pred == languages[row.doc_id] for row in identified if row.held_out]) > 0.97
 
@@ -123,7 +124,8 @@ def test_languages_with_two_scripts_are_told_apart_and_others_rejected(spark):
     assert set(model.languages) == {"one", "two"}
 
     late_majority = f"{text(300, scripts[2][1])} {text(40_000, scripts[0][1])}"
-    texts = [*(text(20, syllables).upper() for _, syllables in scripts), late_majority, text(40, "qxz"), None, "", "4 !"]
+    in_capitals = [text(20, syllables).upper() for _, syllables in scripts]
+    texts = [*in_capitals, late_majority, text(40, "qxz"), None, "", "4 !"]
     found = model.predict(with_clashing(documents(spark, [(1, each) for each in texts]), "language")).collect()
     assert [row.language for row in found] == ["one", "one", "two", "one", *["und"] * 4] and passed_through(found)
     assert found[4].rejected and found[4].nearest_language in ("one", "two")

@@ -27,7 +27,8 @@ def random_network():
 def plain_log_likelihoods(network, inputs, targets):
     state, found = np.zeros(3), []
     for symbol, target in zip(inputs, targets):
-        given, recalled = network.embedding[symbol] @ network.from_input + network.gate_bias[:, 0], state @ network.from_state
+        given = network.embedding[symbol] @ network.from_input + network.gate_bias[:, 0]
+        recalled = state @ network.from_state
         update, reset = 1 / (1 + np.exp(-given[:2] - recalled[:2]))
         state = update * state + (1 - update) * np.tanh(given[2] + reset * recalled[2])
         classes = np.exp(state @ network.to_class + network.class_bias)

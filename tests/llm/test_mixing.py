@@ -51,7 +51,8 @@ def test_a_deep_tree_meets_the_targets_whatever_the_partitioning(spark):
 
 
 def test_named_weights_give_a_mix_of_whole_rows(spark):
-    docs = with_clashing(documents(spark, [(1, "a b", "x"), (2, "c d", "y"), (3, "e f", None)], "source string"), "size")
+    rows = [(1, "a b", "x"), (2, "c d", "y"), (3, "e f", None)]
+    docs = with_clashing(documents(spark, rows, "source string"), "size")
     mix = mix_sources(docs, MixParams({"x": 2, None: 1}, budget=1))
     assert mix.columns == docs.columns and passed_through(found := mix.collect())
     assert Counter(row.doc_id for row in found) == {1: 2, 3: 1}

@@ -15,7 +15,7 @@ COLUMNS = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "source": pa.str
 
 
 def write_folder(folder, rows, labels):
-    records = [dict(zip(COLUMNS.names, (doc_id, text, source, text and len(text) or 0))) for doc_id, text, source in rows]
+    records = [dict(zip(COLUMNS.names, (*row, len(row[1] or "")))) for row in rows]
     docs = pa.Table.from_pylist(records, COLUMNS)
     for name in CLASHING:
         docs = docs.append_column(name, pa.array([name] * len(docs), pa.string()))

@@ -35,7 +35,7 @@ _CENTROIDS = "lang string, centroid array<float>, usual array<double>"
 _RESULTS = "language string, nearest_language string, similarity double, rejected boolean"
 
 # Every byte stands for itself, except that ASCII other than letters is a space.
-_LETTER_BYTES = np.array([byte if byte > 127 or chr(byte).isalpha() else ord(" ") for byte in range(256)], np.uint32)
+_LETTER_BYTES = np.array([byte if byte > 127 or chr(byte).isalpha() else ord(" ") for byte in range(256)], np.uint8)
 
 
 @dataclass(frozen=True)
@@ -165,10 +165,13 @@ def _gram_counts(texts: pa.Array, params: LanguageParams) -> np.ndarray:
     for row, (start, end) in zip(counts, pairwise(bounds)):
         letters = _LETTER_BYTES[data[start:end]]
         in_word = letters != ord(" ")
-        grams = [letters[np.append(True, in_word[1:] | in_word[:-1])]]
-        for size in range(1, params.longest_gram):
-            grams.append(grams[-1][:-1] << 8 | grams[0][size:])
-        row[:] = np.bincount(np.concatenate(grams) * _HASH_FACTOR >> (32 - params.slot_bits), minlength=len(row))
+        letters = letters[np.append(True, in_word[1:] | in_word[:-1])]
+        for first in range(0, len(letters), _SLICE_BYTES):
+            grams = [letters[first : first + _SLICE_BYTES + params.longest_gram].astype(np.uint32)]
+            for size in range(1, params.longest_gram):
+                grams.append(grams[-1][:-1] << 8 | grams[0][size:])
+            hashes = np.concatenate([of_size[:_SLICE_BYTES] for of_size in grams]) * _HASH_FACTOR
+            row += np.bincount(hashes >> (32 - params.slot_bits), minlength=len(row)).astype(np.float32)
     return counts
 
 

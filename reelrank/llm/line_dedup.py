@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from reelrank.llm.components import connected_components, counted, unsettled_tiles
 from reelrank.llm.frames import packed, row_key, unpacked
 from reelrank.operators.sizing import Measured, measure
-from reelrank.operators.skew import lookup_join
+from reelrank.operators.skew import lookup_join, salted_join
 from reelrank.settings import require_at_least, require_between
 from reelrank.sources.scratch import Workspace
 
@@ -74,12 +74,11 @@ def deduplicate_lines(docs: DataFrame, params: LineParams = LineParams()) -> Dat
     doc_key = row_key("doc_id", "text")
     with Workspace(docs.sparkSession, "line-dedup") as work:
         lines = work.store(distinct_lines(docs))
-        linked = lines.join(_components(lines, params, work).for_join, "node", "left")
+        linked = lines.join(_components(lines, params, work).frame.hint("shuffle_hash"), "node", "left")
         firsts = linked.groupBy(F.coalesce("component", "node")).agg(F.min("place").alias("place"))
-        kept = firsts.groupBy("place.doc_key").agg(F.collect_list("place.line_no").alias("kept"))
-        kept = measure(kept, work.result)
+        kept = work.result(firsts.groupBy("place.doc_key").agg(F.collect_list("place.line_no").alias("kept")))
 
-    rows = lookup_join(packed(docs, doc_key=doc_key), kept, "doc_key", "left")
+    rows = salted_join(packed(docs, doc_key=doc_key), kept, "doc_key", "left")
     rows = rows.selectExpr("row", "kept", r"if(row.text != '', split(row.text, '\n'), array()) AS lines")
     wordless = f"array_compact(transform(lines, (line, i) -> if(line RLIKE r'{_WORD}', NULL, i)))"
     rows = rows.selectExpr("row", "lines", f"sort_array(concat(coalesce(kept, array()), {wordless})) AS kept")
@@ -143,7 +142,8 @@ def _components(lines: DataFrame, params: LineParams, work: Workspace) -> Measur
     )
     postings = hashes.selectExpr(f"explode(array({', '.join(blocks)})) AS bucket", "node")
     buckets, hot = counted(postings.groupBy("bucket").count().where("count > 1"), "bucket", work)
-    members = work.store(lookup_join(postings, buckets, "bucket", skew_from=hot))
+    # Shared buckets grow with the corpus and are never broadcast. Hashing them spares sorting all postings.
+    members = work.store(salted_join(postings, buckets.frame.hint("shuffle_hash"), "bucket", skew_from=hot))
 
     # One character per word, from a plane of Unicode that has room for all codes, so that edits count words.
     symbol = f"concat('000', hex({0x10000 + _WORD_CODES // 2} + code))"

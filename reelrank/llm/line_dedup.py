@@ -25,7 +25,7 @@ from reelrank.operators.skew import lookup_join, salted_join
 from reelrank.settings import require_at_least, require_between
 from reelrank.sources.scratch import Workspace
 
-_WORD = r"[a-z\p{L}\p{N}\p{M}]+"
+_WORD = r"(?U)\w+"
 _WORD_CODES = 60_000
 
 # One 64-bit sum counts the votes for four bits, in lanes of 16. About half of all codes vote for any one bit, so
@@ -34,6 +34,10 @@ _LANE_ONES = 0x0001_0001_0001_0001
 _LOWER_LANE_TOPS = 0x0000_8000_8000_8000
 _LANE_TOPS = _LOWER_LANE_TOPS - (1 << 63)
 
+# Before that, the votes of a few words are added within a row, in lanes of 4 bits whose top bit stays free too.
+_NIBBLE_ONES = 0x1111_1111_1111_1111
+_WORDS_PER_ROW = 7
+
 
 @dataclass(frozen=True)
 class LineParams:
@@ -67,9 +71,9 @@ def deduplicate_lines(docs: DataFrame, params: LineParams = LineParams()) -> Dat
     """`docs` (doc_id, text) with repeated lines taken out of `text`, plus `n_lines` before and `n_removed`.
 
     Lines end at line feeds. The occurrence that stays is the one in the document with the smallest id, null last,
-    and there the earliest; documents with one id are ordered by a hash of their texts. Lines without a letter or
-    digit always stay. A null text stays null, and it and an empty text have no lines. Rows with the same id and
-    text are one document and get the same result. A text of which no line stays becomes empty.
+    and there the earliest; documents with one id are ordered by a hash of their texts. Lines without a letter,
+    digit or underscore always stay. A null text stays null, and it and an empty text have no lines. Rows with the
+    same id and text are one document and get the same result. A text of which no line stays becomes empty.
     """
     doc_key = row_key("doc_id", "text")
     with Workspace(docs.sparkSession, "line-dedup") as work:
@@ -110,23 +114,40 @@ def simhashes(lines: DataFrame, bits: int) -> DataFrame:
 
     A bit is set if it is set in the hashes of more than half of the line's distinct words.
     """
-    parts, lanes = range(bits // 64), range(16)
-    # Partitioned beforehand, the votes are summed without a shuffle. A line's codes are smaller than its sums.
-    voters = lines.selectExpr("node", "size(codes) AS words", "array_distinct(codes) AS codes").repartition("node")
-    hashed = voters.selectExpr("node", "words", "explode(codes) AS code").selectExpr(
-        "node", "words", *(f"xxhash64({part * _WORD_CODES} + code) AS hash{part}" for part in parts)
+    parts, lanes, seats = range(bits // 64), range(16), range(_WORDS_PER_ROW)
+    codes = (f"get(codes, start + {seat}) AS code{seat}" for seat in seats)
+    hashes = (f"nvl2(code{seat}, xxhash64(part * {_WORD_CODES} + code{seat}), 0L) AS hash{seat}" for seat in seats)
+    nibbles = (
+        " + ".join(f"(shiftrightunsigned(hash{seat}, {bit}) & {_NIBBLE_ONES}L)" for seat in seats) + f" AS nibbles{bit}"
+        for bit in range(4)
     )
-    voted = "sum(shiftrightunsigned(hash{0}, {1}) & {2}L) AS votes{0}_{1}"
-    sums = (voted.format(part, lane, _LANE_ONES) for part in parts for lane in lanes)
-    half = f"(count(1) div 2) * {_LANE_ONES}L + {_LOWER_LANE_TOPS}L AS half"
-    votes = hashed.groupBy("node", "words").agg(F.expr(half), *map(F.expr, sums))
-
-    def majorities(part: int) -> str:
-        # Where the votes exceed half, subtracting them flips the lane's top bit.
-        tops = f"(((half - votes{part}_{{0}}) ^ {_LOWER_LANE_TOPS}L) & {_LANE_TOPS}L)"
-        return " | ".join(f"shiftrightunsigned({tops.format(lane)}, {15 - lane})" for lane in lanes)
+    sums = (
+        f"sum(shiftrightunsigned(nibbles{lane % 4}, {lane - lane % 4}) & {15 * _LANE_ONES}L) AS votes{lane}"
+        for lane in lanes
+    )
+    half = f"(size(codes) div 2) * {_LANE_ONES}L + {_LOWER_LANE_TOPS}L AS half"
+    # Where the votes exceed half, subtracting them flips the lane's top bit.
+    tops = (f"((half - votes{lane}) ^ {_LOWER_LANE_TOPS}L) & {_LANE_TOPS}L" for lane in lanes)
+    majorities = " | ".join(f"shiftrightunsigned({top}, {15 - lane})" for lane, top in zip(lanes, tops))
+    in_order = ", ".join(f"max(if(part = {part}, majorities, NULL))" for part in parts)
 
-    return votes.selectExpr("node", "words", f"array({', '.join(map(majorities, parts))}) AS simhash")
+    # Partitioned beforehand, the votes are summed without a shuffle. A line's codes are smaller than its sums.
+    # Each part of 64 bits has its own rows, which keeps the generated methods short enough for the JVM to compile.
+    key = ["node", "words", "half", "part"]
+    return (
+        lines.selectExpr("node", "size(codes) AS words", "array_distinct(codes) AS codes")
+        .repartition("node")
+        .selectExpr("*", half, f"explode(sequence(0, {parts[-1]})) AS part")
+        .selectExpr("*", f"explode(sequence(0, size(codes) - 1, {_WORDS_PER_ROW})) AS start")
+        .selectExpr(*key, *codes)
+        .selectExpr(*key, *hashes)
+        .selectExpr(*key, *nibbles)
+        .groupBy(*key)
+        .agg(*map(F.expr, sums))
+        .selectExpr("node", "words", "part", f"{majorities} AS majorities")
+        .groupBy("node", "words")
+        .agg(F.expr(f"array({in_order}) AS simhash"))
+    )
 
 
 def _components(lines: DataFrame, params: LineParams, work: Workspace) -> Measured:

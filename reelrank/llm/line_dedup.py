@@ -86,12 +86,11 @@ def deduplicate_lines(docs: DataFrame, params: LineParams = LineParams()) -> Dat
     rows = rows.selectExpr("row", "kept", r"if(row.text != '', split(row.text, '\n'), array()) AS lines")
     wordless = f"array_compact(transform(lines, (line, i) -> if(line RLIKE r'{_WORD}', NULL, i)))"
     rows = rows.selectExpr("row", "lines", f"sort_array(concat(coalesce(kept, array()), {wordless})) AS kept")
-    return unpacked(
-        rows,
-        text=F.expr(r"if(row.text IS NULL, NULL, array_join(transform(kept, i -> lines[i]), '\n'))"),
-        n_lines=F.expr("bigint(size(lines))"),
-        n_removed=F.expr("bigint(size(lines) - size(kept))"),
-    )
+    text = r"if(row.text IS NULL, NULL, array_join(transform(kept, i -> lines[i]), '\n')) AS text"
+    counts = "bigint(size(lines)) AS n_lines, bigint(size(lines) - size(kept)) AS n_removed"
+    # A later filter cannot pass a generator. It would otherwise be rewritten to split the text again for every line.
+    rows = rows.selectExpr("row", f"inline(array(struct({text}, {counts})))")
+    return unpacked(rows, **{name: F.col(name) for name in ("text", "n_lines", "n_removed")})
 
 
 def distinct_lines(docs: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Removing lines that repeat across a corpus, exactly or nearly, with Spark's built-in functions alone.
 
 1. A line is normalised to its lower-case words. Equal lines become one node, which remembers its first occurrence.
-2. Each node gets a SimHash of its distinct words, cut into blocks of 32 bits. By the pigeonhole principle, two
-   hashes that differ in fewer bits than there are blocks agree on a whole block, and many further apart do too.
+2. Each node gets a SimHash of its distinct words, cut into blocks. By the pigeonhole principle, two hashes
+   that differ in fewer bits than there are blocks agree on a whole block, and many further apart do too.
 3. Nodes that agree on a block are linked if their edit similarity, counted in words, is high enough.
 4. Of each connected group only the first occurrence stays.
 
@@ -27,6 +27,7 @@ from reelrank.sources.scratch import Workspace
 
 _WORD = r"(?U)\w+"
 _WORD_CODES = 60_000
+_PIECE_WORDS = 256
 
 # One 64-bit sum counts the votes for four bits, in lanes of 16. About half of all codes vote for any one bit, so
 # even a line that holds every code leaves the top bit of each lane free.
@@ -43,15 +44,16 @@ _WORDS_PER_ROW = 7
 class LineParams:
     """Lines are linked if all of this holds:
 
-    - their SimHashes, of `bits` bits, agree on a block and differ in at most `differing_bits`;
+    - their SimHashes, of `bits` bits, agree on a block of `block_bits` and differ in at most `differing_bits`;
     - inserting, deleting or replacing words turns one into the other and leaves `percent` of the longer as it is.
 
-    More `bits` find more of the lines whose few edits are a large share of them. One task compares blocks of about
-    `block_lines`.
+    More `bits` or shorter blocks find more of the lines whose few edits are a large share of them. A block should be
+    able to take far more values than there are lines. One task compares about `block_lines` with as many others.
     """
 
     percent: int = 80
     bits: int = 256
+    block_bits: int = 32
     differing_bits: int = 64
     block_lines: int = 1024
 
@@ -60,6 +62,8 @@ class LineParams:
         require_at_least("block_lines", self.block_lines, 1)
         if self.bits < 64 or self.bits % 64:
             raise ValueError(f"bits must be a multiple of 64, not {self.bits}")
+        if self.block_bits not in (8, 16, 32):
+            raise ValueError(f"block_bits must be 8, 16 or 32, not {self.block_bits}")
 
     @property
     def fewest_words(self) -> int:
@@ -157,8 +161,8 @@ def _components(lines: DataFrame, params: LineParams, work: Workspace) -> Measur
     """
     hashes = work.store(simhashes(lines.where(f"size(codes) >= {params.fewest_words}"), params.bits))
     blocks = (
-        f"(shiftrightunsigned(simhash[{block // 2}], {block % 2 * 32}) & {(1 << 32) - 1}L) + {block << 32}L"
-        for block in range(params.bits // 32)
+        f"(shiftrightunsigned(simhash[{start // 64}], {start % 64}) & {(1 << params.block_bits) - 1}L) + {start << 32}L"
+        for start in range(0, params.bits, params.block_bits)
     )
     postings = hashes.selectExpr(f"explode(array({', '.join(blocks)})) AS bucket", "node")
     buckets, hot = counted(postings.groupBy("bucket").count().where("count > 1"), "bucket", work)
@@ -192,8 +196,16 @@ def _verified(pairs: DataFrame, candidates: Measured, params: LineParams, work:
     others = Measured(_as_other(candidates.frame), candidates.size, candidates.rows, {})
     both = lookup_join(unique.frame, candidates, "node", skew_from=unique)
     both = lookup_join(both, others, "other", skew_from=unique)
-    similar = F.expr(f"levenshtein(symbols, other_symbols, {_edit_budget(params)}) >= 0")
-    return both.where(_within_reach(params) & similar).select("node", "other")
+    return both.where(_within_reach(params) & _few_edits(params)).select("node", "other")
+
+
+def _few_edits(params: LineParams) -> Column:
+    """An edit distance takes quadratic time. For long lines, an upper bound from their pieces mostly settles it."""
+    pieces = (f"substring({name}, start, {_PIECE_WORDS})" for name in ("symbols", "other_symbols"))
+    starts, budget = f"sequence(1, greatest(words, other_words), {_PIECE_WORDS})", _edit_budget(params)
+    bound = f"aggregate({starts}, 0, (edits, start) -> edits + levenshtein({', '.join(pieces)}))"
+    exactly = f"levenshtein(symbols, other_symbols, {budget}) >= 0"
+    return F.expr(f"if(words > {4 * _PIECE_WORDS} AND {bound} <= {budget}, true, {exactly})")
 
 
 def _as_other(lines: DataFrame) -> DataFrame:

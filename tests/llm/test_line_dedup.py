@@ -36,14 +36,14 @@ def edit_distance(a, b):
     return costs[-1]
 
 
-def brute_force(spark, rows, percent):
+def brute_force(spark, rows, params):
     lines = {doc_id: [tuple(re.findall(r"\w+", line.lower())) for line in text.split("\n")] for doc_id, text in rows}
     bits = plain_simhashes(spark, {line for each in lines.values() for line in each})
 
     def linked(a, b):
         differing = bits[a] != bits[b]
-        meet = not differing.reshape(8, 32).any(axis=1).all() and differing.sum() <= 64
-        return meet and 100 * edit_distance(a, b) <= (100 - percent) * max(len(a), len(b))
+        meet = not differing.reshape(-1, params.block_bits).any(axis=1).all() and differing.sum() <= 64
+        return meet and 100 * edit_distance(a, b) <= (100 - params.percent) * max(len(a), len(b))
 
     groups, seen, result = groups_of(bits, (pair for pair in combinations(bits, 2) if linked(*pair))), set(), {}
     for doc_id, text in sorted(rows):
@@ -58,7 +58,7 @@ def brute_force(spark, rows, percent):
 
 @pytest.mark.parametrize(
     ("settings", "params"),
-    [({}, LineParams()), (AS_IF_HUGE, LineParams(percent=96, block_lines=3))],
+    [({}, LineParams()), (AS_IF_HUGE, LineParams(percent=96, block_bits=16, block_lines=3))],
     ids=["as it is", "as if huge"],
 )
 def test_kept_lines_equal_brute_force(spark, settings, params):
@@ -72,7 +72,7 @@ def test_kept_lines_equal_brute_force(spark, settings, params):
     rows = [(number, "\n".join(map(" ".join, lines[number::25]))) for number in range(25)]
     with configured(spark, settings):
         found = {row.doc_id: row.text for row in deduplicate_lines(documents(spark, rows), params).collect()}
-    assert found == brute_force(spark, rows, params.percent)
+    assert found == brute_force(spark, rows, params)
     assert sum(len(line.split()) == 100 for text in found.values() for line in text.split("\n")) < 25
 
 

@@ -32,7 +32,7 @@ _RESULTS_PER_MERGE = 16
 
 
 def build_session(master: str | None = None, options: dict[str, Any] | None = None) -> SparkSession:
-    """A session with the settings that suit these jobs. Any other session gives the same results."""
+    """A session with the settings that suit these jobs. They affect speed, and the jobs run without them too."""
     builder = SparkSession.builder.appName("reelrank").config(
         map={
             "spark.sql.session.timeZone": "UTC",

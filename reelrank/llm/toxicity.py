@@ -21,7 +21,6 @@ from reelrank.llm.calibrated_trees import BoostingParams, CalibratedTrees
 from reelrank.llm.frames import packed, unpacked, with_results
 from reelrank.llm.vectors import padded_matrix
 from reelrank.operators.sizing import Measured, measure
-from reelrank.session import shuffle_width
 from reelrank.settings import require_at_least
 from reelrank.sources.scratch import Workspace
 
@@ -70,7 +69,6 @@ class ToxicityModel:
             .join(F.broadcast(chosen), "doc_id")
             .groupBy("doc_id")
             .agg(F.max("text").alias("text"), F.max("toxic").alias("toxic"))
-            .repartition(shuffle_width(docs.sparkSession), "text")
             .groupBy("text")
             .agg(F.expr("max(toxic) > 0 AS toxic"))
         )

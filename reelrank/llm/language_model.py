@@ -29,11 +29,14 @@ from reelrank.llm.gru import Network, Trainer
 from reelrank.operators.arrays import matrix, scramble
 from reelrank.operators.sizing import Measured, Sized, measure
 from reelrank.operators.skew import lookup_join
+from reelrank.session import shuffle_width
 from reelrank.settings import require_at_least
 from reelrank.sources.scratch import checkpoint, store
 
 _SLICE_BYTES = 4 << 20
-_AVERAGING_TASKS = 8
+_COPIES_PER_MERGE = 16
+# Hot words are looked for in one of this many texts. That decides the balance of a join, and never its result.
+_TEXTS_PER_SKEW_DRAW = 16
 _COPY = "tokens bigint, weighted array<double>"
 _PARTLY_SCORED = """n_tokens bigint, n_listed bigint, log_counts double, score double,
     unlisted array<struct<word: string, score: float>>"""
@@ -86,7 +89,7 @@ class Alphabet:
     @classmethod
     def of(cls, counts: DataFrame, texts: int, params: ModelParams) -> Alphabet:
         """Symbols are numbered by falling count, so that a class holds about equally common ones."""
-        listed = counts.orderBy(F.desc("count"), "word").limit(params.listed_words).toArrow()
+        listed = _commonest(counts, params.listed_words)
         groups, own = counts.groupBy("group").agg(F.sum("count").alias("count")).toArrow(), listed[: params.own_words]
         totals = np.zeros(params.classes * params.class_size, np.int64)
         totals[groups["group"].to_numpy()] = groups["count"].to_numpy()
@@ -164,7 +167,9 @@ class LanguageModel:
         rows = checkpoint(rows.withColumn("row_no", F.monotonically_increasing_id()))
 
         counts = Sized(self.counts.frame.drop("group"), self.counts.size)
-        joined = lookup_join(rows.selectExpr("row_no", "inline(unlisted)"), counts, "word").groupBy("row_no")
+        unlisted = rows.selectExpr("row_no", "inline(unlisted)")
+        of_some_texts = unlisted.where(f"pmod(xxhash64(row_no), {_TEXTS_PER_SKEW_DRAW}) = 0")
+        joined = lookup_join(unlisted, counts, "word", skew_from=of_some_texts).groupBy("row_no")
         joined = joined.agg(
             F.expr("count(1) AS n_joined"),
             F.expr("sum(log10(count + 1)) AS joined_counts"),
@@ -181,6 +186,13 @@ class LanguageModel:
         ).drop("text")
 
 
+def _commonest(counts: DataFrame, size: int) -> pa.Table:
+    """The `size` commonest words. How many words have each count shows which need not be sorted at all."""
+    levels = counts.groupBy("count").agg(F.expr("count(1) AS words")).toArrow().sort_by([("count", "descending")])
+    enough = levels["count"].to_numpy()[levels["words"].to_numpy().cumsum() >= size]
+    return counts.where(f"count >= {enough.max(initial=0)}").orderBy(F.desc("count"), "word").limit(size).toArrow()
+
+
 def _word_groups(spellings: pa.Array, groups: int) -> np.ndarray:
     """A hash of each word's first three bytes."""
     data, bounds = utf8_bytes(spellings)
@@ -203,7 +215,7 @@ def _count_words(params: ModelParams, batches: Iterable[pa.RecordBatch]) -> Iter
 def _train_and_average(
     texts: DataFrame, network: Network, alphabet: Alphabet, params: ModelParams, learning_rate: float
 ) -> Network:
-    """The mean of the copies that the tasks train, weighted by their tokens."""
+    """The mean of the copies that the tasks train, weighted by their tokens and added up in a tree."""
 
     def train(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trainer = Trainer(network, params.window, params.lanes, learning_rate)
@@ -219,9 +231,11 @@ def _train_and_average(
             tokens, weighted = tokens + batch["tokens"].to_numpy().sum(), weighted + matrix(batch["weighted"]).sum(0)
         yield _copy(tokens, weighted)
 
-    size = len(network.flat())
-    sums = texts.mapInArrow(train, _COPY).repartition(_AVERAGING_TASKS).mapInArrow(add_up, _COPY)
-    (total,) = add_up(sums.toArrow().to_batches())
+    size, sums, tasks = len(network.flat()), texts.mapInArrow(train, _COPY), 2 * shuffle_width(texts.sparkSession)
+    while tasks > 1:
+        tasks = math.ceil(tasks / _COPIES_PER_MERGE)
+        sums = sums.repartition(tasks).mapInArrow(add_up, _COPY)
+    total = sums.toArrow()
     tokens = total["tokens"][0].as_py()
     return network.backed_by((matrix(total["weighted"])[0] / tokens).astype(np.float32)) if tokens else network
 

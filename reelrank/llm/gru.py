@@ -71,15 +71,16 @@ class Network(NamedTuple):
         longest_first = np.argsort(np.argsort(-lengths, kind="stable"))
         by_step[steps[places] + np.repeat(longest_first, lengths)] = np.arange(len(inputs))
 
-        state, found = np.zeros((len(lengths), self.to_class.shape[0]), self.to_class.dtype), np.empty(len(inputs))
+        cell, found = _Cell(self), np.empty(len(inputs))
+        state = np.zeros((len(lengths), len(self.to_class)), self.to_class.dtype)
         windows = np.flatnonzero(np.diff(steps[:-1] // _TOKENS_AT_ONCE, prepend=-1))
         for first, last in pairwise([*windows, len(steps) - 1]):
             tokens = by_step[steps[first] : steps[last]]
-            driven, states = self.embedding[inputs[tokens]] @ self.from_input + self.gate_bias, []
+            symbols, states = inputs[tokens], np.empty((len(tokens), state.shape[1]), state.dtype)
             for start, end in pairwise((steps[first : last + 1] - steps[first]).tolist()):
-                state = self._step(driven[:, start:end], state[: end - start])[0]
-                states.append(state)
-            found[tokens] = _Softmax(self, np.concatenate(states), targets[tokens]).log_likelihoods()
+                cell.forward(state[: end - start], symbols[start:end], states[start:end])
+                state = states[start:end]
+            found[tokens] = _Softmax(self, states, targets[tokens]).log_likelihoods()
         return found
 
     def gradients(
@@ -89,93 +90,135 @@ class Network(NamedTuple):
 
         The arrays are steps by lanes. The state is reset where a token is `fresh`; only `counted` targets cost.
         """
-        embedded = self.embedding[inputs.ravel()]
-        driven = (embedded @ self.from_input + self.gate_bias).reshape(3, *inputs.shape, -1)
-        before, after, inner = np.empty_like(driven[0]), np.empty_like(driven[0]), []
-        for step in range(len(inputs)):
-            before[step] = state
-            before[step, fresh[step]] = 0
-            state, *gates = self._step(driven[:, step], before[step])
-            after[step] = state
-            inner.append(gates)
-
-        hidden = state.shape[1]
-        softmax = _Softmax(self, after.reshape(-1, hidden), targets.ravel())
-        by_state, *by_output = softmax.gradients(counted.ravel())
-        by_state, by_input, by_recurrence = by_state.reshape(after.shape), driven, np.empty_like(driven)
-        carried, backwards = 0, np.ascontiguousarray(self.from_state.transpose(0, 2, 1))
-        for step in reversed(range(len(inputs))):
-            (update, reset), recalled, candidate = inner[step]
-            total = by_state[step] + carried
-            kept = total * update
-            renewed = total - kept
-            by_input[2, step] = renewed * (1 - candidate * candidate)
-            by_recurrence[2, step] = by_input[2, step] * reset
-            by_recurrence[0, step] = renewed * update * (before[step] - candidate)
-            by_recurrence[1, step] = by_recurrence[2, step] * recalled * (1 - reset)
-            carried = kept + (by_recurrence[:, step] @ backwards).sum(axis=0)
+        cell, states, traces = _Cell(self), np.empty((len(inputs), *state.shape), state.dtype), []
+        for symbols, resets, after in zip(inputs, fresh, states):
+            before, state = state.copy(), after
+            before[resets] = 0
+            traces.append((before, *cell.forward(before, symbols, after)))
+
+        softmax = _Softmax(self, states.reshape(inputs.size, -1), targets.ravel())
+        by_states, *by_output = softmax.gradients(counted.ravel())
+        embedded, ones = self.embedding.take(inputs, axis=0), np.ones((1, len(state)), state.dtype)
+        by_embedded, carried = np.empty_like(embedded), 0
+        from_input, gate_bias, from_state = map(np.zeros_like, (self.from_input, self.gate_bias, self.from_state))
+        for step, by_state in reversed(list(enumerate(by_states.reshape(states.shape)))):
+            before, by_given, by_recalled = traces.pop()
+            carried, by_embedded[step] = cell.backward(by_state + carried, before, by_given, by_recalled)
             carried[fresh[step]] = 0
-        by_input[:2] = by_recurrence[:2]
-
-        by_input, by_recurrence = by_input.reshape(3, -1, hidden), by_recurrence.reshape(3, -1, hidden)
-        by_embedded = (self.from_input @ by_input.transpose(0, 2, 1)).sum(axis=0)
-        by_embedding = np.array([np.bincount(inputs.ravel(), row, len(self.embedding)) for row in by_embedded]).T
-        by_bias = np.ones((1, inputs.size), state.dtype) @ by_input
-        by_from_state = before.reshape(-1, hidden).T @ by_recurrence
-        found = Network(by_embedding.astype(state.dtype), embedded.T @ by_input, by_bias, by_from_state, *by_output)
-        return found, state
-
-    def _step(self, driven: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The next state, the update and reset gates, the state's part in the candidate, and the candidate."""
-        recalled = state @ self.from_state
-        gates = 0.5 + 0.5 * np.tanh(0.5 * (driven[:2] + recalled[:2]))
-        candidate = np.tanh(driven[2] + gates[1] * recalled[2])
-        return candidate + gates[0] * (state - candidate), gates, recalled[2], candidate
+            from_input += embedded[step].T @ by_given
+            gate_bias += ones @ by_given
+            from_state += before.T @ by_recalled
+
+        columns = by_embedded.reshape(inputs.size, -1).T
+        embedding = np.array([np.bincount(inputs.ravel(), column, len(self.embedding)) for column in columns]).T
+        return Network(embedding.astype(state.dtype), from_input, gate_bias, from_state, *by_output), state
+
+
+class _Cell:
+    """One step of the recurrence. It works in place on one step's arrays, which fit the processor's cache."""
+
+    def __init__(self, network: Network) -> None:
+        self._given = network.embedding @ network.from_input + network.gate_bias
+        self._from_state = network.from_state.copy()
+        # The logistic function of x is (1 + tanh(x / 2)) / 2.
+        self._given[:2] /= 2
+        self._from_state[:2] /= 2
+        self._to_state = network.from_state.swapaxes(1, 2).copy()
+        self._to_input = network.from_input.swapaxes(1, 2).copy()
+
+    def forward(self, state: np.ndarray, symbols: np.ndarray, after: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Write the next state to `after`. Returns the two gates with the candidate, and the state's part in them."""
+        inner, recalled = self._given.take(symbols, axis=1), state @ self._from_state
+        gates, candidate = inner[:2], inner[2]
+        gates += recalled[:2]
+        np.tanh(gates, out=gates)
+        gates += 1
+        gates *= 0.5
+        candidate += np.multiply(gates[1], recalled[2], out=after)
+        np.subtract(state, np.tanh(candidate, out=candidate), out=after)
+        after *= gates[0]
+        after += candidate
+        return inner, recalled
+
+    def backward(
+        self, by_after: np.ndarray, state: np.ndarray, inner: np.ndarray, recalled: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The gradients by the state and by the embedded symbols.
+
+        What `forward` returned becomes the gradients by the symbol's and by the state's part in the three sums.
+        """
+        update, reset, candidate = inner
+        by_state = by_after * update
+        by_after -= by_state
+        update *= by_after
+        update *= state - candidate
+        candidate *= candidate
+        np.subtract(1, candidate, out=candidate)
+        candidate *= by_after
+        by_reset = (1 - reset) * recalled[2]
+        np.multiply(candidate, reset, out=recalled[2])
+        np.multiply(recalled[2], by_reset, out=reset)
+        recalled[:2] = inner[:2]
+        for part in recalled @ self._to_state:
+            by_state += part
+        return by_state, (inner @ self._to_input).sum(axis=0)
 
 
 class _Softmax:
-    """Both levels of the output for some states and their targets, held in the order of the targets' classes."""
+    """Both levels of the output for some states and their targets, held in the order of the targets' classes.
+
+    The odds leave the biases out. Those are factors of whole columns, and go into the far smaller arrays that the
+    odds are multiplied with.
+    """
 
     def __init__(self, network: Network, states: np.ndarray, targets: np.ndarray) -> None:
         classes, members = network.member_bias.shape
         self._network, self._order = network, np.argsort((targets // members).astype(np.int16), kind="stable")
-        self._states, self._rows = states[self._order], np.arange(len(targets))
-        self._class, self._member = np.divmod(targets[self._order], members)
+        self._states, self._targets = states.take(self._order, axis=0), targets[self._order]
+        self._class, member = np.divmod(self._targets, members)
         self._runs = [slice(*ends) for ends in pairwise(np.searchsorted(self._class, np.arange(classes + 1)).tolist())]
-        logits = network.member_bias[self._class]
+        self._priors = np.exp(network.class_bias), np.exp(network.member_bias)
+
+        self._odds = [np.empty((len(targets), width), states.dtype) for width in (classes, members)]
         for run, weights in zip(self._runs, network.to_member):
-            logits[run] += self._states[run] @ weights
-        self._class_shares = _into_shares(self._states @ network.to_class + network.class_bias)
-        self._member_shares = _into_shares(logits)
+            np.dot(self._states[run], network.to_class, out=self._odds[0][run])
+            np.dot(self._states[run], weights, out=self._odds[1][run])
+        for logits, weights in zip(self._odds, (network.to_class, network.to_member)):
+            if np.abs(weights).max() * states.shape[1] > _LARGEST_LOGIT:
+                np.clip(logits, -_LARGEST_LOGIT, _LARGEST_LOGIT, out=logits)
+            np.exp(logits, out=logits)
+        within = [np.dot(self._odds[1][run], priors) for run, priors in zip(self._runs, self._priors[1])]
+        self._totals = self._odds[0] @ self._priors[0], np.concatenate(within)
+        self._places = np.arange(len(targets)) * classes + self._class, np.arange(len(targets)) * members + member
 
     def log_likelihoods(self) -> np.ndarray:
-        shares = self._class_shares[self._rows, self._class], self._member_shares[self._rows, self._member]
-        found = np.empty(len(self._rows))
-        found[self._order] = np.log(np.maximum(shares, np.finfo(np.float32).tiny)).sum(axis=0)
+        biases = self._network.class_bias[self._class] + self._network.member_bias.take(self._targets)
+        found, levels = np.empty(len(self._order)), zip(self._odds, self._places, self._totals)
+        found[self._order] = biases + sum(np.log(odds.take(places)) - np.log(total) for odds, places, total in levels)
         return found
 
     def gradients(self, counted: np.ndarray) -> tuple[np.ndarray, ...]:
-        """By the states, then by the four output arrays. This uses up the shares."""
-        by_class, by_member, ignored = self._class_shares, self._member_shares, ~counted[self._order]
-        by_class[self._rows, self._class] -= 1
-        by_member[self._rows, self._member] -= 1
-        by_class[ignored], by_member[ignored] = 0, 0
-        network, ones = self._network, np.ones(len(self._rows), by_class.dtype)
-        by_sorted = by_class @ network.to_class.T
-        to_member, member_bias = np.empty_like(network.to_member), np.empty_like(network.member_bias)
+        """By the states, then by the four output arrays. This overwrites the odds."""
+        network, (class_priors, member_priors) = self._network, self._priors
+        own_priors = class_priors[self._class], member_priors.take(self._targets)
+        for odds, places, total, prior in zip(self._odds, self._places, self._totals, own_priors):
+            odds *= (counted[self._order] / total)[:, None]
+            odds.ravel()[places] -= counted[self._order] / prior
+        from_class = (network.to_class * class_priors).T.copy()
+        from_member = (network.to_member * member_priors[:, None]).swapaxes(1, 2).copy()
+
+        by_sorted, ones = np.empty_like(self._states), np.ones(len(self._states), self._states.dtype)
+        to_class, to_member, member_bias = map(np.zeros_like, (network.to_class, network.to_member, member_priors))
         for number, run in enumerate(self._runs):
-            by_sorted[run] += by_member[run] @ network.to_member[number].T
-            to_member[number], member_bias[number] = self._states[run].T @ by_member[run], ones[run] @ by_member[run]
-        by_state = np.empty_like(by_sorted)
-        by_state[self._order] = by_sorted
-        return by_state, self._states.T @ by_class, ones @ by_class, to_member, member_bias
-
-
-def _into_shares(logits: np.ndarray) -> np.ndarray:
-    """The softmax of each row, in place."""
-    shares = np.exp(np.clip(logits, -_LARGEST_LOGIT, _LARGEST_LOGIT, out=logits), out=logits)
-    shares /= (shares @ np.ones(shares.shape[1], shares.dtype))[:, None]
-    return shares
+            states, by_class, by_member = self._states[run].T, self._odds[0][run], self._odds[1][run]
+            np.add(np.dot(by_class, from_class), np.dot(by_member, from_member[number]), out=by_sorted[run])
+            to_class += np.dot(states, by_class)
+            to_member[number], member_bias[number] = np.dot(states, by_member), np.dot(ones[run], by_member)
+        places = np.empty_like(self._order)
+        places[self._order] = np.arange(len(places))
+        of_classes = to_class * class_priors, ones @ self._odds[0] * class_priors
+        of_members = to_member * member_priors[:, None], member_bias * member_priors
+        return by_sorted.take(places, axis=0), *of_classes, *of_members
 
 
 class Trainer:

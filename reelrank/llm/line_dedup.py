@@ -87,9 +87,10 @@ def deduplicate_lines(docs: DataFrame, params: LineParams = LineParams()) -> Dat
         kept = work.result(firsts.groupBy("place.doc_key").agg(F.collect_list("place.line_no").alias("kept")))
 
     rows = salted_join(packed(docs, doc_key=doc_key), kept, "doc_key", "left")
-    rows = rows.selectExpr("row", "kept", r"if(row.text != '', split(row.text, '\n'), array()) AS lines")
-    wordless = f"array_compact(transform(lines, (line, i) -> if(line RLIKE r'{_WORD}', NULL, i)))"
-    rows = rows.selectExpr("row", "lines", f"sort_array(concat(coalesce(kept, array()), {wordless})) AS kept")
+    split = r"if(row.text != '', split(row.text, '\n'), array()) AS lines"
+    rows = rows.selectExpr("row", "coalesce(kept, array()) AS kept", split)
+    wordless = f"filter(array_except(sequence(0, size(lines)), kept), i -> NOT get(lines, i) RLIKE r'{_WORD}')"
+    rows = rows.selectExpr("row", "lines", f"sort_array(concat(kept, {wordless})) AS kept")
     text = r"if(row.text IS NULL, NULL, array_join(transform(kept, i -> lines[i]), '\n')) AS text"
     counts = "bigint(size(lines)) AS n_lines, bigint(size(lines) - size(kept)) AS n_removed"
     # A later filter cannot pass a generator. It would otherwise be rewritten to split the text again for every line.
@@ -104,11 +105,11 @@ def distinct_lines(docs: DataFrame) -> DataFrame:
     return (
         docs.select("doc_id", row_key("doc_id", "text").alias("doc_key"), "text")
         .selectExpr("doc_id", "doc_key", r"posexplode(split(text, '\n')) AS (line_no, line)")
-        .where(f"line RLIKE r'{_WORD}'")
         .selectExpr(place, f"regexp_extract_all(lower(line), r'{_WORD}', 0) AS words")
         .selectExpr("xxhash64(words) AS node", f"transform(words, word -> {code}) AS codes", "place")
         .groupBy("node")
         .agg(F.first("codes").alias("codes"), F.min("place").alias("place"))
+        .where("size(codes) > 0")
     )
 
 
@@ -172,7 +173,7 @@ def _components(lines: DataFrame, params: LineParams, work: Workspace) -> Measur
     # One character per word, from a plane of Unicode that has room for all codes, so that edits count words.
     symbol = f"concat('000', hex({0x10000 + _WORD_CODES // 2} + code))"
     symbols = f"decode(unhex(concat_ws('', transform(codes, code -> {symbol}))), 'UTF-32') AS symbols"
-    candidates = hashes.join(members, "node", "left_semi").join(lines, "node")
+    candidates = hashes.join(members, "node", "left_semi").hint("shuffle_hash").join(lines, "node")
     candidates = measure(candidates.selectExpr("node", "words", "simhash", symbols), work.store)
 
     leaders = measure(members.groupBy("bucket").agg(F.min("node").alias("other")), work.store)

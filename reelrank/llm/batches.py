@@ -83,10 +83,11 @@ class Words(NamedTuple):
     def of(cls, texts: pa.Array) -> Words:
         """Split at ASCII white space. A null text has no words."""
         pieces = pc.ascii_split_whitespace(texts)
-        words, owners = pieces.flatten(), pc.list_parent_indices(pieces).to_numpy()
+        words, lengths = pieces.flatten(), pc.list_value_length(pieces).fill_null(0).to_numpy()
         filled = pc.binary_length(words).to_numpy() > 0
-        encoded = words.filter(filled).dictionary_encode()
-        return cls(encoded.dictionary, encoded.indices.to_numpy(), np.bincount(owners[filled], minlength=len(texts)))
+        blanks = np.diff(np.searchsorted(np.flatnonzero(~filled), offsets(lengths)))
+        encoded = (words.filter(filled) if blanks.any() else words).dictionary_encode()
+        return cls(encoded.dictionary, encoded.indices.to_numpy(), lengths - blanks)
 
     @classmethod
     def lower_case(cls, texts: pa.Array) -> Words:

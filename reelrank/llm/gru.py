@@ -13,7 +13,7 @@ import numpy as np
 
 from reelrank.llm.batches import offsets
 
-_TOKENS_AT_ONCE = 4096
+_TOKENS_AT_ONCE = 6144
 _ABSENT_LOGIT = -30.0
 _LARGEST_LOGIT = 60.0
 
@@ -98,31 +98,30 @@ class Network(NamedTuple):
 
         softmax = _Softmax(self, states.reshape(inputs.size, -1), targets.ravel())
         by_states, *by_output = softmax.gradients(counted.ravel())
-        embedded, ones = self.embedding.take(inputs, axis=0), np.ones((1, len(state)), state.dtype)
-        by_embedded, carried = np.empty_like(embedded), 0
-        from_input, gate_bias, from_state = map(np.zeros_like, (self.from_input, self.gate_bias, self.from_state))
+        by_embedded, carried = np.empty((self.embedding.shape[1], *inputs.shape)), 0
+        by_input, from_state = np.zeros_like(cell.from_input), np.zeros_like(self.from_state)
         for step, by_state in reversed(list(enumerate(by_states.reshape(states.shape)))):
             before, by_given, by_recalled = traces.pop()
-            carried, by_embedded[step] = cell.backward(by_state + carried, before, by_given, by_recalled)
+            by_state += carried
+            carried, by_embedded[:, step] = cell.backward(by_state, before, by_given, by_recalled)
             carried[fresh[step]] = 0
-            from_input += embedded[step].T @ by_given
-            gate_bias += ones @ by_given
+            by_input += cell.embedding.take(inputs[step], axis=0).T @ by_given
             from_state += before.T @ by_recalled
 
-        columns = by_embedded.reshape(inputs.size, -1).T
-        embedding = np.array([np.bincount(inputs.ravel(), column, len(self.embedding)) for column in columns]).T
-        return Network(embedding.astype(state.dtype), from_input, gate_bias, from_state, *by_output), state
+        embedding = np.array([np.bincount(inputs.ravel(), row.ravel(), len(self.embedding)) for row in by_embedded])
+        return Network(embedding.T.astype(state.dtype), *np.split(by_input, [-1], 1), from_state, *by_output), state
 
 
 class _Cell:
     """One step of the recurrence. It works in place on one step's arrays, which fit the processor's cache."""
 
     def __init__(self, network: Network) -> None:
-        self._given = network.embedding @ network.from_input + network.gate_bias
-        self._from_state = network.from_state.copy()
+        # Each embedding ends in a 1, so that the bias is one more row of weights.
+        self.embedding = np.hstack([network.embedding, np.ones_like(network.embedding[:, :1])])
+        self.from_input = np.concatenate([network.from_input, network.gate_bias], axis=1)
         # The logistic function of x is (1 + tanh(x / 2)) / 2.
-        self._given[:2] /= 2
-        self._from_state[:2] /= 2
+        halves = np.float32([0.5, 0.5, 1])[:, None, None]
+        self._given, self._from_state = self.embedding @ (self.from_input * halves), network.from_state * halves
         self._to_state = network.from_state.swapaxes(1, 2).copy()
         self._to_input = network.from_input.swapaxes(1, 2).copy()
 
@@ -143,7 +142,7 @@ class _Cell:
     def backward(
         self, by_after: np.ndarray, state: np.ndarray, inner: np.ndarray, recalled: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The gradients by the state and by the embedded symbols.
+        """The gradients by the state and by the embedded symbols, the latter with a column per lane.
 
         What `forward` returned becomes the gradients by the symbol's and by the state's part in the three sums.
         """
@@ -151,17 +150,19 @@ class _Cell:
         by_state = by_after * update
         by_after -= by_state
         update *= by_after
-        update *= state - candidate
+        update *= np.subtract(state, candidate, out=recalled[0])
         candidate *= candidate
         np.subtract(1, candidate, out=candidate)
         candidate *= by_after
-        by_reset = (1 - reset) * recalled[2]
+        by_reset = np.subtract(1, reset, out=by_after)
+        by_reset *= recalled[2]
         np.multiply(candidate, reset, out=recalled[2])
         np.multiply(recalled[2], by_reset, out=reset)
         recalled[:2] = inner[:2]
         for part in recalled @ self._to_state:
             by_state += part
-        return by_state, (inner @ self._to_input).sum(axis=0)
+        first, second, third = inner @ self._to_input
+        return by_state, (first + second + third).T
 
 
 class _Softmax:
@@ -245,8 +246,16 @@ class Trainer:
         self.tokens += len(inputs)
 
     def _update(self, gradient: np.ndarray, rate: float) -> None:
+        """One step of Adam. This overwrites the gradient."""
         self._updates += 1
-        self._mean += (1 - self._MOMENTUM) * (gradient - self._mean)
-        self._square += (1 - self._SCALE_MOMENTUM) * ((np.abs(gradient) + self._LEAST_SCALE) ** 2 - self._square)
-        rate *= (1 - self._SCALE_MOMENTUM**self._updates) ** 0.5 / (1 - self._MOMENTUM**self._updates)
-        self.weights -= rate * self._mean / np.sqrt(self._square)
+        self._mean -= gradient
+        self._mean *= self._MOMENTUM
+        self._mean += gradient
+        scale = np.abs(gradient, out=gradient)
+        scale += self._LEAST_SCALE
+        scale *= scale
+        self._square *= self._SCALE_MOMENTUM
+        self._square += np.multiply(scale, 1 - self._SCALE_MOMENTUM, out=scale)
+        step = np.divide(self._mean, np.sqrt(self._square, out=scale), out=scale)
+        step *= rate * (1 - self._SCALE_MOMENTUM**self._updates) ** 0.5 / (1 - self._MOMENTUM**self._updates)
+        self.weights -= step

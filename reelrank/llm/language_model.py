@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.llm.batches import Words, lists, offsets, slices, stacked, utf8_bytes
+from reelrank.llm.batches import Words, flags, lists, offsets, slices, stacked, utf8_bytes
 from reelrank.llm.frames import packed, unpacked, with_results
 from reelrank.llm.gru import Network, Trainer
 from reelrank.operators.arrays import matrix, scramble
@@ -76,20 +76,43 @@ class ModelParams:
 
 
 @dataclass(frozen=True)
-class Alphabet:
-    """The commonest words with their counts and symbols, the symbols of all others, and each symbol's count."""
+class WordList:
+    """Words and their counts, in the order of their `keys`, so that a search need not build a hash table first."""
 
+    keys: np.ndarray
     words: pa.Array
-    word_counts: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def of(cls, listed: pa.Table) -> WordList:
+        """Of words that share a key only the first is listed."""
+        words = listed["word"].combine_chunks()
+        keys, places = np.unique(_word_keys(words), return_index=True)
+        return cls(keys, words.take(places), listed["count"].to_numpy()[places])
+
+    def counts_of(self, spellings: pa.Array) -> np.ndarray:
+        """Each word's count if it is listed, or else 0."""
+        if not len(self.keys):
+            return np.zeros(len(spellings), np.int64)
+        keys, places = _word_keys(spellings), np.empty(len(spellings), np.int64)
+        order = np.argsort(keys)
+        places[order] = np.searchsorted(self.keys[:-1], keys[order])
+        return self.counts[places] * flags(pc.equal(self.words.take(places), spellings))
+
+
+@dataclass(frozen=True)
+class Alphabet:
+    """The commonest words with their symbols, the symbols of all others, and each symbol's count."""
+
+    own_words: pa.Array
     own_symbols: np.ndarray
     group_symbols: np.ndarray
     end: int
     symbol_counts: np.ndarray
 
     @classmethod
-    def of(cls, counts: DataFrame, texts: int, params: ModelParams) -> Alphabet:
+    def of(cls, counts: DataFrame, listed: pa.Table, texts: int, params: ModelParams) -> Alphabet:
         """Symbols are numbered by falling count, so that a class holds about equally common ones."""
-        listed = _commonest(counts, params.listed_words)
         groups, own = counts.groupBy("group").agg(F.sum("count").alias("count")).toArrow(), listed[: params.own_words]
         totals = np.zeros(params.classes * params.class_size, np.int64)
         totals[groups["group"].to_numpy()] = groups["count"].to_numpy()
@@ -98,15 +121,14 @@ class Alphabet:
         totals[-1] = max(texts, 1)
         by_count = np.argsort(-totals, kind="stable")
         shared, single, (end,) = np.split(np.argsort(by_count), [params.word_groups, -1])
-        return cls(listed["word"].combine_chunks(), listed["count"].to_numpy(), single, shared, end, totals[by_count])
+        return cls(pa.array(own["word"].to_pylist(), pa.string()), single, shared, end, totals[by_count])
 
-    def look_up(self, spellings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's symbol, and its count if it is listed or else 0."""
-        places = pc.index_in(spellings, self.words).fill_null(-1).to_numpy()
+    def symbols(self, spellings: pa.Array) -> np.ndarray:
+        """Each word's own symbol, or else that of its group."""
+        places = pc.index_in(spellings, self.own_words).fill_null(-1).to_numpy()
         symbols = self.group_symbols[_word_groups(spellings, len(self.group_symbols))]
-        has_own = (places >= 0) & (places < len(self.own_symbols))
-        symbols[has_own] = self.own_symbols[places[has_own]]
-        return symbols, np.append(self.word_counts, 0)[places]
+        symbols[places >= 0] = self.own_symbols[places[places >= 0]]
+        return symbols
 
     def stream(self, symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Inputs and targets for texts of these lengths. An end mark is the last target and the first input of each."""
@@ -116,10 +138,11 @@ class Alphabet:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained network, and the `counts` of all words in its training `texts`."""
+    """A trained network, and the `counts` of all words in its training `texts`. The commonest are also `listed`."""
 
     network: Network
     alphabet: Alphabet
+    listed: WordList
     counts: Measured
     texts: int
 
@@ -137,15 +160,15 @@ class LanguageModel:
             words="coalesce(sum(count), 0)",
             seen_once="count_if(count = 1)",
         )
-        rows = texts.count()
-        alphabet = Alphabet.of(counts.frame, rows, params)
+        rows, listed = texts.count(), _commonest(counts.frame, params.listed_words)
+        alphabet = Alphabet.of(counts.frame, listed, rows, params)
         shape = (params.classes, params.class_size)
         network = Network.start(alphabet.symbol_counts.reshape(shape), params.embedding, params.hidden, params.seed)
         draw = F.pmod(F.xxhash64("text"), F.lit(sum(params.step_shares)))
         for step, (start, end) in enumerate(pairwise(offsets(params.step_shares).tolist()), 1):
             part = texts.where(draw.between(start, end - 1))
             network = _train_and_average(part, network, alphabet, params, params.learning_rate / step)
-        return cls(network, alphabet, counts, rows)
+        return cls(network, alphabet, WordList.of(listed), counts, rows)
 
     @property
     def train_tokens(self) -> int:
@@ -161,7 +184,7 @@ class LanguageModel:
         """
         tokens, kinds = self.train_tokens, self.counts.rows + (self.texts > 0)
         unknown_share = (self.counts.totals["seen_once"] + 1) / (tokens + 2)
-        scorer = partial(_score_listed, self.network, self.alphabet, self.texts)
+        scorer = partial(_score_listed, self.network, self.alphabet, self.listed, self.texts)
         rows = packed(docs, text=F.col("text")).withColumn("row", F.col("row").withField("text", F.lit("")))
         rows = with_results(rows, "text", scorer, _PARTLY_SCORED, _SLICE_BYTES, by_size=True).drop("text")
         rows = checkpoint(rows.withColumn("row_no", F.monotonically_increasing_id()))
@@ -202,6 +225,16 @@ def _word_groups(spellings: pa.Array, groups: int) -> np.ndarray:
     return (scramble(beginning) % np.uint64(groups)).astype(np.int32)
 
 
+def _word_keys(spellings: pa.Array) -> np.ndarray:
+    """A hash of each word's length and of its first and last eight bytes."""
+    data, bounds = utf8_bytes(spellings)
+    eight_before = np.ndarray(len(data) + 9, "<u8", np.pad(data, 8), strides=1)
+    lengths = np.diff(bounds).astype(np.uint64)
+    foreign_bits = 8 * (8 - np.minimum(lengths, 8))
+    first, last = eight_before[bounds[:-1] + 8] << foreign_bits, eight_before[bounds[1:]] >> foreign_bits
+    return scramble(first) + scramble(last) * np.uint64(3) + lengths
+
+
 def _count_words(params: ModelParams, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
         parts = [(words.spellings, np.bincount(words.codes)) for words in map(Words.lower_case, slices(batch["text"]))]
@@ -221,7 +254,7 @@ def _train_and_average(
         trainer = Trainer(network, params.window, params.lanes, learning_rate)
         for batch in batches:
             for words in map(Words.lower_case, slices(batch["text"], _SLICE_BYTES)):
-                inputs, targets = alphabet.stream(alphabet.look_up(words.spellings)[0][words.codes], words.lengths)
+                inputs, targets = alphabet.stream(alphabet.symbols(words.spellings)[words.codes], words.lengths)
                 trainer.learn(inputs, targets, fresh=inputs == alphabet.end)
         yield _copy(trainer.tokens, trainer.weights.astype(float) * trainer.tokens)
 
@@ -244,10 +277,10 @@ def _copy(tokens: int, weighted: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"tokens": [int(tokens)], "weighted": stacked([weighted])})
 
 
-def _score_listed(network: Network, alphabet: Alphabet, end_count: int, texts: pa.Array) -> dict:
+def _score_listed(network: Network, alphabet: Alphabet, word_list: WordList, end_count: int, texts: pa.Array) -> dict:
     """Sums over the end mark and the listed words of each text, and what the network says of the unlisted ones."""
     words = Words.lower_case(texts)
-    symbols, counts = alphabet.look_up(words.spellings)
+    symbols, counts = alphabet.symbols(words.spellings), word_list.counts_of(words.spellings)
     lengths = words.lengths + 1
     inputs, targets = alphabet.stream(symbols[words.codes], words.lengths)
     per_count = network.log_likelihoods(inputs, targets, lengths) / math.log(10)

@@ -7,12 +7,13 @@ from collections import Counter
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from reelrank.llm import jobs
 from reelrank.llm.corpus import read_corpus_table
 from reelrank.llm.gru import Network
-from reelrank.llm.language_model import LanguageModel, ModelParams
+from reelrank.llm.language_model import LanguageModel, ModelParams, WordList
 from tests.llm.support import ascii_words, documents, invented_words, passed_through, with_clashing
 from tests.support import rows_of
 
@@ -88,6 +89,16 @@ def test_probabilities_sum_to_one_whether_counts_are_carried_or_joined(spark, an
     assert 10**end + sum(10 ** (score - end) for score in scores) == pytest.approx(1, abs=1e-5)
 
 
+def test_words_that_differ_only_in_the_middle_keep_their_own_counts(spark):
+    common, rare, unseen = (f"beginning{middle}theending" for middle in "abc")
+    listed = WordList.of(pa.table({"word": [common, "é", rare, "eightchr"], "count": [4, 3, 2, 1]}))
+    assert listed.counts_of(pa.array(["eightchr", unseen, rare, common, "é", "e"])).tolist() == [1, 0, 0, 4, 3, 0]
+    training, texts = [f"{common} {common} {rare}"], [common, rare, unseen]
+    scored = LanguageModel.fit(documents(spark, enumerate(training)), SMALL).score(documents(spark, enumerate(texts)))
+    found = rows_of(scored, "doc_id", "n_tokens", "n_known", "base_score")
+    assert [row[1:] for row in found] == counted_scores(training, texts)
+
+
 def test_a_model_of_no_texts_knows_nothing(spark):
     model = LanguageModel.fit(documents(spark, []), SMALL)
     assert model.train_tokens == 0 and model.score(documents(spark, [])).collect() == []

@@ -189,7 +189,7 @@ class LanguageModel:
         rows = with_results(rows, "text", scorer, _PARTLY_SCORED, _SLICE_BYTES, by_size=True).drop("text")
         rows = checkpoint(rows.withColumn("row_no", F.monotonically_increasing_id()))
 
-        counts = Sized(self.counts.frame.drop("group"), self.counts.size)
+        counts = Sized(self.counts.frame.drop("group").hint("shuffle_hash"), self.counts.size)
         unlisted = rows.selectExpr("row_no", "inline(unlisted)")
         of_some_texts = unlisted.where(f"pmod(xxhash64(row_no), {_TEXTS_PER_SKEW_DRAW}) = 0")
         joined = lookup_join(unlisted, counts, "word", skew_from=of_some_texts).groupBy("row_no")

@@ -26,6 +26,8 @@ from reelrank.settings import require_at_least, require_between
 from reelrank.sources.scratch import Workspace
 
 _WORD = r"(?U)\w+"
+# Whatever stands between two words, unless it is a single space already.
+_GAP = r"(?U)\W(?:\W+|(?<! ))"
 _WORD_CODES = 60_000
 _PIECE_WORDS = 256
 
@@ -101,12 +103,13 @@ def deduplicate_lines(docs: DataFrame, params: LineParams = LineParams()) -> Dat
 def distinct_lines(docs: DataFrame) -> DataFrame:
     """Each normalised line as a `node`, with the `codes` of its words and the `place` where it first occurs."""
     code = f"smallint(pmod(hash(word), {_WORD_CODES}) - {_WORD_CODES // 2})"
+    codes = f"transform(split(words, ' '), word -> {code})"
     place = "struct(doc_id IS NULL AS unnamed, doc_id, doc_key, line_no) AS place"
     return (
         docs.select("doc_id", row_key("doc_id", "text").alias("doc_key"), "text")
         .selectExpr("doc_id", "doc_key", r"posexplode(split(text, '\n')) AS (line_no, line)")
-        .selectExpr(place, f"regexp_extract_all(lower(line), r'{_WORD}', 0) AS words")
-        .selectExpr("xxhash64(words) AS node", f"transform(words, word -> {code}) AS codes", "place")
+        .selectExpr(place, f"trim(regexp_replace(lower(line), r'{_GAP}', ' ')) AS words")
+        .selectExpr("xxhash64(words) AS node", f"if(words = '', array(), {codes}) AS codes", "place")
         .groupBy("node")
         .agg(F.first("codes").alias("codes"), F.min("place").alias("place"))
         .where("size(codes) > 0")

@@ -23,7 +23,7 @@ from reelrank.llm.frames import packed, row_key, unpacked
 from reelrank.operators.sizing import Measured, measure
 from reelrank.operators.skew import lookup_join, salted_join
 from reelrank.settings import require_at_least, require_between
-from reelrank.sources.scratch import Workspace
+from reelrank.sources.scratch import Workspace, checkpoint
 
 _WORD = r"(?U)\w+"
 # Whatever stands between two words, unless it is a single space already.
@@ -83,7 +83,8 @@ def deduplicate_lines(docs: DataFrame, params: LineParams = LineParams()) -> Dat
     """
     doc_key = row_key("doc_id", "text")
     with Workspace(docs.sparkSession, "line-dedup") as work:
-        lines = work.store(distinct_lines(docs))
+        # A checkpoint copies a line's codes as one block, where Parquet would encode and decode each of them.
+        lines = checkpoint(distinct_lines(docs))
         linked = lines.join(_components(lines, params, work).frame.hint("shuffle_hash"), "node", "left")
         firsts = linked.groupBy(F.coalesce("component", "node")).agg(F.min("place").alias("place"))
         kept = work.result(firsts.groupBy("place.doc_key").agg(F.collect_list("place.line_no").alias("kept")))

@@ -1,19 +1,21 @@
 """Removing lines that repeat across a corpus, exactly or nearly, with Spark's built-in functions alone.
 
 1. A line is normalised to its lower-case words. Equal lines become one node, which remembers its first occurrence.
-2. Each node gets a SimHash of its distinct words, cut into blocks. By the pigeonhole principle, two hashes
-   that differ in fewer bits than there are blocks agree on a whole block, and many further apart do too.
-3. Nodes that agree on a block are linked if their edit similarity, counted in words, is high enough.
+2. Nodes are linked if their edit similarity, counted in words, is high enough. Any two such nodes share one of their
+   rarest phrases, so comparing those that do finds every link.
+3. Nodes whose SimHashes agree on a block are compared first. That connects groups of close copies, whose other pairs
+   then need no comparing. SimHashes never rule a pair out.
 4. Of each connected group only the first occurrence stays.
 
-Words travel as 16-bit codes, which make a line a third of its size. Two different words share a code once in 60,000
-times, and only then is an edit overlooked.
+Words travel as 32-bit codes. Two different words share a code once in four billion times, and only then is an edit
+overlooked.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 from reelrank.llm.components import connected_components, counted, unsettled_tiles
 from reelrank.llm.frames import packed, row_key, unpacked
 from reelrank.operators.sizing import Measured, measure
-from reelrank.operators.skew import lookup_join, salted_join
+from reelrank.operators.skew import HotKeys, lookup_join, salted_join, with_hot_totals
 from reelrank.settings import require_at_least, require_between
 from reelrank.sources.scratch import Workspace, checkpoint
 
@@ -30,9 +32,15 @@ _WORD = r"(?U)\w+"
 _GAP = r"(?U)\W(?:\W+|(?<! ))"
 _WORD_CODES = 60_000
 _PIECE_WORDS = 256
-
-# One 64-bit sum counts the votes for four bits, in lanes of 16. About half of all codes vote for any one bit, so
-# even a line that holds every code leaves the top bit of each lane free.
+_PHRASE_WORDS = 3
+_COUNTERS = 1 << 15
+_MASK_PARTS = 4
+_LINES_PER_DRAW = 64
+# The short lines hold over half of all words, because the longest of them count among the long lines too.
+_SHORT_SHARE = 0.55
+
+# One 64-bit sum counts the votes for four bits, in lanes of 16. Codes are folded to `_WORD_CODES`, of which about
+# half vote for any one bit, so even a line that holds them all leaves the top bit of each lane free.
 _LANE_ONES = 0x0001_0001_0001_0001
 _LOWER_LANE_TOPS = 0x0000_8000_8000_8000
 _LANE_TOPS = _LOWER_LANE_TOPS - (1 << 63)
@@ -44,19 +52,16 @@ _WORDS_PER_ROW = 7
 
 @dataclass(frozen=True)
 class LineParams:
-    """Lines are linked if all of this holds:
-
-    - their SimHashes, of `bits` bits, agree on a block of `block_bits` and differ in at most `differing_bits`;
-    - inserting, deleting or replacing words turns one into the other and leaves `percent` of the longer as it is.
+    """Lines are linked if inserting, deleting or replacing words turns one into the other and leaves `percent` of the
+    longer as it is.
 
-    More `bits` or shorter blocks find more of the lines whose few edits are a large share of them. A block should be
-    able to take far more values than there are lines. One task compares about `block_lines` with as many others.
+    The rest decides the work and never the result. SimHashes have `bits` bits, in blocks of `block_bits`. One task
+    compares about `block_lines` with as many others.
     """
 
     percent: int = 80
     bits: int = 256
     block_bits: int = 32
-    differing_bits: int = 64
     block_lines: int = 1024
 
     def __post_init__(self) -> None:
@@ -84,7 +89,8 @@ def deduplicate_lines(docs: DataFrame, params: LineParams = LineParams()) -> Dat
     doc_key = row_key("doc_id", "text")
     with Workspace(docs.sparkSession, "line-dedup") as work:
         # A checkpoint copies a line's codes as one block, where Parquet would encode and decode each of them.
-        lines = checkpoint(distinct_lines(docs))
+        # It also fixes the serial numbers, which take less room in a shuffle than hashes.
+        lines = checkpoint(distinct_lines(docs).withColumn("node", F.monotonically_increasing_id()))
         linked = lines.join(_components(lines, params, work).frame.hint("shuffle_hash"), "node", "left")
         firsts = linked.groupBy(F.coalesce("component", "node")).agg(F.min("place").alias("place"))
         kept = work.result(firsts.groupBy("place.doc_key").agg(F.collect_list("place.line_no").alias("kept")))
@@ -103,8 +109,7 @@ def deduplicate_lines(docs: DataFrame, params: LineParams = LineParams()) -> Dat
 
 def distinct_lines(docs: DataFrame) -> DataFrame:
     """Each normalised line as a `node`, with the `codes` of its words and the `place` where it first occurs."""
-    code = f"smallint(pmod(hash(word), {_WORD_CODES}) - {_WORD_CODES // 2})"
-    codes = f"transform(split(words, ' '), word -> {code})"
+    codes = "transform(split(words, ' '), word -> hash(word))"
     place = "struct(doc_id IS NULL AS unnamed, doc_id, doc_key, line_no) AS place"
     return (
         docs.select("doc_id", row_key("doc_id", "text").alias("doc_key"), "text")
@@ -123,6 +128,7 @@ def simhashes(lines: DataFrame, bits: int) -> DataFrame:
     A bit is set if it is set in the hashes of more than half of the line's distinct words.
     """
     parts, lanes, seats = range(bits // 64), range(16), range(_WORDS_PER_ROW)
+    folded = f"transform(codes, code -> smallint(pmod(code, {_WORD_CODES}) - {_WORD_CODES // 2}))"
     codes = (f"get(codes, start + {seat}) AS code{seat}" for seat in seats)
     hashes = (f"nvl2(code{seat}, xxhash64(part * {_WORD_CODES} + code{seat}), 0L) AS hash{seat}" for seat in seats)
     nibbles = (
@@ -143,7 +149,7 @@ def simhashes(lines: DataFrame, bits: int) -> DataFrame:
     # Each part of 64 bits has its own rows, which keeps the generated methods short enough for the JVM to compile.
     key = ["node", "words", "half", "part"]
     return (
-        lines.selectExpr("node", "size(codes) AS words", "array_distinct(codes) AS codes")
+        lines.selectExpr("node", "size(codes) AS words", f"array_distinct({folded}) AS codes")
         .repartition("node")
         .selectExpr("*", half, f"explode(sequence(0, {parts[-1]})) AS part")
         .selectExpr("*", f"explode(sequence(0, size(codes) - 1, {_WORDS_PER_ROW})) AS start")
@@ -161,56 +167,144 @@ def simhashes(lines: DataFrame, bits: int) -> DataFrame:
 def _components(lines: DataFrame, params: LineParams, work: Workspace) -> Measured:
     """The components that all links form.
 
-    The lines that agree on a block are a bucket. Each is first compared with its bucket's leader alone, which is
-    enough to connect a group of copies. Whatever that leaves apart is then compared with the whole bucket.
+    The lines that share a rare phrase are a bucket. Each is first compared with the leaders of its buckets and SimHash
+    blocks alone, which is enough to connect a group of copies. Whatever that leaves apart is then compared with the
+    whole bucket.
     """
-    hashes = work.store(simhashes(lines.where(f"size(codes) >= {params.fewest_words}"), params.bits))
+    lines = lines.selectExpr("node", "size(codes) AS words", "codes").where(f"words >= {params.fewest_words}")
+    members = _phrase_buckets(lines, params, work)
+    crowded, masks = members.frame.where("count > 2"), measure(_masks(lines), work.store)
+
+    hashes = work.store(simhashes(_among(lines, crowded), params.bits))
     blocks = (
         f"(shiftrightunsigned(simhash[{start // 64}], {start % 64}) & {(1 << params.block_bits) - 1}L) + {start << 32}L"
         for start in range(0, params.bits, params.block_bits)
     )
-    postings = hashes.selectExpr(f"explode(array({', '.join(blocks)})) AS bucket", "node")
-    buckets, hot = counted(postings.groupBy("bucket").count().where("count > 1"), "bucket", work)
-    # Shared buckets grow with the corpus and are never broadcast. Hashing them spares sorting all postings.
-    members = work.store(salted_join(postings, buckets.frame.hint("shuffle_hash"), "bucket", skew_from=hot))
-
-    # One character per word, from a plane of Unicode that has room for all codes, so that edits count words.
-    symbol = f"concat('000', hex({0x10000 + _WORD_CODES // 2} + code))"
-    symbols = f"decode(unhex(concat_ws('', transform(codes, code -> {symbol}))), 'UTF-32') AS symbols"
-    candidates = hashes.join(members, "node", "left_semi").hint("shuffle_hash").join(lines, "node")
-    candidates = measure(candidates.selectExpr("node", "words", "simhash", symbols), work.store)
-
-    leaders = measure(members.groupBy("bucket").agg(F.min("node").alias("other")), work.store)
-    spokes = lookup_join(members, leaders, "bucket", skew_from=hot).where("node != other")
-    components = connected_components(_verified(spokes, candidates, params, work), work)
-
-    crowded = members.where("count > 2").join(candidates.frame.drop("symbols"), "node").withColumn("weight", F.lit(1))
-    sides = unsettled_tiles(crowded, hot, components, params.block_lines, work)
+    copies = _buckets(hashes, f"array({', '.join(blocks)})", work)
+    spokes = _both_sides(_unique(members.frame.union(copies).where("node != other"), work), masks)
+    components = connected_components(_verified(spokes.where(_within_reach(params)), lines, params, work), work)
+
+    hot = HotKeys.among(crowded.where("node = other"), "bucket", members.totals["heaviest"])
+    weighted = crowded.selectExpr("bucket", "node", "1 AS weight")
+    sides = unsettled_tiles(weighted, hot, components, params.block_lines, work)
     if sides is None:
         return components
-    outsiders, everyone = sides
+    outsiders, everyone = (side.join(masks.for_join, "node") for side in sides)
     apart = F.expr("tile = other_tile AND component != other_component") & _within_reach(params)
-    further = measure(_verified(outsiders.join(_as_other(everyone), apart), candidates, params, work), work.store)
+    further = measure(_verified(outsiders.join(_as_other(everyone), apart), lines, params, work), work.store)
     return connected_components(further.frame.union(components.frame), work) if further.rows else components
 
 
-def _verified(pairs: DataFrame, candidates: Measured, params: LineParams, work: Workspace) -> DataFrame:
+def _phrase_buckets(lines: DataFrame, params: LineParams, work: Workspace) -> Measured:
+    """The `_buckets` of rare phrases. Short and long lines take turns, so that only some phrases are on disk at once.
+
+    The long ones include every line that is long enough to be linked to one beyond the cut.
+    """
+    lengths = sorted(lines.groupBy("words").agg(F.sum("words")).collect())
+    reached = list(accumulate(total for _, total in lengths))
+    cut = next((words for (words, _), so_far in zip(lengths, reached) if so_far >= _SHORT_SHARE * reached[-1]), 0)
+    bands = f"words <= {cut}", f"words * 100L > {cut * params.percent}"
+    short, long = (_buckets(*_rare_phrases(lines.where(band), params), work) for band in bands)
+    return measure(short.union(long).distinct(), work.store, heaviest="coalesce(max(count), 0)")
+
+
+def _rare_phrases(lines: DataFrame, params: LineParams) -> tuple[DataFrame, str]:
+    """The lines in another form, and SQL on that for a list of phrases of which linked lines share one.
+
+    A phrase is a run of words, and an edit spoils at most as many phrases as one has words. So with all phrases in one
+    order, the first that two linked lines have in common comes right after the spoiled ones at the latest (prefix
+    filtering; Chaudhuri et al., 2006). A longer partner affords more edits, but brings more phrases than these spoil.
+    Any order gives the same links. Putting phrases of rare words first keeps buckets small.
+    """
+    edits, counter = 100 - params.percent, f"code & {_COUNTERS - 1}"
+    width = min(_PHRASE_WORDS, 99 // edits)
+    counts = dict(lines.selectExpr("explode(codes) AS code").groupBy(F.expr(counter)).count().collect())
+    listed = ",".join(str(counts.get(number, 0).bit_length()) for number in range(_COUNTERS))
+    grade = f"cast(split('{listed}', ',') AS array<bigint>)[{counter}]"
+
+    # A word's high bits tell how common it is. They add up over a phrase, while the low bits mix the codes.
+    graded = f"transform(codes, code -> shiftleft({grade}, 48) | (code & {(1 << 32) - 1}L))"
+    # With margins, even the shortest line has more phrases than its edits can spoil. They count as very common words.
+    margin = f"array_repeat({64 << 48}L, {width - 1})"
+    phrases, *later = (f"slice(padded, {seat + 1}, words + {width - 1})" for seat in range(width))
+    for words in later:
+        phrases = f"zip_with({phrases}, {words}, (head, word) -> head + word + shiftleft(head & {(1 << 40) - 1}L, 4))"
+    rarest = f"array_distinct(slice(sort_array({phrases}), 1, int(words * {width * edits}L div 100) + 1))"
+    return lines.selectExpr("node", "words", f"concat({margin}, {graded}, {margin}) AS padded"), rarest
+
+
+def _buckets(lines: DataFrame, keys: str, work: Workspace) -> DataFrame:
+    """Each `node` in each `bucket` of lines that share one of their `keys`, with its `count` and its leader `other`.
+
+    Keys that hold the same lines are one bucket.
+    """
+    posting = f"explode({keys}) AS bucket", "node"
+    # Hot keys are told from a draw, which decides the balance and never the result.
+    drawn = lines.where(f"pmod(hash(node), {_LINES_PER_DRAW}) = 0").selectExpr(*posting).groupBy("bucket").count()
+    estimates = drawn.where("count > 1").selectExpr("bucket", f"count * {_LINES_PER_DRAW} AS count")
+    _, hot_keys = counted(estimates, "bucket", work)
+    ordinary, hot = hot_keys.split(lines.selectExpr(*posting))
+
+    totals = {"count": "count(1)", "other": "min(node)", "content": "bit_xor(xxhash64(node))"}
+    windows = (f"{total} OVER (PARTITION BY bucket) AS {name}" for name, total in totals.items())
+    members = ordinary.selectExpr("*", *windows)
+    if hot is not None:
+        members = members.unionByName(with_hot_totals(hot, "bucket", **totals))
+    return work.store(members.where("count > 1").selectExpr("content AS bucket", "node", "count", "other").distinct())
+
+
+def _masks(lines: DataFrame) -> DataFrame:
+    """Each `node` with its number of `words` and a mask, in parts of 64 bits, in which each word sets one bit."""
+    parts = (
+        f"bit_or(if(pmod(shiftright(code, 6), {_MASK_PARTS}) = {part}, shiftleft(1L, code & 63), 0L)) AS mask{part}"
+        for part in range(_MASK_PARTS)
+    )
+    return lines.selectExpr("node", "words", "explode(codes) AS code").groupBy("node", "words").agg(*map(F.expr, parts))
+
+
+def _among(lines: DataFrame, nodes: DataFrame) -> DataFrame:
+    return lines.join(nodes.select("node").distinct().hint("shuffle_hash"), "node", "left_semi")
+
+
+def _unique(pairs: DataFrame, work: Workspace) -> Measured:
+    ordered = pairs.selectExpr("greatest(node, other) AS node", "least(node, other) AS other")
+    return measure(ordered.distinct(), work.store)
+
+
+def _both_sides(pairs: Measured, lines: Measured) -> DataFrame:
+    others = Measured(_as_other(lines.frame), lines.size, lines.rows, {})
+    return lookup_join(lookup_join(pairs.frame, lines, "node", skew_from=pairs), others, "other", skew_from=pairs)
+
+
+def _verified(pairs: DataFrame, lines: DataFrame, params: LineParams, work: Workspace) -> DataFrame:
     """The pairs (node, other) that are similar enough to be linked."""
-    unique = pairs.selectExpr("greatest(node, other) AS node", "least(node, other) AS other").distinct()
-    unique = measure(unique, work.store)
-    others = Measured(_as_other(candidates.frame), candidates.size, candidates.rows, {})
-    both = lookup_join(unique.frame, candidates, "node", skew_from=unique)
-    both = lookup_join(both, others, "other", skew_from=unique)
-    return both.where(_within_reach(params) & _few_edits(params)).select("node", "other")
+    unique = _unique(pairs, work)
+    involved = measure(_among(lines, unique.frame.selectExpr("explode(array(node, other)) AS node")), work.store)
+    return _both_sides(unique, involved).where(_few_edits(params)).select("node", "other")
 
 
 def _few_edits(params: LineParams) -> Column:
-    """An edit distance takes quadratic time. For long lines, an upper bound from their pieces mostly settles it."""
-    pieces = (f"substring({name}, start, {_PIECE_WORDS})" for name in ("symbols", "other_symbols"))
-    starts, budget = f"sequence(1, greatest(words, other_words), {_PIECE_WORDS})", _edit_budget(params)
+    """An edit distance takes quadratic time, so bounds come first.
+
+    Words that one line lacks give a lower one. Words in the same place, or the pieces of long lines, give an upper one.
+    """
+    budget, longer = _edit_budget(params), "greatest(words, other_words)"
+    possible = _affords(params, "size(array_except(codes, other_codes))", "size(array_except(other_codes, codes))")
+    in_place = f"{longer} - size(filter(codes, (code, seat) -> code <=> get(other_codes, seat))) <= {budget}"
+
+    # One character per word, so that edits count words. It tells where the first line has that word, if anywhere.
+    symbol = f"lpad(hex({0x10000} + array_position(codes, code)), 8, '0')"
+    symbols = (
+        f"decode(unhex(concat_ws('', transform({side}codes, code -> {symbol}))), 'UTF-32') AS {side}symbols"
+        for side in ("", "other_")
+    )
+    pieces = (f"substring(pair.{name}, start, {_PIECE_WORDS})" for name in ("symbols", "other_symbols"))
+    starts = f"sequence(1, {longer}, {_PIECE_WORDS})"
     bound = f"aggregate({starts}, 0, (edits, start) -> edits + levenshtein({', '.join(pieces)}))"
-    exactly = f"levenshtein(symbols, other_symbols, {budget}) >= 0"
-    return F.expr(f"if(words > {4 * _PIECE_WORDS} AND {bound} <= {budget}, true, {exactly})")
+    exactly = f"levenshtein(pair.symbols, pair.other_symbols, {budget}) >= 0"
+    settled = f"if(words > {4 * _PIECE_WORDS} AND {bound} <= {budget}, true, {exactly})"
+    aligned = f"exists(array(struct({', '.join(symbols)})), pair -> {settled})"
+    return F.expr(f"CASE WHEN NOT ({possible}) THEN false WHEN {in_place} THEN true ELSE {aligned} END")
 
 
 def _as_other(lines: DataFrame) -> DataFrame:
@@ -221,7 +315,15 @@ def _edit_budget(params: LineParams) -> str:
     return f"int(greatest(words, other_words) * {100 - params.percent}L div 100)"
 
 
+def _affords(params: LineParams, lost: str, other_lost: str) -> str:
+    """Whether both lines have enough words left, when each has `lost` some that the other lacks."""
+    return f"greatest(words, other_words) - least(words - {lost}, other_words - {other_lost}) <= {_edit_budget(params)}"
+
+
 def _within_reach(params: LineParams) -> Column:
-    """What can be told of a pair without its words."""
-    differing = " + ".join(f"bit_count(simhash[{part}] ^ other_simhash[{part}])" for part in range(params.bits // 64))
-    return F.expr(f"abs(words - other_words) <= {_edit_budget(params)} AND {differing} <= {params.differing_bits}")
+    """What can be told of a pair without its words. A bit in only one mask is a word that the other line lacks."""
+    lost = (
+        "(" + " + ".join(f"bit_count({own}mask{part} & ~{other}mask{part})" for part in range(_MASK_PARTS)) + ")"
+        for own, other in (("", "other_"), ("other_", ""))
+    )
+    return F.expr(f"abs(words - other_words) <= {_edit_budget(params)} AND {_affords(params, *lost)}")

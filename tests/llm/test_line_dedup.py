@@ -36,16 +36,14 @@ def edit_distance(a, b):
     return costs[-1]
 
 
-def brute_force(spark, rows, params):
+def brute_force(rows, params):
     lines = {doc_id: [tuple(re.findall(r"\w+", line.lower())) for line in text.split("\n")] for doc_id, text in rows}
-    bits = plain_simhashes(spark, {line for each in lines.values() for line in each})
+    unique = {line for each in lines.values() for line in each}
 
     def linked(a, b):
-        differing = bits[a] != bits[b]
-        meet = not differing.reshape(-1, params.block_bits).any(axis=1).all() and differing.sum() <= 64
-        return meet and 100 * edit_distance(a, b) <= (100 - params.percent) * max(len(a), len(b))
+        return 100 * edit_distance(a, b) <= (100 - params.percent) * max(len(a), len(b))
 
-    groups, seen, result = groups_of(bits, (pair for pair in combinations(bits, 2) if linked(*pair))), set(), {}
+    groups, seen, result = groups_of(unique, (pair for pair in combinations(unique, 2) if linked(*pair))), set(), {}
     for doc_id, text in sorted(rows):
         kept = []
         for words, line in zip(lines[doc_id], text.split("\n")):
@@ -72,10 +70,34 @@ def test_kept_lines_equal_brute_force(spark, settings, params):
     rows = [(number, "\n".join(map(" ".join, lines[number::25]))) for number in range(25)]
     with configured(spark, settings):
         found = {row.doc_id: row.text for row in deduplicate_lines(documents(spark, rows), params).collect()}
-    assert found == brute_force(spark, rows, params)
+    assert found == brute_force(rows, params)
     assert sum(len(line.split()) == 100 for text in found.values() for line in text.split("\n")) < 25
 
 
+@pytest.mark.parametrize("percent", [80, 50])
+def test_every_pair_at_the_threshold_is_linked_and_none_beyond_it(spark, percent):
+    source, lines, params = random.Random(4), [], LineParams(percent=percent)
+    for count in (4, 5, 6, 9, 10, 14, 15, 20, 40):
+        budget = count * (100 - percent) // 100
+        for edits in (budget, budget + 1):
+            # Replaced, deleted and inserted words, evenly spread so that they spoil the most phrases.
+            for dropped, added in ((1, 1), (1, 0), (0, 1)):
+                original = invented_words(source, count)
+                changed = original[:]
+                for place in reversed([(2 * edit + 1) * count // (2 * edits) for edit in range(edits)]):
+                    changed[place : place + dropped] = invented_words(source, added)
+                lines += [original, changed]
+    lines += [source.choices(["on", "off", "up"], k=source.randint(3, 12)) for _ in range(60)]
+    rows = list(enumerate(map(" ".join, lines)))
+    found = {row.doc_id: row.text for row in deduplicate_lines(documents(spark, rows), params).collect()}
+    assert found == brute_force(rows, params)
+
+
+def test_many_lines_of_one_template_just_beyond_the_threshold_all_stay(spark):
+    rows = [(number, f"a{number} b{number} c{number} is what this line is all about") for number in range(600)]
+    assert deduplicate_lines(documents(spark, rows)).where("n_removed > 0").count() == 0
+
+
 def test_odd_rows_have_defined_results_and_no_step_runs_python(spark, monkeypatch):
     plans, write = [], DataFrameWriter.parquet
 

@@ -104,3 +104,10 @@ def test_calendar_fields_are_in_utc_in_any_time_zone(spark):
     with configured(spark, {"spark.sql.session.timeZone": "Pacific/Auckland"}):
         fields = rows_of(times.withColumns(calendar_fields("ts")).drop("event_ts"))
     assert [row[1:] for row in fields] == [(1969, 12, 4, 23), (1970, 1, 5, 0), (2023, 12, 1, 23), (None,) * 4]
+
+
+def test_a_cleaning_task_holds_a_bounded_number_of_ratings(spark):
+    ratings = spark.range(2_400_000).selectExpr("id % 9000 user_id", "id % 7 movie_id", "4d rating", "id ts")
+    tasks = cleaning.clean_by_user(ratings).rows.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    largest, total = tasks.selectExpr("max(count)", "sum(count)").first()
+    assert largest <= 500_000 and total == 2_400_000

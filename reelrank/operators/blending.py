@@ -19,11 +19,13 @@ ALS_WEIGHTS = (0.2, 0.35, 0.5, 0.65, 0.8, 0.9)
 TAG_WEIGHTS = (0.0, 0.1, 0.2, 0.3)
 
 
-def scaled_within_user(rows: DataFrame, columns: Sequence[str], skew_from: DataFrame | None = None) -> DataFrame:
+def scaled_within_user(
+    rows: DataFrame, columns: Sequence[str], skew_from: DataFrame | None = None, sorted_rows: int | None = None
+) -> DataFrame:
     """Replace each of the non-null `columns` by its place from 0 to 1 among the user's values."""
     ranges = {f"{end}_{name}": f"{end}({name})" for name in columns for end in ("min", "max")}
     scaled = {name: min_max_scaled(name, f"min_{name}", f"max_{name}") for name in columns}
-    return with_group_totals(rows, "user_id", skew_from, **ranges).withColumns(scaled).select(rows.columns)
+    return with_group_totals(rows, "user_id", skew_from, sorted_rows, **ranges).withColumns(scaled).select(rows.columns)
 
 
 def hybrid_scores(scores: DataFrame, als_weight: float = 0.7, content_weight: float = 0.3) -> DataFrame:
@@ -52,18 +54,20 @@ def search_weights(
     marked = parts.join(liked.for_join.withColumn("hit", F.lit(True)), PAIR, "left")
     users = measure(
         marked.groupBy("user_id")
-        .agg(F.count("hit").alias("hits"))
+        .agg(F.count("hit").alias("hits"), F.expr("count(1) AS pairs"))
         .join(liked.frame.groupBy("user_id").count(), "user_id")
-        .select("user_id", "hits", ideal_gain("count", k).alias("ideal"))
+        .select("user_id", "hits", "pairs", ideal_gain("count", k).alias("ideal")),
+        winnable="coalesce(sum(if(hits > 0, pairs, 0)), 0)",
     )
     contents = {f"content_{i}": content_blend(weight) for i, weight in enumerate(tag_weights)}
-    can_score = Sized(users.frame.where("hits > 0").drop("hits"), users.size)
+    can_score = Sized(users.frame.where("hits > 0").drop("hits", "pairs"), users.size)
     winnable = lookup_join(marked, can_score, "user_id", skew_from=scores).withColumns(contents)
     blends = ", ".join(
         f"named_struct('als_weight', {w}d, 'tag_weight', {t}d, 'blend', {w}d * cf_score + (1 - {w}d) * {content})"
         for w, (t, content) in product(als_weights, zip(tag_weights, contents))
     )
-    blended = scaled_within_user(winnable, ["cf_score", *contents], scores).selectExpr(
+    blended_rows = users.totals["winnable"] * len(als_weights) * len(tag_weights)
+    blended = scaled_within_user(winnable, ["cf_score", *contents], scores, blended_rows).selectExpr(
         *PAIR, "hit", "ideal", f"inline(array({blends}))"
     )
     weights = ["als_weight", "tag_weight"]

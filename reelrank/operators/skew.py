@@ -10,7 +10,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from reelrank.operators.sizing import Measured, Sized, sized
+from reelrank.operators.sizing import Measured, Sized, sized, spread_by_count
 from reelrank.session import limit, shuffle_width
 from reelrank.settings import require_at_least
 from reelrank.sources.scratch import checkpoint
@@ -123,14 +123,21 @@ def lookup_join(
 
 
 def with_group_totals(
-    rows: DataFrame | Measured, key: str, skew_from: DataFrame | Measured | None = None, **totals: str
+    rows: DataFrame | Measured,
+    key: str,
+    skew_from: DataFrame | Measured | None = None,
+    sorted_rows: int | None = None,
+    **totals: str,
 ) -> DataFrame:
     """Add to each row the named aggregate functions of its group.
 
     Ordinary groups go through a window. Hot ones are aggregated where they lie and are never shuffled.
-    `rows`, or else a table `skew_from` with about the same keys, should be cheap to scan again.
+    `rows`, or else a table `skew_from` with about the same keys, should be cheap to scan again. If the caller goes
+    on to sort `sorted_rows` rows within the same groups, the tasks are sized for that.
     """
     ordinary, hot = HotKeys.find(skew_from or rows, key).split(rows.frame if isinstance(rows, Measured) else rows)
+    if sorted_rows is not None:
+        ordinary = spread_by_count(ordinary, sorted_rows, key)
     windows = (f"{total} OVER (PARTITION BY {key}) AS {name}" for name, total in totals.items())
     result = ordinary.selectExpr("*", *windows)
     return result if hot is None else result.unionByName(with_hot_totals(hot, key, **totals))

@@ -109,3 +109,18 @@ def test_hashed_vectors_nearly_equal_the_exact_ones(spark, rough_data):
         FROM found FULL JOIN exact USING (side, entity_id)"""
     found = profiles.hashed_tag_vectors(spark, rough_data)
     assert all(run_sql(rough_data, verdict, found=found).to_pylist()[0].values())
+
+
+def test_the_weight_search_sizes_its_tasks_for_all_combinations(spark, monkeypatch):
+    sorted_rows, top_per_group = [], blending.top_per_group
+
+    def note_rows(rows, *arguments):
+        tasks = rows.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+        sorted_rows.extend(count for _, count in tasks.collect())
+        return top_per_group(rows, *arguments)
+
+    monkeypatch.setattr(blending, "top_per_group", note_rows)
+    parts = (f"double(id) AS {name}" for name in ("cf_score", "content_genre_score", "content_tag_score"))
+    scores = spark.range(100_000).selectExpr("id div 20 AS user_id", "id % 20 AS movie_id", *parts)
+    blending.search_weights(scores, scores.where("movie_id = 3").select("user_id", "movie_id"), 10)
+    assert max(sorted_rows) <= 500_000 and sum(sorted_rows) == 24 * 100_000

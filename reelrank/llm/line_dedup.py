@@ -9,12 +9,16 @@
 
 Words travel as 32-bit codes. Two different words share a code once in four billion times, and only then is an edit
 overlooked.
+
+The larger a corpus, the more of its phrases recur, so buckets and pairs grow faster than the text. They are worked
+through in turns, each of which takes about as much disk as the codes of all lines.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -25,7 +29,7 @@ from reelrank.llm.frames import packed, row_key, unpacked
 from reelrank.operators.sizing import Measured, measure
 from reelrank.operators.skew import HotKeys, lookup_join, salted_join, with_hot_totals
 from reelrank.settings import require_at_least, require_between
-from reelrank.sources.scratch import Workspace, checkpoint
+from reelrank.sources.scratch import Workspace
 
 _WORD = r"(?U)\w+"
 # Whatever stands between two words, unless it is a single space already.
@@ -38,6 +42,9 @@ _MASK_PARTS = 4
 _LINES_PER_DRAW = 64
 # The short lines hold over half of all words, because the longest of them count among the long lines too.
 _SHORT_SHARE = 0.55
+_FEWEST_WORDS_PER_TURN = 100_000_000
+# On its way into the tiles, a bucket's member takes about the room of this many words.
+_WORDS_PER_MEMBER = 48
 
 # One 64-bit sum counts the votes for four bits, in lanes of 16. Codes are folded to `_WORD_CODES`, of which about
 # half vote for any one bit, so even a line that holds them all leaves the top bit of each lane free.
@@ -90,7 +97,7 @@ def deduplicate_lines(docs: DataFrame, params: LineParams = LineParams()) -> Dat
     with Workspace(docs.sparkSession, "line-dedup") as work:
         # A checkpoint copies a line's codes as one block, where Parquet would encode and decode each of them.
         # It also fixes the serial numbers, which take less room in a shuffle than hashes.
-        lines = checkpoint(distinct_lines(docs).withColumn("node", F.monotonically_increasing_id()))
+        lines = work.checkpoint(distinct_lines(docs).withColumn("node", F.monotonically_increasing_id()))
         linked = lines.join(_components(lines, params, work).frame.hint("shuffle_hash"), "node", "left")
         firsts = linked.groupBy(F.coalesce("component", "node")).agg(F.min("place").alias("place"))
         kept = work.result(firsts.groupBy("place.doc_key").agg(F.collect_list("place.line_no").alias("kept")))
@@ -172,7 +179,9 @@ def _components(lines: DataFrame, params: LineParams, work: Workspace) -> Measur
     whole bucket.
     """
     lines = lines.selectExpr("node", "size(codes) AS words", "codes").where(f"words >= {params.fewest_words}")
-    members = _phrase_buckets(lines, params, work)
+    lengths = sorted(lines.groupBy("words").agg(F.sum("words")).collect())
+    room = max(_FEWEST_WORDS_PER_TURN, sum(total for _, total in lengths))
+    members = _phrase_buckets(lines, lengths, params, work)
     crowded, masks = members.frame.where("count > 2"), measure(_masks(lines), work.store)
 
     hashes = work.store(simhashes(_among(lines, crowded), params.bits))
@@ -182,30 +191,42 @@ def _components(lines: DataFrame, params: LineParams, work: Workspace) -> Measur
     )
     copies = _buckets(hashes, f"array({', '.join(blocks)})", work)
     spokes = _both_sides(_unique(members.frame.union(copies).where("node != other"), work), masks)
-    components = connected_components(_verified(spokes.where(_within_reach(params)), lines, params, work), work)
+    spokes = _to_verify(spokes.where(_within_reach(params)), work)
+    components = connected_components(_verified(spokes, lines, room, params, work), work)
 
     hot = HotKeys.among(crowded.where("node = other"), "bucket", members.totals["heaviest"])
     weighted = crowded.selectExpr("bucket", "node", "1 AS weight")
-    sides = unsettled_tiles(weighted, hot, components, params.block_lines, work)
-    if sides is None:
+    apart, found = F.expr("tile = other_tile AND component != other_component") & _within_reach(params), []
+    for share in _turns(weighted, members.totals["crowded"] * _WORDS_PER_MEMBER, room, "bucket"):
+        with Workspace(lines.sparkSession, "line-tiles") as turn:
+            if sides := unsettled_tiles(share, hot, components, params.block_lines, turn):
+                outsiders, everyone = (side.join(masks.for_join, "node") for side in sides)
+                found.append(_to_verify(outsiders.join(_as_other(everyone), apart), work))
+    if not found:
         return components
-    outsiders, everyone = (side.join(masks.for_join, "node") for side in sides)
-    apart = F.expr("tile = other_tile AND component != other_component") & _within_reach(params)
-    further = measure(_verified(outsiders.join(_as_other(everyone), apart), lines, params, work), work.store)
+    pairs = found[0] if len(found) == 1 else _to_verify(reduce(DataFrame.union, (part.frame for part in found)), work)
+    further = measure(_verified(pairs, lines, room, params, work), work.store)
     return connected_components(further.frame.union(components.frame), work) if further.rows else components
 
 
-def _phrase_buckets(lines: DataFrame, params: LineParams, work: Workspace) -> Measured:
+def _turns(rows: DataFrame, words: int, room: int, key: str) -> list[DataFrame]:
+    """Divide `rows`, which take the room of so many `words`, by `key` into shares that take that of `room` words."""
+    count = math.ceil(words / room)
+    return [rows.where(f"pmod(xxhash64({key}), {count}) = {turn}") for turn in range(count)] if count > 1 else [rows]
+
+
+def _phrase_buckets(lines: DataFrame, lengths: list[tuple[int, int]], params: LineParams, work: Workspace) -> Measured:
     """The `_buckets` of rare phrases. Short and long lines take turns, so that only some phrases are on disk at once.
 
-    The long ones include every line that is long enough to be linked to one beyond the cut.
+    The long ones include every line that is long enough to be linked to one beyond the cut. `lengths` lists the
+    lengths of lines in order, each with the words that such lines hold together.
     """
-    lengths = sorted(lines.groupBy("words").agg(F.sum("words")).collect())
     reached = list(accumulate(total for _, total in lengths))
     cut = next((words for (words, _), so_far in zip(lengths, reached) if so_far >= _SHORT_SHARE * reached[-1]), 0)
     bands = f"words <= {cut}", f"words * 100L > {cut * params.percent}"
     short, long = (_buckets(*_rare_phrases(lines.where(band), params), work) for band in bands)
-    return measure(short.union(long).distinct(), work.store, heaviest="coalesce(max(count), 0)")
+    totals = {"heaviest": "coalesce(max(count), 0)", "crowded": "count_if(count > 2)"}
+    return measure(short.union(long).distinct(), work.store, **totals)
 
 
 def _rare_phrases(lines: DataFrame, params: LineParams) -> tuple[DataFrame, str]:
@@ -247,7 +268,8 @@ def _buckets(lines: DataFrame, keys: str, work: Workspace) -> DataFrame:
 
     totals = {"count": "count(1)", "other": "min(node)", "content": "bit_xor(xxhash64(node))"}
     windows = (f"{total} OVER (PARTITION BY bucket) AS {name}" for name, total in totals.items())
-    members = ordinary.selectExpr("*", *windows)
+    # Left to the window, the shuffle would also carry each node's hash, which does not compress.
+    members = ordinary.repartition("bucket").selectExpr("*", *windows)
     if hot is not None:
         members = members.unionByName(with_hot_totals(hot, "bucket", **totals))
     return work.store(members.where("count > 1").selectExpr("content AS bucket", "node", "count", "other").distinct())
@@ -276,11 +298,21 @@ def _both_sides(pairs: Measured, lines: Measured) -> DataFrame:
     return lookup_join(lookup_join(pairs.frame, lines, "node", skew_from=pairs), others, "other", skew_from=pairs)
 
 
-def _verified(pairs: DataFrame, lines: DataFrame, params: LineParams, work: Workspace) -> DataFrame:
-    """The pairs (node, other) that are similar enough to be linked."""
-    unique = _unique(pairs, work)
-    involved = measure(_among(lines, unique.frame.selectExpr("explode(array(node, other)) AS node")), work.store)
-    return _both_sides(unique, involved).where(_few_edits(params)).select("node", "other")
+def _to_verify(pairs: DataFrame, work: Workspace) -> Measured:
+    """As `_unique`, for pairs with both lengths. Totals the `words` of the longer lines."""
+    ends = "greatest(node, other) AS node", "least(node, other) AS other"
+    lengths = "greatest(words, other_words) AS words", "least(words, other_words) AS other_words"
+    return measure(pairs.selectExpr(*ends, *lengths).distinct(), work.store, words="coalesce(sum(words), 0)")
+
+
+def _verified(pairs: Measured, lines: DataFrame, room: int, params: LineParams, work: Workspace) -> DataFrame:
+    """The pairs (node, other) that are similar enough to be linked. They carry about `room` words at a time."""
+    involved = measure(_among(lines, pairs.frame.selectExpr("explode(array(node, other)) AS node")), work.store)
+    links = [
+        _both_sides(replace(pairs, frame=share), involved).where(_few_edits(params)).select("node", "other")
+        for share in _turns(pairs.frame.select("node", "other"), pairs.totals["words"], room, "node")
+    ]
+    return links[0] if len(links) == 1 else reduce(DataFrame.union, map(work.store, links))
 
 
 def _few_edits(params: LineParams) -> Column:

@@ -79,6 +79,12 @@ class Workspace:
         with configured(self._spark, _DROP_SHUFFLE_FILES):
             return _write_and_read(rows, files.join(self._folder, f"step-{next(self._numbers)}"))
 
+    def checkpoint(self, rows: DataFrame) -> DataFrame:
+        """A `checkpoint`, which is left to Spark's cleaner."""
+        with configured(self._spark, _DROP_SHUFFLE_FILES):
+            # A DataFrame takes this setting over when it is made.
+            return checkpoint(rows.select("*"))
+
     def result(self, rows: DataFrame) -> DataFrame:
         """A table that lasts until the application ends."""
         with configured(self._spark, _DROP_SHUFFLE_FILES):

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from reelrank.llm import line_dedup
 from reelrank.llm.line_dedup import LineParams, deduplicate_lines, distinct_lines, simhashes
 from reelrank.session import configured
 from tests.llm.support import documents, edited, groups_of, invented_words, passed_through, with_clashing
@@ -93,6 +94,23 @@ def test_every_pair_at_the_threshold_is_linked_and_none_beyond_it(spark, percent
     assert found == brute_force(rows, params)
 
 
+def test_buckets_and_pairs_that_outgrow_the_text_take_turns_and_lose_no_link(spark, monkeypatch):
+    source, counts, turns = random.Random(5), {}, line_dedup._turns
+
+    def note_turns(rows, words, room, key):
+        shares = turns(rows, words, room, key)
+        counts[key] = max(len(shares), counts.get(key, 0))
+        return shares
+
+    monkeypatch.setattr(line_dedup, "_turns", note_turns)
+    monkeypatch.setattr(line_dedup, "_FEWEST_WORDS_PER_TURN", 1)
+    monkeypatch.setattr(line_dedup, "_WORDS_PER_MEMBER", 3)
+    rows = [(number, " ".join(source.choices(["on", "off", "up"], k=source.randint(5, 7)))) for number in range(40)]
+    found = {row.doc_id: row.text for row in deduplicate_lines(documents(spark, rows)).collect()}
+    assert found == brute_force(rows, LineParams())
+    assert counts["bucket"] > 1 and counts["node"] > 1
+
+
 def test_many_lines_of_one_template_just_beyond_the_threshold_all_stay(spark):
     rows = [(number, f"a{number} b{number} c{number} is what this line is all about") for number in range(600)]
     assert deduplicate_lines(documents(spark, rows)).where("n_removed > 0").count() == 0

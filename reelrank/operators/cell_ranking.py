@@ -6,7 +6,7 @@ are worth sorting.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +18,8 @@ from reelrank.operators.arrays import matrix
 from reelrank.operators.cell_scoring import Clustered, Dense, Entries, Postings, Scored, SharedVectors
 
 _PAIRS_AT_ONCE = 500_000
+# Unpacked vectors take many times the memory of their rows, so a larger block of users is unpacked in turns.
+_USERS_PER_TURN = 3_000
 
 
 class Source(NamedTuple):
@@ -73,12 +75,8 @@ class _Side:
         return self._positions[filled], self.rows[name].combine_chunks().take(filled)
 
     def entries(self, name: str) -> tuple[np.ndarray, pa.Array, np.ndarray]:
-        """A column of maps unrolled into positions, keys and values. A list counts as a map to 1."""
-        positions, values = self.column(name)
-        owners = np.repeat(positions, np.diff(values.offsets))
-        if pa.types.is_map(values.type):
-            return owners, values.keys, values.items.to_numpy()
-        return owners, values.flatten(), np.ones(len(owners))
+        """A whole column of maps, `_unrolled`."""
+        return _unrolled(*self.column(name))
 
     def dense(self, name: str) -> np.ndarray:
         """A column of numbers or arrays with one entry or row per id."""
@@ -91,15 +89,22 @@ class _Side:
 
 def rank_cell(user_rows: pa.Table, movie_rows: pa.Table, request: Request) -> pa.Table:
     """The pairs of the cell that a source proposes or that have a label, with the requested columns."""
-    users, movies = _Side(user_rows, "user_id"), _Side(movie_rows, "movie_id")
+    movies, batches = _Side(movie_rows, "movie_id"), []
+    turns = np.unique(user_rows["user_id"].to_numpy(), return_inverse=True)[1] // _USERS_PER_TURN
+    for turn in np.unique(turns):
+        batches += _rank_users(_Side(user_rows.filter(turns == turn), "user_id"), movies, request)
+    return pa.Table.from_batches(batches) if batches else request.schema.empty_table()
+
+
+def _rank_users(users: _Side, movies: _Side, request: Request) -> Iterator[pa.RecordBatch]:
     width = len(movies.ids)
     if not len(users.ids) or not width:
-        return request.schema.empty_table()
+        return
     scorers = {space: _scorer(users, movies, space, *method) for space, method in request.spaces.items()}
     boosts = {each.boost: movies.dense(each.boost) if each.boost else np.ones(width) for each in request.sources}
     facts = set(request.schema.names) - {*request.spaces, "user_id", "movie_id", "label"}
-    user_facts = {name: users.dense(name) for name in facts & {*user_rows.column_names}} | {"user_id": users.ids}
-    movie_facts = {name: movies.dense(name) for name in facts & {*movie_rows.column_names}} | {"movie_id": movies.ids}
+    user_facts = {name: users.dense(name) for name in facts & {*users.rows.column_names}} | {"user_id": users.ids}
+    movie_facts = {name: movies.dense(name) for name in facts & {*movies.rows.column_names}} | {"movie_id": movies.ids}
     seen_in, labelled_in = _pairs(users, movies, "seen"), _pairs(users, movies, "label")
 
     def rank_rows(rows: slice) -> dict[str, np.ndarray]:
@@ -119,12 +124,11 @@ def rank_cell(user_rows: pa.Table, movie_rows: pa.Table, request: Request) -> pa
         columns |= {name: values[rows][user] for name, values in user_facts.items()}
         return columns | {name: values[movie] for name, values in movie_facts.items()}
 
-    batches, step = [], max(1, _PAIRS_AT_ONCE // width)
+    step = max(1, _PAIRS_AT_ONCE // width)
     for first in range(0, len(users.ids), step):
         columns = rank_rows(slice(first, min(first + step, len(users.ids))))
         arrays = [pa.array(columns[field.name], field.type, from_pandas=True) for field in request.schema]
-        batches.append(pa.record_batch(arrays, schema=request.schema))
-    return pa.Table.from_batches(batches)
+        yield pa.record_batch(arrays, schema=request.schema)
 
 
 def _best(contenders: Scored, width: int, seen: np.ndarray, source: Source, request: Request) -> tuple[np.ndarray, ...]:
@@ -133,10 +137,11 @@ def _best(contenders: Scored, width: int, seen: np.ndarray, source: Source, requ
     Where other shards need to know that a seen movie takes up reach, it is returned with rank 0.
     """
     places, scores = contenders
-    order = np.lexsort((places, -(np.rint(scores * SCORE_RESOLUTION) if source.rounded else scores), places // width))
-    places, scores, row = places[order], scores[order], places[order] // width
+    order = _list_order(places, np.rint(scores * SCORE_RESOLUTION) if source.rounded else scores, width, source.rounded)
+    places, scores = places[order], scores[order]
+    row = places // width
     is_new = np.isin(places, seen, invert=True, kind="table")
-    row_start, new_before = np.searchsorted(row, row), np.cumsum(is_new) - is_new
+    row_start, new_before = np.searchsorted(row, np.arange(row.max(initial=0) + 1))[row], np.cumsum(is_new) - is_new
     ranks = new_before - new_before[row_start] + 1
     kept = ranks <= request.k
     if source.reach:
@@ -146,6 +151,15 @@ def _best(contenders: Scored, width: int, seen: np.ndarray, source: Source, requ
     return places[kept], scores[kept], (ranks * is_new)[kept]
 
 
+def _list_order(places: np.ndarray, scores: np.ndarray, width: int, are_whole: bool) -> np.ndarray:
+    """The order by row, falling score and movie. Where they fit, the three are sorted as one number."""
+    row = places // width
+    if are_whole and len(places) and np.abs(scores).max() < min(2**52, 2**61 // (int(places.max()) + width)):
+        behind = (scores.max() - scores).astype(np.int64)
+        return np.argsort((row * behind.max() + behind) * width + places)
+    return np.lexsort((places, -scores, row))
+
+
 def _union(lists: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
     """The distinct values of the lists, and where each list's values stand among them."""
     distinct, slots = np.unique(np.concatenate(lists), return_inverse=True)
@@ -163,19 +177,29 @@ def _index_in(values: pa.Array | pa.ChunkedArray, among: pa.Array) -> np.ndarray
     return np.asarray(pc.index_in(values, among).fill_null(-1), dtype=np.int64)
 
 
+def _unrolled(positions: np.ndarray, values: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+    """The maps at some positions as positions, keys and values. A list counts as a map to 1."""
+    owners = np.repeat(positions, np.diff(values.offsets))
+    if pa.types.is_map(values.type):
+        return owners, values.keys, values.items.to_numpy()
+    return owners, values.flatten(), np.ones(len(owners))
+
+
 def _pairs(users: _Side, movies: _Side, name: str) -> Callable[[slice], tuple[np.ndarray, np.ndarray]]:
-    """A function from some rows to the places within them that have a value in the column, and the values."""
-    places, values, width = np.zeros(0, np.int64), np.zeros(0), len(movies.ids)
-    if name in users.rows.column_names:
-        user, movie_ids, values = users.entries(name)
-        # The pairs of users who take no part get negative places, which are never asked for.
-        places = user * width + _index_in(movie_ids, pa.array(movies.ids))
-        order = np.argsort(places)
-        places, values = places[order], values[order]
+    """A function from some rows to the places within them that have a value in the column, and the values.
+
+    Unrolled pairs take many times the memory of their lists, so only those of the rows asked for ever are.
+    """
+    if name not in users.rows.column_names:
+        return lambda rows: (np.zeros(0, np.int64), np.zeros(0))
+    (positions, lists), movie_ids = users.column(name), pa.array(movies.ids)
+    taking_part = np.flatnonzero(positions >= 0)
+    positions = positions[taking_part]
 
     def within(rows: slice) -> tuple[np.ndarray, np.ndarray]:
-        found = slice(*np.searchsorted(places, [rows.start * width, rows.stop * width]))
-        return places[found] - rows.start * width, values[found]
+        found = slice(*np.searchsorted(positions, [rows.start, rows.stop]))
+        user, listed, values = _unrolled(positions[found] - rows.start, lists.take(taking_part[found]))
+        return user * len(movie_ids) + _index_in(listed, movie_ids), values
 
     return within
 

@@ -18,6 +18,7 @@ from reelrank.operators.arrays import spans
 _TIE_MARGIN = 2 / SCORE_RESOLUTION
 _CLUSTERING_STEPS = 4
 _MOVIES_AT_ONCE = 4096
+_NO_VALUE = -1e300
 
 Scored = tuple[np.ndarray, np.ndarray]
 
@@ -185,11 +186,21 @@ class _Groups:
         return np.add.reduceat(values[self.members], self.bounds[:-1]) / self._sizes[:, None]
 
     def level_holding(self, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-        """Per row, the highest level such that the groups whose `values` reach it hold `wanted` movies, or -inf."""
-        values = np.pad(np.fmax(values, -np.inf), ((0, 0), (0, 1)), constant_values=-np.inf)
-        order, rows = np.argsort(-values, axis=1), np.arange(len(values))
-        too_few = np.append(self._sizes, 0)[order[:, :-1]].cumsum(axis=1) < wanted[:, None]
-        return values[rows, order[rows, too_few.sum(axis=1)], None]
+        """Per row, a level such that the groups whose `values` reach it hold `wanted` movies, or -inf.
+
+        It is the highest but for the last bits. These carry the group's size through the sort, as sorting values is
+        several times faster than finding their order.
+        """
+        low_bits = (1 << int(self._sizes.max(initial=0)).bit_length()) - 1
+        keys = np.fmax(values, _NO_VALUE, dtype=float).view(np.int64)
+        keys &= ~low_bits
+        keys |= self._sizes
+        keys.view(float).sort()
+        best = keys[:, ::-1][:, : wanted.max()]
+        too_few = (best & low_bits).cumsum(axis=1) < wanted[:, None]
+        best = np.pad(best.view(float), ((0, 0), (0, 1)), constant_values=_NO_VALUE)
+        level = best[np.arange(len(best)), too_few.sum(axis=1), None]
+        return np.where(level > _NO_VALUE / 2, level - np.spacing(np.abs(level)) * low_bits, -np.inf)
 
     def places(self, chosen: np.ndarray, width: int) -> np.ndarray:
         """The places of all movies in the groups `chosen` for each row, row by row."""

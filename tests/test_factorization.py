@@ -1,5 +1,7 @@
 """Factor models find planted tastes, and are the same however their pairs are partitioned."""
 
+import time
+from contextlib import ExitStack
 from dataclasses import replace
 from pathlib import Path
 
@@ -17,6 +19,7 @@ from reelrank.plans import models
 from reelrank.plans.shared_sql import SPLIT
 from reelrank.session import configured
 from reelrank.settings import FactorParams
+from reelrank.sources.scratch import dropping_shuffles
 from tests.support import BIG, assert_same_rows, deliver, rows_of, run_sql, table, taste_groups
 
 
@@ -101,6 +104,37 @@ def test_sweeps_leave_neither_messages_nor_checkpoints_on_disk(spark, ratings):
     assert vectors_of(model).shape == (90 + 60, 2)
 
 
+def shuffle_files(spark):
+    (folder,) = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirs()
+    return set(Path(folder.getPath()).glob("*/shuffle_*.data"))
+
+
+def shuffle_bytes_since(spark, earlier_files):
+    # Spark removes the files in the background.
+    time.sleep(0.5)
+    return sum(path.stat().st_size for path in shuffle_files(spark) - earlier_files)
+
+
+def test_a_fit_keeps_no_shuffled_copy_of_its_pairs(spark):
+    pairs = spark.range(40_000).selectExpr("id % 200 user_id", "id div 200 movie_id", "4d rating")
+    earlier_files = shuffle_files(spark)
+    factorizer = Factorizer.of_ratings(pairs)
+    first, second = (factorizer.fit(FactorParams(2, 0.05, sweeps=1)) for _ in range(2))
+    assert shuffle_bytes_since(spark, earlier_files) < 10_000
+    np.testing.assert_array_equal(vectors_of(first), vectors_of(second))
+
+
+def test_shuffles_are_dropped_until_the_last_of_overlapping_blocks_ends(spark):
+    before, first, second = spark.conf.getAll, ExitStack(), ExitStack()
+    for block in (first, second):
+        block.enter_context(dropping_shuffles(spark))
+    during = spark.conf.getAll
+    first.close()
+    assert spark.conf.getAll == during != before
+    second.close()
+    assert spark.conf.getAll == before
+
+
 def test_blocks_lost_after_their_messages_were_removed_are_rebuilt(spark, ratings, monkeypatch):
     factorizer, params = Factorizer.of_ratings(ratings), FactorParams(2, 0.05, sweeps=2)
     undisturbed, reduce, passes = vectors_of(factorizer.fit(params)), RDD.treeReduce, []

@@ -183,6 +183,22 @@ def test_tuning_marks_the_first_of_the_best_settings(spark, folder):
     assert good.is_best and not poor.is_best and good.val_candidate_recall > poor.val_candidate_recall + 0.3
 
 
+def test_settings_are_fitted_one_at_a_time_if_each_keeps_all_cores_busy(spark, ratings, monkeypatch):
+    fit, events = Factorizer.fit, []
+
+    def watched_fit(factorizer, params):
+        events.append("start")
+        model = fit(factorizer, params)
+        events.append("end")
+        return model
+
+    monkeypatch.setattr(Factorizer, "fit", watched_fit)
+    grid = [FactorParams(2, reg_param, sweeps=1) for reg_param in (3.0, 0.05)]
+    with configured(spark, {"spark.reelrank.busyCoreRows": "100"}):
+        assert tune_rating_model(ratings, ratings, grid).best.params is grid[1]
+    assert events == ["start", "end", "start", "end"]
+
+
 def test_fitting_fails_without_rows_to_learn_or_judge_from(spark, ratings):
     with pytest.raises(EmptyDataError, match="like"):
         Factorizer.of_likes(ratings.where("rating < 4"))

@@ -11,10 +11,11 @@ from pyspark import RDD
 
 from reelrank.errors import EmptyDataError
 from reelrank.operators.alternation import BlockedPairs
-from reelrank.operators.evaluation import rating_errors
+from reelrank.operators.evaluation import rating_errors, retrieval_quality
 from reelrank.operators.factor_model import FactorModel
-from reelrank.operators.factorization import Factorizer, tune_rating_model
+from reelrank.operators.factorization import Factorizer, tune_rating_model, tune_retrieval_model
 from reelrank.operators.fold_in import fold_in_users
+from reelrank.operators.profiles import liked_pairs
 from reelrank.plans import models
 from reelrank.plans.shared_sql import SPLIT
 from reelrank.session import configured
@@ -199,6 +200,21 @@ def test_settings_are_fitted_one_at_a_time_if_each_keeps_all_cores_busy(spark, r
     assert events == ["start", "end", "start", "end"]
 
 
+def test_retrieval_tuning_gets_the_metrics_of_whole_lists_without_joining_them(spark, ratings, monkeypatch, any_scale):
+    strangers = table(spark, "ratings", [(1, BIG, 5.0, 30), (BIG, 1, 5.0, 30), (BIG, None, 5.0, 30)])
+    train, val, joined = ratings.where("ts < 25"), ratings.where("ts >= 24").union(strangers), []
+
+    def watched_quality(lists, relevant, k):
+        joined.append(lists.count())
+        return retrieval_quality(lists, relevant, k)
+
+    monkeypatch.setattr("reelrank.operators.factorization.retrieval_quality", watched_quality)
+    best = tune_retrieval_model(train, val, [FactorParams(3, 0.05, alpha=10.0, sweeps=1)], pool_size=20, k=5).best
+    whole = best.model.recommend(20, train, users=val).localCheckpoint()
+    assert best.metrics == pytest.approx(retrieval_quality(whole, liked_pairs(val), 5).first().asDict(), abs=1e-12)
+    assert joined[0] < whole.count() / 3
+
+
 def test_fitting_fails_without_rows_to_learn_or_judge_from(spark, ratings):
     with pytest.raises(EmptyDataError, match="like"):
         Factorizer.of_likes(ratings.where("rating < 4"))

@@ -13,7 +13,7 @@ from reelrank.functions.ratings import is_valid_rating
 from reelrank.functions.text import genres_or_placeholder, normalized_tag
 from reelrank.operators import PAIR
 from reelrank.operators.quantiles import exact_quantiles
-from reelrank.operators.sizing import Sized, measure, sized, spread_by_count
+from reelrank.operators.sizing import MOST_ROWS_PER_TASK, Sized, measure, sized, spread_by_count
 from reelrank.operators.skew import HotKeys, lookup_join, with_hot_totals
 from reelrank.session import side_by_side
 from reelrank.settings import HIGHEST_RATING, LOWEST_RATING, ActivityMinimums
@@ -96,7 +96,7 @@ def clean_by_user(ratings: DataFrame, minimums: ActivityMinimums = ActivityMinim
     bounds, hot_users = side_by_side(
         ratings.sparkSession,
         lambda: outlier_bounds(per_movie, "count"),
-        lambda: HotKeys.among(per_user, "user_id", counts.totals["heaviest"]),
+        lambda: HotKeys.among(per_user, "user_id", counts.totals["heaviest"], MOST_ROWS_PER_TASK),
     )
     inliers = valid.where(bounds.contains("rating"))
     movies = per_movie.where(bounds.contains("rating")).groupBy("movie_id").agg(F.expr("sum(count) AS count"))
@@ -115,7 +115,8 @@ def clean_by_user(ratings: DataFrame, minimums: ActivityMinimums = ActivityMinim
     by_user = events(ordinary).selectExpr("*", "sum(copies) OVER (PARTITION BY user_id) AS activity")
     if hot is None:
         return CleanedRatings(active(by_user))
-    hot_events = events(active(with_hot_totals(hot, "user_id", activity="count(1)"))).select(_EVENT)
+    hot = active(with_hot_totals(hot, "user_id", activity="count(1)"))
+    hot_events = events(spread_by_count(hot, hot_users.hot_rows, *PAIR, "ts")).select(_EVENT)
     return CleanedRatings(active(by_user), store(hot_events, "hot-users"))
 
 

@@ -15,7 +15,9 @@ from reelrank.sources.scratch import checkpoint
 # Spark's estimates and its broadcast threshold are about compressed files. Sizes here are about rows in memory.
 _TYPICAL_COMPRESSION = 6
 _ROW_OVERHEAD = 24
-_MOST_ROWS_PER_TASK = 500_000
+
+# The rows that one task sorts or groups in memory.
+MOST_ROWS_PER_TASK = 500_000
 
 
 @dataclass(frozen=True)
@@ -95,7 +97,7 @@ def spread_by_count(rows: DataFrame, row_count: int, *keys: str) -> DataFrame:
 
     Spark goes by compressed bytes, of which narrow rows take a small fraction of what they take in memory.
     """
-    return rows.repartition(task_count(rows.sparkSession, row_count, 1, _MOST_ROWS_PER_TASK), *keys)
+    return rows.repartition(task_count(rows.sparkSession, row_count, 1, MOST_ROWS_PER_TASK), *keys)
 
 
 def _size_of(value: str, kind: T.DataType) -> str:

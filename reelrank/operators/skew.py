@@ -10,13 +10,15 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from reelrank.operators.sizing import Measured, Sized, sized, spread_by_count
+from reelrank.operators.sizing import MOST_ROWS_PER_TASK, Measured, Sized, sized, spread_by_count
 from reelrank.session import limit, shuffle_width
 from reelrank.settings import require_at_least
 from reelrank.sources.scratch import checkpoint
 from reelrank.sources.tables import small_table
 
 _DRAWS_PER_SLICE = 200
+# Ranges reach their tasks by a hash, which is even only if a task gets several.
+_RANGES_PER_TASK = 8
 
 
 def _most_slices(rows: DataFrame) -> int:
@@ -31,29 +33,30 @@ def _never_hot_up_to(rows: DataFrame) -> int:
 class HotKeys:
     """The values of `key` that are too heavy for one task, each with the number of slices that it needs.
 
-    There are at most a few keys per shuffle partition, or one per `hotKeyMaxRows` rows if that is more. This
+    There are at most a few keys per shuffle partition, or one per task's worth of rows if that is more. This
     bound is what allows anything with one row per hot key or slice to be broadcast.
     """
 
     key: str
     slices: dict[Any, int]
     table_rows: int = 0
+    hot_rows: int = 0
 
     @classmethod
-    def find(cls, rows: DataFrame | Measured, key: str) -> HotKeys:
-        """A key is hot if it has more rows than a fair shuffle partition."""
+    def find(cls, rows: DataFrame | Measured, key: str, most_rows: float = math.inf) -> HotKeys:
+        """A key is hot if it has more rows than a fair shuffle partition, or than the `most_rows` that a task holds."""
         frame = rows.frame if isinstance(rows, Measured) else rows
         if isinstance(rows, Measured) and rows.rows <= _never_hot_up_to(frame):
             return cls(key, {})
-        return cls.among(frame.groupBy(key).count(), key)
+        return cls.among(frame.groupBy(key).count(), key, most_rows=most_rows)
 
     @classmethod
-    def among(cls, counts: DataFrame, key: str, heaviest: int | None = None) -> HotKeys:
+    def among(cls, counts: DataFrame, key: str, heaviest: int | None = None, most_rows: float = math.inf) -> HotKeys:
         """As `find`, from each key's row `count`. Knowing the `heaviest` count may save reading them."""
         spark, most, never_up_to = counts.sparkSession, _most_slices(counts), _never_hot_up_to(counts)
         if heaviest is not None and heaviest <= never_up_to:
             return cls(key, {})
-        always_above, everything = limit(spark, "hotKeyMaxRows"), Observation()
+        always_above, everything = min(limit(spark, "hotKeyMaxRows"), most_rows), Observation()
         counts = counts.select(key, "count")
         large = counts.observe(everything, F.expr("sum(count) AS rows")).where(f"count > {never_up_to}")
         found = large.orderBy(F.desc("count"), key).limit(most).collect()
@@ -61,8 +64,12 @@ class HotKeys:
         if len(found) == most and found[-1]["count"] > always_above:
             found = counts.where(f"count > {always_above}").collect()
         bar, slice_rows = min(total / shuffle_width(spark), always_above), min(total / most, always_above)
-        slices = {value: min(most, max(2, math.ceil(count / slice_rows))) for value, count in found if count > bar}
-        return cls(key, slices, total)
+        hot = {value: count for value, count in found if count > bar}
+        slices = {
+            value: max(2, min(most, math.ceil(count / slice_rows)), math.ceil(count / most_rows))
+            for value, count in hot.items()
+        }
+        return cls(key, slices, total, sum(hot.values()))
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         """The rows of ordinary keys, and those of hot keys if there are any."""
@@ -181,10 +188,11 @@ def rank_in_group(rows: DataFrame, key: str, value: str, then: Sequence[str] = (
     A hot group is cut into ranges of `value` that are sorted apart, and the sizes of the earlier ranges
     are added, so the result is exact. `rows` is scanned several times and should be a stored table.
     """
-    hot = HotKeys.find(rows, key)
+    hot = HotKeys.find(rows, key, MOST_ROWS_PER_TASK // _RANGES_PER_TASK)
     if hot.slices:
         group, earlier, total = f"{key}, slice", "coalesce(earlier_rows, 0)", "hot_rows"
-        sliced = _cut_into_ranges(rows, hot, value)
+        # Tasks are filled by half on average, which leaves room for those that the hash gives more ranges.
+        sliced = spread_by_count(_cut_into_ranges(rows, hot, value), 2 * hot.table_rows, key, "slice")
     else:
         group, earlier, total, sliced = key, "0L", "NULL", rows
     order = ", ".join([value, *then])
@@ -202,7 +210,7 @@ def _cut_into_ranges(rows: DataFrame, hot: HotKeys, value: str) -> DataFrame:
     quantiles = f"percentile_approx({value}, array({shares}), {max(1000, 4 * most)})"
     evenly = f"transform(sequence(1, slices - 1), i -> quantiles[int(bigint(i) * {most} div slices) - 1])"
     # As in Spark's range partitioning, the bounds come from a draw. They decide the balance and never the result.
-    one_in = max(1, hot.table_rows // (_DRAWS_PER_SLICE * _most_slices(rows)))
+    one_in = max(1, hot.table_rows // (_DRAWS_PER_SLICE * max(_most_slices(rows), sum(hot.slices.values()))))
     bounds = checkpoint(
         hot.with_slices(hot.split(rows)[1].where(_scatter(rows) % one_in == 0))
         .groupBy(key, "slices")

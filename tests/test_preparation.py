@@ -3,11 +3,12 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelrank.errors import EmptyDataError, LeakageError
 from reelrank.functions.dates import calendar_fields
 from reelrank.operators import cleaning
-from reelrank.operators.splitting import Splits, prepare_splits, tags_known_by
+from reelrank.operators.splitting import Splits, prepare_splits, split_by_time, tags_known_by
 from reelrank.session import configured
 from reelrank.settings import ActivityMinimums, SplitRatios
 from tests.support import BIG, rows_of, table
@@ -111,3 +112,11 @@ def test_a_cleaning_task_holds_a_bounded_number_of_ratings(spark):
     tasks = cleaning.clean_by_user(ratings).rows.selectExpr("spark_partition_id() AS task").groupBy("task").count()
     largest, total = tasks.selectExpr("max(count)", "sum(count)").first()
     assert largest <= 500_000 and total == 2_400_000
+
+
+def test_users_who_fill_a_task_are_divided_even_if_their_share_of_the_ratings_is_fair(spark):
+    ratings = spark.range(2_100_000).selectExpr("id div 510000 user_id", "id % 7 movie_id", "4d rating", "id ts")
+    split = split_by_time(cleaning.clean_by_user(ratings)).selectExpr("spark_partition_id() AS task", "split")
+    tasks = split.groupBy("task").agg(F.expr("count(1) AS rows"), F.expr("count_if(split = 'val') AS val"))
+    largest, total, val = tasks.selectExpr("max(rows)", "sum(rows)", "sum(val)").first()
+    assert largest <= 500_000 and (total, val) == (2_100_000, 210_000)

@@ -77,6 +77,6 @@ def publish_user_artifacts(spark: SparkSession, data_dir: str, output_dir: str |
     users, seen = side_by_side(
         spark,
         lambda: write_table(profiles.user_profiles(history), folder, "user_profiles"),
-        lambda: write_table(profiles.distinct_pairs(history), folder, "seen_pairs"),
+        lambda: write_table(profiles.seen_pairs(history), folder, "seen_pairs"),
     )
     return users.join(seen.groupBy("user_id").agg(F.expr("count(1) AS seen_movies")), "user_id")

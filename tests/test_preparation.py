@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelrank.errors import EmptyDataError, LeakageError
 from reelrank.functions.dates import calendar_fields
 from reelrank.operators import cleaning
+from reelrank.operators.profiles import seen_pairs
 from reelrank.operators.splitting import Splits, prepare_splits, split_by_time, tags_known_by
 from reelrank.session import configured
 from reelrank.settings import ActivityMinimums, SplitRatios
@@ -120,3 +121,10 @@ def test_users_who_fill_a_task_are_divided_even_if_their_share_of_the_ratings_is
     tasks = split.groupBy("task").agg(F.expr("count(1) AS rows"), F.expr("count_if(split = 'val') AS val"))
     largest, total, val = tasks.selectExpr("max(rows)", "sum(rows)", "sum(val)").first()
     assert largest <= 500_000 and (total, val) == (2_100_000, 210_000)
+
+
+def test_a_task_holds_a_bounded_number_of_seen_pairs(spark):
+    ratings = spark.range(2_500_000).selectExpr("id % 2400000 div 100 AS user_id", "id % 100 AS movie_id")
+    tasks = seen_pairs(ratings).selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    largest, total = tasks.selectExpr("max(count)", "sum(count)").first()
+    assert largest <= 500_000 and total == 2_400_000

@@ -1,6 +1,7 @@
 """Factor models find planted tastes, and are the same however their pairs are partitioned."""
 
 import time
+import tracemalloc
 from contextlib import ExitStack
 from dataclasses import replace
 from pathlib import Path
@@ -10,6 +11,7 @@ import pytest
 from pyspark import RDD
 
 from reelrank.errors import EmptyDataError
+from reelrank.operators import alternation
 from reelrank.operators.alternation import BlockedPairs
 from reelrank.operators.evaluation import rating_errors, retrieval_quality
 from reelrank.operators.factor_model import FactorModel
@@ -270,3 +272,13 @@ def test_the_refresh_job_solves_users_from_earlier_and_later_ratings(spark, tmp_
         (7, 2, pytest.approx([1.6, 1.5]), pytest.approx(7.7)),
         (9, 1, pytest.approx([0.0, 2.0]), pytest.approx(3.0)),
     ]
+
+
+def test_fitted_vectors_are_handed_over_without_a_second_copy_of_them_all():
+    vectors = alternation._Vectors(np.arange(5000), np.ones((5000, 64), np.float32))
+    tracemalloc.start()
+    try:
+        assert sum(row == (number, [1.0] * 64) for number, row in enumerate(alternation._rows(vectors))) == 5000
+        assert tracemalloc.get_traced_memory()[1] < vectors.values.nbytes
+    finally:
+        tracemalloc.stop()

@@ -85,8 +85,8 @@ def clean_by_user(ratings: DataFrame, minimums: ActivityMinimums = ActivityMinim
     """Drop invalid ratings, outliers, and barely active users and movies, then merge repeated events.
 
     Activity is counted once, for both sides on the same rows. Of the ratings that share a user, movie
-    and second, the highest stays. One scan takes all counts, and the ratings are shuffled once. Fails if none
-    of them is valid.
+    and second, the highest stays. One scan takes all counts, and the ratings are shuffled and sorted once. Fails if
+    none of them is valid.
     """
     valid = valid_ratings(ratings).select(_EVENT)
     counts = valid.groupingSets([["movie_id", "rating"], ["user_id"]], *PAIR, "rating").count()
@@ -103,21 +103,29 @@ def clean_by_user(ratings: DataFrame, minimums: ActivityMinimums = ActivityMinim
     rare_movies = sized(movies.where(f"count < {minimums.per_movie}").drop("count"))
     hot_movies = None if rare_movies.is_small else HotKeys.among(movies, "movie_id")
 
-    def events(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*PAIR, "ts").agg(F.expr("max(rating) AS rating"), F.expr("count(1) AS copies"))
-
     def active(counted: DataFrame) -> DataFrame:
         of_active_users = counted.where(f"activity >= {minimums.per_user}")
         return lookup_join(of_active_users, rare_movies, "movie_id", "left_anti", hot_movies).select(_EVENT)
 
     ordinary, hot = hot_users.split(inliers)
     ordinary = spread_by_count(ordinary, counts.totals["ratings"], "user_id")
-    by_user = events(ordinary).selectExpr("*", "sum(copies) OVER (PARTITION BY user_id) AS activity")
+    by_user = _first_of_each_event(ordinary, ["user_id"])
     if hot is None:
         return CleanedRatings(active(by_user))
     hot = active(with_hot_totals(hot, "user_id", activity="count(1)"))
-    hot_events = events(spread_by_count(hot, hot_users.hot_rows, *PAIR, "ts")).select(_EVENT)
-    return CleanedRatings(active(by_user), store(hot_events, "hot-users"))
+    hot_events = _first_of_each_event(spread_by_count(hot, hot_users.hot_rows, *PAIR, "ts"), [*PAIR, "ts"])
+    return CleanedRatings(active(by_user), store(hot_events.select(_EVENT), "hot-users"))
+
+
+def _first_of_each_event(ratings: DataFrame, keys: list[str]) -> DataFrame:
+    """The highest rating of each event, with the `activity` of its `keys`: their ratings, repeats included.
+
+    Sorting puts repeats side by side, in the order that a split in time needs too. So a task holds its rows once.
+    """
+    in_time = f"PARTITION BY {', '.join(keys)} ORDER BY ts, movie_id, rating DESC"
+    activity = f"count(1) OVER ({in_time} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS activity"
+    repeats = f"lag(ts) OVER ({in_time}) <=> ts AND lag(movie_id) OVER ({in_time}) <=> movie_id AS repeats"
+    return ratings.selectExpr("*", activity, repeats).where("NOT repeats").drop("repeats")
 
 
 def clean_by_user_or_empty(ratings: DataFrame, minimums: ActivityMinimums = ActivityMinimums()) -> CleanedRatings:

@@ -115,6 +115,13 @@ def test_a_cleaning_task_holds_a_bounded_number_of_ratings(spark):
     assert largest <= 500_000 and total == 2_400_000
 
 
+def test_a_task_that_cleans_and_splits_holds_its_ratings_in_one_sort_and_no_hash_table(spark):
+    cleaned = cleaning.clean_by_user(table(spark, "ratings", [(1, 1, 4.0, 1), (1, 2, 4.0, 2)]), ANYBODY)
+    for rows in (cleaned.rows, split_by_time(cleaned)):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Sort [user_id") == 1 and "Aggregate(keys=[user_id" not in plan
+
+
 def test_users_who_fill_a_task_are_divided_even_if_their_share_of_the_ratings_is_fair(spark):
     ratings = spark.range(2_100_000).selectExpr("id div 510000 user_id", "id % 7 movie_id", "4d rating", "id ts")
     split = split_by_time(cleaning.clean_by_user(ratings)).selectExpr("spark_partition_id() AS task", "split")

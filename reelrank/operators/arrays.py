@@ -17,6 +17,22 @@ def spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return owners, np.arange(len(owners)) + (ends - np.cumsum(lengths))[owners]
 
 
+def divided(values: np.ndarray, divisor: int) -> tuple[np.ndarray, np.ndarray]:
+    """As `numpy.divmod` for integers, which lacks the fast path that division by a single number has."""
+    quotients = values // divisor
+    return quotients, values - quotients * divisor
+
+
+def with_nulls(values: np.ndarray, kind: pa.DataType) -> pa.Array:
+    """Numbers as an Arrow array of that `kind`, with null for NaN. Arrow itself would test them one by one."""
+    present = values == values
+    if values.dtype.kind == "f" and pa.types.is_integer(kind):
+        values = np.where(present, values, 0)
+    data = np.ascontiguousarray(values, kind.to_pandas_dtype())
+    buffers = [pa.py_buffer(np.packbits(present, bitorder="little")), pa.py_buffer(data)]
+    return pa.Array.from_buffers(kind, len(data), buffers)
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one hash of 64-bit integers: the output function of the SplitMix64 generator."""
     values = values.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)

@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from reelrank.functions.scores import SCORE_RESOLUTION
-from reelrank.operators.arrays import matrix
+from reelrank.operators.arrays import divided, matrix, with_nulls
 from reelrank.operators.cell_scoring import Clustered, Dense, Entries, Postings, Scored, SharedVectors
 
 _PAIRS_AT_ONCE = 500_000
@@ -115,7 +115,7 @@ def _rank_users(users: _Side, movies: _Side, request: Request) -> Iterator[pa.Re
             contenders = scorers[source.space].contenders(source.boost, boosts[source.boost], seen, request.k)
             lists.append(_best(contenders, width, seen, source, request))
         places, slots = _union([labelled, *(found for found, _, _ in lists)])
-        user, movie = np.divmod(places, width)
+        user, movie = divided(places, width)
         columns = {"label": _scattered(labels, slots[0], len(places), 0)}
         for source, slot, (_, scores, ranks) in zip(request.sources, slots[1:], lists):
             columns[source.score] = _scattered(scores, slot, len(places), np.nan)
@@ -127,7 +127,7 @@ def _rank_users(users: _Side, movies: _Side, request: Request) -> Iterator[pa.Re
     step = max(1, _PAIRS_AT_ONCE // width)
     for first in range(0, len(users.ids), step):
         columns = rank_rows(slice(first, min(first + step, len(users.ids))))
-        arrays = [pa.array(columns[field.name], field.type, from_pandas=True) for field in request.schema]
+        arrays = [with_nulls(columns[field.name], field.type) for field in request.schema]
         yield pa.record_batch(arrays, schema=request.schema)
 
 

@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 
 from reelrank.functions.scores import SCORE_RESOLUTION
-from reelrank.operators.arrays import spans
+from reelrank.operators.arrays import divided, spans
 
 _TIE_MARGIN = 2 / SCORE_RESOLUTION
 _CLUSTERING_STEPS = 4
@@ -41,12 +41,12 @@ class Dense:
         self._products = self._users[rows] @ self._movies.T
 
     def contenders(self, boost: str | None, boosts: np.ndarray, seen: np.ndarray, k: int) -> Scored:
-        costs = self._products * -boosts
-        unseen, last = costs.copy(), min(k, costs.shape[1]) - 1
-        unseen.put(seen, np.nan)
-        unseen.partition(last)
-        places = np.flatnonzero(costs <= np.fmin(unseen[:, last, None], np.inf) + _TIE_MARGIN)
-        return places, 0 - costs.take(places)
+        scores = self._products * boosts if boost else self._products
+        costs, last = np.negative(scores), min(k, scores.shape[1]) - 1
+        costs.put(seen, np.nan)
+        costs.partition(last)
+        places = np.flatnonzero(scores >= -(np.fmin(costs[:, last, None], np.inf) + _TIE_MARGIN))
+        return places, 0 + scores.take(places)
 
     def products(self, places: np.ndarray) -> np.ndarray:
         return self._products.take(places)
@@ -115,7 +115,7 @@ class Postings:
         """A place and a product for every term that a pair shares."""
         row, term, weight = self._rows
         entry, listed = spans(*np.searchsorted(self._keys, [term * self._width, (term + 1) * self._width]))
-        return row[entry] * self._width + self._movie[listed], weight[entry] * self._weight[listed]
+        return (row * self._width)[entry] + self._movie[listed], weight[entry] * self._weight[listed]
 
     def contenders(self, boost: str | None, boosts: np.ndarray, seen: np.ndarray, k: int) -> Scored:
         places, products = self.summands()
@@ -158,15 +158,15 @@ class SharedVectors:
             self._runs[boost] = self._runs_by(boosts)
         runs, width = self._runs[boost], len(self._vector)
         heads, tails = runs.members[runs.bounds[:-1]], runs.members[runs.bounds[1:] - 1]
-        products = self._products[:, self._vector[heads]]
+        products = self._products.take(self._vector[heads], axis=1)
         wanted = k + np.bincount(seen // width, minlength=len(products))
         assured = runs.level_holding(products * boosts[tails], wanted)
         places = runs.places(products * boosts[heads] >= assured - _TIE_MARGIN, width)
         return places, self.products(places) * boosts[places % width]
 
     def products(self, places: np.ndarray) -> np.ndarray:
-        row, movie = np.divmod(places, len(self._vector))
-        return self._products[row, self._vector[movie]]
+        row, movie = divided(places, len(self._vector))
+        return self._products.take(row * self._count + self._vector[movie])
 
     def _runs_by(self, boosts: np.ndarray) -> _Groups:
         movies = np.flatnonzero(~np.isnan(boosts))
@@ -204,6 +204,6 @@ class _Groups:
 
     def places(self, chosen: np.ndarray, width: int) -> np.ndarray:
         """The places of all movies in the groups `chosen` for each row, row by row."""
-        row, group = np.nonzero(chosen)
+        row, group = divided(np.flatnonzero(chosen), chosen.shape[1])
         pick, member = spans(self.bounds[group], self.bounds[group + 1])
-        return row[pick] * width + self.members[member]
+        return (row * width)[pick] + self.members[member]

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from reelrank.operators import cell_ranking, cell_scoring
+from reelrank.operators.arrays import with_nulls
 from reelrank.operators.cell_ranking import Request, Source, rank_cell
 
 
@@ -45,3 +46,21 @@ def test_a_level_holds_the_wanted_movies_and_no_more_groups_than_that_takes():
     for row, count, level in zip(values, wanted, groups.level_holding(values, wanted)):
         highest = max((value for value in row if sizes[row >= value].sum() >= count), default=-np.inf)
         np.testing.assert_array_equal(row >= level, row >= highest)
+
+
+def test_finding_the_best_factor_scores_copies_them_once():
+    random = np.random.default_rng(2)
+    scorer = cell_scoring.Dense(random.random((100, 3)), random.random((5000, 3)))
+    scorer.turn_to(slice(0, 100))
+    tracemalloc.start()
+    try:
+        places, _ = scorer.contenders(None, np.ones(5000), np.zeros(0, int), 10)
+        assert len(places) == 100 * 10 and tracemalloc.get_traced_memory()[1] < 1.5 * 8 * 100 * 5000
+    finally:
+        tracemalloc.stop()
+
+
+@pytest.mark.parametrize("kind", [pa.int32(), pa.int64(), pa.float64()])
+@pytest.mark.parametrize("values", [[], [7, -1], [np.nan, 3, 0] * 5])
+def test_missing_numbers_become_nulls_as_in_arrow(values, kind):
+    assert with_nulls(np.array(values), kind).equals(pa.array(np.array(values), kind, from_pandas=True))

@@ -64,9 +64,9 @@ def unsettled_tiles(
 ) -> tuple[DataFrame, DataFrame] | None:
     """What is left to compare among the `members` (bucket, node, weight) of buckets, given the links known so far.
 
-    Members of one component need no comparing. So only outsiders, those not in their bucket's heaviest component,
-    must meet the other members, and a bucket full of copies costs nothing more. Returns the outsiders and all
-    members of their buckets, each with its `component` and repeated for every `tile` it lies in. Each such pair
+    Members of one component need no comparing. So only outsiders, those not in `main`, their bucket's heaviest
+    component, must meet the other members, and a bucket full of copies costs nothing more. Returns the outsiders and
+    all members of their buckets, each with its `component` and repeated for every `tile` it lies in. Each such pair
     meets in a tile, and a tile holds about `block_weight` of either side. Returns None if nothing is left.
     """
     labelled = with_components(members, components, skew_from=HotKeys("node", {}))
@@ -83,7 +83,7 @@ def unsettled_tiles(
 
     def tiled(rows: DataFrame, down: str, across: str) -> DataFrame:
         repeated = rows.selectExpr("*", f"{down} AS down", f"{across} AS across")
-        return repeated.select(F.xxhash64("bucket", "down", "across").alias("tile"), *labelled.columns)
+        return repeated.select(F.xxhash64("bucket", "down", "across").alias("tile"), *labelled.columns, "main")
 
     return (
         tiled(placed.where("component != main"), "pmod(xxhash64(node), height)", "explode(sequence(0L, width - 1))"),

@@ -34,6 +34,8 @@ from reelrank.sources.scratch import Workspace
 _WORD = r"(?U)\w+"
 # Whatever stands between two words, unless it is a single space already.
 _GAP = r"(?U)\W(?:\W+|(?<! ))"
+# Short lines come first, and so lead their buckets: they hold the least besides what the members share.
+_SERIAL = "shiftleft(bigint(8 * log2(size(codes))), 55) + monotonically_increasing_id()"
 _WORD_CODES = 60_000
 _PIECE_WORDS = 256
 _PHRASE_WORDS = 3
@@ -45,6 +47,10 @@ _SHORT_SHARE = 0.55
 _FEWEST_WORDS_PER_TURN = 100_000_000
 # On its way into the tiles, a bucket's member takes about the room of this many words.
 _WORDS_PER_MEMBER = 48
+# In each of its buckets, a line names this many of those that it has visited just before.
+_BUCKETS_RECALLED = 4
+# In a bucket of more lines than this, pairs far outnumber lines.
+_CROWD = 32
 
 # One 64-bit sum counts the votes for four bits, in lanes of 16. Codes are folded to `_WORD_CODES`, of which about
 # half vote for any one bit, so even a line that holds them all leaves the top bit of each lane free.
@@ -97,7 +103,7 @@ def deduplicate_lines(docs: DataFrame, params: LineParams = LineParams()) -> Dat
     with Workspace(docs.sparkSession, "line-dedup") as work:
         # A checkpoint copies a line's codes as one block, where Parquet would encode and decode each of them.
         # It also fixes the serial numbers, which take less room in a shuffle than hashes.
-        lines = work.checkpoint(distinct_lines(docs).withColumn("node", F.monotonically_increasing_id()))
+        lines = work.checkpoint(distinct_lines(docs).withColumn("node", F.expr(_SERIAL)))
         linked = lines.join(_components(lines, params, work).frame.hint("shuffle_hash"), "node", "left")
         firsts = linked.groupBy(F.coalesce("component", "node")).agg(F.min("place").alias("place"))
         kept = work.result(firsts.groupBy("place.doc_key").agg(F.collect_list("place.line_no").alias("kept")))
@@ -190,18 +196,16 @@ def _components(lines: DataFrame, params: LineParams, work: Workspace) -> Measur
         for start in range(0, params.bits, params.block_bits)
     )
     copies = _buckets(hashes, f"array({', '.join(blocks)})", work)
-    spokes = _both_sides(_unique(members.frame.union(copies).where("node != other"), work), masks)
+    spokes = _both_sides(_unique(members.frame.drop("band").union(copies).where("node != other"), work), masks)
     spokes = _to_verify(spokes.where(_within_reach(params)), work)
     components = connected_components(_verified(spokes, lines, room, params, work), work)
 
     hot = HotKeys.among(crowded.where("node = other"), "bucket", members.totals["heaviest"])
-    weighted = crowded.selectExpr("bucket", "node", "1 AS weight")
-    apart, found = F.expr("tile = other_tile AND component != other_component") & _within_reach(params), []
-    for share in _turns(weighted, members.totals["crowded"] * _WORDS_PER_MEMBER, room, "bucket"):
+    found = []
+    for share in _turns(crowded, members.totals["crowded"] * _WORDS_PER_MEMBER, room, "bucket"):
         with Workspace(lines.sparkSession, "line-tiles") as turn:
-            if sides := unsettled_tiles(share, hot, components, params.block_lines, turn):
-                outsiders, everyone = (side.join(masks.for_join, "node") for side in sides)
-                found.append(_to_verify(outsiders.join(_as_other(everyone), apart), work))
+            if sides := unsettled_tiles(turn.store(_visits(share)), hot, components, params.block_lines, turn):
+                found.append(_to_verify(_met_in_tiles(sides, lines, masks, params, turn), work))
     if not found:
         return components
     pairs = found[0] if len(found) == 1 else _to_verify(reduce(DataFrame.union, (part.frame for part in found)), work)
@@ -218,15 +222,16 @@ def _turns(rows: DataFrame, words: int, room: int, key: str) -> list[DataFrame]:
 def _phrase_buckets(lines: DataFrame, lengths: list[tuple[int, int]], params: LineParams, work: Workspace) -> Measured:
     """The `_buckets` of rare phrases. Short and long lines take turns, so that only some phrases are on disk at once.
 
-    The long ones include every line that is long enough to be linked to one beyond the cut. `lengths` lists the
-    lengths of lines in order, each with the words that such lines hold together.
+    The `band` of long ones includes every line that is long enough to be linked to one beyond the cut. `lengths` lists
+    the lengths of lines in order, each with the words that such lines hold together.
     """
     reached = list(accumulate(total for _, total in lengths))
     cut = next((words for (words, _), so_far in zip(lengths, reached) if so_far >= _SHORT_SHARE * reached[-1]), 0)
     bands = f"words <= {cut}", f"words * 100L > {cut * params.percent}"
     short, long = (_buckets(*_rare_phrases(lines.where(band), params), work) for band in bands)
     totals = {"heaviest": "coalesce(max(count), 0)", "crowded": "count_if(count > 2)"}
-    return measure(short.union(long).distinct(), work.store, **totals)
+    both = short.withColumn("band", F.lit(0)).union(long.withColumn("band", F.lit(1)))
+    return measure(both.groupBy(*short.columns).agg(F.min("band").alias("band")), work.store, **totals)
 
 
 def _rare_phrases(lines: DataFrame, params: LineParams) -> tuple[DataFrame, str]:
@@ -275,6 +280,39 @@ def _buckets(lines: DataFrame, keys: str, work: Workspace) -> DataFrame:
     return work.store(members.where("count > 1").selectExpr("content AS bucket", "node", "count", "other").distinct())
 
 
+def _visits(members: DataFrame) -> DataFrame:
+    """A line visits its buckets from the largest down, and recalls a few `earlier` ones.
+
+    It `brings_words` to crowds only, and only to its first few, so that they travel a bounded number of times.
+    """
+    in_order = "OVER (PARTITION BY node, band ORDER BY count DESC, bucket)"
+    earlier = ", ".join(f"lag(bucket, {back + 1}) {in_order}" for back in range(_BUCKETS_RECALLED))
+    in_crowd = f"count > {_CROWD} AND row_number() {in_order} <= {_BUCKETS_RECALLED} AS brings_words"
+    return members.selectExpr("bucket", "node", "1 AS weight", f"array({earlier}) AS earlier", in_crowd)
+
+
+def _met_in_tiles(
+    sides: tuple[DataFrame, DataFrame], lines: DataFrame, masks: Measured, params: LineParams, work: Workspace
+) -> DataFrame:
+    """The pairs that may be linked, from the `unsettled_tiles` of `_visits`.
+
+    Lines that share a passage share many buckets. A pair that has met in an earlier one is left to that. Where both
+    lines have brought their words, a pair that is not linked never leaves its tile.
+    """
+    bringing = sides[1].where("brings_words")
+    brought = measure(_among(lines.where(f"words <= {_PIECE_WORDS}").drop("words"), bringing), work.store)
+    outsiders, everyone = (
+        side.join(masks.for_join, "node")
+        .join(brought.for_join, "node", "left")
+        .withColumn("codes", F.expr("if(brings_words, codes, NULL)"))
+        for side in sides
+    )
+    apart = F.expr("tile = other_tile AND component != other_component AND (other_component = main OR node > other)")
+    is_new = F.expr("arrays_overlap(earlier, other_earlier) IS NOT TRUE")
+    may_link = F.expr("codes IS NULL OR other_codes IS NULL") | _few_edits(params)
+    return outsiders.join(_as_other(everyone), apart & _within_reach(params) & is_new & may_link)
+
+
 def _masks(lines: DataFrame) -> DataFrame:
     """Each `node` with its number of `words` and a mask, in parts of 64 bits, in which each word sets one bit."""
     parts = (
@@ -324,18 +362,20 @@ def _few_edits(params: LineParams) -> Column:
     possible = _affords(params, "size(array_except(codes, other_codes))", "size(array_except(other_codes, codes))")
     in_place = f"{longer} - size(filter(codes, (code, seat) -> code <=> get(other_codes, seat))) <= {budget}"
 
-    # One character per word, so that edits count words. It tells where the first line has that word, if anywhere.
-    symbol = f"lpad(hex({0x10000} + array_position(codes, code)), 8, '0')"
+    # One character per word, so that edits count words. Each line has one for all the words that the other lacks.
+    wide = f"decode(unhex(lpad(hex({0x10000} + seat), 8, '0')), 'UTF-32')"
+    alphabet = f"map_from_arrays(shared, transform(shared, (code, seat) -> if(seat < 253, chr(seat + 3), {wide})))"
+    alphabets = f"transform(array(array_intersect(codes, other_codes)), shared -> {alphabet})"
     symbols = (
-        f"decode(unhex(concat_ws('', transform({side}codes, code -> {symbol}))), 'UTF-32') AS {side}symbols"
-        for side in ("", "other_")
+        f"array_join(transform({side}codes, code -> alphabet[code]), '', chr({lacking})) AS {side}symbols"
+        for lacking, side in enumerate(("", "other_"), 1)
     )
     pieces = (f"substring(pair.{name}, start, {_PIECE_WORDS})" for name in ("symbols", "other_symbols"))
     starts = f"sequence(1, {longer}, {_PIECE_WORDS})"
     bound = f"aggregate({starts}, 0, (edits, start) -> edits + levenshtein({', '.join(pieces)}))"
     exactly = f"levenshtein(pair.symbols, pair.other_symbols, {budget}) >= 0"
     settled = f"if(words > {4 * _PIECE_WORDS} AND {bound} <= {budget}, true, {exactly})"
-    aligned = f"exists(array(struct({', '.join(symbols)})), pair -> {settled})"
+    aligned = f"exists(transform({alphabets}, alphabet -> struct({', '.join(symbols)})), pair -> {settled})"
     return F.expr(f"CASE WHEN NOT ({possible}) THEN false WHEN {in_place} THEN true ELSE {aligned} END")
 
 

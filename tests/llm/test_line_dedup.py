@@ -116,6 +116,31 @@ def test_many_lines_of_one_template_just_beyond_the_threshold_all_stay(spark):
     assert deduplicate_lines(documents(spark, rows)).where("n_removed > 0").count() == 0
 
 
+def test_lines_that_share_a_passage_leave_their_tiles_only_as_links_and_not_once_per_phrase(spark, monkeypatch):
+    source, handed_on, to_verify = random.Random(6), [], line_dedup._to_verify
+
+    def note_pairs(pairs, work):
+        stored = work.store(pairs.select("node", "other", "words", "other_words"))
+        handed_on.append(stored.count())
+        return to_verify(stored, work)
+
+    monkeypatch.setattr(line_dedup, "_to_verify", note_pairs)
+    passage, endings = invented_words(source, 22), [invented_words(source, 6) for _ in range(50)]
+    endings += [[*ending[:-1], "changed"] for ending in endings[:5]]
+    rows = list(enumerate(" ".join(passage + ending) for ending in endings))
+    found = {row.doc_id: row.text for row in deduplicate_lines(documents(spark, rows)).collect()}
+    assert found == brute_force(rows, LineParams())
+    assert len(handed_on) == 2 and sum(handed_on) < 4 * len(rows)
+
+
+def test_edits_are_counted_exactly_in_lines_that_share_hundreds_of_words(spark):
+    line = list(range(500))
+    rows = [(edits, line, [-1, *line[: 501 - edits]]) for edits in (100, 101)]
+    pairs = table(spark, "edits int, codes array<int>, other_codes array<int>", rows)
+    pairs = pairs.selectExpr("*", "size(codes) AS words", "size(other_codes) AS other_words")
+    assert [row.edits for row in pairs.where(line_dedup._few_edits(LineParams())).collect()] == [100]
+
+
 def test_odd_rows_have_defined_results_and_no_step_runs_python(spark, monkeypatch):
     plans, write = [], DataFrameWriter.parquet
 

@@ -17,6 +17,7 @@ through in turns, each of which takes about as much disk as the codes of all lin
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import accumulate
@@ -42,6 +43,10 @@ _PHRASE_WORDS = 3
 _COUNTERS = 1 << 15
 _MASK_PARTS = 4
 _LINES_PER_DRAW = 64
+# Recurring phrases are told from one line in so many. The most frequent ones fill a twentieth of a bitmap at most.
+_LINES_PER_PHRASE_DRAW = 16
+_BITMAP_BITS = 1 << 21
+_MOST_RECURRING = _BITMAP_BITS // 20
 # The short lines hold over half of all words, because the longest of them count among the long lines too.
 _SHORT_SHARE = 0.55
 _FEWEST_WORDS_PER_TURN = 100_000_000
@@ -228,25 +233,26 @@ def _phrase_buckets(lines: DataFrame, lengths: list[tuple[int, int]], params: Li
     reached = list(accumulate(total for _, total in lengths))
     cut = next((words for (words, _), so_far in zip(lengths, reached) if so_far >= _SHORT_SHARE * reached[-1]), 0)
     bands = f"words <= {cut}", f"words * 100L > {cut * params.percent}"
-    short, long = (_buckets(*_rare_phrases(lines.where(band), params), work) for band in bands)
+    padded, rarest = _rare_phrases(lines, params, work)
+    short, long = (_buckets(padded.where(band), rarest, work) for band in bands)
     totals = {"heaviest": "coalesce(max(count), 0)", "crowded": "count_if(count > 2)"}
     both = short.withColumn("band", F.lit(0)).union(long.withColumn("band", F.lit(1)))
     return measure(both.groupBy(*short.columns).agg(F.min("band").alias("band")), work.store, **totals)
 
 
-def _rare_phrases(lines: DataFrame, params: LineParams) -> tuple[DataFrame, str]:
+def _rare_phrases(lines: DataFrame, params: LineParams, work: Workspace) -> tuple[DataFrame, str]:
     """The lines in another form, and SQL on that for a list of phrases of which linked lines share one.
 
     A phrase is a run of words, and an edit spoils at most as many phrases as one has words. So with all phrases in one
     order, the first that two linked lines have in common comes right after the spoiled ones at the latest (prefix
     filtering; Chaudhuri et al., 2006). A longer partner affords more edits, but brings more phrases than these spoil.
-    Any order gives the same links. Putting phrases of rare words first keeps buckets small.
+    Any order gives the same links. Putting phrases of rare words first keeps buckets small. Recurring phrases go last
+    whatever their words, so that lines which merely quote the same passage do not meet.
     """
     edits, counter = 100 - params.percent, f"code & {_COUNTERS - 1}"
     width = min(_PHRASE_WORDS, 99 // edits)
     counts = dict(lines.selectExpr("explode(codes) AS code").groupBy(F.expr(counter)).count().collect())
-    listed = ",".join(str(counts.get(number, 0).bit_length()) for number in range(_COUNTERS))
-    grade = f"cast(split('{listed}', ',') AS array<bigint>)[{counter}]"
+    grade = f"{_as_array(counts.get(number, 0).bit_length() for number in range(_COUNTERS))}[{counter}]"
 
     # A word's high bits tell how common it is. They add up over a phrase, while the low bits mix the codes.
     graded = f"transform(codes, code -> shiftleft({grade}, 48) | (code & {(1 << 32) - 1}L))"
@@ -255,8 +261,29 @@ def _rare_phrases(lines: DataFrame, params: LineParams) -> tuple[DataFrame, str]
     phrases, *later = (f"slice(padded, {seat + 1}, words + {width - 1})" for seat in range(width))
     for words in later:
         phrases = f"zip_with({phrases}, {words}, (head, word) -> head + word + shiftleft(head & {(1 << 40) - 1}L, 4))"
-    rarest = f"array_distinct(slice(sort_array({phrases}), 1, int(words * {width * edits}L div 100) + 1))"
-    return lines.selectExpr("node", "words", f"concat({margin}, {graded}, {margin}) AS padded"), rarest
+    padded = lines.selectExpr("node", "words", f"concat({margin}, {graded}, {margin}) AS padded")
+    if recurs := _recurring(padded, phrases, work):
+        phrases = f"transform({phrases}, phrase -> if({recurs}, phrase + {64 << 48}L, phrase))"
+    return padded, f"array_distinct(slice(sort_array({phrases}), 1, int(words * {width * edits}L div 100) + 1))"
+
+
+def _recurring(lines: DataFrame, phrases: str, work: Workspace) -> str | None:
+    """SQL that holds for a `phrase` that recurs in a draw of the lines, and for a few others. None if none recurs."""
+    drawn = lines.where(f"pmod(hash(node), {_LINES_PER_PHRASE_DRAW}) = 0").selectExpr(f"explode({phrases}) AS phrase")
+    # Most phrases occur once, so counting them ahead of the shuffle would save nothing.
+    counts = work.store(drawn.repartition("phrase").groupBy("phrase").count().where("count > 2"))
+    bitmap = [0] * (_BITMAP_BITS // 64)
+    for phrase, _ in counts.orderBy(F.desc("count"), "phrase").limit(_MOST_RECURRING).collect():
+        part, bit = divmod(phrase % _BITMAP_BITS, 64)
+        bitmap[part] |= 1 << bit if bit < 63 else -1 << bit
+    if not any(bitmap):
+        return None
+    return f"shiftright({_as_array(bitmap)}[shiftright(phrase, 6) & {len(bitmap) - 1}], phrase & 63) & 1 = 1"
+
+
+def _as_array(numbers: Iterable[int]) -> str:
+    """SQL for a long list of numbers. As one text, they are parsed much faster than one by one."""
+    return f"cast(split('{','.join(map(str, numbers))}', ',') AS array<bigint>)"
 
 
 def _buckets(lines: DataFrame, keys: str, work: Workspace) -> DataFrame:

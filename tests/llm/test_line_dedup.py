@@ -133,6 +133,24 @@ def test_lines_that_share_a_passage_leave_their_tiles_only_as_links_and_not_once
     assert len(handed_on) == 2 and sum(handed_on) < 4 * len(rows)
 
 
+def test_lines_that_merely_quote_a_passage_of_rare_words_form_no_crowd_and_lose_no_link(spark, monkeypatch):
+    source, heaviest, phrase_buckets = random.Random(7), [], line_dedup._phrase_buckets
+
+    def note_heaviest(*arguments):
+        members = phrase_buckets(*arguments)
+        heaviest.append(members.totals["heaviest"])
+        return members
+
+    monkeypatch.setattr(line_dedup, "_phrase_buckets", note_heaviest)
+    passage, common = invented_words(source, 20), invented_words(source, 40)
+    lines = [passage + source.choices(common, k=90) for _ in range(300)] + [passage]
+    near_copies = [edited(source, line, len(line) // 5) for line in lines[-10:]]
+    rows = list(enumerate(map(" ".join, lines + near_copies)))
+    emptied = deduplicate_lines(documents(spark, rows)).where("n_removed > 0").collect()
+    assert sorted(row.doc_id for row in emptied) == list(range(len(lines), len(rows)))
+    assert heaviest[0] < 20
+
+
 def test_edits_are_counted_exactly_in_lines_that_share_hundreds_of_words(spark):
     line = list(range(500))
     rows = [(edits, line, [-1, *line[: 501 - edits]]) for edits in (100, 101)]
